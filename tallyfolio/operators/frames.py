@@ -1,0 +1,61 @@
+"""Small general-purpose DataFrame helpers."""
+
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache, reduce
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+class LazyFrames(Mapping[str, DataFrame]):
+    """Frames by name, each defined when it is first asked for. Defining one lists files and analyses a plan."""
+
+    def __init__(self, definitions: Mapping[str, Callable[[], DataFrame]]):
+        self._definitions = {name: cache(define) for name, define in definitions.items()}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self._definitions[name]()
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._definitions
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._definitions)
+
+    def __len__(self) -> int:
+        return len(self._definitions)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack frames by column name. A column that a frame lacks is null in its rows."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are costly to compute, evaluating each once per row.
+
+    Catalyst copies a projected expression into every later filter that names it, so a parser would run
+    several times for each row. It does not look through a generator.
+    """
+    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+
+
+def sole_rows(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs exactly once."""
+    others = [F.first(name).alias(name) for name in rows.columns if name != key]
+    return rows.groupBy(key).agg(F.count("*").alias("_rows"), *others).where("_rows = 1").drop("_rows")
+
+
+def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A frame that the optimiser knows to be empty, so joins against it cost nothing."""
+    return small_frame(spark, [], schema).limit(0)
+
+
+def small_frame(spark: SparkSession, records: Sequence[tuple], schema: StructType | str) -> DataFrame:
+    """A frame of a few summary rows. Going through Arrow spares starting Python workers for them."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [dict(zip(schema.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
