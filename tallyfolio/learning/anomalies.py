@@ -21,9 +21,8 @@ MAX_SCORE = 50.0
 _MIN_SPREADS = {"size": 0.25, "market_gap": 0.01, "price_level": 0.1}
 # Gaps to the market are cut off here while learning, so that a slipped decimal point does not become usual.
 _MAX_LEARNED_GAP = 0.1
-# How trades fall on Monday to Sunday before an asset's own are seen, weighted as this many trades.
-_PRIOR_WEEKDAY_SHARES = [0.198] * 5 + [0.005] * 2
-_PRIOR_TRADES = 20
+# Every asset is credited with this many trades from Monday to Sunday, on top of its own.
+_PRIOR_TRADES = (4, 4, 4, 4, 4, 0.1, 0.1)
 _ASPECTS = ("size", "price", "timing")
 
 
@@ -46,17 +45,14 @@ def with_features(priced_trades: DataFrame) -> DataFrame:
 
 
 def learn_profiles(trades: DataFrame) -> DataFrame:
-    """Per ticker: the mean and spread of each feature, and the share of its trades on each weekday."""
+    """Per ticker: the mean and spread of each feature, and the number of its trades on each weekday."""
     gap = F.col("market_gap")
     tamed = trades.withColumn("market_gap", F.signum(gap) * F.least(F.abs(gap), F.lit(_MAX_LEARNED_GAP)))
-    shares = [
-        (F.count_if(F.weekday("date") == weekday) + prior * _PRIOR_TRADES) / (F.count("*") + _PRIOR_TRADES)
-        for weekday, prior in enumerate(_PRIOR_WEEKDAY_SHARES)
-    ]
+    counts = [F.count_if(F.weekday("date") == weekday) + prior for weekday, prior in enumerate(_PRIOR_TRADES)]
     return tamed.groupBy("ticker").agg(
         *(F.avg(name).alias(f"{name}_mean") for name in _MIN_SPREADS),
         *(F.greatest(F.stddev_pop(name), F.lit(least)).alias(f"{name}_spread") for name, least in _MIN_SPREADS.items()),
-        *(share.alias(f"weekday_{weekday}") for weekday, share in enumerate(shares)),
+        *(count.alias(f"weekday_{weekday}") for weekday, count in enumerate(counts)),
     )
 
 
@@ -69,8 +65,9 @@ def score_trades(trades: DataFrame, profiles: DataFrame, as_of: date) -> DataFra
     def deviation(name: str) -> Column:
         return F.abs(F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")
 
-    shares = F.array(*(f"weekday_{weekday}" for weekday in range(7)))
-    rarity = F.sqrt(2 * F.ln(F.array_max(shares) / F.get(shares, F.weekday("date"))))
+    weekdays = F.array(*(f"weekday_{weekday}" for weekday in range(7)))
+    # A trade must not vouch for its own weekday.
+    rarity = F.sqrt(2 * F.ln(F.array_max(weekdays) / (F.get(weekdays, F.weekday("date")) - 1)))
     # A score is null where the trade cannot be right, and least() passes over nulls.
     scores = {
         "size_score": deviation("size"),

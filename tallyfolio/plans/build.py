@@ -65,6 +65,9 @@ def build_gated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date)
         level = order.get_ready()
         cleared = [name for name in level if all(outcomes[source][0] == "passed" for source in INPUTS[name])]
         relations |= replace_marts(warehouse, portfolio, [name for name in cleared if name in MARTS])
+        if "fact_transactions" in cleared and "dim_date" not in relations:
+            # The calendar was skipped and stays unwritten, but trade dates must still be checked against it.
+            relations["dim_date"] = portfolio.dim_date()
         results = run_checks(relations, as_of, cleared)
         for name in level:
             failures = [result.failures for result in results if result.relation == name and result.failures]

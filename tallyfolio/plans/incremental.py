@@ -26,37 +26,45 @@ class IncrementalSnapshot:
         self._spark = warehouse.spark
         self._raw = raw
         self._rows = warehouse.keyed_table("incremental_snapshot", ["date_id", "ticker"])
+        # The inbox trades taken in, and the days stored for each ticker. An update writes to these two first
+        # and to the snapshot last, and their batches count only if the snapshot has one of the same number.
         self._added = warehouse.table("incremental_snapshot_trades", SHEET_TRADES)
-        # The days stored for each ticker. It is written last, so its batches are the finished updates.
         self._coverage = warehouse.table("incremental_snapshot_coverage")
 
     def read(self) -> DataFrame:
         return self._rows.read()
 
     def start(self, as_of: date) -> None:
-        """Store the full snapshot of the raw tables, once."""
-        portfolio = Portfolio(self._spark, Staged.from_raw(self._raw), as_of)
-        self._rows.merge(portfolio.daily_snapshot(), batch=0)
-        self._coverage.replace(_coverage(portfolio), batch=0)
+        """Store the full snapshot of the raw tables, unless that has been done."""
+        if self._rows.batches():
+            return
+        portfolio, batch = Portfolio(self._spark, Staged.from_raw(self._raw), as_of).prepare(), self._next_attempt()
+        self._coverage.replace(_coverage(portfolio), batch)
+        self._rows.merge(portfolio.daily_snapshot(), batch)
 
     def update(self, files: DataFrame, as_of: date) -> DataFrame:
         """Add the trades of inbox files not seen before, and extend the snapshot through ``as_of``.
 
         Returns the rows written, with ``action`` saying whether each was ``inserted`` or ``restated``.
-        Tickers that the new trades made ambiguous are deleted.
+        Tickers that the new trades made ambiguous are deleted. An update that fails has no effect.
         """
-        batch = self._coverage.next_batch()
-        pending = inbox.pending_files(files, self._added.read(before=batch))
+        finished, batch = self._rows.batches(), self._next_attempt()
+        pending = inbox.pending_files(files, self._added.read_batch(*finished))
         self._added.append(inbox.accepted_trades(inbox.parse_sheets(pending)), batch)
 
-        ledger = self._raw[RAW_TRADES].unionByName(self._added.read().drop("file_id", "line_no"))
-        portfolio = Portfolio(self._spark, Staged.from_raw({**self._raw, RAW_TRADES: ledger}), as_of).prepare()
-        stored, wanted = self._coverage.read(), _coverage(portfolio)
+        added = self._added.read_batch(*finished, batch).drop("file_id", "line_no")
+        raw = {**self._raw, RAW_TRADES: self._raw[RAW_TRADES].unionByName(added)}
+        portfolio = Portfolio(self._spark, Staged.from_raw(raw), as_of).prepare()
+        stored, wanted = self._coverage.read_batch(*finished[-1:]), _coverage(portfolio)
+        self._coverage.replace(wanted, batch)
+
         changes = materialize(_changed_rows(portfolio, stored, clean_trades(self._added.read_batch(batch))))
         self._rows.merge(changes.drop("action"), batch, deletes=_dropped_keys(stored, wanted))
-        self._coverage.replace(wanted, batch)
         return changes
 
+    def _next_attempt(self) -> int:
+        return max(self._added.next_batch(), self._coverage.next_batch())
+
 
 def _coverage(portfolio: Portfolio) -> DataFrame:
     return portfolio.asset_spans().select(

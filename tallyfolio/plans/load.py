@@ -7,6 +7,7 @@ finished by the next run with the same input, even if more has landed since.
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,46 +54,17 @@ def import_history(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
 
 
 def run_load(warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: StepListener = log_step) -> int | None:
-    """Finish an interrupted load, or else load whatever has landed since the last one.
+    """Finish any load that was interrupted, and then load whatever else has landed.
 
-    Returns the load's number, or None if there was nothing to do. ``on_step`` is told when ``trades``,
-    ``prices`` and ``rates`` have been stored.
+    Returns the number of the last load done, or None if there was nothing to do. ``on_step`` is told when
+    ``trades``, ``prices`` and ``rates`` have been stored. Input may be cleared away once its load has finished.
     """
-    load = _open_load(warehouse, landed)
-    if load is None:
-        return None
-    claims = warehouse.load_log("claims", _CLAIMS).read_batch(load)
-    claimed = {name: _claimed(name, landed[name], claims) for name in LANDED_TABLES}
-
-    ledger, files = warehouse.raw(RAW_TRADES), inbox.pending_files(claimed[TRADE_INBOX])
-    store_sheets(files, load, ledger, warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
-    on_step("trades")
-
-    # What to keep of the market data depends on the ledger, new trades included.
-    descriptions = warehouse.archive("descriptions")
-    positions, *_ = run_together(
-        warehouse.spark,
-        lambda: materialize(fetching.net_positions(clean_trades(ledger.read()))),
-        lambda: descriptions.append(responses.fetched_metadata(claimed[METADATA_RESPONSES]), load),
-        lambda: warehouse.quarantine("responses").append(responses.rejected_responses(claimed), load),
-    )
-    metadata, prices, rates = run_together(
-        warehouse.spark,
-        lambda: fetching.wanted_metadata(descriptions.read(), positions),
-        lambda: fetching.wanted_prices(responses.fetched_prices(claimed[PRICE_RESPONSES]), positions),
-        lambda: fetching.wanted_rates(responses.fetched_rates(claimed[FX_RESPONSES]), positions),
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.raw(RAW_METADATA).replace(metadata, load),
-        lambda: warehouse.raw(RAW_PRICES).append(prices, load),
-    )
-    on_step("prices")
-    warehouse.raw(RAW_RATES).append(rates, load)
-    on_step("rates")
-
-    warehouse.load_log("receipts", _RECEIPTS).append(claims.groupBy("source").count(), load)
-    return load
+    done = None
+    for find_load in (_interrupted_load, partial(_claim_pending, landed=landed)):
+        if (load := find_load(warehouse)) is not None:
+            _carry_out(warehouse, landed, load, on_step)
+            done = load
+    return done
 
 
 def load_summary(warehouse: Warehouse, load: int | None) -> DataFrame:
@@ -121,12 +93,15 @@ def store_sheets(files: DataFrame, batch: int, ledger: Table, quarantine: Table,
     archive.append(files, batch)
 
 
-def _open_load(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | None:
-    """The number of the load to work on, with its claim written."""
+def _interrupted_load(warehouse: Warehouse) -> int | None:
+    started = warehouse.load_log("claims", _CLAIMS).batches()
+    return max(set(started) - set(warehouse.load_log("receipts", _RECEIPTS).batches()), default=None)
+
+
+def _claim_pending(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | None:
+    """Start a load of the input that no earlier one took. After the first load, there has to be some."""
     claims = warehouse.load_log("claims", _CLAIMS)
     last = max(claims.batches(), default=_HISTORY)
-    if last != _HISTORY and last not in warehouse.load_log("receipts", _RECEIPTS).batches():
-        return last
     offered = union_all(
         landed[name].select(F.lit(name).alias("source"), F.col(_id_column(name)).alias("id")) for name in LANDED_TABLES
     )
@@ -137,6 +112,41 @@ def _open_load(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | N
     return last + 1
 
 
+def _carry_out(warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int, on_step: StepListener) -> None:
+    claims = warehouse.load_log("claims", _CLAIMS).read_batch(load)
+    claimed = {name: _claimed(name, landed[name], claims) for name in LANDED_TABLES}
+
+    ledger, files = warehouse.raw(RAW_TRADES), inbox.pending_files(claimed[TRADE_INBOX])
+    store_sheets(files, load, ledger, warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
+    on_step("trades")
+
+    # What to keep of the market data depends on the ledger, new trades included.
+    descriptions = warehouse.archive("descriptions")
+    positions, *_ = run_together(
+        warehouse.spark,
+        lambda: materialize(fetching.net_positions(clean_trades(ledger.read()))),
+        lambda: descriptions.append(responses.fetched_metadata(claimed[METADATA_RESPONSES]), load),
+        lambda: warehouse.quarantine("responses").append(responses.rejected_responses(claimed), load),
+    )
+    metadata, prices, rates = run_together(
+        warehouse.spark,
+        lambda: fetching.wanted_metadata(descriptions.read(), positions),
+        lambda: fetching.wanted_prices(responses.fetched_prices(claimed[PRICE_RESPONSES]), positions),
+        lambda: fetching.wanted_rates(responses.fetched_rates(claimed[FX_RESPONSES]), positions),
+    )
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.raw(RAW_METADATA).replace(metadata, load),
+        lambda: warehouse.raw(RAW_PRICES).append(prices, load),
+    )
+    on_step("prices")
+    warehouse.raw(RAW_RATES).append(rates, load)
+    on_step("rates")
+
+    warehouse.load_log("receipts", _RECEIPTS).append(claims.groupBy("source").count(), load)
+    return load
+
+
 def _claimed(name: str, rows: DataFrame, claims: DataFrame) -> DataFrame:
     ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
     return rows.join(ids, _id_column(name), "left_semi")

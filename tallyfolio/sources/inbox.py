@@ -40,7 +40,7 @@ def parse_sheets(files: DataFrame) -> DataFrame:
 
     Fields are matched by heading, in any order. A file with a wrong header is rejected whole, as its line 1.
     """
-    lines = F.split(F.regexp_replace("content", r"^﻿", ""), r"\r?\n")
+    lines = F.split(F.regexp_replace("content", r"^\ufeff", ""), r"\r?\n")
     sheets = files.where("content <> ''").select("file_id", "received_at", lines.alias("lines"))
     sheets = with_computed(sheets, places=_heading_places(F.col("lines")[0]))
 

@@ -48,9 +48,9 @@ class Table:
         """The table now, or as it stood before a batch, which is what a retry of that batch needs."""
         return self._scan(self._current(before))
 
-    def read_batch(self, batch: int) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._scan([stored for stored in self._stored() if stored.number == batch])
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows that the given batches wrote."""
+        return self._scan([stored for stored in self._stored() if stored.number in batches])
 
     def batches(self) -> list[int]:
         """Numbers of the batches that were written in full, ascending."""
@@ -101,12 +101,13 @@ class KeyedTable:
         self.compact_after = compact_after
         self._log = Table(folder, schema and StructType([*schema, *_CHANGE_FIELDS]))
 
-    def next_batch(self) -> int:
-        return self._log.next_batch()
+    def batches(self) -> list[int]:
+        """Numbers of the merges that were written in full, ascending."""
+        return self._log.batches()
 
     def merge(self, upserts: DataFrame, batch: int | None = None, deletes: DataFrame | None = None) -> None:
         """Insert or overwrite rows by key and drop the keys in ``deletes``. A key may occur only once."""
-        batch = self.next_batch() if batch is None else batch
+        batch = self._log.next_batch() if batch is None else batch
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))

@@ -55,7 +55,7 @@ def for_each_batch(
 
 def merge_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
     """Upsert the output of a stateful operator. A repeated batch is still computed, to restore that state."""
-    if batch < table.next_batch():
+    if batch in table.batches():
         updates.write.format("noop").mode("append").save()
     else:
         table.merge(updates, batch)

@@ -1,21 +1,27 @@
 """Helpers for building small inputs and comparing results."""
 
 import io
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
+from datetime import date, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tallyfolio.analytics.series import ReturnMatrix
+from tallyfolio.operators.frames import small_frame
 from tallyfolio.queries.catalog import standalone_sql
 from tallyfolio.sources.readers import table_path
 from tallyfolio.sources.schemas import SCHEMAS
+from tallyfolio.storage.folders import Folder
 
 
 def write_table(path: Path, name: str, rows: Sequence[tuple]) -> None:
@@ -61,6 +67,39 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert ours.equals(theirs), f"{field.name}: {_first_difference(ours, theirs)}"
 
 
+def returns_of_2025(data_dir: str, min_observations: int, tickers: Collection[str] | None = None) -> pd.DataFrame:
+    """Plausible returns by date and ticker, for the tickers with enough of them that are not all equal."""
+    returns = sql_result(data_dir, "daily_returns").to_pandas(date_as_object=False)
+    wanted = returns.query("plausible and date >= '2025'" + ("" if tickers is None else " and ticker in @tickers"))
+    table = wanted.pivot(index="date", columns="ticker", values="log_return").rename_axis(columns=None)
+    return table.loc[:, (table.count() >= min_observations) & (table.nunique() > 1)].dropna(how="all")
+
+
+def return_matrix(spark: SparkSession, moves: Mapping[str, np.ndarray]) -> ReturnMatrix:
+    """The given returns of each ticker, on consecutive days."""
+    last_day = date(2025, 12, 31)
+    rows = [(name, last_day - timedelta(age), move) for name in moves for age, move in enumerate(moves[name][::-1])]
+    return ReturnMatrix.of_year(small_frame(spark, rows, "ticker string, date date, log_return double"), last_day, 1)
+
+
+class Crash(Exception):
+    """Stands for the loss of the whole application."""
+
+
+@contextmanager
+def crashing_after_write(path_part: str) -> Iterator[None]:
+    """Fail right after rows have been stored in a folder whose path contains the given text."""
+    write = Folder.write
+
+    def write_then_crash(folder: Folder, rows: DataFrame) -> None:
+        write(folder, rows)
+        if path_part in folder.path:
+            raise Crash(folder.path)
+
+    with mock.patch.object(Folder, "write", write_then_crash):
+        yield
+
+
 def plan_of(frame: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as printed:
         frame.explain()
