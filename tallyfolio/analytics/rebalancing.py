@@ -36,7 +36,7 @@ def capped_weights(closing: DataFrame, equal_shares: float = 3.0) -> DataFrame:
         now_capped, uncapped_value = held.agg(F.count_if(over), total(value, ~over)).first()
         if now_capped <= capped:
             break
-        capped, weight_per_value = now_capped, (1 - now_capped * cap) / uncapped_value
+        capped, weight_per_value = now_capped, max(weight_per_value, (1 - now_capped * cap) / uncapped_value)
     target = F.least(F.lit(cap), value * weight_per_value)
     return held.select(
         "ticker",

@@ -23,6 +23,8 @@ from tallyfolio.storage.scratch import materialize
 _SKETCH_WORDS = 8
 _SKETCH_BITS = 64 * _SKETCH_WORDS
 _SEED = 0
+# Near copies meet in almost every table. A pair that meets in one of the first few is kept only there.
+_LEADING_TABLES = 4
 
 
 @dataclass(frozen=True)
@@ -83,11 +85,13 @@ def _hash_series(matrix: ReturnMatrix, hashing: _Hashing) -> DataFrame:
 
 def _candidates(hashed: DataFrame, hashing: _Hashing) -> DataFrame:
     def side(name: str) -> DataFrame:
-        words = (f"sketch[{word}] AS {name}{word}" for word in range(_SKETCH_WORDS))
-        return hashed.selectExpr("explode(buckets) AS bucket", f"ticker AS ticker_{name}", *words)
+        words = (f"sketch[{word}] AS word_{name}{word}" for word in range(_SKETCH_WORDS))
+        leading = (f"get(buckets, {table}) AS bucket_{name}{table}" for table in range(_LEADING_TABLES))
+        return hashed.selectExpr("explode(buckets) AS bucket", f"ticker AS ticker_{name}", *words, *leading)
 
-    differing_bits = " + ".join(f"bit_count(a{word} ^ b{word})" for word in range(_SKETCH_WORDS))
-    met = tiled_join(side("a"), side("b"), "bucket")
+    differing_bits = " + ".join(f"bit_count(word_a{word} ^ word_b{word})" for word in range(_SKETCH_WORDS))
+    shared = (f"if(bucket_a{table} = bucket_b{table}, bucket_a{table}, null)" for table in range(_LEADING_TABLES))
+    met = tiled_join(side("a"), side("b"), "bucket").where(f"bucket = coalesce({', '.join(shared)}, bucket)")
     close = met.where(f"ticker_a < ticker_b AND {differing_bits} <= {hashing.max_differing_bits}")
     return close.select("ticker_a", "ticker_b").distinct()
 

@@ -11,6 +11,10 @@ from tallyfolio.functions.keys import ticker_id
 from tallyfolio.operators.frames import sole_rows, union_all
 from tallyfolio.settings import CALENDAR_START
 
+# English month and weekday names. date_format would go through a timestamp in the session's time zone.
+_MONTHS = "January February March April May June July August September October November December".split()
+_WEEKDAYS = "Monday Tuesday Wednesday Thursday Friday Saturday Sunday".split()
+
 
 def traded_pairs(trades: DataFrame) -> DataFrame:
     """Each ticker and currency that were traded together, at any date."""
@@ -54,7 +58,7 @@ def date_dimension(days: DataFrame) -> DataFrame:
         "date",
         F.year("date").cast("long").alias("date_year"),
         F.month("date").cast("long").alias("date_month"),
-        F.date_format("date", "MMMM").alias("date_month_name"),
+        F.element_at(F.lit(_MONTHS), F.month("date")).alias("date_month_name"),
         F.dayofmonth("date").cast("long").alias("date_day"),
-        F.date_format("date", "EEEE").alias("date_weekday"),
+        F.get(F.lit(_WEEKDAYS), F.weekday("date")).alias("date_weekday"),
     )

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.lookup import Lookup
+from tallyfolio.operators.timeseries import on_days_of
 from tallyfolio.settings import BASE_CURRENCY, UNIT_TOLERANCE
+from tallyfolio.storage.scratch import materialize
 
 
 def net_positions(trades: DataFrame) -> DataFrame:
@@ -57,6 +59,25 @@ def wanted_metadata(fetched: DataFrame, positions: DataFrame) -> DataFrame:
     return filled.select("tickers", "asset_name", "exchange_code", "response_id")
 
 
+def unanswered_codes(lists: DataFrame, metadata: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
+    """The entries of ``fetch_lists`` for which the given raw rows of their kind have nothing."""
+    answers = {"metadata": (metadata, "tickers"), "prices": (prices, "tickers"), "rates": (rates, "currency_code")}
+    answered = union_all(
+        rows.select(F.lit(name).alias("list_name"), F.upper(code).alias("code"))
+        for name, (rows, code) in answers.items()
+    )
+    return lists.join(answered.distinct(), ["list_name", "code"], "left_anti")
+
+
+def missing_closes(quotes: DataFrame, prices: DataFrame) -> DataFrame:
+    """For each ticker and date that the staged ``prices`` lack, the quote that was fetched last."""
+    recency = F.struct("fetched_at", "response_id", -F.col("element_no"))
+    latest = quotes.groupBy("date", "ticker").agg(F.max_by(F.struct("price", "response_id"), recency).alias("quote"))
+    offered = materialize(latest.select("date", "ticker", "quote.*"))
+    known = on_days_of(prices, offered).select("date", "ticker").distinct()
+    return offered.join(known, ["date", "ticker"], "left_anti")
+
+
 def _listed(fetched: DataFrame, column: str, codes: DataFrame) -> DataFrame:
     wanted = Lookup(codes.toDF("code"), ["code"])
     return wanted.join(fetched.withColumn("code", F.upper(column)), "left_semi").drop("code")

@@ -61,7 +61,8 @@ def clean_prices(raw: DataFrame) -> DataFrame:
 def clean_fetched_prices(fetched: DataFrame) -> DataFrame:
     """Like ``clean_prices`` for rows straight from a response, whose price is a number already."""
     dated = with_computed(fetched, date=parse_leading_day(F.col("dates"))).where("date IS NOT NULL")
-    return dated.selectExpr("date", "upper(tickers) AS ticker", "price", "fetched_at", "response_id")
+    others = [name for name in fetched.columns if name not in ("dates", "tickers")]
+    return dated.selectExpr("date", "upper(tickers) AS ticker", *others)
 
 
 def clean_rates(raw: DataFrame) -> DataFrame:

@@ -49,4 +49,5 @@ def on_days_of(history: DataFrame, rows: DataFrame) -> DataFrame:
     days = rows.select("date").distinct().take(_MAX_LISTED_DAYS + 1)
     if len(days) > _MAX_LISTED_DAYS:
         return history
-    return history.where(F.col("date").isin([day.date for day in days]))
+    listed = ", ".join(f"DATE '{day.date}'" for day in days)
+    return history.where(f"date IN ({listed})" if days else "false")

@@ -83,6 +83,19 @@ def value_daily(flows: DataFrame, closes: DataFrame, spans: DataFrame, rates: Lo
     return _with_measures(rates.join(repeat_daily(timeline.where("currency_code IS NOT NULL"))))
 
 
+def fold_earlier_days(flows: DataFrame, closes: DataFrame, spans: Lookup, as_of: date) -> tuple[DataFrame, DataFrame]:
+    """Flows and closes with everything before each ticker's ``first_day`` folded into that day.
+
+    When only recent days are to be valued, this keeps the rest of history out of the shuffle.
+    """
+    day = F.greatest("date", "first_day").alias("date")
+    flows, closes = (spans.join(rows.where(in_calendar(as_of)), "inner", ["first_day"]) for rows in (flows, closes))
+    return (
+        flows.groupBy("ticker", day).agg(*(F.sum(flow).alias(flow) for flow in FLOW_COLUMNS)),
+        closes.groupBy("ticker", day).agg(F.max_by("price", "date").alias("price")),
+    )
+
+
 def value_on_day(flows: DataFrame, prices: DataFrame, metadata: DataFrame, rates: Lookup, day: date) -> DataFrame:
     """One day of ``value_daily`` for all unambiguous tickers, with their descriptions.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfolio.analytics import holdings, performance
 from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import date_id
+from tallyfolio.operators.valuation import MEASURES
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 
@@ -15,12 +16,15 @@ from tallyfolio.storage.warehouse import Warehouse
 def refresh_dashboard(warehouse: Warehouse, snapshot: DataFrame, assets: DataFrame, as_of: date) -> DataFrame:
     """Replace the four report tables from the ``daily_snapshot`` and ``dim_assets`` marts.
 
-    Returns the headline figures of ``as_of``, taken from the same rows as the reports.
+    The snapshot is read once, into a total for each earlier day and the single rows of ``as_of``. The reports
+    and the headline figures that are returned all come from that.
     """
-    last_day = snapshot.where(F.col("date_id") == date_id(F.lit(as_of)))
-    closing = materialize(last_day.join(assets.drop("ticker_id"), "ticker"))
+    ticker_on_last_day = F.when(F.col("date_id") == date_id(F.lit(as_of)), F.col("ticker")).alias("ticker")
+    sums = (F.sum(measure).alias(measure) for measure in MEASURES)
+    digest = materialize(snapshot.groupBy("date_id", ticker_on_last_day).agg(*sums))
+    closing = materialize(digest.join(assets, "ticker"))
     reports = {
-        "portfolio_value_over_time": performance.value_over_time(snapshot),
+        "portfolio_value_over_time": performance.value_over_time(digest),
         "top_bottom_performers": holdings.top_and_bottom(closing),
         "asset_allocation": holdings.allocation(closing),
         "gain_attribution": holdings.gain_attribution(closing),

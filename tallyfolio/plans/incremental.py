@@ -6,12 +6,15 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.concurrency import run_together
 from tallyfolio.functions.dates import date_id, each_day, in_calendar
+from tallyfolio.operators.facts import daily_closes
+from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.staging import Staged, clean_trades
-from tallyfolio.operators.valuation import snapshot_rows
+from tallyfolio.operators.valuation import snapshot_rows, trade_days
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.sources import inbox
-from tallyfolio.sources.schemas import RAW_TRADES, SHEET_TRADES
+from tallyfolio.sources.schemas import SHEET_TRADES
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 
@@ -26,8 +29,10 @@ class IncrementalSnapshot:
         self._spark = warehouse.spark
         self._raw = raw
         self._rows = warehouse.keyed_table("incremental_snapshot", ["date_id", "ticker"])
-        # The inbox trades taken in, and the days stored for each ticker. An update writes to these two first
-        # and to the snapshot last, and their batches count only if the snapshot has one of the same number.
+        # The raw tables as reduced at the start, the inbox trades taken in since, and the days stored for each
+        # ticker. These are written first, and a batch counts only once the snapshot has one of the same number.
+        self._trade_days = warehouse.table("incremental_snapshot_trade_days")
+        self._closes = warehouse.table("incremental_snapshot_closes")
         self._added = warehouse.table("incremental_snapshot_trades", SHEET_TRADES)
         self._coverage = warehouse.table("incremental_snapshot_coverage")
 
@@ -38,7 +43,13 @@ class IncrementalSnapshot:
         """Store the full snapshot of the raw tables, unless that has been done."""
         if self._rows.batches():
             return
-        portfolio, batch = Portfolio(self._spark, Staged.from_raw(self._raw), as_of).prepare(), self._next_attempt()
+        staged, batch = Staged.from_raw(self._raw), self._next_attempt()
+        run_together(
+            self._spark,
+            lambda: self._trade_days.replace(trade_days(staged.trades), batch),
+            lambda: self._closes.replace(daily_closes(staged.prices), batch),
+        )
+        portfolio = self._portfolio(self._trade_days.read(), as_of)
         self._coverage.replace(_coverage(portfolio), batch)
         self._rows.merge(portfolio.daily_snapshot(), batch)
 
@@ -52,9 +63,8 @@ class IncrementalSnapshot:
         pending = inbox.pending_files(files, self._added.read_batch(*finished))
         self._added.append(inbox.accepted_trades(inbox.parse_sheets(pending)), batch)
 
-        added = self._added.read_batch(*finished, batch).drop("file_id", "line_no")
-        raw = {**self._raw, RAW_TRADES: self._raw[RAW_TRADES].unionByName(added)}
-        portfolio = Portfolio(self._spark, Staged.from_raw(raw), as_of).prepare()
+        added = trade_days(clean_trades(self._added.read_batch(*finished, batch)))
+        portfolio = self._portfolio(self._trade_days.read().union(added), as_of)
         stored, wanted = self._coverage.read_batch(*finished[-1:]), _coverage(portfolio)
         self._coverage.replace(wanted, batch)
 
@@ -62,8 +72,12 @@ class IncrementalSnapshot:
         self._rows.merge(changes.drop("action"), batch, deletes=_dropped_keys(stored, wanted))
         return changes
 
+    def _portfolio(self, days: DataFrame, as_of: date) -> Portfolio:
+        portfolio = Portfolio(self._spark, Staged.from_raw(self._raw), as_of).reuse(days, self._closes.read())
+        return portfolio.compute("rates", "assets", "first_day")
+
     def _next_attempt(self) -> int:
-        return max(self._added.next_batch(), self._coverage.next_batch())
+        return max(table.next_batch() for table in (self._trade_days, self._closes, self._added, self._coverage))
 
 
 def _coverage(portfolio: Portfolio) -> DataFrame:
@@ -80,11 +94,12 @@ def _changed_rows(portfolio: Portfolio, stored: DataFrame, new_trades: DataFrame
     first_change = F.expr(
         "if(stored_from <= first_day, least(restated_from, date_add(stored_through, 1)), first_day)"
     )
-    spans = materialize(tickers.withColumn("first_day", first_change).where(F.col("first_day") <= portfolio.as_of))
+    changing = tickers.withColumn("first_day", first_change).where(F.col("first_day") <= portfolio.as_of)
+    spans = Lookup(changing, ["ticker"])
     action = F.expr(
         "if(date BETWEEN stored_from AND stored_through, if(date >= restated_from, 'restated', null), 'inserted')"
     )
-    rows = portfolio.daily_valuation(spans).join(spans.drop("ticker_id", "currency_code"), "ticker")
+    rows = spans.join(portfolio.daily_valuation(spans), "inner", ["stored_from", "stored_through", "restated_from"])
     return snapshot_rows(rows.withColumn("action", action).dropna(subset="action"), "action")
 
 

@@ -6,7 +6,7 @@ finished by the next run with the same input, even if more has landed since.
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +17,8 @@ from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.operators import fetching
 from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.staging import clean_trades
-from tallyfolio.sources import inbox, responses
+from tallyfolio.sources import inbox
+from tallyfolio.sources.responses import Responses
 from tallyfolio.sources.schemas import (
     FX_RESPONSES,
     LANDED_TABLES,
@@ -28,6 +29,7 @@ from tallyfolio.sources.schemas import (
     RAW_RATES,
     RAW_TABLES,
     RAW_TRADES,
+    RESPONSE_TABLES,
     TRADE_INBOX,
 )
 from tallyfolio.storage.scratch import materialize
@@ -53,28 +55,27 @@ def import_history(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
     run_for_each(warehouse.spark, lambda name: warehouse.raw(name).append(raw[name], _HISTORY), RAW_TABLES)
 
 
-def run_load(warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: StepListener = log_step) -> int | None:
+def run_load(warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: StepListener = log_step) -> list[int]:
     """Finish any load that was interrupted, and then load whatever else has landed.
 
-    Returns the number of the last load done, or None if there was nothing to do. ``on_step`` is told when
-    ``trades``, ``prices`` and ``rates`` have been stored. Input may be cleared away once its load has finished.
+    Returns the numbers of the loads done. ``on_step`` is told when ``trades``, ``prices`` and ``rates`` have
+    been stored. Input may be cleared away once its load has finished.
     """
-    done = None
+    done = []
     for find_load in (_interrupted_load, partial(_claim_pending, landed=landed)):
         if (load := find_load(warehouse)) is not None:
             _carry_out(warehouse, landed, load, on_step)
-            done = load
+            done.append(load)
     return done
 
 
-def load_summary(warehouse: Warehouse, load: int | None) -> DataFrame:
-    """Per raw table and ticker or currency: the rows that a load added, and the rows stored now."""
+def load_summary(warehouse: Warehouse, loads: Sequence[int]) -> DataFrame:
+    """Per raw table and ticker or currency: how many rows are stored now, and how many of them the loads added."""
 
     def counted(name: str) -> DataFrame:
         table, code = warehouse.raw(name), f"coalesce(upper({_CODE_COLUMNS[name]}), '') AS code"
-        rows = table.read().selectExpr(code, "false AS loaded")
-        if load is not None:
-            rows = rows.union(table.read_batch(load).selectExpr(code, "true AS loaded"))
+        added = table.read_batch(*(loads[-1:] if name == RAW_METADATA else loads))
+        rows = table.read().selectExpr(code, "false AS loaded").union(added.selectExpr(code, "true AS loaded"))
         return rows.withColumn("table_name", F.lit(name))
 
     return union_all(map(counted, RAW_TABLES)).groupBy("table_name", "code").agg(
@@ -90,7 +91,7 @@ def store_sheets(files: DataFrame, batch: int, ledger: Table, quarantine: Table,
         lambda: ledger.append(inbox.accepted_trades(lines), batch),
         lambda: quarantine.append(inbox.rejected_lines(lines), batch),
     )
-    archive.append(files, batch)
+    archive.append(files.dropDuplicates(["file_id"]), batch)
 
 
 def _interrupted_load(warehouse: Warehouse) -> int | None:
@@ -113,43 +114,40 @@ def _claim_pending(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int
 
 
 def _carry_out(warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int, on_step: StepListener) -> None:
-    claims = warehouse.load_log("claims", _CLAIMS).read_batch(load)
-    claimed = {name: _claimed(name, landed[name], claims) for name in LANDED_TABLES}
+    spark, claims = warehouse.spark, warehouse.load_log("claims", _CLAIMS).read_batch(load)
 
-    ledger, files = warehouse.raw(RAW_TRADES), inbox.pending_files(claimed[TRADE_INBOX])
+    def claimed(name: str) -> DataFrame:
+        ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
+        return landed[name].join(ids, _id_column(name), "left_semi")
+
+    ledger, files = warehouse.raw(RAW_TRADES), claimed(TRADE_INBOX)
     store_sheets(files, load, ledger, warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
     on_step("trades")
 
     # What to keep of the market data depends on the ledger, new trades included.
-    descriptions = warehouse.archive("descriptions")
-    positions, *_ = run_together(
-        warehouse.spark,
+    positions, responses = run_together(
+        spark,
         lambda: materialize(fetching.net_positions(clean_trades(ledger.read()))),
-        lambda: descriptions.append(responses.fetched_metadata(claimed[METADATA_RESPONSES]), load),
-        lambda: warehouse.quarantine("responses").append(responses.rejected_responses(claimed), load),
-    )
-    metadata, prices, rates = run_together(
-        warehouse.spark,
-        lambda: fetching.wanted_metadata(descriptions.read(), positions),
-        lambda: fetching.wanted_prices(responses.fetched_prices(claimed[PRICE_RESPONSES]), positions),
-        lambda: fetching.wanted_rates(responses.fetched_rates(claimed[FX_RESPONSES]), positions),
-    )
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.raw(RAW_METADATA).replace(metadata, load),
-        lambda: warehouse.raw(RAW_PRICES).append(prices, load),
+        lambda: run_for_each(spark, lambda name: Responses.parse(name, claimed(name)).materialized(), RESPONSE_TABLES),
     )
+
+    def replace_metadata() -> None:
+        descriptions = warehouse.archive("descriptions")
+        descriptions.append(responses[METADATA_RESPONSES].raw_rows(), load)
+        warehouse.raw(RAW_METADATA).replace(fetching.wanted_metadata(descriptions.read(), positions), load)
+
+    def append_prices() -> None:
+        warehouse.raw(RAW_PRICES).append(fetching.wanted_prices(responses[PRICE_RESPONSES].raw_rows(), positions), load)
+
+    def quarantine_responses() -> None:
+        warehouse.quarantine("responses").append(union_all(table.rejects() for table in responses.values()), load)
+
+    run_together(spark, replace_metadata, append_prices, quarantine_responses)
     on_step("prices")
-    warehouse.raw(RAW_RATES).append(rates, load)
+    warehouse.raw(RAW_RATES).append(fetching.wanted_rates(responses[FX_RESPONSES].raw_rows(), positions), load)
     on_step("rates")
 
     warehouse.load_log("receipts", _RECEIPTS).append(claims.groupBy("source").count(), load)
-    return load
-
-
-def _claimed(name: str, rows: DataFrame, claims: DataFrame) -> DataFrame:
-    ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
-    return rows.join(ids, _id_column(name), "left_semi")
 
 
 def _id_column(name: str) -> str:

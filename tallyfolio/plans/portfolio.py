@@ -82,6 +82,11 @@ class Portfolio:
         run_for_each(self.spark, partial(getattr, self), [name for name in properties if name not in vars(self)])
         return self
 
+    def reuse(self, trade_days: DataFrame, closes: DataFrame) -> Portfolio:
+        """Take the two reductions from an earlier run, so that the large raw tables need not be read at all."""
+        self.trade_days, self.closes = trade_days, closes
+        return self
+
     def prepare(self) -> Portfolio:
         """Compute everything the marts share. After this they can be built from several threads."""
         return self.compute("trade_days", "closes", "rates").compute("assets", "first_day")
@@ -124,14 +129,16 @@ class Portfolio:
         self.compute("trade_days", "closes")
         return facts.filled_prices(self.closes, self.asset_spans(), self.as_of)
 
-    def daily_valuation(self, spans: DataFrame | None = None) -> DataFrame:
+    def daily_valuation(self, spans: Lookup | None = None) -> DataFrame:
         """The snapshot's measures by ``ticker`` and ``date``, with the currency, price and rate behind them.
 
-        ``spans`` limits it to some of ``asset_spans``, or lets them start later.
+        ``spans`` limits it to some of ``asset_spans``, each of which may have a later ``first_day``.
         """
-        flows = valuation.convert_trade_days(self.prepare().trade_days, self.rates)
-        spans = self.asset_spans() if spans is None else spans
-        return valuation.value_daily(flows, self.closes, spans, self.rates, self.as_of)
+        flows, closes = valuation.convert_trade_days(self.prepare().trade_days, self.rates), self.closes
+        if spans is None:
+            return valuation.value_daily(flows, closes, self.asset_spans(), self.rates, self.as_of)
+        flows, closes = valuation.fold_earlier_days(flows, closes, spans, self.as_of)
+        return valuation.value_daily(flows, closes, spans.table, self.rates, self.as_of)
 
     def closing_valuation(self) -> DataFrame:
         """The rows of ``daily_valuation`` for ``as_of``, with each asset's description."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import in_calendar, weekdays_between
 from tallyfolio.operators.facts import last_closes
+from tallyfolio.operators.frames import with_computed
 from tallyfolio.operators.timeseries import by_date
 from tallyfolio.settings import UNIT_TOLERANCE
 
@@ -44,12 +45,22 @@ def price_gaps(prices: DataFrame, as_of: date, min_weekdays: int = 2) -> DataFra
 
 
 def price_spikes(quotes: DataFrame, lookback: int = 20, min_history: int = 5, tolerance: float = 0.5) -> DataFrame:
-    """Quotes more than ``tolerance`` away from the median of the ``lookback`` quotes before them."""
-    recent = F.collect_list("price").over(by_date().rowsBetween(-lookback, -1))
-    judged = quotes.withColumn("recent", recent).where(F.size("recent") >= min_history)
-    levelled = judged.withColumn("recent", F.sort_array("recent")).withColumn("median_price", _median(F.col("recent")))
+    """Quotes more than ``tolerance`` away from the median of the ``lookback`` quotes before them.
+
+    Slicing an array of a ticker's quotes, which the calendar bounds, is much cheaper than a sliding window
+    that gathers a new list for every row. Only quotes that stand out from their slice get its median.
+    """
+    low, high = 1 - tolerance, 1 + tolerance
+    series = quotes.groupBy("ticker").agg(F.sort_array(F.collect_list(F.struct("date", "price"))).alias("quotes"))
+    numbered = with_computed(series, prices=F.col("quotes.price")).selectExpr(
+        "ticker", "prices", "posexplode(quotes) AS (earlier, quote)"
+    )
+    recent = f"slice(prices, greatest(earlier - {lookback}, 0) + 1, least(earlier, {lookback})) AS recent"
+    judged = numbered.where(F.col("earlier") >= min_history).selectExpr("ticker", "quote.*", recent)
+    suspect = judged.where(f"price / array_max(recent) < {low}d OR price / array_min(recent) > {high}d")
+    levelled = with_computed(suspect, median_price=_median(F.sort_array("recent")))
     ratios = levelled.selectExpr("ticker", "date", "price", "median_price", "price / median_price AS ratio")
-    return ratios.where(~F.col("ratio").between(1 - tolerance, 1 + tolerance))
+    return ratios.where(~F.col("ratio").between(low, high))
 
 
 def _median(ordered: Column) -> Column:

@@ -6,7 +6,8 @@ Everything here takes ``relations``, a mapping from relation name to DataFrame.
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -161,7 +162,9 @@ def _scans(name: str, relations: Relations, as_of: date) -> list[Callable[[], li
 
 
 def _count_rows(name: str, rows: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> list[CheckResult]:
-    counts = rows.agg(*map(F.count_if, conditions.values())).first()
+    # Filtering first lets Parquet statistics skip sound data, and keeps sound rows out of any shuffle below.
+    failing = rows.where(reduce(or_, conditions.values()))
+    counts = failing.agg(*map(F.count_if, conditions.values())).first()
     return [CheckResult(name, *check, count) for check, count in zip(conditions, counts)]
 
 

@@ -28,10 +28,13 @@ def check_not_null(spark: SparkSession, data_dir: str, output_dir: str | None =
     counts = suite.null_counts(relations)
 
     def store_offenders(name: str) -> None:
-        offenders = checks.rows_with_nulls(relations[name], suite.RULES[name].required)
-        warehouse.quarantine(f"{name}_with_nulls").replace(offenders)
+        quarantine = warehouse.quarantine(f"{name}_with_nulls")
+        if any(null_rows for relation, _, _, null_rows in counts if relation == name):
+            quarantine.replace(checks.rows_with_nulls(relations[name], suite.RULES[name].required))
+        elif quarantine.batches():
+            quarantine.replace(relations[name].limit(0))
 
-    run_for_each(spark, store_offenders, {name for name, _, _, null_rows in counts if null_rows})
+    run_for_each(spark, store_offenders, relations)
     return small_frame(spark, counts, "relation string, column_name string, total_rows long, null_rows long")
 
 

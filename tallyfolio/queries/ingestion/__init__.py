@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfolio.analytics.listings import description_history
 from tallyfolio.concurrency import run_together
 from tallyfolio.operators import fetching
+from tallyfolio.operators.frames import union_all
+from tallyfolio.operators.staging import clean_fetched_prices
 from tallyfolio.queries.common import open_warehouse, read_staged
-from tallyfolio.sources import inbox, responses, sheet_sql
+from tallyfolio.sources import inbox, sheet_sql
 from tallyfolio.sources.readers import read_table, read_tables
+from tallyfolio.sources.responses import Responses, fetched_metadata, fetched_price_history
 from tallyfolio.sources.schemas import (
     FX_RESPONSES,
     METADATA_RESPONSES,
@@ -51,33 +54,47 @@ def active_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_prices(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The latest adjusted close in each response for a held ticker. Unusable responses are quarantined."""
-    prices = _extract(spark, data_dir, output_dir, PRICE_RESPONSES, responses.fetched_prices, fetching.wanted_prices)
+    prices = _extract(spark, data_dir, output_dir, PRICE_RESPONSES, fetching.wanted_prices)
     return prices.drop("fetched_at")
 
 
 def extract_metadata(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The current name and exchange of each traded ticker. Unusable responses are quarantined."""
-    return _extract(
-        spark, data_dir, output_dir, METADATA_RESPONSES, responses.fetched_metadata, fetching.wanted_metadata
-    )
+    return _extract(spark, data_dir, output_dir, METADATA_RESPONSES, fetching.wanted_metadata)
 
 
 def extract_fx_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every fetched rate of a currency that is still held. Unusable responses are quarantined."""
-    return _extract(spark, data_dir, output_dir, FX_RESPONSES, responses.fetched_rates, fetching.wanted_rates)
+    return _extract(spark, data_dir, output_dir, FX_RESPONSES, fetching.wanted_rates)
 
 
 def payload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The responses to fetch again, and why. They are stored with their payloads."""
     quarantine = open_warehouse(spark, output_dir).quarantine("payload_rejects")
-    quarantine.replace(responses.rejected_responses(read_tables(spark, data_dir, RESPONSE_TABLES)))
+    landed = read_tables(spark, data_dir, RESPONSE_TABLES)
+    quarantine.replace(union_all(Responses.parse(table, rows).rejects() for table, rows in landed.items()))
     return quarantine.read().select("table_name", "response_id", "reason")
 
 
+def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The codes to fetch that no usable response covers. A load drops such a ticker's description, and its value."""
+    positions, landed = materialize(_positions(spark, data_dir)), read_tables(spark, data_dir, RESPONSE_TABLES)
+    fetched = {table: Responses.parse(table, rows).raw_rows() for table, rows in landed.items()}
+    metadata = fetching.wanted_metadata(fetched[METADATA_RESPONSES], positions)
+    lists = fetching.fetch_lists(positions)
+    return fetching.unanswered_codes(lists, metadata, fetched[PRICE_RESPONSES], fetched[FX_RESPONSES])
+
+
+def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes that the price log lacks, from all elements of the responses; a load keeps only the first of each."""
+    quotes = clean_fetched_prices(fetched_price_history(read_table(spark, data_dir, PRICE_RESPONSES)))
+    return fetching.missing_closes(quotes, read_staged(spark, data_dir).prices)
+
+
 def metadata_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and return every version of each asset's name and exchange, with its period of validity."""
     table = open_warehouse(spark, output_dir).table("metadata_history")
-    table.replace(description_history(responses.fetched_metadata(read_table(spark, data_dir, METADATA_RESPONSES))))
+    table.replace(description_history(fetched_metadata(read_table(spark, data_dir, METADATA_RESPONSES))))
     return table.read()
 
 
@@ -108,7 +125,7 @@ def sink_replace(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 
 def _sheet_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inbox.parse_sheets(inbox.pending_files(read_table(spark, data_dir, TRADE_INBOX)))
+    return inbox.parse_sheets(read_table(spark, data_dir, TRADE_INBOX))
 
 
 def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,14 +137,11 @@ def _extract(
     data_dir: str,
     output_dir: str | None,
     table: str,
-    parse: Callable[[DataFrame], DataFrame],
     keep_wanted: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
-    landed = read_table(spark, data_dir, table)
-    quarantine = open_warehouse(spark, output_dir).quarantine(table)
-    extracted, _ = run_together(
-        spark,
-        lambda: keep_wanted(parse(landed), _positions(spark, data_dir)),
-        lambda: quarantine.replace(responses.rejected_responses({table: landed})),
-    )
-    return extracted
+    def parse_and_quarantine() -> DataFrame:
+        responses = Responses.parse(table, read_table(spark, data_dir, table)).materialized()
+        open_warehouse(spark, output_dir).quarantine(table).replace(responses.rejects())
+        return responses.raw_rows()
+
+    return keep_wanted(*run_together(spark, parse_and_quarantine, lambda: materialize(_positions(spark, data_dir))))

@@ -16,6 +16,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _FULL_LINE = rf"^{_FIELD}(?:,{_FIELD}){{{len(_CELLS) - 1}}}\z"
 
 _NUMBER_COLUMNS = ("trade_price", "amount")
+_BLOCK_LINES = 10_000
 
 
 def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,26 +30,21 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pending_files(inbox: DataFrame, consumed: DataFrame | None = None) -> DataFrame:
-    """Each delivered file once, leaving out those whose ``file_id`` is in ``consumed``."""
-    files = inbox.dropDuplicates(["file_id"])
-    return files if consumed is None else files.join(consumed.select("file_id").distinct(), "file_id", "left_anti")
+def pending_files(inbox: DataFrame, consumed: DataFrame) -> DataFrame:
+    """The deliveries whose ``file_id`` is not in ``consumed``."""
+    return inbox.join(consumed.select("file_id").distinct(), "file_id", "left_anti")
 
 
-def parse_sheets(files: DataFrame) -> DataFrame:
+def parse_sheets(deliveries: DataFrame) -> DataFrame:
     """One row per non-empty line below a header, with its typed fields and any ``reason`` to reject it.
 
-    Fields are matched by heading, in any order. A file with a wrong header is rejected whole, as its line 1.
+    A file that was delivered several times counts once. Fields are matched by heading, in any order. A file
+    with a wrong header is rejected whole, as its line 1.
     """
-    lines = F.split(F.regexp_replace("content", r"^\ufeff", ""), r"\r?\n")
-    sheets = files.where("content <> ''").select("file_id", "received_at", lines.alias("lines"))
-    sheets = with_computed(sheets, places=_heading_places(F.col("lines")[0]))
-
-    readable = F.col("places").isNotNull()
-    units = F.when(readable, F.col("lines")).otherwise(F.array(F.array_join("lines", "\n")))
-    numbered = sheets.select("file_id", "received_at", "places", F.posexplode(units).alias("offset", "line"))
-    numbered = numbered.where("places IS NULL OR (offset > 0 AND line <> '')")
-    return _typed_fields(with_computed(numbered, cells=_cells(F.col("line"))))
+    numbered = _blocks_of_lines(deliveries).selectExpr("*", "posexplode(lines) AS (offset, line)")
+    numbered = numbered.selectExpr("file_id", "received_at", "places", "first_line + offset AS line_no", "line")
+    filled = numbered.where("places IS NULL OR (line_no > 1 AND line <> '')")
+    return _typed_fields(with_computed(filled, cells=_cells(F.col("line"))))
 
 
 def accepted_trades(lines: DataFrame, *extra: str) -> DataFrame:
@@ -61,31 +57,47 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NOT NULL").select("file_id", "line_no", "line", "reason")
 
 
+def _blocks_of_lines(deliveries: DataFrame) -> DataFrame:
+    """Each file's ``lines`` in blocks, with the ``places`` of its headings.
+
+    Repeats are dropped block by block, so the same shuffle also spreads a long file over many tasks.
+    """
+    lines = F.split(F.regexp_replace("content", r"^\ufeff", ""), r"\r?\n")
+    sheets = deliveries.where("content <> ''").select("file_id", "received_at", lines.alias("lines"))
+    sheets = with_computed(sheets, headings=_cells(F.col("lines")[0]))
+    sheets = with_computed(sheets, places=_heading_places(F.col("headings")))
+    starts = f"explode(sequence(1, if(places IS NULL, 1, size(lines)), {_BLOCK_LINES})) AS first_line"
+    block = f"if(places IS NULL, array(array_join(lines, '\\n')), slice(lines, first_line, {_BLOCK_LINES})) AS lines"
+    blocks = sheets.selectExpr("*", starts).selectExpr("file_id", "received_at", "places", "first_line", block)
+    return blocks.dropDuplicates(["file_id", "first_line"])
+
+
 def _cells(line: Column) -> Column:
-    """The unquoted fields of a line, empty ones as null; null unless it has one for every heading."""
-    record = F.from_csv(line, _LINE_SCHEMA, _CSV_OPTIONS)
-    fields = F.transform(F.array(record), lambda cells: F.array(*(cells[cell] for cell in _CELLS)))
-    return F.when(line.rlike(_FULL_LINE), fields[0])
+    """The unquoted fields of a line, or null if it has quotes and is malformed.
+
+    Most lines have no quotes, and splitting those at their commas is many times faster than the CSV parser.
+    """
+    record = F.array(F.from_csv(line, _LINE_SCHEMA, _CSV_OPTIONS))
+    unquoted = F.transform(record, lambda cells: F.array(*(cells[cell] for cell in _CELLS)))[0]
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_FULL_LINE), unquoted)
 
 
-def _heading_places(header: Column) -> Column:
-    """Where each ledger column stands in a header line, from 1; null if one is missing."""
-    headings = _cells(header)
-    expected = F.array(*map(F.lit, SHEET_HEADINGS.values()))
-    places = F.transform(expected, lambda heading: F.array_position(headings, heading).cast("int"))
-    return F.when(F.sort_array(headings) == F.sort_array(expected), places)
+def _heading_places(headings: Column) -> Column:
+    """Where each ledger column stands among a header's fields, from 0; null unless they are exactly those."""
+    expected = list(SHEET_HEADINGS.values())
+    places = F.transform(F.lit(expected), lambda heading: F.array_position(headings, heading).cast("int") - 1)
+    return F.when(F.sort_array(headings) == F.lit(sorted(expected)), places)
 
 
 def _typed_fields(lines: DataFrame) -> DataFrame:
-    texts = {name: F.element_at("cells", F.col("places")[place]) for place, name in enumerate(SHEET_HEADINGS)}
+    texts = {name: F.expr(f"nullif(get(cells, places[{place}]), '')") for place, name in enumerate(SHEET_HEADINGS)}
     fields = {name: parse_decimal(text) if name in _NUMBER_COLUMNS else text for name, text in texts.items()}
     price_is_fine, amount_is_fine = (texts[name].isNull() | is_finite(name) for name in _NUMBER_COLUMNS)
     reason = (
-        F.when(F.col("places").isNull(), "bad_header")
-        .when(F.col("cells").isNull(), "bad_fields")
+        F.when(F.isnull("places"), "bad_header")
+        .when(~F.array_size("cells").eqNullSafe(len(_CELLS)), "bad_fields")
         .when(price_is_fine & amount_is_fine, None)
         .otherwise("bad_number")
     )
-    line_no = (F.col("offset") + 1).alias("line_no")
     typed = with_computed(lines, **fields)
-    return typed.select("file_id", "received_at", line_no, *SHEET_HEADINGS, "line", reason.alias("reason"))
+    return typed.select("file_id", "received_at", "line_no", *SHEET_HEADINGS, "line", reason.alias("reason"))

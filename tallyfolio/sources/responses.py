@@ -1,23 +1,20 @@
 """Landed market-data responses: JSON payloads turned into typed fields or a reason for rejection.
 
-Each ``parse_*`` function keeps every response and adds ``reason``: null for a sound one, else
-``no_payload``, ``not_json`` or ``wrong_shape``. They work on batch and streaming frames alike.
+The ``reason`` is null for a sound response, else ``no_payload``, ``not_json`` or ``wrong_shape``. Batch and
+streaming frames are parsed alike.
 """
 
-from collections.abc import Mapping
+from __future__ import annotations
+
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.payloads import (
-    is_string_or_json_null,
-    json_number,
-    json_string,
-    parse_enclosed,
-    whole_value,
-)
-from tallyfolio.operators.frames import union_all, with_computed
-from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES, RESPONSE_TABLES
+from tallyfolio.functions.payloads import is_string_or_json_null, json_number, json_string, parse_enclosed, whole_value
+from tallyfolio.operators.frames import with_computed
+from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES
+from tallyfolio.storage.scratch import materialize
 
 # The fields that are read from each kind of payload. They stay variants until their JSON type is checked.
 PRICE_PAYLOAD = "array<struct<date: variant, adjClose: variant>>"
@@ -25,18 +22,73 @@ METADATA_PAYLOAD = "struct<name: variant, exchangeCode: variant>"
 FX_PAYLOAD = "array<struct<date: variant, quote: variant, rate: variant>>"
 
 
-def parse_price_responses(responses: DataFrame) -> DataFrame:
-    """Add ``dates`` and ``price`` from the first, newest, element. An empty array is sound but has neither."""
-    newest = F.get("body", 0)
-    parsed = with_computed(
-        _with_body(responses, PRICE_PAYLOAD),
-        dates=json_string(newest["date"]),
-        price=json_number(newest["adjClose"]),
+@dataclass(frozen=True)
+class Responses:
+    """The responses of one table, each with its fields and its ``reason``."""
+
+    table: str
+    parsed: DataFrame
+
+    @classmethod
+    def parse(cls, table: str, landed: DataFrame) -> Responses:
+        return cls(table, _PARSERS[table](landed))
+
+    def materialized(self) -> Responses:
+        """The same responses, parsed once however often they are used. Sound ones lose their payload."""
+        slim = self.parsed.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        return Responses(self.table, materialize(slim))
+
+    def raw_rows(self) -> DataFrame:
+        """What the sound responses hold, as rows of the matching raw table with their ``response_id``."""
+        return _RAW_ROWS[self.table](self.parsed.where("reason IS NULL"))
+
+    def outcomes(self) -> DataFrame:
+        """Every response with its ``table_name`` and ``reason``."""
+        table_name = F.lit(self.table).alias("table_name")
+        return self.parsed.select(table_name, "response_id", "fetched_at", "reason", "payload")
+
+    def rejects(self) -> DataFrame:
+        """The ``outcomes`` of the responses that cannot be used."""
+        return self.outcomes().where("reason IS NOT NULL")
+
+
+def fetched_prices(landed: DataFrame) -> DataFrame:
+    """A raw price row for each sound, non-empty price response."""
+    return Responses.parse(PRICE_RESPONSES, landed).raw_rows()
+
+
+def fetched_price_history(landed: DataFrame) -> DataFrame:
+    """A raw price row for every complete element of a price response, with its ``element_no`` from 1."""
+    elements = _with_body(landed, PRICE_PAYLOAD).selectExpr(
+        "response_id", "fetched_at", "ticker", "posexplode(body) AS (offset, element)"
     )
+    quotes = with_computed(elements, **_quote_fields(F.col("element"))).dropna(subset=["dates", "price"])
+    return quotes.selectExpr(
+        "response_id", "offset + 1 AS element_no", "fetched_at", "dates", "ticker AS tickers", "price"
+    )
+
+
+def fetched_metadata(landed: DataFrame) -> DataFrame:
+    """A raw metadata row for each sound metadata response, blank ones included."""
+    return Responses.parse(METADATA_RESPONSES, landed).raw_rows()
+
+
+def fetched_rates(landed: DataFrame) -> DataFrame:
+    """A raw rate row for each element of each sound rate response, numbered from 1."""
+    return Responses.parse(FX_RESPONSES, landed).raw_rows()
+
+
+def _quote_fields(element: Column) -> dict[str, Column]:
+    return {"dates": json_string(element["date"]), "price": json_number(element["adjClose"])}
+
+
+def _parse_prices(responses: DataFrame) -> DataFrame:
+    """Add ``dates`` and ``price`` from the first, newest, element. An empty array is sound but has neither."""
+    parsed = with_computed(_with_body(responses, PRICE_PAYLOAD), **_quote_fields(F.get("body", 0)))
     return _with_reason(parsed, F.expr("size(body) = 0 OR (dates IS NOT NULL AND price IS NOT NULL)"))
 
 
-def parse_metadata_responses(responses: DataFrame) -> DataFrame:
+def _parse_metadata(responses: DataFrame) -> DataFrame:
     """Add ``asset_name`` and ``exchange_code``. Both keys must be there, though they may hold null."""
     name, exchange = F.col("body.name"), F.col("body.exchangeCode")
     parsed = _with_body(responses, METADATA_PAYLOAD).withColumns(
@@ -45,7 +97,7 @@ def parse_metadata_responses(responses: DataFrame) -> DataFrame:
     return _with_reason(parsed, is_string_or_json_null(name) & is_string_or_json_null(exchange))
 
 
-def parse_fx_responses(responses: DataFrame) -> DataFrame:
+def _parse_rates(responses: DataFrame) -> DataFrame:
     """Add ``rates``, an array of raw rate rows. One incomplete element spoils the whole response."""
 
     def raw_rate(element: Column) -> Column:
@@ -62,48 +114,19 @@ def parse_fx_responses(responses: DataFrame) -> DataFrame:
     return _with_reason(parsed, F.forall("rates", is_complete))
 
 
-PARSERS = {
-    PRICE_RESPONSES: parse_price_responses,
-    METADATA_RESPONSES: parse_metadata_responses,
-    FX_RESPONSES: parse_fx_responses,
-}
-
+def _price_rows(sound: DataFrame) -> DataFrame:
+    return sound.dropna(subset="price").selectExpr("response_id", "fetched_at", "dates", "ticker AS tickers", "price")
 
-def fetched_prices(responses: DataFrame) -> DataFrame:
-    """A raw price row for each sound, non-empty price response."""
-    quoted = parse_price_responses(responses).where("reason IS NULL AND price IS NOT NULL")
-    return quoted.select("response_id", "fetched_at", "dates", F.col("ticker").alias("tickers"), "price")
 
-
-def fetched_metadata(responses: DataFrame) -> DataFrame:
-    """A raw metadata row for each sound metadata response, blank ones included."""
-    sound = parse_metadata_responses(responses).where("reason IS NULL")
-    return sound.select("response_id", "fetched_at", F.col("ticker").alias("tickers"), "asset_name", "exchange_code")
+def _metadata_rows(sound: DataFrame) -> DataFrame:
+    return sound.selectExpr("response_id", "fetched_at", "ticker AS tickers", "asset_name", "exchange_code")
 
 
-def fetched_rates(responses: DataFrame) -> DataFrame:
-    """A raw rate row for each element of each sound rate response, numbered from 1."""
-    sound = parse_fx_responses(responses).where("reason IS NULL")
+def _rate_rows(sound: DataFrame) -> DataFrame:
     elements = sound.select("response_id", F.posexplode("rates").alias("offset", "element"))
     return elements.selectExpr("response_id", "offset + 1 AS element_no", "element.*")
 
 
-def response_outcomes(landed: Mapping[str, DataFrame]) -> DataFrame:
-    """Every response of the three tables with its ``table_name`` and ``reason``."""
-    return union_all(
-        PARSERS[name](landed[name]).select(
-            F.lit(name).alias("table_name"), "response_id", "fetched_at", "reason", "payload"
-        )
-        for name in RESPONSE_TABLES
-        if name in landed
-    )
-
-
-def rejected_responses(landed: Mapping[str, DataFrame]) -> DataFrame:
-    """The responses that cannot be used, with their payloads, from whichever tables are given."""
-    return response_outcomes(landed).where("reason IS NOT NULL")
-
-
 def _with_body(responses: DataFrame, schema: str) -> DataFrame:
     # JSON allows a key to be repeated. Spark takes that for a syntax error unless the session says otherwise.
     responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -120,3 +143,7 @@ def _with_reason(parsed: DataFrame, has_shape: Column) -> DataFrame:
         .otherwise("wrong_shape")
     )
     return parsed.withColumn("reason", reason).drop("is_json", "body")
+
+
+_PARSERS = {PRICE_RESPONSES: _parse_prices, METADATA_RESPONSES: _parse_metadata, FX_RESPONSES: _parse_rates}
+_RAW_ROWS = {PRICE_RESPONSES: _price_rows, METADATA_RESPONSES: _metadata_rows, FX_RESPONSES: _rate_rows}

@@ -5,9 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.staging import clean_fetched_prices, clean_rates
 from tallyfolio.operators.timeseries import on_days_of
-from tallyfolio.sources.responses import fetched_prices, fetched_rates, response_outcomes
+from tallyfolio.sources.responses import Responses, fetched_prices, fetched_rates
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 from tallyfolio.streaming.jobs import STARTING_STATE, StreamJob, for_each_batch, merge_updates, upsert_job
@@ -77,7 +78,8 @@ def watch_fetch_health(
     responses: Mapping[str, DataFrame], warehouse: Warehouse, period: str = "10 minutes"
 ) -> StreamJob:
     """Keep the number and share of unusable responses for each table and period of fetch time."""
-    periods = response_outcomes(responses).groupBy("table_name", F.window("fetched_at", period)).agg(
+    outcomes = union_all(Responses.parse(table, stream).outcomes() for table, stream in responses.items())
+    periods = outcomes.groupBy("table_name", F.window("fetched_at", period)).agg(
         F.count("*").alias("responses"), F.count("reason").alias("rejected")
     )
     health = periods.selectExpr(

@@ -84,7 +84,7 @@ def test_a_file_with_a_wrong_header_is_quarantined_whole(read_sheets):
 def test_long_fields_and_long_files_are_read_whole(read_sheets):
     name = 'a",' * 50_000
     accepted, _ = read_sheets(sheet('d,"{}",1,C,2'.format(name.replace('"', '""')), *["d,T,1,C,2"] * 30_000))
-    assert len(accepted) == 30_001
+    assert [row[1] for row in accepted] == list(range(2, 30_003))
     assert accepted[0][3] == name
 
 
@@ -92,7 +92,7 @@ def test_sheets_can_come_from_a_folder_of_csv_files(spark, tmp_path):
     (tmp_path / "again").mkdir()
     for name in ("monday.csv", "tuesday.csv", "again/monday.csv", "notes.txt"):
         (tmp_path / name).write_text("\ufeff" + sheet("2026-01-05,AAA,10,USD,1"), encoding="utf-8")
-    files = inbox.pending_files(inbox.read_sheet_folder(spark, str(tmp_path)))
+    files = inbox.read_sheet_folder(spark, str(tmp_path))
     assert rows_of(inbox.accepted_trades(inbox.parse_sheets(files)), "ticker", "amount") == [("AAA", 1.0)] * 2
 
 

@@ -53,8 +53,8 @@ def landed(spark, tables, warehouse):
 
 
 def test_a_load_appends_replaces_archives_and_quarantines(warehouse, landed):
-    assert load.run_load(warehouse, landed) == 1
-    assert load.run_load(warehouse, landed) is None
+    assert load.run_load(warehouse, landed) == [1]
+    assert load.run_load(warehouse, landed) == []
     assert raw_rows(warehouse) == loaded_by_hand()
     assert rows_of(warehouse.archive("trade_inbox").read()) == SMALL_LANDING["trade_inbox"][:1]
     assert rows_of(warehouse.quarantine("trade_inbox").read(), "line") == [("ask the broker",)]

@@ -5,8 +5,8 @@ from datetime import datetime
 import pytest
 
 from tallyfolio.queries import ingestion
-from tallyfolio.sources import responses
 from tallyfolio.sources.readers import read_table
+from tallyfolio.sources.responses import Responses
 from tests.samples import SMALL_PORTFOLIO, fx_payload, metadata_payload, price_payload, small_portfolio
 from tests.support import rows_of
 
@@ -53,7 +53,7 @@ REASONS = {
 def test_each_payload_gets_the_right_reason(spark, tables, table):
     expected, ticker = ANY_TABLE | REASONS[table], [] if table == "fx_responses" else ["AAA"]
     folder = tables(**{table: [(place, NIGHT, *ticker, payload) for place, payload in enumerate(expected)]})
-    parsed = responses.PARSERS[table](read_table(spark, folder, table))
+    parsed = Responses.parse(table, read_table(spark, folder, table)).parsed
     assert dict(parsed.select("payload", "reason").collect()) == expected
 
 

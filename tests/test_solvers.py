@@ -119,7 +119,8 @@ def test_splits_are_found_in_either_trace_and_errors_are_not_taken_for_them(spar
     }
     final = positions.groupby("ticker").last()
     assert set(final.booked_units) == {60}
-    assert final.adjusted_units.to_dict() == dict.fromkeys(cases, 60) | {"ADJUSTED": 150, "AS FETCHED": 90, "REVERSE": 33}
+    restated = {"ADJUSTED": 150, "AS FETCHED": 90, "REVERSE": 33}
+    assert final.adjusted_units.to_dict() == dict.fromkeys(cases, 60) | restated
 
 
 def test_no_split_is_invented_in_sample_data_that_has_none(spark, sample_dir):
