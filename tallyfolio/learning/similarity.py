@@ -91,7 +91,7 @@ def _candidates(hashed: DataFrame, hashing: _Hashing) -> DataFrame:
 
     differing_bits = " + ".join(f"bit_count(word_a{word} ^ word_b{word})" for word in range(_SKETCH_WORDS))
     shared = (f"if(bucket_a{table} = bucket_b{table}, bucket_a{table}, null)" for table in range(_LEADING_TABLES))
-    met = tiled_join(side("a"), side("b"), "bucket").where(f"bucket = coalesce({', '.join(shared)}, bucket)")
+    met = tiled_join(side("a"), side("b"), ["bucket"]).where(f"bucket = coalesce({', '.join(shared)}, bucket)")
     close = met.where(f"ticker_a < ticker_b AND {differing_bits} <= {hashing.max_differing_bits}")
     return close.select("ticker_a", "ticker_b").distinct()
 
@@ -106,6 +106,7 @@ def _with_correlation(candidates: DataFrame, hashed: DataFrame) -> DataFrame:
 
 def _for_all_members(pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Replace each pair of leaders by the pairs of the tickers that they stand for."""
-    half = materialize(tiled_join(pairs, members.toDF("one", "ticker_a"), "ticker_a"))
-    whole = tiled_join(half, members.toDF("other", "ticker_b"), "ticker_b").where("ticker_a <> ticker_b OR one < other")
-    return whole.selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "correlation")
+    half = materialize(tiled_join(pairs, members.toDF("one", "ticker_a"), ["ticker_a"]))
+    whole = tiled_join(half, members.toDF("other", "ticker_b"), ["ticker_b"])
+    once = whole.where("ticker_a <> ticker_b OR one < other")
+    return once.selectExpr("least(one, other) AS ticker_a", "greatest(one, other) AS ticker_b", "correlation")

@@ -2,13 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It takes a
 number of passes that grows with the logarithm of the longest chain, and never has more edges than it
-started with. Each step is a minimum per node and a many-to-one join, so a hub is no burden on any task.
+started with. Each step is a minimum per node and a lookup, so the edges of a hub never meet in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.storage.scratch import materialize, materialize_measured
+from tallyfolio.operators.lookup import Lookup
+from tallyfolio.storage.scratch import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,8 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(_downward(edges.toDF("one", "other"), "one", "other"))
     while True:
         neighbours = edges.toDF("node", "neighbour").union(edges.select("low", "high"))
-        least, counts = materialize_measured(_least_neighbours(neighbours), unsettled=F.count_if("unsettled"))
-        if not counts["unsettled"]:
+        least = Lookup(_least_neighbours(neighbours), ["node"])
+        if least.table.where("unsettled").isEmpty():
             return edges.toDF("node", "component")
         edges = materialize(_small_star(_large_star(edges, least)))
 
@@ -39,13 +40,12 @@ def _least_neighbours(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, least: Lookup) -> DataFrame:
     """Link each node's greater neighbours to its least one."""
-    relinked = edges.join(least.selectExpr("node AS low", "least"), "low")
-    return relinked.selectExpr("high", "least AS low").distinct()
+    return least.join(edges.toDF("high", "node"), "inner").selectExpr("high", "least AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = materialize(edges.groupBy("high").agg(F.min("low").alias("least")))
-    return _downward(edges.join(least, "high").select("low", "least").union(least), "low", "least")
+    least = Lookup(edges.groupBy("high").agg(F.min("low").alias("least")), ["high"])
+    return _downward(least.join(edges, "inner").select("low", "least").union(least.table), "low", "least")

@@ -1,4 +1,6 @@
-"""Many-to-many joins in which no task gets more than a fixed share of any one key."""
+"""Many-to-many joins that spread the work on a large key over many tasks."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -6,26 +8,27 @@ from pyspark.sql import functions as F
 from tallyfolio.operators.lookup import Lookup
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = 1000) -> DataFrame:
-    """An inner join on ``key`` that cuts each large key into tiles of about ``tile_rows`` by ``tile_rows``.
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = 1000) -> DataFrame:
+    """An inner join that cuts each large key into tiles of about ``tile_rows`` by ``tile_rows``.
 
     Spark's own handling of skew goes by bytes, and here the work grows with the square of a key's rows long
-    before its bytes stand out. The rows of each side must be distinct.
+    before its bytes stand out. Both sides are read twice, and the rows of each must be distinct.
     """
-    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false AS is_left"))
-    tiles = sides.groupBy(key).agg(
-        F.ceil(F.count_if("is_left") / tile_rows).cast("int").alias("_rows"),
-        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).cast("int").alias("_columns"),
-    )
-    large_keys = Lookup(tiles.where("_rows > 1 OR _columns > 1"), [key])
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = [key, "_rows", "_columns"]
+    sides = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false AS is_left"))
+    tiles = sides.groupBy(*keys).agg(
+        F.ceil(F.count_if("is_left") / tile_rows).alias("_rows"),
+        F.ceil(F.count_if(~F.col("is_left")) / tile_rows).alias("_columns"),
+    )
+    large_keys = Lookup(tiles.where("_rows > 1 OR _columns > 1"), keys)
+    tile = [*keys, "_rows", "_columns"]
 
     def count(name: str) -> Column:
-        return F.greatest(name, F.lit(1))
+        # Cutting a side into more pieces than there are tasks would only copy the other side more often.
+        return F.least(F.greatest(name, F.lit(1)), F.lit(partitions))
 
     def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = large_keys.join(side).withColumn(own, F.pmod(F.hash(*side.columns), count(own)))
+        placed = large_keys.join(side).withColumn(own, F.pmod(F.xxhash64(*side.columns), count(own)))
         repeated = placed.withColumn(other, F.explode(F.sequence(F.lit(0), count(other) - 1)))
         # With an explicit number, partitions are not merged again for looking small.
         return repeated.repartition(partitions, *tile)

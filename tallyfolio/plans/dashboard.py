@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfolio.analytics import holdings, performance
 from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import date_id
+from tallyfolio.operators.frames import sole_rows
 from tallyfolio.operators.valuation import MEASURES
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
@@ -22,7 +23,7 @@ def refresh_dashboard(warehouse: Warehouse, snapshot: DataFrame, assets: DataFra
     ticker_on_last_day = F.when(F.col("date_id") == date_id(F.lit(as_of)), F.col("ticker")).alias("ticker")
     sums = (F.sum(measure).alias(measure) for measure in MEASURES)
     digest = materialize(snapshot.groupBy("date_id", ticker_on_last_day).agg(*sums))
-    closing = materialize(digest.join(assets, "ticker"))
+    closing = materialize(digest.join(sole_rows(assets, "ticker"), "ticker"))
     reports = {
         "portfolio_value_over_time": performance.value_over_time(digest),
         "top_bottom_performers": holdings.top_and_bottom(closing),

@@ -7,7 +7,6 @@ finished by the next run with the same input, even if more has landed since.
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql.types import LongType, StringType, StructType
 from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.operators import fetching
 from tallyfolio.operators.frames import union_all
+from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.staging import clean_trades
 from tallyfolio.sources import inbox
 from tallyfolio.sources.responses import Responses
@@ -32,7 +32,7 @@ from tallyfolio.sources.schemas import (
     RESPONSE_TABLES,
     TRADE_INBOX,
 )
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize, scratch_scope
 from tallyfolio.storage.tables import Table
 from tallyfolio.storage.warehouse import Warehouse
 
@@ -62,9 +62,10 @@ def run_load(warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: Ste
     been stored. Input may be cleared away once its load has finished.
     """
     done = []
-    for find_load in (_interrupted_load, partial(_claim_pending, landed=landed)):
-        if (load := find_load(warehouse)) is not None:
-            _carry_out(warehouse, landed, load, on_step)
+    for find_load in (_interrupted_load, _claim_pending):
+        if (load := find_load(warehouse, landed)) is not None:
+            with scratch_scope(warehouse.spark):
+                _carry_out(warehouse, landed, load, on_step)
             done.append(load)
     return done
 
@@ -94,19 +95,27 @@ def store_sheets(files: DataFrame, batch: int, ledger: Table, quarantine: Table,
     archive.append(files.dropDuplicates(["file_id"]), batch)
 
 
-def _interrupted_load(warehouse: Warehouse) -> int | None:
-    started = warehouse.load_log("claims", _CLAIMS).batches()
-    return max(set(started) - set(warehouse.load_log("receipts", _RECEIPTS).batches()), default=None)
+def _landed_ids(landed: Mapping[str, DataFrame]) -> DataFrame:
+    ids = (landed[name].selectExpr(f"'{name}' AS source", f"{_id_column(name)} AS id") for name in LANDED_TABLES)
+    return union_all(ids).distinct()
+
+
+def _interrupted_load(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | None:
+    """The load that has a claim and no receipt. Finishing it without all its input would lose that for good."""
+    claims = warehouse.load_log("claims", _CLAIMS)
+    load = max(set(claims.batches()) - set(warehouse.load_log("receipts", _RECEIPTS).batches()), default=None)
+    if load is not None:
+        gone = claims.read_batch(load).join(_landed_ids(landed), _CLAIMS.names, "left_anti").first()
+        if gone:
+            raise FileNotFoundError(f"load {load} cannot finish until {gone.id} of {gone.source} has landed again")
+    return load
 
 
 def _claim_pending(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | None:
     """Start a load of the input that no earlier one took. After the first load, there has to be some."""
     claims = warehouse.load_log("claims", _CLAIMS)
     last = max(claims.batches(), default=_HISTORY)
-    offered = union_all(
-        landed[name].select(F.lit(name).alias("source"), F.col(_id_column(name)).alias("id")) for name in LANDED_TABLES
-    )
-    pending = offered.distinct().join(claims.read(), ["source", "id"], "left_anti")
+    pending = _landed_ids(landed).join(claims.read(), _CLAIMS.names, "left_anti")
     if last != _HISTORY and pending.isEmpty():
         return None
     claims.append(pending, last + 1)
@@ -118,7 +127,7 @@ def _carry_out(warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int,
 
     def claimed(name: str) -> DataFrame:
         ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
-        return landed[name].join(ids, _id_column(name), "left_semi")
+        return Lookup(ids, ids.columns).join(landed[name], "left_semi")
 
     ledger, files = warehouse.raw(RAW_TRADES), claimed(TRADE_INBOX)
     store_sheets(files, load, ledger, warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))

@@ -30,7 +30,7 @@ def run_nightly(
     If the latest build was made in the same way from the same raw rows for the same day, it is returned as it is.
     """
     run_load(warehouse, landed, on_step)
-    batches = (str(warehouse.raw(name).next_batch()) for name in RAW_TABLES)
+    batches = (str(len(warehouse.raw(name).batches())) for name in RAW_TABLES)
     basis = "-".join([builder.__name__, f"{as_of:%Y%m%d}", *batches])
     latest = warehouse.latest_build()
     if latest is not None and latest.has_basis(basis):

@@ -54,7 +54,7 @@ def orphan_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         parent.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
         for column, parent in parents.items()
     )
-    return keys.join(known, ["column_name", "value"], "left_anti")
+    return keys.join(known.distinct(), ["column_name", "value"], "left_anti")
 
 
 def oversold_tickers(trades: DataFrame) -> DataFrame:

@@ -46,7 +46,8 @@ def undescribed_tickers(trades: DataFrame, metadata: DataFrame) -> DataFrame:
     traded = trades.groupBy("ticker").agg(
         F.count("*").alias("trades"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
-    return suggest_codes(materialize(traded.join(metadata, "ticker", "left_anti")), metadata, "ticker")
+    known = metadata.select("ticker").distinct()
+    return suggest_codes(materialize(traded.join(known, "ticker", "left_anti")), known, "ticker")
 
 
 def repeated_trades(trades: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def standalone_sql(name: str, given: Collection[str] = ()) -> str:
                 include(source)
         redefined = re.findall(r"(\w+) AS \(", text)
         text = re.sub(r"\{\{(\w+)\}\}", lambda other: standalone_sql(other[1], redefined), text)
-        needed[current] = f"{current} AS (\n{text})"
+        needed[current] = f"{current} AS MATERIALIZED (\n{text})"
 
     include(name)
     return "WITH " + ",\n".join(needed.values()) + f"\nSELECT * FROM {name}"

@@ -9,6 +9,7 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The raw tables compress to a few bytes a row and are costly to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # A build compiles several hundred stages, most of which the next build needs again.

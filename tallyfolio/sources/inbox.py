@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.numbers import is_finite, parse_decimal
 from tallyfolio.operators.frames import with_computed
+from tallyfolio.operators.lookup import Lookup
 from tallyfolio.sources.schemas import SHEET_HEADINGS
 
 _CELLS = [f"cell_{place}" for place in range(len(SHEET_HEADINGS))]
@@ -31,8 +32,9 @@ def read_sheet_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_files(inbox: DataFrame, consumed: DataFrame) -> DataFrame:
-    """The deliveries whose ``file_id`` is not in ``consumed``."""
-    return inbox.join(consumed.select("file_id").distinct(), "file_id", "left_anti")
+    """The deliveries whose ``file_id`` is not in ``consumed``. Only ids meet that ever-growing list."""
+    delivered, known = (files.select("file_id").distinct() for files in (inbox, consumed))
+    return Lookup(delivered.join(known, "file_id", "left_anti"), ["file_id"]).join(inbox, "left_semi")
 
 
 def parse_sheets(deliveries: DataFrame) -> DataFrame:

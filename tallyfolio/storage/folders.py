@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,6 +53,16 @@ class Folder:
         system.deleteOnExit(path)
         return self
 
+    @contextmanager
+    def temporarily(self) -> Iterator[Folder]:
+        """Create this folder, which must be new, and remove it at the end of the block."""
+        system, path = self.create_temporary()._resolve()
+        try:
+            yield self
+        finally:
+            system.delete(path, True)
+            system.cancelDeleteOnExit(path)
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):

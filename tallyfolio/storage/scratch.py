@@ -1,13 +1,18 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyfolio.storage.folders import Folder
 
+_scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,8 +32,20 @@ def new_folder(spark: SparkSession, label: str) -> Folder:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new folder below the shared one that is removed when the application ends."""
-    return new_folder(spark, "scratch").create_temporary()
+    """A new folder that is removed with the enclosing ``scratch_scope``, or else when the application ends."""
+    scope = _scope.get()
+    return scope / uuid4().hex if scope else new_folder(spark, "scratch").create_temporary()
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialised within the block at its end, so that a long-running job leaves no pile."""
+    with new_folder(spark, "scratch").temporarily() as folder:
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -37,7 +54,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """``materialize``, plus the named aggregates over all rows, taken during the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
-    return stored, observation.get
+    """``materialize``, plus the named aggregates over all rows.
+
+    They are read from the stored rows. An ``Observation`` would save that pass, but it waits forever if a busy
+    cluster drops the listener event that carries it.
+    """
+    stored = materialize(rows)
+    return stored, stored.agg(*(value.alias(name) for name, value in measures.items())).first().asDict()

@@ -3,6 +3,9 @@
 Every write goes to a new numbered folder and counts only once Spark has marked it successful. So a
 reader never sees half a write, writing a batch number again does nothing, and no file is ever removed.
 A table has one writer at a time.
+
+Rows are cut and cast to their table's schema. A table without one takes that of the first rows written
+to it, and cannot be read while it is empty.
 """
 
 from collections.abc import Sequence
@@ -25,32 +28,10 @@ class _Batch(NamedTuple):
     folder: Folder
 
 
-class Table:
-    """A table that is appended to or replaced whole.
-
-    Rows are cut and cast to its schema. Without one it takes that of the first rows written, and cannot be
-    read while it is empty.
-    """
-
+class _BatchFolders:
     def __init__(self, folder: Folder, schema: StructType | None = None):
         self.folder = folder
-        self.schema = schema
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add rows as the given batch, by default the next one."""
-        self._write(rows, batch, "append")
-
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Let rows take the place of all earlier batches."""
-        self._write(rows, batch, "replace")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it stood before a batch, which is what a retry of that batch needs."""
-        return self._scan(self._current(before))
-
-    def read_batch(self, *batches: int) -> DataFrame:
-        """The rows that the given batches wrote."""
-        return self._scan([stored for stored in self._stored() if stored.number in batches])
+        self._schema = schema
 
     def batches(self) -> list[int]:
         """Numbers of the batches that were written in full, ascending."""
@@ -60,12 +41,13 @@ class Table:
         return max(self.batches(), default=-1) + 1
 
     def _write(self, rows: DataFrame, batch: int | None, mode: str) -> None:
-        self.schema = self.schema or rows.schema
-        batch = self.next_batch() if batch is None else batch
-        if batch in self.batches():
+        self._schema = self._schema or rows.schema
+        if batch is None:
+            batch = self.next_batch()
+        elif batch in self.batches():
             return
-        if rows.schema.simpleString() != self.schema.simpleString():
-            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
+        if rows.schema.simpleString() != self._schema.simpleString():
+            rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
         (self.folder / f"{batch:08d}-{mode}-{uuid4().hex[:8]}").write(rows)
 
     def _stored(self) -> list[_Batch]:
@@ -76,6 +58,7 @@ class Table:
         return [found[number] for number in sorted(found)]
 
     def _current(self, before: int | None = None) -> list[_Batch]:
+        """The latest batch that replaced the table, and all since."""
         stored = [batch for batch in self._stored() if before is None or batch.number < before]
         start = max((place for place, batch in enumerate(stored) if batch.replaces), default=0)
         return stored[start:]
@@ -83,52 +66,68 @@ class Table:
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         spark = self.folder.spark
         if batches:
-            reader = spark.read.schema(self.schema) if self.schema else spark.read
+            reader = spark.read.schema(self._schema) if self._schema else spark.read
             return reader.parquet(*(batch.folder.path for batch in batches))
-        if self.schema:
-            return empty_frame(spark, self.schema)
+        if self._schema:
+            return empty_frame(spark, self._schema)
         raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
 
 
-class KeyedTable:
+class Table(_BatchFolders):
+    """A table that is appended to or replaced whole."""
+
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows as the given batch, by default the next one."""
+        self._write(rows, batch, "append")
+
+    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Let rows take the place of all earlier batches."""
+        self._write(rows, batch, "replace")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood before a batch, which is what a retry of that batch needs."""
+        return self._scan(self._current(before))
+
+    def read_batch(self, *batches: int) -> DataFrame:
+        """The rows that the given batches wrote."""
+        return self._scan([stored for stored in self._stored() if stored.number in batches])
+
+
+class KeyedTable(_BatchFolders):
     """A table with one row per key. A merge writes only the changed rows; reading applies them.
 
     Once ``compact_after`` batches have piled up, the next merge folds them into one. Keys are never null.
     """
 
     def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | None = None, compact_after: int = 32):
+        super().__init__(folder, schema and StructType([*schema, *_CHANGE_FIELDS]))
         self.keys = list(keys)
         self.compact_after = compact_after
-        self._log = Table(folder, schema and StructType([*schema, *_CHANGE_FIELDS]))
-
-    def batches(self) -> list[int]:
-        """Numbers of the merges that were written in full, ascending."""
-        return self._log.batches()
 
     def merge(self, upserts: DataFrame, batch: int | None = None, deletes: DataFrame | None = None) -> None:
         """Insert or overwrite rows by key and drop the keys in ``deletes``. A key may occur only once."""
-        batch = self._log.next_batch() if batch is None else batch
+        batch = self.next_batch() if batch is None else batch
         changes = upserts.withColumn("_deleted", F.lit(False))
         if deletes is not None:
             tombstones = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         changes = changes.withColumn("_batch", F.lit(batch).cast("long"))
-        current = self._log._current(batch)
+        current = self._current(batch)
         if len(current) < self.compact_after:
-            self._log.append(changes, batch)
+            self._write(changes, batch, "append")
         else:
-            self._log.replace(self._overlay(self._resolve(current), changes), batch)
+            self._write(self._overlay(self._resolve(current), changes), batch, "replace")
 
     def read(self) -> DataFrame:
         """The latest row of every key that has not been deleted."""
-        return self._resolve(self._log._current()).drop("_deleted", "_batch")
+        return self._resolve(self._current()).drop("_deleted", "_batch")
 
     def _resolve(self, batches: Sequence[_Batch]) -> DataFrame:
-        base = self._log._scan(batches[:1])
+        base = self._scan(batches[:1])
         if len(batches) <= 1:
             return base.where("NOT _deleted")
         latest = F.max_by(F.struct(*base.columns), "_batch").alias("latest")
-        return self._overlay(base, self._log._scan(batches[1:]).groupBy(self.keys).agg(latest).select("latest.*"))
+        return self._overlay(base, self._scan(batches[1:]).groupBy(self.keys).agg(latest).select("latest.*"))
 
     def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
         return changes.unionByName(base.join(changes, self.keys, "left_anti")).where("NOT _deleted")

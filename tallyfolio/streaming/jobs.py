@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
+from tallyfolio.concurrency import run_together
 from tallyfolio.operators.frames import union_all
 from tallyfolio.sources.inbox import pending_files
 from tallyfolio.sources.schemas import SCHEMAS
+from tallyfolio.storage.scratch import scratch_scope
 from tallyfolio.storage.tables import KeyedTable
 from tallyfolio.storage.warehouse import Warehouse
 
@@ -49,8 +51,13 @@ def for_each_batch(
     After a failure Spark repeats a batch under the same number, and a table takes each number only once.
     Together that stores every row exactly once.
     """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(warehouse.spark):
+            handle(rows, STARTING_STATE + 1 + batch_id)
+
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", warehouse.checkpoint(name))
-    return writer.foreachBatch(lambda rows, batch_id: handle(rows, STARTING_STATE + 1 + batch_id))
+    return writer.foreachBatch(run)
 
 
 def merge_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
@@ -81,5 +88,9 @@ def rows_from(interleaved: DataFrame, name: str) -> DataFrame:
 def first_deliveries(warehouse: Warehouse, name: str, files: DataFrame, batch: int) -> DataFrame:
     """The inbox files of a batch that a job has not been handed before. They are noted as seen."""
     seen = warehouse.table(f"{name}_seen_files", StructType().add("file_id", LongType()))
-    seen.append(files.select("file_id"), batch)
-    return pending_files(files, seen.read(before=batch))
+    pending, _ = run_together(
+        warehouse.spark,
+        lambda: pending_files(files, seen.read(before=batch)),
+        lambda: seen.append(files.select("file_id"), batch),
+    )
+    return pending

@@ -44,6 +44,7 @@ def keep_valuation(
     ]
 
     def store(positions: DataFrame, batch: int) -> None:
+        # With a row per currency, the stored rates are small enough for Spark to broadcast of its own accord.
         valued = positions.join(rates.read_batch(batch), "currency_code", "left")
         holdings.replace(valued.select("ticker", "currency_code", "net_amount", "quote", "price", *valuation), batch)
 

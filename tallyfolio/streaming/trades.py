@@ -8,6 +8,7 @@ from tallyfolio.concurrency import run_together
 from tallyfolio.functions.numbers import settle_units
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.staging import clean_fetched_prices, clean_trades
+from tallyfolio.operators.tiling import tiled_join
 from tallyfolio.operators.timeseries import carry_forward, on_days_of
 from tallyfolio.plans.load import store_sheets
 from tallyfolio.settings import BASE_CURRENCY
@@ -91,7 +92,7 @@ def match_trades_to_quotes(inbox: DataFrame, responses: DataFrame, warehouse: Wa
 
     trade_log = warehouse.table(f"{name}_trades", sheet_trades(inbox).schema)
     quote_log = warehouse.table(f"{name}_quotes", quotes(responses).schema)
-    matches = warehouse.table(name, _pairs(trade_log.read(), quote_log.read()).schema)
+    matches = warehouse.table(name, _timely_pairs(trade_log.read().join(quote_log.read(), ["ticker", "date"])).schema)
 
     def match(rows: DataFrame, batch: int) -> None:
         def log_trades() -> None:
@@ -108,14 +109,19 @@ def match_trades_to_quotes(inbox: DataFrame, responses: DataFrame, warehouse: Wa
             lambda: on_days_of(quote_log.read(), new_trades),
             lambda: on_days_of(trade_log.read(before=batch), new_quotes),
         )
-        matches.append(_pairs(new_trades, all_quotes).union(_pairs(old_trades, new_quotes)), batch)
+        trades = _with_age(new_trades, "new").union(_with_age(old_trades, "old"))
+        partners = _with_age(all_quotes, "new").union(_with_age(new_quotes, "old"))
+        matches.append(_timely_pairs(tiled_join(trades, partners, ["ticker", "date", "trade_age"])), batch)
 
     both = interleave({TRADE_INBOX: inbox, PRICE_RESPONSES: responses})
     return StreamJob(for_each_batch(both, warehouse, name, match), matches.read)
 
 
-def _pairs(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    same_day = trades.join(quotes, ["ticker", "date"])
+def _with_age(rows: DataFrame, trade_age: str) -> DataFrame:
+    return rows.withColumn("trade_age", F.lit(trade_age))
+
+
+def _timely_pairs(same_day: DataFrame) -> DataFrame:
     return same_day.where("fetched_at BETWEEN received_at AND received_at + INTERVAL 24 HOURS").selectExpr(
         "file_id",
         "line_no",

@@ -39,7 +39,7 @@ def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]]) -> str:
 
 def sql_result(data_dir: str, name: str) -> pa.Table:
     """What DuckDB makes of the named SQL file over the tables in a folder."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"memory_limit": "3GB", "temp_directory": ""}) as connection:
         for table in SCHEMAS:
             connection.read_parquet(table_path(data_dir, table)).create_view(table)
         return pa.table(connection.sql(standalone_sql(name)))

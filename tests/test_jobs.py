@@ -78,6 +78,14 @@ def test_a_load_that_dies_loses_and_doubles_nothing_though_more_lands(spark, tab
     assert rows_of(warehouse.archive("trade_inbox").read(), "file_id") == [(1,), (2,)]
 
 
+def test_an_interrupted_load_refuses_to_finish_without_its_input(spark, tables, warehouse, landed):
+    with crashing_after_write("claims"), pytest.raises(Crash):
+        load.run_load(warehouse, landed)
+    cleared = read_tables(spark, tables(**SMALL_LANDING | {"trade_inbox": []}), LANDED_TABLES)
+    with pytest.raises(FileNotFoundError, match="1 of trade_inbox"):
+        load.run_load(warehouse, cleared)
+
+
 def test_files_stay_pending_until_their_trades_are_stored(warehouse, landed):
     with crashing_after_write("raw/raw_transactions"), pytest.raises(Crash):
         load.run_load(warehouse, landed)

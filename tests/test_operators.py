@@ -57,7 +57,7 @@ def test_a_tiled_join_equals_a_plain_one_and_spreads_a_large_key(spark):
     left = spark.range(600).selectExpr("id AS one", "if(id < 300, 0, id % 50) AS key")
     right = spark.range(500).selectExpr("id AS other", "if(id < 200, 0, id % 70 + 10) AS key")
     with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
-        joined = tiled_join(left, right, "key", tile_rows=20)
+        joined = tiled_join(left, right, ["key"], tile_rows=20)
         assert_same_rows(joined, left.join(right, "key"))
         assert largest_partition(joined) < 300 * 200 / 5
 

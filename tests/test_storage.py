@@ -7,8 +7,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql.types import StructType
 
+from tallyfolio.concurrency import run_together
 from tallyfolio.storage.folders import Folder
-from tallyfolio.storage.scratch import materialize, shared_root
+from tallyfolio.storage.scratch import materialize, scratch_scope, shared_root
 from tallyfolio.storage.tables import KeyedTable, Table
 from tests.support import rows_of
 
@@ -81,6 +82,15 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(Path(urlparse(file).path).is_relative_to(root) for file in files)
 
 
+def test_a_scope_removes_its_own_intermediate_results_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (passing,) = run_together(spark, lambda: materialize(spark.range(2)))
+        assert ids(passing) == [0, 1]
+    assert not any(Path(urlparse(file).path).exists() for file in passing.inputFiles())
+    assert ids(kept) == ids(materialize(spark.range(3))) == [0, 1, 2]
+
+
 def test_a_cluster_session_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
