@@ -27,9 +27,10 @@ _ASPECTS = ("size", "price", "timing")
 
 
 def rank_trades(trades: DataFrame, days: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
-    """Learn a profile of each asset, then score and rank its trades. ``days`` are their days in the calendar."""
-    market = Lookup(with_last_close(days.select("ticker", "date"), closes, as_of), ["ticker", "date"])
-    described = with_features(materialize(market.join(trades)))
+    """Learn a profile of each asset, then score and rank its trades. ``days`` are the ``trade_days``."""
+    judged_days = days.where(in_calendar(as_of)).select("ticker", "date").distinct()
+    market = Lookup(with_last_close(judged_days, closes, as_of), ["ticker", "date"])
+    described = with_features(materialize(market.join(trades, key_counts=days.withColumnRenamed("trades", "count"))))
     return with_rank(score_trades(described, learn_profiles(described), as_of))
 
 

@@ -11,7 +11,7 @@ from tallyfolio.storage.scratch import materialize, materialize_measured
 # Session settings, with their defaults.
 BROADCAST_BYTES = "spark.tallyfolio.lookup.broadcastBytes"
 ROWS_PER_SALT = "spark.tallyfolio.lookup.rowsPerSalt"
-_DEFAULTS = {BROADCAST_BYTES: 64 * 1024 * 1024, ROWS_PER_SALT: 2_000_000}
+_DEFAULTS = {BROADCAST_BYTES: 128 * 1024 * 1024, ROWS_PER_SALT: 2_000_000}
 
 # A key that fills one task shows up about this often in the sample that finds the hot keys.
 _SAMPLED_ROWS_PER_SALT = 200
@@ -32,17 +32,25 @@ class Lookup:
         self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
         self.size_bytes = measured["size"] or 0
 
-    def join(self, rows: DataFrame, how: str = "left", columns: Sequence[str] | None = None) -> DataFrame:
-        """Join ``rows`` (the left side) to the table, taking the given columns of it or all of them."""
+    def join(
+        self,
+        rows: DataFrame,
+        how: str = "left",
+        columns: Sequence[str] | None = None,
+        key_counts: DataFrame | None = None,
+    ) -> DataFrame:
+        """Join ``rows`` (the left side) to the table, taking the given columns of it or all of them.
+
+        ``key_counts`` has the keys of the rows with a ``count`` of them, and spares a pass to find the hot ones.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a lookup cannot do a {how} join")
         table = self.table if columns is None else self.table.select(*self.keys, *columns)
         if self.size_bytes <= self._setting(BROADCAST_BYTES):
             return rows.join(F.broadcast(table), self.keys, how)
-        return self._salted_join(rows, table, how)
+        return self._salted_join(rows, table, how, F.broadcast(self._hot_keys(rows, key_counts)))
 
-    def _salted_join(self, rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
-        hot_keys = F.broadcast(self._hot_keys(rows))
+    def _salted_join(self, rows: DataFrame, table: DataFrame, how: str, hot_keys: DataFrame) -> DataFrame:
         salts = F.coalesce("_salts", F.lit(1))
 
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -55,13 +63,17 @@ class Lookup:
         copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        """Hashes of the keys too large for one task, and how many each needs. Both sides read one copy."""
+    def _hot_keys(self, rows: DataFrame, key_counts: DataFrame | None) -> DataFrame:
+        """Hashes of the keys too large for one task, and how many each needs. Both sides read one copy.
+
+        The counts only decide where rows are joined, never whether, so an estimate from a sample will do.
+        """
         rows_per_salt = self._setting(ROWS_PER_SALT)
-        fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
-        sampled = rows.select(F.xxhash64(*self.keys).alias("_key")).sample(fraction, seed=0)
-        salts = F.ceil(F.count("*") / (fraction * rows_per_salt)).cast("int").alias("_salts")
-        hot = sampled.groupBy("_key").agg(salts).where("_salts > 1")
+        if key_counts is None:
+            fraction = min(1.0, _SAMPLED_ROWS_PER_SALT / rows_per_salt)
+            key_counts = rows.select(*self.keys, F.lit(1 / fraction).alias("count")).sample(fraction, seed=0)
+        salts = F.ceil(F.sum("count") / rows_per_salt).cast("int").alias("_salts")
+        hot = key_counts.groupBy(F.xxhash64(*self.keys).alias("_key")).agg(salts).where("_salts > 1")
         return materialize(hot.orderBy(F.desc("_salts")).limit(_MAX_HOT_KEYS))
 
     def _setting(self, name: str) -> int:

@@ -13,7 +13,7 @@ from tallyfolio.operators.frames import small_frame
 from tallyfolio.operators.staging import Staged, rejected_rows
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality.screening import screen
-from tallyfolio.quality.suite import Relations, all_passed, report_frame, run_checks
+from tallyfolio.quality.suite import CheckResult, Relations, all_passed, report_frame, run_checks
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TABLES, RAW_TRADES
 from tallyfolio.storage.warehouse import Build, Warehouse
 
@@ -101,7 +101,7 @@ def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quaran
     """Store and check the marts while the inputs are checked and the quarantine is written; then seal."""
     spark, build = warehouse.spark, warehouse.new_build()
 
-    def store_and_check_marts():
+    def store_and_check_marts() -> list[CheckResult]:
         portfolio.prepare()
         marts = run_for_each(spark, lambda name: build.store(name, portfolio.mart(name)), MARTS)
         return run_checks(marts, portfolio.as_of)
@@ -116,6 +116,6 @@ def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quaran
     build.store(QUALITY_REPORT, report_frame(spark, results))
     for result in results:
         if result.failures:
-            log.info("check failed: %s", result)
+            log.info("%s fails %s on %s: %d found", *result)
     build.seal(publish=all_passed(results))
     return build

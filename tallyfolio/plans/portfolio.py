@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_for_each
@@ -26,8 +26,8 @@ class Portfolio:
     """A portfolio as it stood on ``as_of``.
 
     Methods return lazy DataFrames. Properties are the intermediate results that several of them share:
-    each is computed on first use and then kept in the shared scratch folder. In this way the two large
-    raw tables are parsed once, however many marts and reports are drawn from one ``Portfolio``.
+    each is computed on first use and then kept in the shared scratch folder. After that, only results
+    with a row per trade go back to the large raw tables, however many are drawn from one ``Portfolio``.
     """
 
     def __init__(self, spark: SparkSession, staged: Staged, as_of: date, base_currency: str | None = BASE_CURRENCY):
@@ -79,7 +79,7 @@ class Portfolio:
 
     def compute(self, *properties: str) -> Portfolio:
         """Compute shared results side by side. None of them may depend on another."""
-        run_for_each(self.spark, partial(getattr, self), [name for name in properties if name not in vars(self)])
+        run_for_each(self.spark, partial(getattr, self), [name for name in properties if not self._has(name)])
         return self
 
     def reuse(self, trade_days: DataFrame, closes: DataFrame) -> Portfolio:
@@ -100,14 +100,16 @@ class Portfolio:
         """The tickers that can be valued, each with its currency and the calendar's ``first_day``."""
         return self.compute("assets", "first_day")._from_first_day(self.assets.table)
 
-    def booked_trades(self) -> DataFrame:
-        """Staged trades of the tickers that can be valued, at any date."""
-        return self.assets.join(self.staged.trades, "left_semi")
+    def booked_trades(self, condition: Column | None = None) -> DataFrame:
+        """Staged trades of the tickers that can be valued. A condition is applied before they are joined."""
+        if condition is None:
+            return self.assets.join(self.staged.trades, "left_semi", key_counts=self._trade_counts())
+        return self.assets.join(self.staged.trades.where(condition), "left_semi")
 
     def valued_trades(self) -> DataFrame:
         """Booked trades within the calendar, with their day's rate and their cost in both currencies."""
         self.compute("assets", "rates")
-        return valuation.convert_trades(self.booked_trades().where(in_calendar(self.as_of)), self.rates)
+        return valuation.convert_trades(self.booked_trades(in_calendar(self.as_of)), self.rates)
 
     def booked_days(self) -> DataFrame:
         """The ``trade_days`` of the tickers that can be valued, within the calendar."""
@@ -121,7 +123,7 @@ class Portfolio:
 
     def quotes(self) -> DataFrame:
         """The daily closes that returns are measured between: positive, within the calendar and not filled."""
-        closes = self.closes if "closes" in vars(self) else facts.daily_closes(self.staged.prices)
+        closes = self.closes if self._has("closes") else facts.daily_closes(self.staged.prices)
         return closes.where(in_calendar(self.as_of) & (F.col("price") > 0))
 
     def daily_prices(self) -> DataFrame:
@@ -143,7 +145,7 @@ class Portfolio:
     def closing_valuation(self) -> DataFrame:
         """The rows of ``daily_valuation`` for ``as_of``, with each asset's description."""
         self.compute("rates", "has_days")
-        convert = valuation.convert_trade_days if "trade_days" in vars(self) else valuation.convert_trades
+        convert = valuation.convert_trade_days if self._has("trade_days") else valuation.convert_trades
         flows = convert(self._trades(), self.rates)
         closing = valuation.value_on_day(flows, self._prices(), self.staged.metadata, self.rates, self.as_of)
         return closing if self.has_days else closing.limit(0)
@@ -164,7 +166,8 @@ class Portfolio:
         return dimensions.date_dimension(dimensions.date_spine(self._from_first_day(last_day)))
 
     def fact_transactions(self) -> DataFrame:
-        return facts.trade_facts(self.assets.join(self.staged.identified_trades, "inner", ["ticker_id"]))
+        trades = self.staged.identified_trades
+        return facts.trade_facts(self.assets.join(trades, "inner", ["ticker_id"], self._trade_counts()))
 
     def fact_asset_prices(self) -> DataFrame:
         return facts.price_facts(self.daily_prices())
@@ -177,13 +180,20 @@ class Portfolio:
     def daily_snapshot(self) -> DataFrame:
         return valuation.snapshot_rows(self.daily_valuation())
 
+    def _has(self, shared_result: str) -> bool:
+        return shared_result in vars(self)
+
     def _trades(self) -> DataFrame:
         """``trade_days`` if that has been computed, else the single trades: one pass does not pay for it."""
-        return vars(self).get("trade_days", self.staged.trades)
+        return self.trade_days if self._has("trade_days") else self.staged.trades
+
+    def _trade_counts(self) -> DataFrame | None:
+        """Counts of each ticker's trades, if they can be had without reading the ledger again."""
+        return self.trade_days.selectExpr("ticker", "trades AS count") if self._has("trade_days") else None
 
     def _prices(self) -> DataFrame:
         """``closes`` if that has been computed, else the single prices."""
-        return vars(self).get("closes", self.staged.prices)
+        return self.closes if self._has("closes") else self.staged.prices
 
     def _dated_inputs(self) -> list[DataFrame]:
         return [self._trades(), self._prices(), self.staged.rates]

@@ -61,8 +61,8 @@ def repeated_trades(trades: DataFrame) -> DataFrame:
 def off_market_trades(trades: DataFrame, closes: DataFrame, as_of: date, tolerance: float = 0.25) -> DataFrame:
     """Trades priced more than ``tolerance`` away from the last close on or before their day.
 
-    Each day's lowest and highest trade price are judged first. Only the few days that fail are joined
-    back to the trades, so the ledger is not shuffled.
+    Each day's lowest and highest trade price are judged first. Only the few days that fail are looked
+    up for the trades, which spares shuffling the ledger for as long as those fit a broadcast.
     """
 
     def is_off(price: str) -> Column:

@@ -38,7 +38,8 @@ def repeated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 def off_market_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Trades priced more than a quarter away from that day's market price."""
     portfolio = Portfolio.read(spark, data_dir, as_of).compute("assets", "closes")
-    return ledger_audits.off_market_trades(portfolio.booked_trades(), portfolio.closes, as_of)
+    closes = portfolio.closes.join(portfolio.assets.table, "ticker", "left_semi")
+    return ledger_audits.off_market_trades(portfolio.staged.trades, closes, as_of)
 
 
 def valuation_blind_spots(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

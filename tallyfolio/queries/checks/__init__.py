@@ -3,8 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_for_each
+from tallyfolio.functions.dates import date_id
 from tallyfolio.operators.frames import small_frame
 from tallyfolio.operators.staging import Staged
 from tallyfolio.plans.portfolio import MARTS, Portfolio
@@ -81,8 +83,8 @@ def check_oversold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_future_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The booked trades that are dated after ``as_of``."""
-    trades = Portfolio.read(spark, data_dir, as_of).fact_transactions()
-    return trades.where(checks.is_future("date_id", as_of)).select("date_id", "ticker", "trade_price", "amount")
+    trades = Portfolio.read(spark, data_dir, as_of).booked_trades(F.col("date") > as_of)
+    return trades.select(date_id("date").alias("date_id"), "ticker", "trade_price", "amount")
 
 
 def _all_layers(spark: SparkSession, data_dir: str, as_of: date) -> suite.Relations:

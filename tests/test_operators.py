@@ -38,9 +38,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed_rows, without_broadca
     assert_same_rows(Lookup(table, ["key"]).join(skewed_rows, how), skewed_rows.join(table, "key", how))
 
 
-def test_a_salted_lookup_spreads_identical_rows(spark, skewed_rows, without_broadcasts):
+@pytest.mark.parametrize("counts_are_known", [False, True])
+def test_a_salted_lookup_spreads_identical_rows(spark, skewed_rows, without_broadcasts, counts_are_known):
+    counts = skewed_rows.groupBy("key").count() if counts_are_known else None
     with session_settings(spark, SEPARATE_PARTITIONS):
-        assert largest_partition(Lookup(spark.range(301).toDF("key"), ["key"]).join(skewed_rows, "inner")) < 1200
+        joined = Lookup(spark.range(301).toDF("key"), ["key"]).join(skewed_rows, "inner", key_counts=counts)
+        assert_same_rows(joined, skewed_rows.dropna())
+        assert largest_partition(joined) < 1200
 
 
 def test_a_lookup_is_broadcast_only_while_its_measured_size_allows(spark, skewed_rows):
