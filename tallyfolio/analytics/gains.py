@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 
 
 def total_gain() -> Column:
+    """Value less net cost, both in the base currency."""
     return F.col("market_value_base") - F.col("cumulative_cost_base")
 
 
 def asset_gain() -> Column:
+    """The gain had the exchange rate stayed at the average paid."""
     return F.col("market_value_on_cost_currency") - F.col("cumulative_cost_base")
 
 
 def fx_gain() -> Column:
+    """The rest of the gain, which is due to the exchange rate."""
     return F.col("market_value_base") - F.col("market_value_on_cost_currency")

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import in_calendar
+from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import settle_units, total
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.timeseries import by_date, to_date_so_far
 
 _MAX_RATIO = 50

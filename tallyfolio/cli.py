@@ -27,6 +27,7 @@ _SHOWN_ROWS = 100
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

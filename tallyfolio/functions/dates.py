@@ -37,11 +37,6 @@ def date_id(day: Column | str) -> Column:
     return month_id(day) * 100 + F.dayofmonth(day)
 
 
-def day_of(key: Column) -> Column:
-    """The date that a yyyymmdd key stands for."""
-    return F.to_date(key.cast("string"), "yyyyMMdd")
-
-
 def in_calendar(as_of: date, column: str = "date") -> Column:
     """Whether a date lies between the start of the calendar and ``as_of``."""
     if as_of > CALENDAR_END:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.analytics.series import ReturnMatrix, as_lists, unit_rows
-from tallyfolio.operators.frames import small_frame
+from tallyfolio.functions.frames import small_frame
 
 _NO_VARIANCE = 1e-10
 

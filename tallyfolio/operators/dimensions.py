@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, each_day
+from tallyfolio.functions.frames import sole_rows, union_all
 from tallyfolio.functions.keys import ticker_id
-from tallyfolio.operators.frames import sole_rows, union_all
 from tallyfolio.settings import CALENDAR_START
 
 # English month and weekday names. date_format would go through a timestamp in the session's time zone.

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, each_day, in_calendar
+from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.keys import daily_row_id
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.timeseries import carry_forward, days_in_force, repeat_daily, to_date_so_far
 from tallyfolio.settings import BASE_CURRENCY, CALENDAR_START
 

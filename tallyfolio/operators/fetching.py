@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.timeseries import on_days_of
 from tallyfolio.settings import BASE_CURRENCY, UNIT_TOLERANCE

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import parse_day, parse_leading_day, parse_typed_day
+from tallyfolio.functions.frames import LazyFrames, with_computed
 from tallyfolio.functions.keys import file_row_id
 from tallyfolio.functions.numbers import is_finite, parse_decimal
 from tallyfolio.functions.text import clean_code
-from tallyfolio.operators.frames import LazyFrames, with_computed
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TRADES, SCHEMAS
 
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, in_calendar
+from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import or_zero, settle_net, settle_units, total
 from tallyfolio.operators.dimensions import unambiguous_assets
 from tallyfolio.operators.facts import last_closes
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.timeseries import days_in_force, repeat_daily, to_date_so_far
 

@@ -9,7 +9,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 
 from tallyfolio.concurrency import run_for_each, run_together
-from tallyfolio.operators.frames import small_frame
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.operators.staging import Staged, rejected_rows
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality.screening import screen

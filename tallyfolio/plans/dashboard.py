@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyfolio.analytics import holdings, performance
 from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import date_id
-from tallyfolio.operators.frames import sole_rows
+from tallyfolio.functions.frames import sole_rows
 from tallyfolio.operators.valuation import MEASURES
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse

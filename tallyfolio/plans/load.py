@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
 from tallyfolio.concurrency import run_for_each, run_together
+from tallyfolio.functions.frames import union_all
 from tallyfolio.operators import fetching
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.staging import clean_trades
 from tallyfolio.sources import inbox
@@ -47,6 +47,7 @@ _CODE_COLUMNS = {RAW_TRADES: "ticker", RAW_PRICES: "tickers", RAW_RATES: "curren
 
 
 def log_step(step: str) -> None:
+    """The step listener that is used unless another is given."""
     log.info("%s stored", step)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_for_each
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.staging import Staged
 from tallyfolio.plans.build import build_marts
 from tallyfolio.plans.load import StepListener, log_step, run_load
@@ -48,6 +48,7 @@ def row_counts(warehouse: Warehouse, build: Build) -> DataFrame:
 
 
 def count_rows(relations: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``row_count`` of each ``relation``."""
     return union_all(
         rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count")) for name, rows in relations.items()
     )

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.settings import UNIT_TOLERANCE
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, in_calendar
+from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import is_finite, total
 from tallyfolio.operators.facts import with_last_close
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.spelling import suggest_codes
 from tallyfolio.operators.staging import judge_trades

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import in_calendar, weekdays_between
+from tallyfolio.functions.frames import with_computed
 from tallyfolio.operators.facts import last_closes
-from tallyfolio.operators.frames import with_computed
 from tallyfolio.operators.timeseries import by_date
 from tallyfolio.settings import UNIT_TOLERANCE
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
+from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.sketches import distinct_sketch
-from tallyfolio.operators.frames import union_all
 
 # Values with 5% of the rows must be listed and those below 4% must not be. The sketch's counts are off by
 # less than 0.1% of the rows, so a line drawn halfway is safe. At most 22 values and null can pass it.

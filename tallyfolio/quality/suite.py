@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_for_each, run_together
-from tallyfolio.operators.frames import small_frame, union_all
+from tallyfolio.functions.frames import small_frame, union_all
 from tallyfolio.operators.valuation import MEASURES
 from tallyfolio.quality import checks
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TRADES, SCHEMAS
@@ -79,6 +79,8 @@ _LABELS = {"ticker_id": "ticker"}
 
 
 class CheckResult(NamedTuple):
+    """One declared check, and the number of rows or values that fail it."""
+
     relation: str
     check_name: str
     column_name: str

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.analytics import listings
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.quality import ledger_audits, price_audits
 from tallyfolio.quality.profiling import profile_tables

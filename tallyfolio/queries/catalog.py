@@ -35,6 +35,7 @@ def group_queries(group: str) -> dict[str, Callable[..., DataFrame]]:
 
 
 def all_queries() -> dict[str, Callable[..., DataFrame]]:
+    """Every ready-made query by name."""
     return {name: query for group in GROUPS for name, query in group_queries(group).items()}
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import date_id
-from tallyfolio.operators.frames import small_frame
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.operators.staging import Staged
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality import checks, suite

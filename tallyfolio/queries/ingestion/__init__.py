@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.analytics.listings import description_history
 from tallyfolio.concurrency import run_together
+from tallyfolio.functions.frames import union_all
 from tallyfolio.operators import fetching
-from tallyfolio.operators.frames import union_all
 from tallyfolio.operators.staging import clean_fetched_prices
 from tallyfolio.queries.common import open_warehouse, read_staged
 from tallyfolio.sources import inbox, sheet_sql

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.frames import with_computed
 from tallyfolio.functions.numbers import is_finite, parse_decimal
-from tallyfolio.operators.frames import with_computed
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.sources.schemas import SHEET_HEADINGS
 

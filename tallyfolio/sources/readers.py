@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.operators.frames import LazyFrames
+from tallyfolio.functions.frames import LazyFrames
 from tallyfolio.sources.schemas import SCHEMAS
 
 

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.frames import with_computed
 from tallyfolio.functions.payloads import is_string_or_json_null, json_number, json_string, parse_enclosed, whole_value
-from tallyfolio.operators.frames import with_computed
 from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES
 from tallyfolio.storage.scratch import materialize
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tallyfolio.operators.frames import empty_frame
+from tallyfolio.functions.frames import empty_frame
 from tallyfolio.storage.folders import SUCCESS_MARKER, Folder
 
 _CHANGE_FIELDS = (StructField("_deleted", BooleanType()), StructField("_batch", LongType()))

@@ -19,6 +19,7 @@ from tallyfolio.sources.schemas import (
 from tallyfolio.storage.warehouse import Warehouse
 from tallyfolio.streaming import live_valuation, market_data, trades
 from tallyfolio.streaming.jobs import StreamJob
+from tallyfolio.streaming.quote_matching import match_trades_to_quotes
 
 
 class Inputs(NamedTuple):
@@ -31,6 +32,8 @@ class Inputs(NamedTuple):
 
 
 class Definition(NamedTuple):
+    """The input tables that a job reads as streams, and how to set it up."""
+
     follows: Sequence[str]
     create: Callable[[Inputs], StreamJob]
 
@@ -48,7 +51,7 @@ def _converted_trades(given: Inputs) -> StreamJob:
 
 
 def _trade_quote_matches(given: Inputs) -> StreamJob:
-    return trades.match_trades_to_quotes(given.streams[TRADE_INBOX], given.streams[PRICE_RESPONSES], given.warehouse)
+    return match_trades_to_quotes(given.streams[TRADE_INBOX], given.streams[PRICE_RESPONSES], given.warehouse)
 
 
 def _latest_prices(given: Inputs) -> StreamJob:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from tallyfolio.concurrency import run_together
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.sources.inbox import pending_files
 from tallyfolio.sources.schemas import SCHEMAS
 from tallyfolio.storage.scratch import scratch_scope

@@ -15,50 +15,48 @@ from tallyfolio.sources.responses import fetched_prices, fetched_rates
 from tallyfolio.sources.schemas import FX_RESPONSES, PRICE_RESPONSES, TRADE_INBOX
 from tallyfolio.storage.warehouse import Warehouse
 from tallyfolio.streaming.jobs import STARTING_STATE, StreamJob, first_deliveries, for_each_batch, interleave, rows_from
-from tallyfolio.streaming.market_data import newest_quote, rate_totals
+from tallyfolio.streaming.market_data import QUOTE_TYPE, newest_quote, rate_totals
 
 INPUTS = (TRADE_INBOX, PRICE_RESPONSES, FX_RESPONSES)
 _NAME = "live_valuation"
 
 
 def keep_valuation(
-    streams: Mapping[str, DataFrame],
-    closing: DataFrame,
-    raw_rates: DataFrame,
-    as_of: date,
-    warehouse: Warehouse,
-    base_currency: str = BASE_CURRENCY,
+    streams: Mapping[str, DataFrame], closing: DataFrame, raw_rates: DataFrame, as_of: date, warehouse: Warehouse
 ) -> StreamJob:
-    """Carry the ``closing`` valuation of ``as_of`` forward with the three ``INPUTS``; other tickers are ignored.
+    """Carry the ``closing`` valuation of ``as_of`` forward with the three ``INPUTS``; other tickers are ignored."""
+    book = _LiveBook(warehouse, as_of)
+    book.start(closing, raw_rates)
+    arrivals = interleave({name: streams[name] for name in INPUTS})
+    return StreamJob(for_each_batch(arrivals, warehouse, _NAME, book.advance), book.read)
 
-    One new rate changes the value of every holding in its currency, so each batch stores the valuation
-    whole, at one row per ticker. That table is also the job's state.
+
+class _LiveBook:
+    """The job's state: a row per ticker with its units, newest quote and value, and a row per currency.
+
+    One new rate changes the value of every holding in its currency, so each batch stores both tables whole.
     """
-    holdings, rates = warehouse.table(_NAME), warehouse.table(f"{_NAME}_rates")
-    rate = F.when(F.col("currency_code") == base_currency, 1.0).otherwise(F.expr("rate_sum / quotes"))
-    units = settle_units(F.col("net_amount"))
-    valuation = [
-        units.alias("units"),
-        rate.alias("currency_rate"),
-        value_in_base(units, F.col("price"), rate).alias("value_base"),
-    ]
-
-    def store(positions: DataFrame, batch: int) -> None:
-        # With a row per currency, the stored rates are small enough for Spark to broadcast of its own accord.
-        valued = positions.join(rates.read_batch(batch), "currency_code", "left")
-        holdings.replace(valued.select("ticker", "currency_code", "net_amount", "quote", "price", *valuation), batch)
 
-    def advance(rows: DataFrame, batch: int) -> None:
-        def update_rates() -> None:
-            arrived = rate_totals(clean_rates(fetched_rates(rows_from(rows, FX_RESPONSES))))
-            both = rates.read(before=batch).unionByName(arrived).groupBy("currency_code", "date")
-            rates.replace(_latest_day(both.agg(*(F.sum(name).alias(name) for name in ("quotes", "rate_sum")))), batch)
+    def __init__(self, warehouse: Warehouse, as_of: date):
+        self._warehouse = warehouse
+        self._as_of = as_of
+        self._holdings = warehouse.table(_NAME)
+        self._rates = warehouse.table(f"{_NAME}_rates")
+
+    def read(self) -> DataFrame:
+        return self._holdings.read().select("ticker", "units", "price", "currency_rate", "value_base")
+
+    def start(self, closing: DataFrame, raw_rates: DataFrame) -> None:
+        self._rates.replace(_latest_day(rate_totals(clean_rates(raw_rates))), STARTING_STATE)
+        opening = closing.withColumnsRenamed({"cumulative_amount": "net_amount", "asset_price": "price"})
+        self._store(opening.withColumn("quote", F.lit(None).cast(QUOTE_TYPE)), STARTING_STATE)
 
+    def advance(self, rows: DataFrame, batch: int) -> None:
         traded, quoted, _ = run_together(
-            warehouse.spark,
-            lambda: _traded_units(first_deliveries(warehouse, _NAME, rows_from(rows, TRADE_INBOX), batch)),
-            lambda: _newest_quotes(rows_from(rows, PRICE_RESPONSES), as_of),
-            update_rates,
+            self._warehouse.spark,
+            lambda: _traded_units(first_deliveries(self._warehouse, _NAME, rows_from(rows, TRADE_INBOX), batch)),
+            lambda: _newest_quotes(rows_from(rows, PRICE_RESPONSES), self._as_of),
+            lambda: self._add_rates(rows_from(rows, FX_RESPONSES), batch),
         )
         quote = F.greatest("quote", "new_quote")
         changes = {
@@ -66,18 +64,29 @@ def keep_valuation(
             "quote": quote,
             "price": F.coalesce(quote["price"], "price"),
         }
-        before = holdings.read(before=batch)
-        store(before.join(traded, "ticker", "left").join(quoted, "ticker", "left").withColumns(changes), batch)
-
-    rates.replace(_latest_day(rate_totals(clean_rates(raw_rates))), STARTING_STATE)
-    no_quote = "cast(null AS struct<date: date, fetched_at: timestamp_ntz, response_id: long, price: double>) AS quote"
-    opening = ["ticker", "currency_code", "cumulative_amount AS net_amount", no_quote, "asset_price AS price"]
-    store(closing.selectExpr(*opening), STARTING_STATE)
-
-    return StreamJob(
-        for_each_batch(interleave({name: streams[name] for name in INPUTS}), warehouse, _NAME, advance),
-        lambda: holdings.read().select("ticker", "units", "price", "currency_rate", "value_base"),
-    )
+        before = self._holdings.read(before=batch)
+        self._store(before.join(traded, "ticker", "left").join(quoted, "ticker", "left").withColumns(changes), batch)
+
+    def _add_rates(self, responses: DataFrame, batch: int) -> None:
+        both = self._rates.read(before=batch).unionByName(rate_totals(clean_rates(fetched_rates(responses))))
+        sums = (F.sum(name).alias(name) for name in ("quotes", "rate_sum"))
+        self._rates.replace(_latest_day(both.groupBy("currency_code", "date").agg(*sums)), batch)
+
+    def _store(self, positions: DataFrame, batch: int) -> None:
+        units = settle_units(F.col("net_amount"))
+        rate = F.when(F.col("currency_code") == BASE_CURRENCY, 1.0).otherwise(F.expr("rate_sum / quotes"))
+        # With a row per currency, the stored rates are small enough for Spark to broadcast of its own accord.
+        valued = positions.join(self._rates.read_batch(batch), "currency_code", "left").select(
+            "ticker",
+            "currency_code",
+            "net_amount",
+            "quote",
+            "price",
+            units.alias("units"),
+            rate.alias("currency_rate"),
+            value_in_base(units, F.col("price"), rate).alias("value_base"),
+        )
+        self._holdings.replace(valued, batch)
 
 
 def _traded_units(files: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.operators.frames import union_all
+from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.staging import clean_fetched_prices, clean_rates
 from tallyfolio.operators.timeseries import on_days_of
 from tallyfolio.sources.responses import Responses, fetched_prices, fetched_rates
@@ -13,6 +13,9 @@ from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 from tallyfolio.streaming.jobs import STARTING_STATE, StreamJob, for_each_batch, merge_updates, upsert_job
 
+# What newest_quote gives.
+QUOTE_TYPE = "struct<date: date, fetched_at: timestamp_ntz, response_id: long, price: double>"
+
 _PRICE_COLUMNS = ["date", "ticker", "price"]
 _RATE_KEYS = ["date", "currency_code"]
 

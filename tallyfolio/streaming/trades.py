@@ -7,16 +7,14 @@ from pyspark.sql.types import StructType
 from tallyfolio.concurrency import run_together
 from tallyfolio.functions.numbers import settle_units
 from tallyfolio.operators.lookup import Lookup
-from tallyfolio.operators.staging import clean_fetched_prices, clean_trades
-from tallyfolio.operators.tiling import tiled_join
-from tallyfolio.operators.timeseries import carry_forward, on_days_of
+from tallyfolio.operators.staging import clean_trades
+from tallyfolio.operators.timeseries import carry_forward
 from tallyfolio.plans.load import store_sheets
 from tallyfolio.settings import BASE_CURRENCY
-from tallyfolio.sources.inbox import accepted_trades, parse_sheets, pending_files
-from tallyfolio.sources.responses import fetched_prices
-from tallyfolio.sources.schemas import PRICE_RESPONSES, SCHEMAS, SHEET_TRADES, TRADE_INBOX
+from tallyfolio.sources.inbox import pending_files
+from tallyfolio.sources.schemas import SCHEMAS, SHEET_TRADES, TRADE_INBOX
 from tallyfolio.storage.warehouse import Warehouse
-from tallyfolio.streaming.jobs import StreamJob, first_deliveries, for_each_batch, interleave, rows_from, upsert_job
+from tallyfolio.streaming.jobs import StreamJob, for_each_batch, upsert_job
 
 
 def ingest_trades(inbox: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -74,61 +72,3 @@ def convert_trades(
         converted.append(daily_rates.join(dated).select(*trades.columns, *conversion), batch)
 
     return StreamJob(for_each_batch(trades, warehouse, "converted_trades", convert), converted.read)
-
-
-def match_trades_to_quotes(inbox: DataFrame, responses: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Append each pair of a trade and a quote for its ticker and day fetched within 24 hours of its sheet.
-
-    Either side may come any time later than the other, so both are logged. A batch pairs its own trades with
-    all quotes so far and its own quotes with the earlier trades, which gives every pair once.
-    """
-    name = "trade_quote_matches"
-
-    def sheet_trades(files: DataFrame) -> DataFrame:
-        return clean_trades(accepted_trades(parse_sheets(files), "received_at")).drop("currency_code", "amount")
-
-    def quotes(rows: DataFrame) -> DataFrame:
-        return clean_fetched_prices(fetched_prices(rows))
-
-    trade_log = warehouse.table(f"{name}_trades", sheet_trades(inbox).schema)
-    quote_log = warehouse.table(f"{name}_quotes", quotes(responses).schema)
-    matches = warehouse.table(name, _timely_pairs(trade_log.read().join(quote_log.read(), ["ticker", "date"])).schema)
-
-    def match(rows: DataFrame, batch: int) -> None:
-        def log_trades() -> None:
-            files = first_deliveries(warehouse, name, rows_from(rows, TRADE_INBOX), batch)
-            trade_log.append(sheet_trades(files), batch)
-
-        def log_quotes() -> None:
-            quote_log.append(quotes(rows_from(rows, PRICE_RESPONSES)), batch)
-
-        run_together(warehouse.spark, log_trades, log_quotes)
-        new_trades, new_quotes = trade_log.read_batch(batch), quote_log.read_batch(batch)
-        all_quotes, old_trades = run_together(
-            warehouse.spark,
-            lambda: on_days_of(quote_log.read(), new_trades),
-            lambda: on_days_of(trade_log.read(before=batch), new_quotes),
-        )
-        trades = _with_age(new_trades, "new").union(_with_age(old_trades, "old"))
-        partners = _with_age(all_quotes, "new").union(_with_age(new_quotes, "old"))
-        matches.append(_timely_pairs(tiled_join(trades, partners, ["ticker", "date", "trade_age"])), batch)
-
-    both = interleave({TRADE_INBOX: inbox, PRICE_RESPONSES: responses})
-    return StreamJob(for_each_batch(both, warehouse, name, match), matches.read)
-
-
-def _with_age(rows: DataFrame, trade_age: str) -> DataFrame:
-    return rows.withColumn("trade_age", F.lit(trade_age))
-
-
-def _timely_pairs(same_day: DataFrame) -> DataFrame:
-    return same_day.where("fetched_at BETWEEN received_at AND received_at + INTERVAL 24 HOURS").selectExpr(
-        "file_id",
-        "line_no",
-        "response_id",
-        "ticker",
-        "date",
-        "trade_price",
-        "price AS close_price",
-        "try_divide(trade_price, price) AS ratio",
-    )

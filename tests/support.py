@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyfolio.analytics.series import ReturnMatrix
-from tallyfolio.operators.frames import small_frame
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.queries.catalog import standalone_sql
 from tallyfolio.sources.readers import table_path
 from tallyfolio.sources.schemas import SCHEMAS

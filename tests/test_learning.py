@@ -6,11 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.learning import anomalies
 from tallyfolio.learning.clusters import risk_clusters
 from tallyfolio.learning.factors import principal_factors
 from tallyfolio.learning.similarity import similar_pairs
-from tallyfolio.operators.frames import small_frame
 from tallyfolio.queries import models
 from tests.samples import price_rows
 from tests.support import assert_same_rows, return_matrix, returns_of_2025, rows_of, sql_result

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import weekdays_between
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.operators import lookup
 from tallyfolio.operators.components import connected_components
-from tallyfolio.operators.frames import small_frame
 from tallyfolio.operators.history import version_history
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.spelling import suggest_codes

@@ -8,7 +8,7 @@ import pytest
 
 from tallyfolio.analytics import series
 from tallyfolio.analytics.rebalancing import capped_weights, risk_parity_weights
-from tallyfolio.operators.frames import small_frame
+from tallyfolio.functions.frames import small_frame
 from tallyfolio.queries import accounting, risk
 from tests.samples import awkward_tables, price_rows
 from tests.support import return_matrix, returns_of_2025, rows_of, sql_result
