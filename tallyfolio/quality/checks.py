@@ -15,6 +15,11 @@ def is_negative(column: str) -> Column:
     return F.col(column) < 0
 
 
+def is_oversold(column: str) -> Column:
+    """Whether a net amount is below zero by more than the residue of fractional trades."""
+    return F.col(column) < -UNIT_TOLERANCE
+
+
 def is_future(column: str, as_of: date) -> Column:
     """Whether a yyyymmdd key lies after ``as_of``."""
     return F.col(column) > date_id(F.lit(as_of))
@@ -60,4 +65,4 @@ def orphan_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
 def oversold_tickers(trades: DataFrame) -> DataFrame:
     """Tickers of which more was sold than bought in all, with their ``net_amount``."""
     net = trades.groupBy("ticker").agg(F.sum("amount").alias("net_amount"))
-    return net.where(F.col("net_amount") < -UNIT_TOLERANCE)
+    return net.where(is_oversold("net_amount"))

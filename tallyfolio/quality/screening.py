@@ -10,8 +10,7 @@ from tallyfolio.functions.dates import in_calendar
 from tallyfolio.operators.fetching import net_positions
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.staging import Staged
-from tallyfolio.quality.checks import is_negative, repeated_combinations
-from tallyfolio.settings import UNIT_TOLERANCE
+from tallyfolio.quality.checks import is_negative, is_oversold, repeated_combinations
 from tallyfolio.storage.scratch import materialize
 
 
@@ -68,7 +67,7 @@ def _faulty_tickers(trades: DataFrame, metadata: DataFrame, as_of: date) -> Look
     fault = (
         F.when(F.isnull("asset_name"), "no_metadata")
         .when(F.col("currencies") > 1, "several_currencies")
-        .when(F.col("units") < -UNIT_TOLERANCE, "oversold")
+        .when(is_oversold("units"), "oversold")
     )
     described = tickers.join(metadata, "ticker", "left")
     return Lookup(described.select("ticker", fault.alias("ticker_fault")).dropna(), ["ticker"])

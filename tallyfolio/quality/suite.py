@@ -155,10 +155,8 @@ def _scans(name: str, relations: Relations, as_of: date) -> list[Callable[[], li
     violations = {("unique", column): partial(checks.repeated_values, rows, column) for column in rules.unique}
     if rules.unique_together:
         violations["unique_combination", "*"] = partial(checks.repeated_combinations, rows, rules.unique_together)
-    if rules.not_oversold:
-        violations["not_oversold", "amount"] = partial(checks.oversold_tickers, rows)
 
-    scans = [partial(_count_rows, name, rows, conditions)]
+    scans = [partial(_count_rows_and_oversold if rules.not_oversold else _count_rows, name, rows, conditions)]
     scans += [partial(_count_violations, name, check, find) for check, find in violations.items()]
     return scans + [partial(_count_orphans, name, relations)] if rules.foreign_keys else scans
 
@@ -170,6 +168,19 @@ def _count_rows(name: str, rows: DataFrame, conditions: Mapping[tuple[str, str],
     return [CheckResult(name, *check, count) for check, count in zip(conditions, counts)]
 
 
+def _count_rows_and_oversold(
+    name: str, trades: DataFrame, conditions: Mapping[tuple[str, str], Column]
+) -> list[CheckResult]:
+    """Netting the tickers has to read every trade anyway, so the row checks ride along."""
+    found = {f"found_{place}": condition for place, condition in enumerate(conditions.values())}
+    tickers = trades.groupBy("ticker").agg(
+        F.sum("amount").alias("net_amount"), *(F.count_if(condition).alias(label) for label, condition in found.items())
+    )
+    counts = tickers.agg(*map(F.sum, found), F.count_if(checks.is_oversold("net_amount"))).first()
+    declared = [*conditions, ("not_oversold", "amount")]
+    return [CheckResult(name, *check, count or 0) for check, count in zip(declared, counts)]
+
+
 def _count_violations(name: str, check: tuple[str, str], find: Callable[[], DataFrame]) -> list[CheckResult]:
     return [CheckResult(name, *check, find().count())]
 

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfolio.concurrency import run_for_each
+from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.functions.dates import date_id
 from tallyfolio.functions.frames import small_frame
 from tallyfolio.operators.staging import Staged
@@ -19,8 +19,12 @@ from tallyfolio.storage.scratch import materialize
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Run all 81 checks over the raw, staging and mart layers; store and return the failures of each."""
+    inputs, portfolio = _inputs_and_portfolio(spark, data_dir, as_of)
+    input_results, mart_results = run_together(
+        spark, lambda: suite.run_checks(inputs, as_of), lambda: suite.run_checks(_marts(portfolio), as_of)
+    )
     report = open_warehouse(spark, output_dir).table("quality_report")
-    report.replace(suite.report_frame(spark, suite.run_checks(_all_layers(spark, data_dir, as_of), as_of)))
+    report.replace(suite.report_frame(spark, input_results + mart_results))
     return report.read()
 
 
@@ -87,11 +91,19 @@ def check_future_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return trades.select(date_id("date").alias("date_id"), "ticker", "trade_price", "amount")
 
 
-def _all_layers(spark: SparkSession, data_dir: str, as_of: date) -> suite.Relations:
-    """All 14 relations. Only the asset dimension is worth storing: many checks read it, and it is small."""
+def _inputs_and_portfolio(spark: SparkSession, data_dir: str, as_of: date) -> tuple[suite.Relations, Portfolio]:
+    """The raw and staging relations, and the portfolio that is built on them."""
     raw = read_tables(spark, data_dir, RAW_TABLES)
-    portfolio = Portfolio(spark, Staged.from_raw(raw), as_of).prepare()
-    marts = run_for_each(
-        spark, lambda name: materialize(portfolio.mart(name)) if name == "dim_assets" else portfolio.mart(name), MARTS
-    )
-    return {**raw, **portfolio.staged.relations(), **marts}
+    staged = Staged.from_raw(raw)
+    return {**raw, **staged.relations()}, Portfolio(spark, staged, as_of)
+
+
+def _marts(portfolio: Portfolio) -> suite.Relations:
+    """The six marts. Only the asset dimension is worth storing: many checks read it, and it is small."""
+    marts = run_for_each(portfolio.spark, portfolio.prepare().mart, MARTS)
+    return {**marts, "dim_assets": materialize(marts["dim_assets"])}
+
+
+def _all_layers(spark: SparkSession, data_dir: str, as_of: date) -> suite.Relations:
+    inputs, portfolio = _inputs_and_portfolio(spark, data_dir, as_of)
+    return {**inputs, **_marts(portfolio)}
