@@ -12,18 +12,19 @@ from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, broadcast: bool = True) -> DataFrame:
     """Map each ``node`` to the least node of its ``component``, leaving out those least nodes themselves.
 
-    ``edges`` has two columns of one orderable type and no nulls.
+    ``edges`` has two columns of one orderable type and no nulls. With ``broadcast=False`` even a small graph
+    is joined by shuffling.
     """
     edges = materialize(_downward(edges.toDF("one", "other"), "one", "other"))
     while True:
         neighbours = edges.toDF("node", "neighbour").union(edges.select("low", "high"))
-        least = Lookup(_least_neighbours(neighbours), ["node"])
+        least = Lookup(_least_neighbours(neighbours), ["node"], broadcast)
         if least.table.where("unsettled").isEmpty():
             return edges.toDF("node", "component")
-        edges = materialize(_small_star(_large_star(edges, least)))
+        edges = materialize(_small_star(_large_star(edges, least), broadcast))
 
 
 def _downward(edges: DataFrame, one: str, other: str) -> DataFrame:
@@ -45,7 +46,7 @@ def _large_star(edges: DataFrame, least: Lookup) -> DataFrame:
     return least.join(edges.toDF("high", "node"), "inner").selectExpr("high", "least AS low")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, broadcast: bool) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = Lookup(edges.groupBy("high").agg(F.min("low").alias("least")), ["high"])
+    least = Lookup(edges.groupBy("high").agg(F.min("low").alias("least")), ["high"], broadcast)
     return _downward(least.join(edges, "inner").select("low", "least").union(least.table), "low", "least")

@@ -1,10 +1,11 @@
 """Many-to-one joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tallyfolio.storage.scratch import materialize, materialize_measured
 
@@ -24,13 +25,16 @@ class Lookup:
     """A table with one row per key, stored and measured once and then joined to any number of frames.
 
     It is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows of each
-    hot key spread over as many tasks as they need.
+    hot key spread over as many tasks as they need. With ``broadcast=False`` they are shuffled at any size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
+    def __init__(self, table: DataFrame, keys: Sequence[str], broadcast: bool = True):
         self.keys = list(keys)
-        self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-        self.size_bytes = measured["size"] or 0
+        if broadcast:
+            self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
+            self.size_bytes = measured["size"] or 0
+        else:
+            self.table, self.size_bytes = materialize(table), math.inf
 
     def join(
         self,
@@ -59,7 +63,8 @@ class Lookup:
 
         # The partition spreads identical rows, the hash spreads a large partition, and neither depends
         # on row order, so a task that is run again sends each row to the same place.
-        spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *rows.columns), salts))
+        hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+        spread = salted(rows, F.pmod(F.hash(F.spark_partition_id(), *hashable), salts))
         copies = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
@@ -81,7 +86,17 @@ class Lookup:
 
 
 def _row_bytes(table: DataFrame) -> Column:
-    """Roughly what a row of flat columns takes in a hash table."""
-    texts = [field.name for field in table.schema if isinstance(field.dataType, StringType)]
-    fixed = F.lit(_FIELD_BYTES * (len(table.columns) + 1)).cast("long")
-    return sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    """Roughly what a row takes in a hash table."""
+    return _value_bytes(F.struct(*table.columns), table.schema)
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    fixed = F.lit(_FIELD_BYTES).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), fixed)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, fixed, lambda size, item: size + _value_bytes(item, kind.elementType))
+        return F.coalesce(total, fixed)
+    return fixed
