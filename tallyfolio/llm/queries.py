@@ -4,14 +4,42 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfolio.llm.corpus import read_corpus_table
+from tallyfolio.llm.decontamination import find_leaks
+from tallyfolio.llm.embedding_dedup import embedding_groups
+from tallyfolio.llm.line_dedup import dedup_lines
 from tallyfolio.llm.main_text import extract_main_text
 from tallyfolio.llm.packing import pack_documents
 from tallyfolio.llm.secret_scan import NOVEL, SHAPE_KINDS, find_secrets
 from tallyfolio.llm.simhash import simhash_groups
 from tallyfolio.llm.token_store import read_token_store, write_token_store
 from tallyfolio.llm.tokenizing import tokenizer_file
+from tallyfolio.llm.toxicity import REJECT_SCORE, toxicity_score, train_toxicity
+from tallyfolio.llm.toxicity_model import ToxicityModel
+from tallyfolio.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
 from tallyfolio.storage.scratch import scratch_folder
 
+URL_RULES = (
+    Rule(ALLOW, "org", "/"),
+    Rule(BLOCK, "example.org", "/es/"),
+    Rule(BLOCK, "example.org", "/en/1"),
+    Rule(ALLOW, "com", "/fr/"),
+    Rule(BLOCK, "com", "/de/"),
+)
+_HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+
+
+def trained_toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
+    """The toxicity model for these documents. A third of the labels is held out, so that it can be measured."""
+    return train_toxicity(documents, read_corpus_table(spark, data_dir, "labels").where(~F.expr(_HELD_OUT)))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, whether that rejects it, and whether its label was held out of training."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity_score("text", trained_toxicity_model(spark, documents, data_dir))
+    scored = documents.select("doc_id", F.expr(_HELD_OUT).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= REJECT_SCORE).cast("int"))
+
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hex, and the least id among its near duplicates."""
@@ -44,6 +72,27 @@ def packing_manifest(documents: DataFrame, tokenizer_dir: str | None = None) ->
     )
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by ``URL_RULES`` or through an alias."""
+    return judge_urls(read_corpus_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document that holds a benchmark item, with the item and the score of their alignment."""
+    return find_leaks(*(read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier line, and how many those were."""
+    return dedup_lines(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("document")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates, the least id of its group, and whether it is the one to keep."""
+    groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.95)
+    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, and its length."""
     texts = extract_main_text(read_corpus_table(spark, data_dir, "pages"))

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tallyfolio.llm.corpus import texts_of
 
 # Well-known shapes: a pattern, and the least length of its last group for a match to count.
 _SHAPES = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+    "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
     "access": (r"(AKIA[A-Z0-9]+)", 20),
     "hex": (r"([0-9a-f]{24,})", 24),
 }
@@ -29,11 +30,12 @@ NOVEL = "novel"
 # Sensitive contexts, with the candidate as the only group: a named value, a URL's password, a private key's body.
 _VALUE = r"[A-Za-z0-9+/_.=~!@#$%^&*-]"
 _CONTEXTS = (
-    r"(?ai)(?:auth|bearer|basic|cred|key|pass|private|pwd|salt|secret|session|signature|token)[\w-]{0,24}"
+    r"(?i:auth|bearer|basic|cred|key|pass|private|pwd|salt|secret|session|signature|token)[\w-]{0,24}"
     rf"""(?: is)?["'\]]{{0,2}}[ \t:=(>]{{1,8}}["'`]?({_VALUE}{{15,}}[A-Za-z0-9=])""",
     r"://[^\s/:@]{1,64}:([^\s/@]{12,})@",
     r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=])",
 )
+_ANYTHING = "|".join([*(pattern for pattern, _ in _SHAPES.values()), *_CONTEXTS])
 _IDENTIFIER = r"\b[A-Za-z][a-z]{1,15}+(?:[_A-Z][a-z]{2,15}+){1,5}\b"
 # Words that the names and placeholders of ordinary code are made of.
 _CODE_WORDS = (
@@ -44,6 +46,8 @@ _CODE_WORDS = (
     "request required response secret self server service session settings storage store string test token user "
     "username value variable with your"
 ).split()
+# Spelt backwards they match nothing, but give the compressor ordinary letter frequencies in even the shortest text.
+_LETTER_SAMPLE = " ".join(_CODE_WORDS)[::-1]
 _CONTEXT_CHARS = 1024
 _COMPRESSION_LEVEL = 19
 
@@ -51,7 +55,9 @@ _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(),
 _RESULT = pa.schema({"doc_id": pa.int64(), "spans": pa.list_(_SPAN)})
 
 
-def find_secrets(documents: DataFrame, identifiers: Sequence[str] | None = None, min_novelty: float = 0.7) -> DataFrame:
+def find_secrets(
+    documents: DataFrame, identifiers: Sequence[str] | None = None, min_novelty: float = 0.75
+) -> DataFrame:
     """Give each row's ``doc_id`` and the ``spans`` of its secrets, ordered by start and then by kind.
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. Matches of one of ``SHAPE_KINDS``
@@ -90,7 +96,7 @@ class NoveltyMeter:
         """Compressed bytes per character of ``text[start:end]``. Repeats of it nearby do not make it cheaper."""
         candidate = text[start:end]
         around = f"{text[end : end + _CONTEXT_CHARS]}\n{text[max(start - _CONTEXT_CHARS, 0) : start]}"
-        around = around.replace(candidate, "")
+        around = _LETTER_SAMPLE + around.replace(candidate, "")
         return (self._size(around + candidate) - self._size(around)) / len(candidate)
 
     def _size(self, text: str) -> int:
@@ -102,7 +108,9 @@ def _scan_rows(
 ) -> Iterator[pa.RecordBatch]:
     meter = NoveltyMeter(identifiers)
     for batch in batches:
-        spans = [_spans(text.as_py(), meter, min_novelty) for text in batch["text"]]
+        # One pass of Arrow's automaton rules out nearly all texts, far faster than the patterns would one by one.
+        suspect = pc.match_substring_regex(batch["text"], _ANYTHING).to_pylist()
+        spans = [_spans(text.as_py(), meter, min_novelty) if hit else [] for text, hit in zip(batch["text"], suspect)]
         yield pa.record_batch([batch["doc_id"], pa.array(spans, pa.list_(_SPAN))], schema=_RESULT)
 
 
@@ -114,7 +122,7 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
         reported[start:end] = b"\1" * (end - start)
 
     for kind, (pattern, least) in _SHAPES.items():
-        for match in re.finditer(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
             if len(match[match.lastindex]) >= least:
                 report(kind, *match.span())
     for start, end in _candidates(text):
@@ -126,6 +134,6 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
     """Strings in a sensitive context, except plain words, which follow such names in any prose."""
     for pattern in _CONTEXTS:
-        for match in re.finditer(pattern, text):
+        for match in re.finditer(pattern, text, re.ASCII):
             if not (match[1].isalpha() and match[1][1:].islower()):
                 yield match.span(1)

@@ -1,20 +1,27 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 import os
+import string
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from tallyfolio.llm.batches import WordMemo, cut_bytes, offsets_of, slice_bounds, text_bytes
 
+_BYTES = np.arange(256)
 # Which UTF-8 bytes cannot start a white-space character. The four exceptions start the non-ASCII spaces.
-_STARTS_WORD = (np.arange(256) > 0x20) & ~np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
-_PROBE = "It's a  test,\n of 12 words \t in the café;\n\nso don't stop. "
-_BYTES_PER_CALL = 8192
+_STARTS_WORD = (_BYTES > 0x20) & ~np.isin(_BYTES, [0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
+_IS_STOP = np.isin(_BYTES, list(b".,!?;:"))
+_SEPARATOR = "0"
+_PROBE = "It's a  test,\n of 12 words \t in the café;\n\nso don't stop!? Ever... "
+_BYTES_PER_CALL = 2048
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,42 +40,63 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class TextEncoder:
     """Gives the ids that the tokenizer gives each whole text, without adding special tokens.
 
-    Most tokenizers never merge across the space before a word. Texts are cut there and each distinct piece is
-    encoded once, which is several times faster. A tokenizer that such cuts disturb is given whole texts.
+    Most tokenizers never merge across the space before a word or the punctuation after it. Texts are cut there and
+    each distinct piece is encoded once, which is several times faster. A probe finds out whether such cuts disturb
+    the tokenizer, and if so it is given whole texts.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._separator = self._ids(_SEPARATOR)
         self._memo = WordMemo(self._encode_pieces)
-        in_pieces = self._memo(_pieces(pa.array([_PROBE]))[0]).flatten().to_pylist()
-        self._may_cut = in_pieces == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
+        probe = _PROBE + " ".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._may_cut = self._memo(_pieces(pa.array([probe]))[0]).flatten().to_pylist() == self._ids(probe)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each closed by ``end_id``, and the offsets of the texts in them."""
-        pieces, first_pieces = _pieces(texts) if self._may_cut else (texts, np.arange(len(texts) + 1))
-        encoded = self._memo(pieces)
-        offsets = encoded.offsets.to_numpy()[first_pieces]
+        if self._may_cut:
+            pieces, first_pieces = _pieces(texts)
+            encoded = self._memo(pieces)
+            offsets = encoded.offsets.to_numpy()[first_pieces]
+        else:
+            encoded = self._encode_each(texts)
+            offsets = encoded.offsets.to_numpy()
         ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
         return ids.astype("<u4", copy=False), offsets + np.arange(len(offsets))
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        ids, lengths = [np.empty(0, np.uint32)], np.zeros(len(pieces), np.int64)
-        for part in slice_bounds(pieces, _BYTES_PER_CALL):
-            words = pieces[part].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
-            lengths[part] = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
+        is_word = pc.and_(pc.starts_with(pieces, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(pieces, 1)))
+        parts = [self._encode_words(pieces.filter(is_word)), self._encode_each(pieces.filter(pc.invert(is_word)))]
+        return pa.concat_arrays(parts).take(pc.array_sort_indices(pc.array_sort_indices(pc.invert(is_word))))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """A call costs as much as a word does, so many go into one, each followed by a digit that marks its end."""
+        runs = (words[part].to_numpy(zero_copy_only=False) for part in slice_bounds(words, _BYTES_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(self._ids(_SEPARATOR.join([*run, ""])) for run in runs), np.uint32)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self._encode_each(words)
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+    def _encode_each(self, texts: pa.Array) -> pa.Array:
+        return pa.array([self._ids(text) for text in texts.to_pylist()], pa.large_list(pa.uint32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 def _pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that precedes a word, and the offsets of the texts in those pieces."""
+    """The texts cut around their words, and the offsets of the texts in those pieces."""
     data, offsets = text_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[offsets] = True
     spaces = np.flatnonzero(data[:-1] == 0x20)
     is_cut[spaces[_STARTS_WORD[data[spaces + 1]] & ~is_cut[spaces + 1]]] = True
+    before_stops = np.flatnonzero(_IS_STOP.take(data[1:]))
+    is_cut[before_stops[_IS_LETTER[data[before_stops]]] + 1] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, offsets)
