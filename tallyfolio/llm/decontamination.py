@@ -4,8 +4,8 @@ Seed and extend, as in sequence search. The rare word n-grams of the items are t
 word counts over the whole corpus. Where a document holds a seed, it is joined to the items with that seed, and the
 passage around it is aligned to the item by the Smith-Waterman algorithm.
 
-Rarity comes from the words and not from the n-gram's own count. That count rises with every leaked copy, so the
-worst leaks would be the ones to lose their seeds.
+Words are counted only where they are not part of an item's n-gram. Otherwise every leaked copy would make its words
+more common, and the worst leaks would be the ones to lose their seeds.
 """
 
 from collections.abc import Iterable, Iterator
@@ -62,7 +62,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     seeds = Lookup(_rare_seeds(texts, items, sensitivity), ["seed"])
 
     find = partial(_seed_hits, sieve=_sieve(seeds.table.select("seed")), width=sensitivity.seed_words)
-    hits = seeds.join(texts.mapInArrow(find, "doc_id long, position long, seed long"), "inner")
+    hits = seeds.join(texts.mapInArrow(find, _longs("doc_id", "position", "seed")), "inner")
     # The hits of one copy agree on roughly where the item would start, and so give one passage.
     band = F.floor((F.col("position") - F.col("item_position")) / F.col("item_words")).alias("band")
     passages = hits.select("doc_id", "position", F.inline("uses")).select("doc_id", "item_id", band).distinct()
@@ -70,7 +70,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     passages = passages.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "band", "words")).alias("passages"))
 
     suspects = Lookup(passages, ["doc_id"]).join(texts, "inner")
-    aligned = suspects.mapInArrow(_align_passages, ", ".join(f"{name} long" for name in _ALIGNMENT))
+    aligned = suspects.mapInArrow(_align_passages, _longs(*_ALIGNMENT))
     size = F.col("item_words")
     needed = F.greatest(
         F.least(size * sensitivity.min_similarity, F.lit(sensitivity.enough_words)),
@@ -87,7 +87,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     )
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
     """The documents in which ``find_leaks`` finds nothing."""
     return without_documents(documents, find_leaks(documents, benchmark, sensitivity))
 
@@ -106,21 +108,25 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
     """Each ``seed`` with its ``uses`` in the items."""
-    vocabulary = items.select(F.explode("words").alias("word"))
-    counts = texts.mapInArrow(partial(_word_counts, sieve=_sieve(vocabulary)), "word long, count long")
-    counts = Lookup(counts.groupBy("word").agg(F.sum("count").alias("count")), ["word"])
+    keys, width = ["item_id", "item_words", "item_position", "seed"], sensitivity.seed_words
+    grams = materialize(items.mapInArrow(partial(_item_grams, width=width), _longs(*keys, "word")))
+    count = partial(_word_counts, sieve=_sieve(grams.select(F.explode(F.array("word", "seed")))), width=width)
+    counts = texts.mapInArrow(count, _longs("word", "count")).groupBy("word").agg(F.sum("count").alias("count"))
+    counts = Lookup(counts, ["word"])
     total = counts.table.agg(F.max("count")).first()[0] or 1
 
-    keys = ["item_id", "item_words", "item_position", "seed"]
-    split = partial(_item_grams, width=sensitivity.seed_words)
-    grams = counts.join(items.mapInArrow(split, ", ".join(f"{name} long" for name in [*keys, "word"])))
-    grams = grams.groupBy(*keys).agg(F.product(F.coalesce("count", F.lit(0.5)) / total).alias("chance"))
+    frequency = F.greatest("count", F.lit(0.5)) / total
+    grams = counts.join(grams).groupBy(*keys).agg(F.product(frequency).alias("chance"))
     rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("chance"))
     is_rare = (F.col("chance") <= sensitivity.max_seed_chance) | (F.col("rank") <= sensitivity.rarest_share)
     rare = grams.withColumn("rank", rank).where(is_rare)
     return rare.groupBy("seed").agg(F.collect_list(F.struct(*keys[:-1])).alias("uses"))
 
 
+def _longs(*names: str) -> str:
+    return ", ".join(f"{name} long" for name in names)
+
+
 def _sieve(hashes: DataFrame) -> Broadcast:
     """A bit set of 8 MiB, whatever the benchmark's size, that spares shuffling most of what no item holds."""
     bit = F.pmod(hashes[0], F.lit(_SIEVE_BITS))
@@ -169,16 +175,19 @@ def _item_grams(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[pa.Re
         grams = _gram_hashes(words, width)
         rows, positions, starts = _locate(np.arange(len(grams)), offsets - offsets[0], width)
         keys = {"item_id": batch["item_id"].take(rows), "item_words": np.diff(offsets)[rows]}
+        keys |= {"item_position": positions, "seed": grams[starts]}
         for skip in range(width):
-            yield pa.record_batch(keys | {"item_position": positions, "seed": grams[starts], "word": words[starts + skip]})
+            yield pa.record_batch(keys | {"word": words[starts + skip]})
 
 
-def _word_counts(batches: Iterable[pa.RecordBatch], sieve: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Counts of the words that pass the sieve, and of all words together."""
+def _word_counts(batches: Iterable[pa.RecordBatch], sieve: Broadcast, width: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the items' words outside the items' n-grams, and of all words together."""
     for batch in text_slices(batches):
-        hashes, indexes, _ = _word_hashes(batch["text"])
+        hashes, indexes, offsets = _word_hashes(batch["text"])
+        _, _, starts = _locate(np.flatnonzero(_passes(sieve, _gram_hashes(hashes[indexes], width))), offsets, width)
+        outside = np.delete(indexes, (starts[:, None] + np.arange(width)).ravel())
         wanted = _passes(sieve, hashes)
-        counts = np.append(np.bincount(indexes, minlength=len(hashes))[wanted], len(indexes))
+        counts = np.append(np.bincount(outside, minlength=len(hashes))[wanted], len(indexes))
         yield pa.record_batch({"word": np.append(hashes[wanted], _ALL_WORDS), "count": counts})
 
 
