@@ -19,6 +19,8 @@ _UNSHOWN = frozenset(
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}}
 _ENDED_BY |= dict.fromkeys(["td", "th"], {"td", "th", "tr"})
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ABSURD_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_TAG_START = re.compile(r"<[A-Za-z/!]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -46,8 +48,10 @@ class Block:
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements, parents before children and the root first, and the visible text, both in page order."""
     builder = _OutlineBuilder()
-    # The parser raises on marked sections that it does not know, where a browser sees a comment.
-    builder.feed(html.replace("<![", "<!-["))
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    # The parser raises on unknown marked sections and on absurd character numbers, both of which a browser takes.
+    builder.feed(_ABSURD_REFERENCE.sub("\ufffd", html).replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.elements, builder.blocks

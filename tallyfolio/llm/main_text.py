@@ -20,10 +20,12 @@ _FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
     "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
 )
+_COMMENT_NAMES = frozenset(["comment", "comments"])
 _CONTENT_TAGS = frozenset(["article", "main"])
 _CONTENT_NAMES = frozenset("article content entry main post story".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | frozenset("blockquote dd dt figcaption li p pre".split())
+_CELLS = frozenset("td th tr".split())
 _RUNNING_TEXT = _PARAGRAPHS | frozenset("dl figure ol table ul".split())
 
 _CHARS_PER_POINT = 100
@@ -31,6 +33,7 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9)
 _CONTENT_FACTOR = 2
 _SIBLING_SHARE = 0.2
 _MAX_SIBLING_LINK_DENSITY = 0.25
+_MENU_LINK_DENSITY = 0.8
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -56,9 +59,11 @@ def main_text_of(html: Column) -> Column:
 def main_text(html: str) -> str:
     elements, blocks = outline(html)
     furniture = _furniture(elements)
-    blocks = [block for block in blocks if block.element not in furniture]
+    blocks = [block for block in blocks if block.element not in furniture or _is_headline(block.element, furniture)]
     scores = _TreeScores(elements, blocks)
-    kept = _with_descendants(elements, scores.best_with_siblings())
+    chosen = scores.best_with_siblings()
+    kept = _with_descendants(elements, chosen)
+    kept -= _with_descendants(elements, set(filter(scores.is_menu, kept - chosen)))
     return " ".join(block.text for block in blocks if block.element in kept)
 
 
@@ -82,6 +87,9 @@ class _TreeScores:
     def link_density(self, element: Element) -> float:
         return self._link_chars[element] / max(self._chars[element], 1)
 
+    def is_menu(self, element: Element) -> bool:
+        return element.tag not in _PARAGRAPHS | _CELLS and self.link_density(element) >= _MENU_LINK_DENSITY
+
     def score(self, element: Element) -> float:
         is_content = element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES
         return self._points[element] * (1 - self.link_density(element)) * (_CONTENT_FACTOR if is_content else 1)
@@ -125,11 +133,18 @@ def _furniture(elements: list[Element]) -> set[Element]:
     while element:
         wrappers.add(element)
         element = _container(element)
-    if any(element.tag in _FURNITURE_TAGS - {"form"} or element.names & {"comment", "comments"} for element in wrappers):
+    if any(wrapper.tag in _FURNITURE_TAGS - {"form"} or wrapper.names & _COMMENT_NAMES for wrapper in wrappers):
         return furniture
     return _with_descendants(elements, marked - wrappers)
 
 
+def _is_headline(element: Element, furniture: set[Element]) -> bool:
+    """Whether this is the heading in an article's own header, which unlike the rest of that belongs to the text."""
+    header = _container(element)
+    article = header and header.tag == "header" and _container(header)
+    return bool(article) and element.tag in _HEADINGS and article.tag == "article" and article not in furniture
+
+
 def _with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:
     found = set(roots)
     for element in elements:
