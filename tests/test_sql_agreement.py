@@ -25,7 +25,8 @@ def folders(sample_dir, tmp_path_factory):
 @pytest.fixture(scope="module")
 def results(request, spark, folders):
     """The result of each selected test's query. Small queries mostly wait, so several run at a time."""
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    own = (item for item in request.session.items if item.module is request.module)
+    selected = [item.callspec.params for item in own if "results" in item.fixturenames]
 
     def run(data: str, name: str):
         return QUERIES[name](spark, folders[data]).toArrow()
