@@ -8,9 +8,6 @@ from tallyfolio.settings import UNIT_TOLERANCE
 # A plain cast would also accept "NaN", "1d" and hexadecimal, so the form is checked first.
 _DECIMAL = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 
-# A sum of doubles is uncertain by a few machine epsilons times the size of its terms.
-_RELATIVE_RESIDUE = 1e-14
-
 
 def is_finite(number: Column | str) -> Column:
     """False for infinities and for NaN, which Spark sorts above infinity."""
@@ -41,11 +38,6 @@ def settle_units(units: Column) -> Column:
     return F.when(F.abs(units) <= UNIT_TOLERANCE, 0.0).otherwise(units)
 
 
-def settle_net(net: Column, gross: Column) -> Column:
-    """A net sum, or 0 if it is only the rounding error of terms whose sizes add up to ``gross``."""
-    return F.when(F.abs(net) < gross * _RELATIVE_RESIDUE, 0.0).otherwise(net)
-
-
 def value_in_base(units: Column, price: Column, rate: Column) -> Column:
     """What units are worth in the base currency; 0 without a price or a usable rate."""
     return or_zero(F.try_divide(units * price, rate))

@@ -1,7 +1,7 @@
 """Valuation: what each holding is worth and what it cost, in its own and in the base currency.
 
 Cost is net cash flow, so a sale subtracts its proceeds. A missing price or rate counts as a value of 0.
-A "flow" is a row with an ``amount``, ``cost``, ``gross_cost`` and ``cost_base``: a trade, or a day's trades.
+A "flow" is a row with an ``amount``, ``cost`` and ``cost_base``: a trade, or a day's trades.
 """
 
 from datetime import date
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, in_calendar
 from tallyfolio.functions.frames import union_all
-from tallyfolio.functions.numbers import or_zero, settle_net, settle_units, total
+from tallyfolio.functions.numbers import or_zero, settle_units, total
 from tallyfolio.operators.dimensions import unambiguous_assets
 from tallyfolio.operators.facts import last_closes
 from tallyfolio.operators.lookup import Lookup
@@ -25,7 +25,7 @@ MEASURES = (
     "cumulative_cost_base",
     "market_value_on_cost_currency",
 )
-FLOW_COLUMNS = ("amount", "cost", "gross_cost", "cost_base")
+FLOW_COLUMNS = ("amount", "cost", "cost_base")
 
 
 def trade_days(trades: DataFrame) -> DataFrame:
@@ -45,13 +45,12 @@ def trade_days(trades: DataFrame) -> DataFrame:
 
 def convert_trades(trades: DataFrame, rates: Lookup) -> DataFrame:
     """Trades as flows, each at the ``currency_rate`` of its own day. Without one, ``cost_base`` is null."""
-    cost = F.col("trade_price") * F.col("amount")
-    return rates.join(trades).withColumns(_costs(cost, F.abs(cost)))
+    return rates.join(trades).withColumns(_costs(F.col("trade_price") * F.col("amount")))
 
 
 def convert_trade_days(days: DataFrame, rates: Lookup) -> DataFrame:
     """Like ``convert_trades`` for the rows of ``trade_days``."""
-    costs = _costs(F.col("paid") - F.col("received"), F.abs("paid") + F.abs("received"))
+    costs = _costs(F.col("paid") - F.col("received"))
     return rates.join(days).withColumns({"amount": F.col("units_bought") - F.col("units_sold"), **costs})
 
 
@@ -112,8 +111,8 @@ def snapshot_rows(valuation: DataFrame, *extra: str) -> DataFrame:
     return valuation.select(date_id("date").alias("date_id"), "ticker_id", "ticker", *MEASURES, *extra)
 
 
-def _costs(net: Column, gross: Column) -> dict[str, Column]:
-    return {"cost": net, "gross_cost": gross, "cost_base": F.try_divide(net, "currency_rate")}
+def _costs(net: Column) -> dict[str, Column]:
+    return {"cost": net, "cost_base": F.try_divide(net, "currency_rate")}
 
 
 def _with_measures(positions: DataFrame) -> DataFrame:
@@ -121,8 +120,7 @@ def _with_measures(positions: DataFrame) -> DataFrame:
     summed = positions.withColumns(
         {
             "cumulative_amount": settle_units(or_zero("amount")),
-            # The cost divides below, where a residue in place of 0 would give an absurd value.
-            "cumulative_cost": settle_net(or_zero("cost"), F.col("gross_cost")),
+            "cumulative_cost": or_zero("cost"),
             "cumulative_cost_base": or_zero("cost_base"),
         }
     )

@@ -82,17 +82,24 @@ def test_a_rate_of_zero_counts_as_no_rate(portfolio_with):
     assert valued["AAA", 20260505] == pytest.approx((6, 750, 0, 520, 500, 721.153846))
 
 
-def test_rounding_residue_is_neither_held_nor_divided_by(portfolio_with):
-    closed = [("2026-05-01", "DUST", 7.0, "USD", units) for units in (0.1, 0.2, -0.3)]
-    paid_back = [("2026-05-01", "FREE", 0.1, "USD", 3.0), ("2026-05-04", "FREE", 0.3, "USD", -1.0)]
+def test_the_rounding_residue_of_a_closed_position_is_not_held(portfolio_with):
     portfolio = portfolio_with(
-        raw_transactions=closed + paid_back,
-        raw_asset_prices=[("2026-05-01", "DUST", "1e12"), ("2026-05-01", "FREE", "8")],
-        raw_asset_metadatas=[("DUST", "Dust", "XA"), ("FREE", "Free", "XA")],
+        raw_transactions=[("2026-05-01", "DUST", 7.0, "USD", units) for units in (0.1, 0.2, -0.3)],
+        raw_asset_prices=[("2026-05-01", "DUST", "1e12")],
+        raw_asset_metadatas=[("DUST", "Dust", "XA")],
     )
-    valued = measures(portfolio)
-    assert valued["DUST", 20260505][:3] == (0, 0, 0)
-    assert valued["FREE", 20260505] == pytest.approx((2, 16, 10, 0, 0.0525, 0))
+    assert measures(portfolio)["DUST", 20260505][:3] == (0, 0, 0)
+
+
+def test_a_small_cost_counts_however_much_was_traded_before(spark, tables):
+    trades = [("2026-05-01", 1e15, 1.0), ("2026-05-02", 1e15, -1.0), ("2026-05-03", 8.0, 1.0)]
+    folder = tables(
+        raw_transactions=[(day, "BIG", price, "EUR", amount) for day, price, amount in trades],
+        raw_asset_prices=[("2026-05-03", "BIG", "10")],
+        raw_asset_metadatas=[("BIG", "Big", "XA")],
+    )
+    assert measures(Portfolio.read(spark, folder, SMALL_AS_OF))["BIG", 20260505] == (1, 10, 10, 8, 8, 10)
+    assert rows_of(reports.gain_attribution(spark, folder, SMALL_AS_OF), "asset_gain", "fx_gain") == [(2, 0)]
 
 
 def test_the_calendar_starts_no_earlier_than_2000_and_older_rows_do_not_seed_it(portfolio_with):
