@@ -1,7 +1,8 @@
 """Rank hand-typed trades by how unlike their asset's other trades they are.
 
-Size, price and timing each get a score on one scale, that of standard deviations of a normal distribution.
-An asset's profile consists of sums and counts only, so it is learned in one pass however often it is traded.
+Size, price, timing, ticker and currency each get a score on one scale, that of standard deviations of a normal
+distribution. A profile consists of sums and counts only, so it is learned in one pass however often an asset is
+traded. A ticker without a description may itself be the slip, and is judged by the profile of all trades.
 """
 
 from datetime import date
@@ -15,23 +16,26 @@ from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
 # The score of what cannot be right: no units, no positive price, or a date outside the calendar.
-MAX_SCORE = 50.0
+_IMPOSSIBLE = 500.0
+# The score of a ticker that has no description and was typed once. The more often, the less it looks like a slip.
+_UNKNOWN_TICKER = 50.0
 
 # Each feature with the least spread that a profile may claim for it, on the log scale.
 _MIN_SPREADS = {"size": 0.25, "market_gap": 0.01, "price_level": 0.1}
 # Gaps to the market are cut off here while learning, so that a slipped decimal point does not become usual.
 _MAX_LEARNED_GAP = 0.1
-# Every asset is credited with this many trades from Monday to Sunday, on top of its own.
+# Every asset is credited with this many trades from Monday to Sunday, and in any currency, on top of its own.
 _PRIOR_TRADES = (4, 4, 4, 4, 4, 0.1, 0.1)
-_ASPECTS = ("size", "price", "timing")
+_PRIOR_CURRENCY_TRADES = 1e-6
+_ASPECTS = ("size", "price", "timing", "ticker", "currency")
 
 
-def rank_trades(trades: DataFrame, days: DataFrame, closes: DataFrame, as_of: date) -> DataFrame:
-    """Learn a profile of each asset, then score and rank its trades. ``days`` are the ``trade_days``."""
+def rank_trades(trades: DataFrame, days: DataFrame, closes: DataFrame, metadata: DataFrame, as_of: date) -> DataFrame:
+    """Learn a profile of each asset, then score and rank every trade. ``days`` are the ``trade_days``."""
     judged_days = days.where(in_calendar(as_of)).select("ticker", "date").distinct()
     market = Lookup(with_last_close(judged_days, closes, as_of), ["ticker", "date"])
     described = with_features(materialize(market.join(trades, key_counts=days.withColumnRenamed("trades", "count"))))
-    return with_rank(score_trades(described, learn_profiles(described), as_of))
+    return with_rank(score_trades(described, learn_profiles(described, days, metadata), as_of))
 
 
 def with_features(priced_trades: DataFrame) -> DataFrame:
@@ -45,59 +49,78 @@ def with_features(priced_trades: DataFrame) -> DataFrame:
     )
 
 
-def learn_profiles(trades: DataFrame) -> DataFrame:
-    """Per ticker: the mean and spread of each feature, and the number of its trades on each weekday."""
+def learn_profiles(trades: DataFrame, days: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Per ticker and currency: the scores of those two codes, and the ``usual`` values to judge its trades by."""
     gap = F.col("market_gap")
     tamed = trades.withColumn("market_gap", F.signum(gap) * F.least(F.abs(gap), F.lit(_MAX_LEARNED_GAP)))
     counts = [F.count_if(F.weekday("date") == weekday) + prior for weekday, prior in enumerate(_PRIOR_TRADES)]
-    return tamed.groupBy("ticker").agg(
+    usual = F.struct(
         *(F.avg(name).alias(f"{name}_mean") for name in _MIN_SPREADS),
         *(F.greatest(F.stddev_pop(name), F.lit(least)).alias(f"{name}_spread") for name, least in _MIN_SPREADS.items()),
-        *(count.alias(f"weekday_{weekday}") for weekday, count in enumerate(counts)),
+        F.array(*counts).alias("weekdays"),
+    )
+    learned = materialize(tamed.rollup("ticker").agg(usual.alias("own")))
+    pooled = learned.where("ticker IS NULL").select("own").scalar()
+
+    pairs = days.groupBy("ticker", "currency_code").agg(F.sum("trades").alias("trades"))
+    of_ticker = Window.partitionBy("ticker")
+    unknown = F.when(F.isnull("own"), _UNKNOWN_TICKER / F.sqrt(F.sum("trades").over(of_ticker))).otherwise(0.0)
+    most = F.max("trades").over(of_ticker)
+    unusual = F.when(F.col("trades") < most, _rarity(F.col("trades") + _PRIOR_CURRENCY_TRADES, most)).otherwise(0.0)
+    return pairs.join(learned.join(metadata, "ticker", "left_semi"), "ticker", "left").select(
+        "ticker",
+        "currency_code",
+        F.coalesce("own", pooled).alias("usual"),
+        unknown.alias("ticker_score"),
+        unusual.alias("currency_score"),
     )
 
 
 def score_trades(trades: DataFrame, profiles: DataFrame, as_of: date) -> DataFrame:
-    """Every trade with its three scores, their combined ``score`` and the ``suspect`` that weighs most.
+    """Every trade with its five scores, the ``suspect`` that weighs most, and their logarithmic ``score`` together.
 
     A price is judged against the market, or against the asset's other trades where there is no market price.
     """
 
     def deviation(name: str) -> Column:
-        return F.abs(F.col(name) - F.col(f"{name}_mean")) / F.col(f"{name}_spread")
+        return F.abs(F.col(name) - F.col(f"usual.{name}_mean")) / F.col(f"usual.{name}_spread")
 
-    weekdays = F.array(*(f"weekday_{weekday}" for weekday in range(7)))
-    # A trade must not vouch for its own weekday.
-    rarity = F.sqrt(2 * F.ln(F.array_max(weekdays) / (F.get(weekdays, F.weekday("date")) - 1)))
-    # A score is null where the trade cannot be right, and least() passes over nulls.
+    weekday_rarity = _rarity(F.get("usual.weekdays", F.weekday("date")), F.array_max("usual.weekdays"))
+    # These are null where the trade cannot be right.
     scores = {
         "size_score": deviation("size"),
         "price_score": F.coalesce(deviation("market_gap"), deviation("price_level")),
-        "timing_score": F.when(in_calendar(as_of), rarity),
+        "timing_score": F.when(in_calendar(as_of), weekday_rarity),
     }
-    profiled = Lookup(profiles, ["ticker"]).join(trades)
-    scored = profiled.withColumns({name: F.least(score, F.lit(MAX_SCORE)) for name, score in scores.items()})
-    combined = F.sqrt(sum(F.col(name) * F.col(name) for name in scores))
-    aspects = [F.struct(F.col(f"{aspect}_score").alias("score"), F.lit(aspect).alias("name")) for aspect in _ASPECTS]
+    profiled = Lookup(profiles, ["ticker", "currency_code"]).join(trades)
+    scored = profiled.withColumns({name: F.coalesce(score, F.lit(_IMPOSSIBLE)) for name, score in scores.items()})
+    columns = [F.col(f"{aspect}_score") for aspect in _ASPECTS]
+    aspects = [F.struct(score.alias("score"), F.lit(name).alias("name")) for score, name in zip(columns, _ASPECTS)]
     return scored.select(
         "date",
         "ticker",
         "trade_price",
+        "currency_code",
         "amount",
         "asset_price",
-        *scores,
+        *columns,
         F.greatest(*aspects)["name"].alias("suspect"),
-        (F.rint(combined * 100) / 100).alias("score"),
+        (F.rint(F.log1p(F.sqrt(sum(score * score for score in columns))) * 1000) / 1000).alias("score"),
     )
 
 
 def with_rank(scored: DataFrame) -> DataFrame:
     """Add each trade's ``rank``, 1 being the most suspect; equal scores share one.
 
-    Scores are capped and given in hundredths, so there are under 10,000 different ones. Ranks come from
-    their counts, and the trades themselves are neither sorted nor shuffled.
+    Scores are logarithms in thousandths, so even the widest doubles give under 15,000 different ones. Ranks come
+    from their counts, and the trades themselves are neither sorted nor shuffled.
     """
     as_high = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     rank = F.sum("count").over(as_high) - F.col("count") + 1
     ranks = scored.groupBy("score").count().select("score", rank.alias("rank"))
     return scored.join(F.broadcast(ranks), "score").select(*scored.columns, "rank")
+
+
+def _rarity(count: Column, most: Column) -> Column:
+    """How unusual a choice is next to the most common one. A trade must not vouch for its own choice."""
+    return F.sqrt(2 * F.ln(most / (count - 1)))

@@ -4,26 +4,26 @@ Volatility clusters but returns to a ticker's usual level. One regression, poole
 how much of the last month's and the last quarter's distance from that level lasts into the next month.
 """
 
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.analytics.returns import varies
 from tallyfolio.functions.dates import month_id
+from tallyfolio.functions.numbers import total
 
-_FEATURES = ["month_excess", "quarter_excess"]
-_MIN_TRAINING_ROWS = 30
+# How hard the weights are pulled toward their defaults: about as hard as by ten typical months.
+_SHRINKAGE = 1.0
 # The last digits of a fit depend on the order of summation; without them, a rerun gives the same model.
 _KEPT_DIGITS = 6
 
 
 @dataclass(frozen=True)
 class VolatilityModel:
-    """Weights on the log scale. The defaults meet halfway, for when there is too little history to learn from."""
+    """Weights on the log scale. The defaults, which every fit starts from, expect half of the distance to last."""
 
     intercept: float = 0.0
     month_weight: float = 0.5
@@ -52,13 +52,14 @@ def monthly_features(returns: DataFrame, min_returns: int = 15) -> DataFrame:
 
 
 def train(features: DataFrame, before: date) -> VolatilityModel:
-    """Fit the model on the months that ended before a date."""
-    past = features.where(F.last_day("month") < before).withColumn("label", F.ln("actual") - F.col("usual"))
-    if past.limit(_MIN_TRAINING_ROWS).count() < _MIN_TRAINING_ROWS:
-        return VolatilityModel()
-    examples = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(past)
-    fitted = LinearRegression(solver="normal", regParam=1e-3).fit(examples)
-    return VolatilityModel(*(round(float(weight), _KEPT_DIGITS) for weight in (fitted.intercept, *fitted.coefficients)))
+    """Fit the model on the months that ended before a date, by ridge regression toward the default weights."""
+    inputs = [F.lit(1.0), F.col("month_excess"), F.col("quarter_excess")]
+    label = F.ln("actual") - F.col("usual")
+    products = [total(row * column) for row in inputs for column in [*inputs, label]]
+    sums = np.reshape(features.where(F.last_day("month") < before).agg(*products).first(), (len(inputs), -1))
+    prior = np.array(astuple(VolatilityModel()))
+    weights = np.linalg.solve(sums[:, :-1] + _SHRINKAGE * np.eye(len(prior)), sums[:, -1] + _SHRINKAGE * prior)
+    return VolatilityModel(*weights.round(_KEPT_DIGITS).tolist())
 
 
 def forecast(features: DataFrame, model: VolatilityModel, since: date) -> DataFrame:

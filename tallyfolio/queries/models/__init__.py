@@ -42,9 +42,10 @@ def missing_price_estimates(spark: SparkSession, data_dir: str, as_of: date = AS
 
 
 def trade_anomaly_scores(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Every booked trade, ranked by how likely its size, price or date is to be an entry error."""
+    """Every staged trade, ranked by how likely its size, price, date, ticker or currency is to be an entry error."""
     portfolio = Portfolio.read(spark, data_dir, as_of).compute("trade_days", "closes")
-    return anomalies.rank_trades(portfolio.booked_trades(), portfolio.trade_days, portfolio.closes, as_of)
+    staged = portfolio.staged
+    return anomalies.rank_trades(staged.trades, portfolio.trade_days, portfolio.closes, staged.metadata, as_of)
 
 
 def _returns(spark: SparkSession, data_dir: str, as_of: date) -> DataFrame:

@@ -1,5 +1,6 @@
 """Learned results, against brute force or by their accuracy on held-out data."""
 
+from dataclasses import astuple
 from datetime import date
 
 import numpy as np
@@ -7,7 +8,7 @@ import pandas as pd
 import pytest
 
 from tallyfolio.functions.frames import small_frame
-from tallyfolio.learning import anomalies
+from tallyfolio.learning import volatility
 from tallyfolio.learning.clusters import risk_clusters
 from tallyfolio.learning.factors import principal_factors
 from tallyfolio.learning.similarity import similar_pairs
@@ -112,6 +113,16 @@ def test_a_volatility_forecast_does_not_see_its_own_month(spark, tables):
     assert len(calm) == 8 * 6 and calm == wild
 
 
+@pytest.mark.parametrize(("months", "tolerance"), [(10, 0.2), (10_000, 0.001)])
+def test_the_volatility_model_learns_from_any_number_of_months(spark, months, tolerance):
+    features = spark.range(months).selectExpr(
+        "DATE '2025-01-01' AS month", "0d AS usual", "sin(id) AS month_excess", "cos(id) AS quarter_excess"
+    )
+    features = features.selectExpr("*", "exp(0.3 - 0.5 * month_excess + quarter_excess) AS actual")
+    assert astuple(volatility.train(features, date(2025, 7, 1))) == pytest.approx((0.3, -0.5, 1), abs=tolerance)
+    assert volatility.train(features, date(2025, 1, 1)) == volatility.VolatilityModel()
+
+
 def test_price_estimates_beat_carrying_forward_on_held_out_days(spark, sample):
     estimates = models.missing_price_estimates(spark, sample).toArrow()
     assert_same_rows(estimates.drop_columns("estimate"), sql_result(sample, "held_out_quotes"))
@@ -143,6 +154,9 @@ def test_planted_entry_errors_rank_first_with_the_right_suspect(spark, tables):
     # Made-up slips. The size would be usual for the other ticker, which has no market prices.
     errors = {
         (day, "T0", price * 10, "EUR", 10.0): "price",
+        (day, "T0", price * 2, "EUR", 10.0): "price",
+        (day, "TO", price, "EUR", 11.0): "ticker",
+        (day, "T0", price, "USD", 12.0): "currency",
         (day, "T0", -price, "EUR", 10.0): "price",
         (day, "T1", 0.5, "EUR", 10_000.0): "price",
         (day, "T0", price, "EUR", -10_000.0): "size",
@@ -160,5 +174,7 @@ def test_planted_entry_errors_rank_first_with_the_right_suspect(spark, tables):
     assert {(row.date, row.trade_price, row.amount): row.suspect for row in worst.itertuples()} == {
         (date.fromisoformat(error[0]), error[2], error[4]): suspect for error, suspect in errors.items()
     }
-    assert len(ranked) == len(trades) + len(errors) and ranked.score.between(0, 2 * anomalies.MAX_SCORE).all()
+    assert len(ranked) == len(trades) + len(errors) and ranked.score.between(0, 15).all()
+    tenfold, twofold = (worst.set_index("trade_price")["rank"][price * factor] for factor in (10, 2))
+    assert tenfold < twofold
     assert (ranked["rank"] == ranked.score.rank(method="min", ascending=False)).all()
