@@ -1,43 +1,39 @@
-"""Match mistyped codes to known ones without comparing every pair."""
+"""Match mistyped codes to known ones without comparing every pair.
+
+A known code is divided into segments, and a single edit leaves everything outside one of them as it was. So codes are
+joined on a hash of what surrounds each segment. A short code has a segment per character. A longer one has no more
+segments but longer ones, so the work grows only in proportion to its length.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.text import strip
 
-# A pattern is a code with a one-character hole at some place, or the whole code.
-_NO_HOLE = -1
+_MAX_SEGMENTS = 16
 
 
 def suggest_codes(unknown: DataFrame, known: DataFrame, column: str) -> DataFrame:
     """Add to ``unknown``, which has one row per code, the known code that was probably meant.
 
     ``suggestion`` is the code itself without outer white space if that is known, else the first known code
-    that is one inserted, deleted or replaced character away, else null. Both sides are expanded into
-    patterns and joined on those, with the known side reduced to one code per pattern beforehand.
+    that is one inserted, deleted or replaced character away, else null.
     """
-    code, typed = F.col(column), F.col("typed")
-    known_patterns = F.concat(F.array(_pattern(_NO_HOLE, code)), _with_each_character_out(code))
-    index = known.select(column, F.inline(known_patterns)).groupBy("hole", "rest").agg(F.min(code).alias("candidate"))
-
-    stripped = unknown.select(column, strip(code).alias("typed"))
-    typed_patterns = F.concat(
-        F.array(_pattern(_NO_HOLE, typed)),
-        _with_each_character_out(typed),
-        F.transform(_with_each_character_out(typed), lambda pattern: _pattern(_NO_HOLE, pattern["rest"])),
-        F.transform(F.sequence(F.lit(0), F.length(typed)), lambda place: _pattern(place, typed)),
-    )
-    candidates = stripped.select("*", F.inline(typed_patterns)).join(index, ["hole", "rest"])
-    best = F.min(F.struct(F.col("candidate") != typed, "candidate"))["candidate"]
-    return unknown.join(candidates.groupBy(column).agg(best.alias("suggestion")), column, "left")
-
-
-def _pattern(hole: Column | int, rest: Column) -> Column:
-    return F.struct(F.lit(hole).alias("hole"), rest.alias("rest"))
-
-
-def _with_each_character_out(code: Column) -> Column:
-    return F.transform(
-        F.array_repeat(code, F.length(code)),
-        lambda whole, place: _pattern(place, F.overlay(whole, F.lit(""), place + 1, 1)),
-    )
+    candidate, typed = F.col("candidate"), F.col("typed")
+    index = _patterns(known.select(F.col(column).alias("candidate")).distinct(), candidate, F.length(candidate))
+    lengths = F.explode(F.sequence(F.greatest(F.length(typed) - 1, F.lit(0)), F.length(typed) + 1))
+    probes = _patterns(unknown.select(column, strip(column).alias("typed")), typed, lengths)
+    close = probes.join(index, "pattern").where(F.levenshtein(typed, candidate, 1) >= 0)
+    best = F.min(F.struct(candidate != typed, candidate))["candidate"]
+    return unknown.join(close.groupBy(column).agg(best.alias("suggestion")), column, "left")
+
+
+def _patterns(rows: DataFrame, code: Column, known_length: Column) -> DataFrame:
+    """Each row once for every segment of a known code of the given length, with the ``pattern`` around it."""
+    length = F.col("known_length")
+    segments = F.least(F.greatest(length, F.lit(1)), F.lit(_MAX_SEGMENTS))
+    divided = rows.withColumn("known_length", known_length)
+    divided = divided.withColumn("segment", F.explode(F.sequence(F.lit(0), segments - 1)))
+    start, end = (F.floor(length.cast("long") * (F.col("segment") + edge) / segments).cast("int") for edge in (0, 1))
+    pattern = F.xxhash64(length, "segment", F.left(code, start), F.right(code, length - end))
+    return divided.select(*rows.columns, pattern.alias("pattern"))

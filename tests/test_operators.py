@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import weekdays_between
 from tallyfolio.functions.frames import small_frame
 from tallyfolio.operators import lookup
+from tallyfolio.operators.as_of import AsOfLookup
 from tallyfolio.operators.components import connected_components
 from tallyfolio.operators.history import version_history
 from tallyfolio.operators.lookup import Lookup
@@ -116,6 +117,28 @@ def test_suggestions_are_the_first_known_code_one_edit_away(spark):
     assert dict(suggest_codes(*frames, "code").collect()) == {code: suggestion(code) for code in typed_codes}
 
 
+def test_very_long_codes_are_matched_whole_on_either_side(spark):
+    long = "".join(random.Random(5).choices("ABÉ", k=50_000))
+    one_edit = [long[1:], long + "X", long[:3125] + "X" + long[3125:], long[:-1] + "X"]
+    expected = dict.fromkeys(one_edit, long) | {f"X{long}X": None, "Z" * 50_000: None, "AB": "ABC"}
+    frames = [small_frame(spark, [(code,) for code in codes], "code string") for codes in (expected, [long, "ABC"])]
+    assert dict(suggest_codes(*frames, "code").collect()) == expected
+
+
+def test_an_as_of_lookup_stores_only_its_observations_however_far_apart(spark):
+    days = [date(205, 1, 1), *(date(2025, 1, day) for day in (1, 2, 9, 20)), date(9999, 12, 30)]
+    observed = [("USD", day, float(place)) for place, day in enumerate(days)] + [("GBP", days[2], 9.0)]
+    quotes = AsOfLookup(small_frame(spark, observed, "code string, date date, rate double"), "code")
+    assert quotes.series.size_bytes < 1000
+
+    asked = {(code, day + timedelta(shift)) for code in ("USD", "GBP", "CHF") for day in days for shift in (-1, 0, 1)}
+    joined = quotes.join(small_frame(spark, list(asked), "code string, date date"), "quote")
+    assert rows_of(joined, "code", "date", "quote.rate") == [
+        (code, day, max((rate for own, seen, rate in observed if own == code and seen <= day), default=None))
+        for code, day in sorted(asked)
+    ]
+
+
 def test_weekdays_between_two_dates(spark):
     starts = [first + timedelta(day) for first in (date(1969, 12, 20), date(2025, 2, 24)) for day in range(7)]
     spans = [(start, start + timedelta(length)) for start in starts for length in range(1, 25)]
