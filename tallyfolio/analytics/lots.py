@@ -7,6 +7,7 @@ has one row per ticker and day, which bounds each ticker's rows by the calendar.
 from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -76,37 +77,35 @@ def fifo_open_lots(flows: DataFrame, closing: DataFrame, as_of: date) -> DataFra
 def average_cost_basis(days: DataFrame) -> DataFrame:
     """Per trade day: the units held, their moving average cost, and the gain realised against it.
 
-    Each day's book cost depends on the day before in a way that no window function can state, so tasks walk
-    through their tickers' days in order. Money is in the asset's own currency.
+    Each day's book cost depends on the day before in a way that no window function can state. So each ticker's days
+    are gathered in order, and all tickers of a batch take their next day together. Money is in the asset's currency.
     """
-    columns = ["ticker", date_id("date").alias("date_id"), "units_bought", "paid", "units_sold", "received"]
-    in_order = days.select(columns).repartition("ticker").sortWithinPartitions("ticker", "date_id")
-    schema = "ticker string, date_id long, units_held double, average_cost double, realised_gain double"
-    return in_order.mapInArrow(_walk_average_cost, schema)
+    day = F.struct(date_id("date").alias("date_id"), "units_bought", "paid", "units_sold", "received")
+    histories = days.groupBy("ticker").agg(F.sort_array(F.collect_list(day)).alias("days"))
+    schema = "ticker string, date_id long, units_held double, book_cost double, realised_gain double"
+    average_cost = F.try_divide("book_cost", "units_held").alias("average_cost")
+    books = histories.mapInArrow(_advance_books, schema)
+    return books.select("ticker", "date_id", "units_held", average_cost, "realised_gain")
 
 
-def _walk_average_cost(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    current, units, book_cost = None, 0.0, 0.0
+def _advance_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        held, averages, gains = [], [], []
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.drop_columns("date_id").columns)
-        for ticker, bought, paid, sold, received in zip(*columns):
-            if ticker != current:
-                current, units, book_cost = ticker, 0.0, 0.0
-            units, book_cost, gain = units + bought, book_cost + paid, 0.0
-            removed = min(sold, units)
-            if removed > 0:
-                released = book_cost * (removed / units)
-                gain = removed * (received / sold) - released
-                units, book_cost = units - removed, book_cost - released
-            if units <= UNIT_TOLERANCE:
-                units, book_cost = 0.0, 0.0
-            held.append(units)
-            averages.append(book_cost / units if units else None)
-            gains.append(gain)
-        results = [pa.array(values, pa.float64()) for values in (held, averages, gains)]
-        names = ["ticker", "date_id", "units_held", "average_cost", "realised_gain"]
-        yield pa.record_batch([batch["ticker"], batch["date_id"], *results], names)
+        date_ids, bought, paid, sold, received = (field.to_numpy() for field in batch["days"].flatten().flatten())
+        lengths = batch["days"].value_lengths().to_numpy()
+        starts = np.cumsum(lengths) - lengths
+        held, book_cost, gain = np.zeros((3, len(date_ids)))
+        for step in range(lengths.max(initial=0)):
+            today = starts[lengths > step] + step
+            units = bought[today] + (held[today - 1] if step else 0)
+            cost = paid[today] + (book_cost[today - 1] if step else 0)
+            removed = np.minimum(sold[today], units)
+            released = cost * (removed / np.where(removed > 0, units, 1))
+            gain[today] = removed * (received[today] / np.where(removed > 0, sold[today], 1)) - released
+            is_open = units - removed > UNIT_TOLERANCE
+            held[today], book_cost[today] = np.where(is_open, [units - removed, cost - released], 0)
+        tickers = batch["ticker"].take(np.repeat(np.arange(len(lengths)), lengths))
+        names = ["ticker", "date_id", "units_held", "book_cost", "realised_gain"]
+        yield pa.record_batch([tickers, date_ids, held, book_cost, gain], names)
 
 
 def _with_unit_axis(flows: DataFrame) -> DataFrame:
