@@ -9,10 +9,14 @@ from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 
 _KEYS = ["date", "ticker"]
+_FETCH_TYPE = "struct<fetched_at: timestamp_ntz, response_id: long>"
 
 
 class PriceBook:
-    """Each row remembers the ``old_price`` it had before its last change, which is null if it was new."""
+    """Each row remembers its ``old_price`` at the start, which is null if it came later, and which fetch set its price.
+
+    So the book ends up the same in whatever order, and however often, responses are merged.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self._table = warehouse.keyed_table("price_book", _KEYS)
@@ -20,17 +24,19 @@ class PriceBook:
     def start(self, prices: DataFrame) -> None:
         """Fill the book from staged prices, once. Sorting by date lets a merge skip most of each file."""
         closes = daily_closes(prices).selectExpr(*_KEYS, "price", "price AS old_price")
+        closes = closes.withColumn("source", F.lit(None).cast(_FETCH_TYPE))
         self._table.merge(closes.sortWithinPartitions("date"), batch=0)
 
     def merge(self, quotes: DataFrame) -> None:
-        """Apply the latest fetched quote of each ticker and day. Only prices that differ are written."""
-        latest = F.max_by("price", F.struct("fetched_at", "response_id")).alias("price")
-        changes = materialize(quotes.groupBy(_KEYS).agg(latest))
-        current = on_days_of(self._table.read(), changes).selectExpr(*_KEYS, "price AS old_price")
-        self._table.merge(changes.join(current, _KEYS, "left").where("NOT (price <=> old_price)"))
+        """Apply the latest fetched quote of each ticker and day, unless the book holds one fetched later."""
+        source = F.struct("fetched_at", "response_id")
+        latest = quotes.groupBy(_KEYS).agg(F.max_by("price", source).alias("price"), F.max(source).alias("source"))
+        changes = materialize(latest)
+        current = on_days_of(self._table.read(), changes).selectExpr(*_KEYS, "old_price", "source AS stored_source")
+        self._table.merge(changes.join(current, _KEYS, "left").where("stored_source IS NULL OR source > stored_source"))
 
     def read(self) -> DataFrame:
-        """The whole book, with the ``action`` that last befell each row."""
+        """The whole book, with the ``action`` that has befallen each row since the start."""
         action = (
             F.when(F.isnull("old_price"), "inserted")
             .when(F.col("price") != F.col("old_price"), "updated")
