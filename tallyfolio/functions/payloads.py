@@ -7,6 +7,8 @@ A variant keeps the JSON type of each value, so a response of the wrong shape ca
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_enclosed(text: Column) -> Column:
     """Parse ``[text, checksum]``; ``whole_value`` takes the text's own value back out.
@@ -24,6 +26,20 @@ def whole_value(enclosed: Column, text: Column) -> Column:
     return F.when(complete, member(enclosed, "$[0]"))
 
 
+def parse_with_repeated_keys(text: Column, schema: str) -> Column:
+    """A struct with the text's ``body`` in the given schema, or null unless the text is one valid JSON value.
+
+    JSON allows a key to be repeated, which the variant parser takes for a syntax error. The last value counts.
+    """
+    checksum = F.xxhash64(text)
+    enclosed = F.concat(F.lit('{"items":[{"body":'), text, F.lit(',"end":'), checksum.cast("string"), F.lit("}]}"))
+
+    def field(name: str, kind: str) -> Column:
+        return F.get(F.from_json(enclosed, f"items array<struct<{name}: {kind}>>", _STRICT)["items"], 0)[name]
+
+    return F.when(field("end", "long") == checksum, F.struct(field("body", schema).alias("body")))
+
+
 def member(value: Column, path: str) -> Column:
     """The variant at a JSON path. It is null if the path is absent, but not if it holds a JSON null."""
     return F.try_variant_get(value, path, "variant")

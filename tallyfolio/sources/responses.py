@@ -6,14 +6,23 @@ streaming frames are parsed alike.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.frames import with_computed
-from tallyfolio.functions.payloads import is_string_or_json_null, json_number, json_string, parse_enclosed, whole_value
-from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES
+from tallyfolio.functions.payloads import (
+    is_string_or_json_null,
+    json_number,
+    json_string,
+    parse_enclosed,
+    parse_with_repeated_keys,
+    whole_value,
+)
+from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES, RESPONSE_TABLES
 from tallyfolio.storage.scratch import materialize
 
 # The fields that are read from each kind of payload. They stay variants until their JSON type is checked.
@@ -52,6 +61,12 @@ class Responses:
         return self.outcomes().where("reason IS NOT NULL")
 
 
+def parse_all(landed: Mapping[str, DataFrame]) -> dict[str, Responses]:
+    """The three response tables by name, each parsed once."""
+    spark = landed[PRICE_RESPONSES].sparkSession
+    return run_for_each(spark, lambda name: Responses.parse(name, landed[name]).materialized(), RESPONSE_TABLES)
+
+
 def fetched_prices(landed: DataFrame) -> DataFrame:
     """A raw price row for each sound, non-empty price response."""
     return Responses.parse(PRICE_RESPONSES, landed).raw_rows()
@@ -128,11 +143,11 @@ def _rate_rows(sound: DataFrame) -> DataFrame:
 
 
 def _with_body(responses: DataFrame, schema: str) -> DataFrame:
-    # JSON allows a key to be repeated. Spark takes that for a syntax error unless the session says otherwise.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = whole_value(F.col("enclosed"), F.col("payload"))
     parsed = with_computed(responses, enclosed=parse_enclosed(F.col("payload")))
-    return with_computed(parsed, is_json=value.isNotNull(), body=value.try_cast(schema)).drop("enclosed")
+    read = F.when(value.isNull(), parse_with_repeated_keys(F.col("payload"), schema))
+    parsed = with_computed(parsed, read=read.otherwise(F.struct(value.try_cast(schema).alias("body"))))
+    return parsed.withColumns({"is_json": F.isnotnull("read"), "body": F.col("read.body")}).drop("enclosed", "read")
 
 
 def _with_reason(parsed: DataFrame, has_shape: Column) -> DataFrame:

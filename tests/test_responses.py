@@ -24,6 +24,9 @@ REASONS = {
         " [ ]\n": None,
         '[{"date": "", "adjClose": 1}, 7, {"date": 7}]': None,
         '[{"date": "d", "adjClose": 1e3, "low": 1, "low": 2}]': None,
+        '[{"date": "d", "adjClose": "1", "adjClose": 1}]': None,
+        '{"date": "d", "adjClose": 1, "low": 1, "low": 2}': "wrong_shape",
+        '[{"low": 1, "low": 2}] x': "not_json",
         '{"date": "d", "adjClose": 1}': "wrong_shape",
         '[{"date": 20260105, "adjClose": 1}]': "wrong_shape",
         '[{"date": "d", "adjClose": "1"}]': "wrong_shape",
@@ -55,6 +58,7 @@ def test_each_payload_gets_the_right_reason(spark, tables, table):
     folder = tables(**{table: [(place, NIGHT, *ticker, payload) for place, payload in enumerate(expected)]})
     parsed = Responses.parse(table, read_table(spark, folder, table)).parsed
     assert dict(parsed.select("payload", "reason").collect()) == expected
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_prices_are_kept_exactly_and_only_for_held_tickers(spark, tables, warehouse):
