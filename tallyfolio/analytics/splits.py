@@ -1,8 +1,11 @@
-"""Share splits, inferred from prices because no table announces them, and positions restated for them.
+"""Share splits, as announced or as inferred from prices, and positions restated for them.
 
-A split leaves one of two traces. If the price history was adjusted afterwards, the ledger's earlier prices
-are a multiple of the closes. If each close was kept as fetched, the closes themselves drop by that multiple.
-Either way a level steps down by a clean ratio and stays there, which a typing error or a spike does not.
+An unannounced split leaves one of two traces. If the price history was adjusted afterwards, the ledger's earlier
+prices are a multiple of the closes. If each close was kept as fetched, the closes themselves drop by that multiple.
+Either way a level steps by a simple fraction and stays there. A step on thin evidence is reported but not applied.
+
+A split is a row of ``ticker``, ``date``, ``ratio`` (new shares per old one), ``evidence``, ``support`` (the notices,
+or the days on the step's thinner side) and whether it is ``confirmed``.
 """
 
 from datetime import date
@@ -10,80 +13,155 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.dates import in_calendar
-from tallyfolio.functions.frames import union_all
+from tallyfolio.functions.dates import in_calendar, parse_leading_day
+from tallyfolio.functions.frames import union_all, with_computed
 from tallyfolio.functions.numbers import settle_units, total
+from tallyfolio.functions.text import clean_code
 from tallyfolio.operators.timeseries import by_date, to_date_so_far
 
-_MAX_RATIO = 50
-# How far the step may be from a clean ratio, and how far the level may wander on either side of it.
-_RATIO_TOLERANCE = 0.04
+# Levels are logarithms. Two that are closer than this count as one.
 _LEVEL_TOLERANCE = 0.15
-_CONFIRMING_DAYS = 3
-# Over a longer gap between closes, the market alone can halve a price.
-_MAX_GAP_DAYS = 7
+# How far a step may be from a whole number. A fraction has to fit as much better as its denominator is larger.
+_RATIO_TOLERANCE = 0.04
+_DENOMINATORS = (1, 2, 3, 4, 5)
+_CONFIRMING_DAYS = 2
+# A step in the closes is beyond the market if it is this many usual daily moves. News often makes a small one.
+_USUAL_MOVES, _USUAL_MOVES_IF_SMALL = 10, 40
+_SMALL_STEP = 0.35
+
 
+def announced_splits(notices: DataFrame) -> DataFrame:
+    """The latest readable notice for each ticker and effective date. One of 1 for 1 withdraws the split."""
+    readable = notices.where("ticker IS NOT NULL AND new_shares > 0 AND old_shares > 0")
+    keys = [clean_code("ticker").alias("ticker"), parse_leading_day(F.col("effective_date")).alias("date")]
+    ratio = F.max_by(F.expr("new_shares / old_shares"), F.struct("announced_at", "split_id"))
+    latest = readable.groupBy(*keys).agg(ratio.alias("ratio"), F.count("*").alias("support"))
+    return latest.dropna(subset="date").withColumns({"evidence": F.lit("notice"), "confirmed": F.lit(True)})
 
-def infer_splits(days: DataFrame, quotes: DataFrame, as_of: date) -> DataFrame:
-    """Splits as ``ticker``, ``date``, ``split_ratio`` (new shares per old one) and the ``evidence`` for them.
 
-    ``days`` are trade days. A split seen in the ledger is dated on the first trade at the new price, or on
-    the day after the last trade if there has been none since.
+def inferred_splits(days: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The splits that trade ``days`` and ``quotes`` show.
+
+    One seen in the ledger is dated on the first trade at the new price, or on the day after the last trade if
+    there has been none since.
     """
-    mean_price = F.try_divide(F.sum(F.expr("paid + received")), F.sum(F.expr("units_bought + units_sold")))
-    typed = days.groupBy("ticker", "date").agg(mean_price.alias("typed_price")).where("typed_price > 0")
-    premiums = typed.join(quotes, ["ticker", "date"]).selectExpr("ticker", "date", "typed_price / price AS level")
-    in_ledger = _clean_steps(premiums, final_level=1.0).withColumn("evidence", F.lit("ledger"))
+    # A level of 0 needs no days to vouch for it, since that is where typed prices belong.
+    sides = [F.when(F.abs(side) > _LEVEL_TOLERANCE, F.col(f"days_{side}")) for side in ("before", "after")]
+    in_ledger = _steps(_runs(_premiums(days, quotes)), before="level", after="level", final_level=0.0).withColumns(
+        {"support": F.least(*sides), "evidence": F.lit("ledger"), "beyond_market": F.lit(True)}
+    )
+
+    step = F.abs(F.col("before") - F.col("after"))
+    moves = F.when(step < _SMALL_STEP, _USUAL_MOVES_IF_SMALL).otherwise(_USUAL_MOVES)
+    closes = _runs(quotes.select("ticker", "date", F.ln("price").alias("level")))
+    in_closes = _steps(closes, before="last_level", after="first_level").withColumns(
+        {
+            "support": F.least("days_before", "days_after"),
+            "evidence": F.lit("closes"),
+            "beyond_market": step >= moves * F.col("usual_move") * F.sqrt("gap_days"),
+        }
+    )
+    confirmed = (F.col("beyond_market") & (F.col("support") >= _CONFIRMING_DAYS)).alias("confirmed")
+    found = in_ledger.unionByName(in_closes).dropna(subset="support")
+    return found.select("ticker", "date", "ratio", "support", "evidence", confirmed)
 
-    closes = quotes.withColumnRenamed("price", "level")
-    in_closes = _clean_steps(closes).where(F.col("gap_days") <= _MAX_GAP_DAYS).withColumn("evidence", F.lit("closes"))
-    return in_ledger.union(in_closes).where(in_calendar(as_of)).drop("gap_days")
+
+def known_splits(announced: DataFrame, inferred: DataFrame) -> DataFrame:
+    """The announced splits, and the inferred ones of tickers that have no notice, so that none counts twice."""
+    return announced.unionByName(inferred.join(announced, "ticker", "left_anti"))
 
 
 def adjusted_positions(days: DataFrame, splits: DataFrame, as_of: date) -> DataFrame:
-    """Each ticker's position on its trade and split days, as booked and in today's shares.
+    """Each traded ticker's position on its trade and split days, as booked and in the shares of ``as_of``.
 
-    ``split_factor`` is the product of all later splits. ``adjusted_units`` is what adjusted prices apply to.
+    ``split_factor`` is the product of all later confirmed splits, and ``adjusted_units`` is what adjusted prices
+    apply to. A split that is not confirmed shows as ``suspected_ratio``.
     """
     traded = days.where(in_calendar(as_of)).selectExpr("ticker", "date", "units_bought - units_sold AS amount")
-    events = union_all([traded, splits]).groupBy("ticker", "date").agg(
-        total("amount").alias("amount"), F.coalesce(F.product("split_ratio"), F.lit(1.0)).alias("split_ratio")
+    events = union_all([traded, splits.where(in_calendar(as_of))]).groupBy("ticker", "date").agg(
+        F.count("amount").alias("trades"),
+        total("amount").alias("amount"),
+        F.coalesce(F.product(F.expr("if(confirmed, ratio, null)")), F.lit(1.0)).alias("split_ratio"),
+        F.max(F.expr("if(confirmed, null, ratio)")).alias("suspected_ratio"),
+        F.max(F.struct("confirmed", "support", "evidence")).alias("best"),
     )
-    later = Window.partitionBy("ticker").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
-    factored = events.withColumn("split_factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-    return factored.select(
+    backward = Window.partitionBy("ticker").orderBy(F.desc("date"))
+    later = F.product("split_ratio").over(backward.rowsBetween(Window.unboundedPreceding, -1))
+    ever = F.sum("trades").over(backward.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    factored = events.withColumns({"split_factor": F.coalesce(later, F.lit(1.0)), "is_traded": ever > 0})
+    return factored.where("is_traded").select(
         "ticker",
         "date",
         "split_ratio",
         "split_factor",
         settle_units(F.sum("amount").over(to_date_so_far())).alias("booked_units"),
         settle_units(F.sum(F.expr("amount * split_factor")).over(to_date_so_far())).alias("adjusted_units"),
+        "suspected_ratio",
+        "best.evidence",
+        "best.support",
+    )
+
+
+def _premiums(days: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The ``level`` of typed prices over closes, which market moves cancel out of.
+
+    Quotes do not name their currency. It is taken to be the one in which most trade days agree with them.
+    """
+    typed = F.try_divide(F.expr("paid + received"), F.expr("units_bought + units_sold"))
+    levels = days.join(quotes, ["ticker", "date"]).withColumn("level", F.ln(typed) - F.ln("price")).dropna()
+    in_currency = Window.partitionBy("ticker", "currency_code")
+    agreeing = F.count_if(F.abs("level") <= _LEVEL_TOLERANCE).over(in_currency)
+    rated = levels.withColumn("fit", F.struct(agreeing, F.count("*").over(in_currency), "currency_code"))
+    best = rated.withColumn("best", F.max("fit").over(Window.partitionBy("ticker")))
+    return best.where("fit = best").select("ticker", "date", "level")
+
+
+def _runs(levels: DataFrame) -> DataFrame:
+    """The stretches of days between the jumps of ``level``, with one-day spikes left out."""
+
+    def apart(one: Column, other: Column) -> Column:
+        return F.abs(one - other) > _LEVEL_TOLERANCE
+
+    level, previous, following = F.col("level"), F.lag("level").over(by_date()), F.lead("level").over(by_date())
+    is_spike = apart(level, previous) & apart(level, following) & ~apart(previous, following)
+    calm = levels.withColumn("is_spike", is_spike).where("is_spike IS NOT TRUE")
+    moves = calm.withColumn("move", F.abs(level - previous)).withColumns(
+        {
+            "run": F.count_if(F.col("move") > _LEVEL_TOLERANCE).over(to_date_so_far()),
+            "usual_move": F.median("move").over(Window.partitionBy("ticker")),
+        }
+    )
+    return moves.groupBy("ticker", "run", "usual_move").agg(
+        F.min("date").alias("date"),
+        F.max("date").alias("last_date"),
+        F.count("*").alias("days"),
+        F.min_by("level", "date").alias("first_level"),
+        F.max_by("level", "date").alias("last_level"),
+        F.median("level").alias("level"),
     )
 
 
-def _clean_steps(levels: DataFrame, final_level: float | None = None) -> DataFrame:
-    """Where ``level`` changes for good by a clean ratio. ``final_level`` is assumed after the last row."""
-    level = F.col("level")
-    before = [F.lag(level, days).over(by_date()) for days in range(1, _CONFIRMING_DAYS)]
-    following, *after = [F.lead(level, days, final_level).over(by_date()) for days in range(1, _CONFIRMING_DAYS + 1)]
-    steady = F.lit(True)
-    for near, anchor in [*((day, level) for day in before), *((day, following) for day in after)]:
-        steady &= F.abs(near / anchor - 1) <= _LEVEL_TOLERANCE
-    next_date = F.coalesce(F.lead("date").over(by_date()), F.date_add("date", 1))
-    steps = levels.select(
+def _steps(runs: DataFrame, before: str, after: str, final_level: float | None = None) -> DataFrame:
+    """Where one run leads to the next by a simple fraction. ``final_level`` is assumed after a ticker's last run."""
+    next_date = F.coalesce(F.lead("date").over(by_date()), F.date_add("last_date", 1))
+    steps = runs.select(
         "ticker",
         next_date.alias("date"),
-        F.datediff(next_date, "date").alias("gap_days"),
-        (level / following).alias("step"),
-        steady.alias("steady"),
+        F.datediff(next_date, "last_date").alias("gap_days"),
+        "usual_move",
+        F.col(before).alias("before"),
+        F.lead(after, 1, final_level).over(by_date()).alias("after"),
+        F.col("days").alias("days_before"),
+        F.lead("days").over(by_date()).alias("days_after"),
     )
-    ratios = steps.where("steady").withColumn("split_ratio", _clean_ratio(F.col("step")))
-    return ratios.dropna(subset="split_ratio").drop("step", "steady")
+    return with_computed(steps, ratio=_simple_fraction(F.col("before") - F.col("after"))).dropna(subset="ratio")
 
 
-def _clean_ratio(step: Column) -> Column:
-    """The 3-for-2 or whole-number split, or its reverse, that a step stands for; null if there is none."""
-    size = F.greatest(step, 1 / step)
-    nearest = F.when(size < 1.75, 1.5).otherwise(F.rint(size))
-    is_clean = (F.abs(size / nearest - 1) <= _RATIO_TOLERANCE) & (nearest <= _MAX_RATIO)
-    return F.when(is_clean, F.when(step > 1, nearest).otherwise(1 / nearest))
+def _simple_fraction(step: Column) -> Column:
+    """The simplest ratio other than 1 whose logarithm the step is close to; null if there is none."""
+    size, candidates = F.exp(F.abs(step)), []
+    for denominator in _DENOMINATORS:
+        nearest = F.rint(size * denominator) / denominator
+        fits = (nearest > 1) & (F.abs(size / nearest - 1) <= _RATIO_TOLERANCE / denominator)
+        candidates.append(F.when(fits, F.when(step > 0, nearest).otherwise(1 / nearest)))
+    return F.coalesce(*candidates)

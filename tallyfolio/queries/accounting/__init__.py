@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyfolio.analytics import internal_return, lots, splits
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.queries.common import AS_OF
+from tallyfolio.sources.readers import read_optional_table
+from tallyfolio.sources.schemas import SHARE_SPLITS
 
 
 def fifo_realised_gains(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -32,7 +34,8 @@ def money_weighted_return(spark: SparkSession, data_dir: str, as_of: date = AS_O
 
 
 def split_adjusted_positions(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Positions restated for the share splits that prices reveal, since the ledger is never adjusted."""
+    """Positions restated for the share splits that notices announce or prices reveal, as the ledger never is."""
     portfolio = Portfolio.read(spark, data_dir, as_of).compute("trade_days", "closes")
-    found = splits.infer_splits(portfolio.trade_days, portfolio.quotes(), as_of)
+    announced = splits.announced_splits(read_optional_table(spark, data_dir, SHARE_SPLITS))
+    found = splits.known_splits(announced, splits.inferred_splits(portfolio.trade_days, portfolio.quotes()))
     return splits.adjusted_positions(portfolio.trade_days, found, as_of)

@@ -5,8 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyfolio.functions.frames import LazyFrames
+from tallyfolio.functions.frames import LazyFrames, empty_frame
 from tallyfolio.sources.schemas import SCHEMAS
+from tallyfolio.storage.folders import Folder
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -17,6 +18,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table that the folder need not hold, in which case it is empty."""
+    is_there = Folder(spark, table_path(data_dir, name)).exists()
+    return read_table(spark, data_dir, name) if is_there else empty_frame(spark, SCHEMAS[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> Mapping[str, DataFrame]:
     """Tables by name. Each is opened on first use, so only those that a query needs have to exist."""
     return LazyFrames({name: partial(read_table, spark, data_dir, name) for name in names})

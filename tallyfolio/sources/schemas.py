@@ -24,6 +24,8 @@ FX_RESPONSES = "fx_responses"
 RESPONSE_TABLES = (PRICE_RESPONSES, METADATA_RESPONSES, FX_RESPONSES)
 LANDED_TABLES = (TRADE_INBOX, *RESPONSE_TABLES)
 
+SHARE_SPLITS = "share_splits"
+
 # The ledger's columns and the headings they carry in a trade sheet.
 SHEET_HEADINGS = {
     "trade_date": "Date YYYY-MM-DD",
@@ -33,7 +35,8 @@ SHEET_HEADINGS = {
     "amount": "Amount + for buy - for sell",
 }
 
-_TEXT, _NUMBER, _ID, _UTC_TIME = StringType(), DoubleType(), LongType(), TimestampNTZType()
+_TEXT, _NUMBER, _UTC_TIME = StringType(), DoubleType(), TimestampNTZType()
+_ID = _COUNT = LongType()
 
 
 def _schema(**fields: DataType) -> StructType:
@@ -49,7 +52,15 @@ SCHEMAS = {
     PRICE_RESPONSES: _schema(response_id=_ID, fetched_at=_UTC_TIME, ticker=_TEXT, payload=_TEXT),
     METADATA_RESPONSES: _schema(response_id=_ID, fetched_at=_UTC_TIME, ticker=_TEXT, payload=_TEXT),
     FX_RESPONSES: _schema(response_id=_ID, fetched_at=_UTC_TIME, payload=_TEXT),
+    SHARE_SPLITS: _schema(
+        split_id=_ID, announced_at=_UTC_TIME, ticker=_TEXT, effective_date=_TEXT, new_shares=_COUNT, old_shares=_COUNT
+    ),
 }
 
 # A trade read from an inbox sheet: where it stood, and the ledger's columns.
 SHEET_TRADES = StructType([*_schema(file_id=_ID, line_no=IntegerType()), *SCHEMAS[RAW_TRADES]])
+
+# A delivery taken from a running sheet, with the sheet's path and header and its size and digest at that reading.
+SHEET_READINGS = StructType(
+    [*SCHEMAS[TRADE_INBOX], *_schema(reading=_ID, path=_TEXT, header=_TEXT, size=_COUNT, digest=_TEXT)]
+)
