@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -23,9 +24,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame) -> None:
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
         """Store rows as Parquet, with ``SUCCESS_MARKER`` written last. The folder must be new."""
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.path, partitionBy=partition_by)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet rows stored here. Giving the schema saves the job that would infer it."""
@@ -56,13 +58,24 @@ class Folder:
     @contextmanager
     def temporarily(self) -> Iterator[Folder]:
         """Create this folder, which must be new, and remove it at the end of the block."""
-        system, path = self.create_temporary()._resolve()
+        remove = self.claim()
         try:
-            yield self
+            yield self.create_temporary()
         finally:
+            remove()
+
+    def claim(self) -> Callable[[], None]:
+        """Take this path, which must be unused, for the caller's own. Only that earns the means to remove it."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        system, path = self._resolve()
+
+        def remove() -> None:
             system.delete(path, True)
             system.cancelDeleteOnExit(path)
 
+        return remove
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if not system.rename(path, target._resolve()[1]):
@@ -73,11 +86,31 @@ class Folder:
         system, path = (self / marker)._resolve()
         system.create(path, False).close()
 
+    def create_editable(self, name: str, text: str) -> None:
+        """Create a new text file here without the checksum file beside it that a later edit would contradict."""
+        system, path = (self / name)._resolve()
+        while is_instance_of(self.spark.sparkContext._gateway, system, "org.apache.hadoop.fs.FilterFileSystem"):
+            system = system.getRawFileSystem()
+        with closing(system.create(path, False)) as stream:
+            stream.write(text.encode())
+
+    def file_size(self, name: str) -> int | None:
+        """The bytes in a file here, or None if there is no such file."""
+        system, path = (self / name)._resolve()
+        return system.getFileStatus(path).getLen() if system.exists(path) else None
+
+    def children(self) -> list[str]:
+        """Sorted names of what lies directly below this folder."""
+        return sorted(path.getName() for path in self._matching("*"))
+
     def marked_children(self, marker: str) -> list[str]:
         """Sorted names of the folders directly below this one that hold the marker."""
+        return sorted(path.getParent().getName() for path in self._matching(f"*/{marker}"))
+
+    def _matching(self, pattern: str) -> list:
         literal_path = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.path)
-        system, pattern = (Folder(self.spark, literal_path) / "*" / marker)._resolve()
-        return sorted(found.getPath().getParent().getName() for found in system.globStatus(pattern) or ())
+        system, path = (Folder(self.spark, literal_path) / pattern)._resolve()
+        return [found.getPath() for found in system.globStatus(path) or ()]
 
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)

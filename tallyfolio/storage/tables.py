@@ -1,14 +1,16 @@
 """Append, replace and upsert on plain Parquet, safe to retry.
 
 Every write goes to a new numbered folder and counts only once Spark has marked it successful. So a
-reader never sees half a write, writing a batch number again does nothing, and no file is ever removed.
-A table has one writer at a time.
+reader never sees half a write, and writing a batch number again does nothing. A table has one writer at a time.
+
+A long-running writer opens its tables as ``held``. It then lists each only once, and removes batches that it has
+written itself once they have been superseded twice. Nothing else is ever removed.
 
 Rows are cut and cast to their table's schema. A table without one takes that of the first rows written
 to it, and cannot be read while it is empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -19,6 +21,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 from tallyfolio.functions.frames import empty_frame
 from tallyfolio.storage.folders import SUCCESS_MARKER, Folder
 
+_MERGED_BATCHES = 8
 _CHANGE_FIELDS = (StructField("_deleted", BooleanType()), StructField("_batch", LongType()))
 
 
@@ -29,9 +32,12 @@ class _Batch(NamedTuple):
 
 
 class _BatchFolders:
-    def __init__(self, folder: Folder, schema: StructType | None = None):
+    def __init__(self, folder: Folder, schema: StructType | None = None, held: bool = False):
         self.folder = folder
         self._schema = schema
+        self._held = held
+        self._listing: dict[int, _Batch] | None = None
+        self._removers: dict[int, Callable[[], None]] = {}
 
     def batches(self) -> list[int]:
         """Numbers of the batches that were written in full, ascending."""
@@ -48,13 +54,34 @@ class _BatchFolders:
             return
         if rows.schema.simpleString() != self._schema.simpleString():
             rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
-        (self.folder / f"{batch:08d}-{mode}-{uuid4().hex[:8]}").write(rows)
+        target = self.folder / f"{batch:08d}-{mode}-{uuid4().hex[:8]}"
+        # If the write fails there is no telling how far it got, so the listing is dropped until it has succeeded.
+        listing, self._listing, remove = self._listing, None, target.claim()
+        target.write(rows)
+        if self._held:
+            self._listing = {**listing, batch: _Batch(batch, mode == "replace", target)}
+            self._removers[batch] = remove
+
+    def _replace(self, rows: DataFrame, batch: int | None) -> None:
+        self._write(rows, batch, "replace")
+        if self._removers:
+            # The version before this one stays, for a retry and for readers that have it open.
+            current = self._current()
+            self._retire_all_but({stored.number for stored in (*current, *self._current(current[0].number))})
+
+    def _retire_all_but(self, needed: Collection[int]) -> None:
+        for number in self._removers.keys() - needed:
+            self._removers.pop(number)()
+            self._listing = {stored.number: stored for stored in self._stored() if stored.number != number}
 
     def _stored(self) -> list[_Batch]:
-        found: dict[int, _Batch] = {}
-        for name in self.folder.marked_children(SUCCESS_MARKER):
-            number, mode, _attempt = name.split("-")
-            found.setdefault(int(number), _Batch(int(number), mode == "replace", self.folder / name))
+        found = self._listing if self._held else None
+        if found is None:
+            found = {}
+            for name in self.folder.marked_children(SUCCESS_MARKER):
+                number, mode, _attempt = name.split("-")
+                found.setdefault(int(number), _Batch(int(number), mode == "replace", self.folder / name))
+            self._listing = found
         return [found[number] for number in sorted(found)]
 
     def _current(self, before: int | None = None) -> list[_Batch]:
@@ -63,6 +90,9 @@ class _BatchFolders:
         start = max((place for place, batch in enumerate(stored) if batch.replaces), default=0)
         return stored[start:]
 
+    def _scan_numbers(self, numbers: Collection[int]) -> DataFrame:
+        return self._scan([stored for stored in self._stored() if stored.number in numbers])
+
     def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
         spark = self.folder.spark
         if batches:
@@ -82,7 +112,7 @@ class Table(_BatchFolders):
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Let rows take the place of all earlier batches."""
-        self._write(rows, batch, "replace")
+        self._replace(rows, batch)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it stood before a batch, which is what a retry of that batch needs."""
@@ -90,7 +120,37 @@ class Table(_BatchFolders):
 
     def read_batch(self, *batches: int) -> DataFrame:
         """The rows that the given batches wrote."""
-        return self._scan([stored for stored in self._stored() if stored.number in batches])
+        return self._scan_numbers(batches)
+
+
+class Journal(_BatchFolders):
+    """An append-only table for batches numbered 1, 2, 3 and so on, which stays at a few folders however long it runs.
+
+    Every eighth batch takes in the seven before it, every sixty-fourth the seven such merges before it too, and so
+    on. Both the folders to read and the times a row is rewritten grow only with the logarithm of the batches.
+    """
+
+    def append(self, rows: DataFrame, batch: int) -> None:
+        merged = [number for number in _covering(batch - 1) if number > batch - _span(batch)]
+        self._write(rows.unionByName(self._scan_numbers(merged)) if merged else rows, batch, "append")
+        # A retry of this batch would need the table as it stood before it.
+        self._retire_all_but({*_covering(batch), *_covering(batch - 1)})
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it stood before a batch."""
+        return self._scan_numbers(list(_covering((before or self.next_batch()) - 1)))
+
+
+def _span(batch: int) -> int:
+    """The number of batches whose rows a journal's batch holds."""
+    return 1 if batch % _MERGED_BATCHES else _MERGED_BATCHES * _span(batch // _MERGED_BATCHES)
+
+
+def _covering(batch: int) -> Iterator[int]:
+    """The batches of a journal that together hold all rows through the given one."""
+    while batch > 0:
+        yield batch
+        batch -= _span(batch)
 
 
 class KeyedTable(_BatchFolders):
@@ -99,8 +159,15 @@ class KeyedTable(_BatchFolders):
     Once ``compact_after`` batches have piled up, the next merge folds them into one. Keys are never null.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], schema: StructType | None = None, compact_after: int = 32):
-        super().__init__(folder, schema and StructType([*schema, *_CHANGE_FIELDS]))
+    def __init__(
+        self,
+        folder: Folder,
+        keys: Sequence[str],
+        schema: StructType | None = None,
+        held: bool = False,
+        compact_after: int = 32,
+    ):
+        super().__init__(folder, schema and StructType([*schema, *_CHANGE_FIELDS]), held)
         self.keys = list(keys)
         self.compact_after = compact_after
 
@@ -116,11 +183,11 @@ class KeyedTable(_BatchFolders):
         if len(current) < self.compact_after:
             self._write(changes, batch, "append")
         else:
-            self._write(self._overlay(self._resolve(current), changes), batch, "replace")
+            self._replace(self._overlay(self._resolve(current), changes), batch)
 
-    def read(self) -> DataFrame:
-        """The latest row of every key that has not been deleted."""
-        return self._resolve(self._current()).drop("_deleted", "_batch")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest row of every key that has not been deleted, now or before a batch."""
+        return self._resolve(self._current(before)).drop("_deleted", "_batch")
 
     def _resolve(self, batches: Sequence[_Batch]) -> DataFrame:
         base = self._scan(batches[:1])

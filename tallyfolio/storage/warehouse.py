@@ -4,24 +4,31 @@
     archive/NAME       input that has been consumed
     quarantine/NAME    input that was turned down, with the reason
     loads/NAME         which input each load took, and whether it finished
-    builds/NUMBER-ID   one complete set of marts with its check results
+    builds/NUMBER-ID   one complete set of marts with its check results; the daily ones have a folder per month
     tables/NAME        reports and other tables that stand by themselves
     checkpoints/NAME   offsets and state of a streaming job
 """
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyfolio.functions.dates import date_id, month_id
+from tallyfolio.functions.frames import empty_frame
 from tallyfolio.sources.schemas import RAW_TABLES, SCHEMAS
 from tallyfolio.storage.folders import Folder
-from tallyfolio.storage.tables import KeyedTable, Table
+from tallyfolio.storage.tables import Journal, KeyedTable, Table
 
 _PUBLISHED = "_PUBLISHED"
 _FAILED = "_FAILED"
+_MONTH = "month_id"
 
 
 @dataclass(frozen=True)
@@ -33,8 +40,23 @@ class Build:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         return (self.folder / name).store(rows)
 
+    def store_by_month(self, name: str, rows: DataFrame) -> DataFrame:
+        """Store rows in a folder for each month of their ``date_id``. Each task writes its own, with no shuffle."""
+        folder = self.folder / name
+        folder.write(rows.withColumn(_MONTH, F.expr("int(date_id div 100)")), partition_by=_MONTH)
+        if not any(child.startswith(_MONTH) for child in folder.children()):
+            # Without rows no file is written, and nothing would record the columns.
+            (folder / f"{_MONTH}=0").write(empty_frame(folder.spark, rows.schema))
+        return folder.read(rows.schema).drop(_MONTH)
+
     def read(self, name: str) -> DataFrame:
-        return (self.folder / name).read()
+        return (self.folder / name).read().drop(_MONTH)
+
+    def read_days(self, name: str, first: date, last: date) -> DataFrame:
+        """Some days of a table that is stored by month. The files of other months are not opened."""
+        in_months = F.col(_MONTH).between(month_id(F.lit(first)), month_id(F.lit(last)))
+        on_days = F.col("date_id").between(date_id(F.lit(first)), date_id(F.lit(last)))
+        return (self.folder / name).read().where(in_months & on_days).drop(_MONTH)
 
     def seal(self, publish: bool) -> None:
         """Finish the build as the published one, or as a failed one that is kept for inspection."""
@@ -55,9 +77,14 @@ class Build:
 class Warehouse:
     """The stored state of one portfolio, below one root folder."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, held: bool = False):
         self.spark = spark
         self.root = Folder(spark, root)
+        self._held = held
+
+    def held(self) -> Warehouse:
+        """This warehouse for a long-running job, which opens each of its tables once and keeps it open."""
+        return Warehouse(self.spark, self.root.path, held=True)
 
     def raw(self, name: str) -> Table:
         return Table(self.root / "raw" / name, SCHEMAS[name])
@@ -66,19 +93,22 @@ class Warehouse:
         return {name: self.raw(name).read() for name in RAW_TABLES}
 
     def archive(self, name: str, schema: StructType | None = None) -> Table:
-        return Table(self.root / "archive" / name, schema)
+        return Table(self.root / "archive" / name, schema, self._held)
 
     def quarantine(self, name: str) -> Table:
-        return Table(self.root / "quarantine" / name)
+        return Table(self.root / "quarantine" / name, held=self._held)
 
     def load_log(self, name: str, schema: StructType) -> Table:
         return Table(self.root / "loads" / name, schema)
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
-        return Table(self.root / "tables" / name, schema)
+        return Table(self.root / "tables" / name, schema, self._held)
+
+    def journal(self, name: str, schema: StructType) -> Journal:
+        return Journal(self.root / "tables" / name, schema, self._held)
 
     def keyed_table(self, name: str, keys: Sequence[str], schema: StructType | None = None) -> KeyedTable:
-        return KeyedTable(self.root / "tables" / name, keys, schema)
+        return KeyedTable(self.root / "tables" / name, keys, schema, self._held)
 
     def checkpoint(self, stream: str) -> str:
         """Where a streaming job keeps its offsets and state."""

@@ -91,8 +91,8 @@ def crashing_after_write(path_part: str) -> Iterator[None]:
     """Fail right after rows have been stored in a folder whose path contains the given text."""
     write = Folder.write
 
-    def write_then_crash(folder: Folder, rows: DataFrame) -> None:
-        write(folder, rows)
+    def write_then_crash(folder: Folder, rows: DataFrame, **options) -> None:
+        write(folder, rows, **options)
         if path_part in folder.path:
             raise Crash(folder.path)
 

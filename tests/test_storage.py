@@ -1,4 +1,4 @@
-"""Stored tables: each batch counts once and in full, and nothing is ever removed."""
+"""Stored tables: each batch counts once and in full, and a writer removes nothing but its own."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from tallyfolio.concurrency import run_together
 from tallyfolio.storage.folders import Folder
 from tallyfolio.storage.scratch import materialize, scratch_scope, shared_root
-from tallyfolio.storage.tables import KeyedTable, Table
+from tallyfolio.storage.tables import Journal, KeyedTable, Table
 from tests.support import rows_of
 
 
@@ -76,6 +76,27 @@ def test_merges_behave_like_updates_of_a_dictionary(spark, folder, compact_after
         assert rows_of(table.read()) == sorted(expected.items())
 
 
+def test_a_held_table_retires_only_versions_that_it_wrote_itself(spark, folder):
+    Table(folder).replace(spark.range(1))
+    held = Table(folder, held=True)
+    for size in range(2, 7):
+        held.replace(spark.range(size))
+    assert held.batches() == Table(folder).batches() == [0, 4, 5]
+    assert (len(ids(held.read())), len(ids(held.read(before=5)))) == (6, 5)
+
+
+def test_a_journal_stays_at_a_few_folders_and_can_repeat_its_last_batch(spark, folder):
+    schema = StructType.fromDDL("id long")
+    journal = Journal(folder, schema, held=True)
+    for batch in range(1, 19):
+        for _ in range(2):
+            journal.append(spark.range(batch, batch + 1, numPartitions=1), batch)
+        if batch in (1, 8, 9, 16):
+            assert ids(journal.read(before=batch)) == list(range(1, batch))
+    assert Journal(folder, schema).batches() == [8, 16, 17, 18]
+    assert ids(Journal(folder, schema).read()) == list(range(1, 19))
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     root = Path(urlparse(shared_root(spark).path).path)
     files = materialize(spark.range(3)).inputFiles()
@@ -102,3 +123,5 @@ def test_a_cluster_session_must_name_its_shared_folder():
 def test_an_existing_folder_is_never_adopted_as_temporary(folder):
     with pytest.raises(FileExistsError):
         folder.create().create_temporary()
+    with pytest.raises(FileExistsError):
+        folder.claim()
