@@ -19,9 +19,14 @@ def daily_row_id(code: Column | str, day: Column | str = "date") -> Column:
     return F.concat_ws(":", date_id(day).cast("string"), code)
 
 
-def file_row_id() -> Column:
-    """The id of a Parquet row, made of its file and its place there.
+def file_row() -> Column:
+    """A Parquet row's file and its place there, which tell identical rows apart without a shuffle.
 
-    It tells identical rows apart without a shuffle. Select it straight from the file scan.
+    Select it straight from the file scan.
     """
-    return F.expr("concat_ws(':', hex(xxhash64(_metadata.file_path)), string(_metadata.row_index))")
+    return F.expr("struct(xxhash64(_metadata.file_path) AS file, _metadata.row_index AS row)")
+
+
+def row_id(origin: Column) -> Column:
+    """A ``file_row`` as text."""
+    return F.concat_ws(":", F.hex(origin["file"]), origin["row"].cast("string"))

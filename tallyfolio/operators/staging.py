@@ -11,12 +11,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import parse_day, parse_leading_day, parse_typed_day
 from tallyfolio.functions.frames import LazyFrames, with_computed
-from tallyfolio.functions.keys import file_row_id
+from tallyfolio.functions.keys import file_row, row_id
 from tallyfolio.functions.numbers import is_finite, parse_decimal
 from tallyfolio.functions.text import clean_code
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TRADES, SCHEMAS
+from tallyfolio.storage.scratch import materialize
+
+_TRADE_COLUMNS = ["date", "upper(ticker) AS ticker", "trade_price", "upper(currency_code) AS currency_code", "amount"]
+_PRICE_COLUMNS = ["date", "upper(tickers) AS ticker", "number AS price"]
 
 
 def judge_trades(raw: DataFrame) -> DataFrame:
@@ -49,13 +54,12 @@ def rejected_rows(table: str, raw: DataFrame) -> DataFrame:
 
 def clean_trades(raw: DataFrame) -> DataFrame:
     """Typed trades. Codes are upper-cased but not trimmed, and identical trades all stay."""
-    columns = ["date", "upper(ticker) AS ticker", "trade_price", "upper(currency_code) AS currency_code", "amount"]
-    return _accepted(RAW_TRADES, raw, columns)
+    return _accepted(RAW_TRADES, raw, _TRADE_COLUMNS)
 
 
 def clean_prices(raw: DataFrame) -> DataFrame:
     """Typed prices, with decimal commas repaired. Repeats stay."""
-    return _accepted(RAW_PRICES, raw, ["date", "upper(tickers) AS ticker", "number AS price"])
+    return _accepted(RAW_PRICES, raw, _PRICE_COLUMNS)
 
 
 def clean_fetched_prices(fetched: DataFrame) -> DataFrame:
@@ -94,7 +98,7 @@ class Staged:
         """Stage the four raw tables, by name. A trade's id is its place in the Parquet files of the ledger."""
         definitions = {
             "trades": lambda: clean_trades(raw[RAW_TRADES]),
-            "identified_trades": lambda: clean_trades(raw[RAW_TRADES].withColumn("transaction_id", file_row_id())),
+            "identified_trades": lambda: _identified(clean_trades(raw[RAW_TRADES].withColumn("origin", file_row()))),
             "prices": lambda: clean_prices(raw[RAW_PRICES]),
             "rates": lambda: mean_daily_rates(clean_rates(raw[RAW_RATES])),
             "metadata": lambda: clean_metadata(raw[RAW_METADATA]),
@@ -141,6 +145,33 @@ class Staged:
         return relations
 
 
+def stage_once(raw: Mapping[str, DataFrame]) -> tuple[Staged, dict[str, DataFrame]]:
+    """The staged tables and the ``rejected_rows`` of each raw one, for a job that reads them many times.
+
+    The ledger and the price log are parsed once, into typed rows in scratch space that feed everything else.
+    """
+    large = {
+        RAW_TRADES: (raw[RAW_TRADES].withColumn("origin", file_row()), [*_TRADE_COLUMNS, "origin"]),
+        RAW_PRICES: (raw[RAW_PRICES], _PRICE_COLUMNS),
+    }
+
+    def parse(table: str) -> DataFrame:
+        rows, columns = large[table]
+        rejected = f"if(reason IS NULL, NULL, struct({', '.join(SCHEMAS[table].names)}, reason)) AS rejected"
+        return materialize(_JUDGES[table](rows).selectExpr(*columns, "reason IS NULL AS accepted", rejected))
+
+    parsed, direct = run_for_each(raw[RAW_TRADES].sparkSession, parse, large), Staged.from_raw(raw)
+    trades, prices = (parsed[table].where("accepted").drop("accepted", "rejected") for table in large)
+    frames = {"trades": trades.drop("origin"), "identified_trades": _identified(trades), "prices": prices}
+    rejects = {table: rejected_rows(table, raw[table]) for table in (RAW_RATES, RAW_METADATA)}
+    rejects |= {table: rows.where("NOT accepted").select("rejected.*") for table, rows in parsed.items()}
+    return Staged(frames | {"rates": direct.rates, "metadata": direct.metadata}), rejects
+
+
+def _identified(trades: DataFrame) -> DataFrame:
+    return trades.withColumn("transaction_id", row_id(F.col("origin"))).drop("origin")
+
+
 def _has_null(table: str) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in SCHEMAS[table].names))
 

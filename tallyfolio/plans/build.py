@@ -10,16 +10,18 @@ from pyspark.sql import DataFrame
 
 from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.functions.frames import small_frame
-from tallyfolio.operators.staging import Staged, rejected_rows
+from tallyfolio.operators.staging import Staged, stage_once
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality.screening import screen
-from tallyfolio.quality.suite import CheckResult, Relations, all_passed, report_frame, run_checks
+from tallyfolio.quality.suite import CheckResult, Relations, all_passed, raw_relations, report_frame, run_checks
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TABLES, RAW_TRADES
+from tallyfolio.storage.scratch import scratch_scope
 from tallyfolio.storage.warehouse import Build, Warehouse
 
 log = logging.getLogger(__name__)
 
 QUALITY_REPORT = "quality_report"
+MONTHLY_MARTS = ("fact_asset_prices", "daily_snapshot")
 
 # The relations that must have passed their checks before another one is built.
 INPUTS = {
@@ -39,15 +41,19 @@ INPUTS = {
 
 def build_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> Build:
     """Rebuild all marts and run all checks. The build is published if they pass, and kept either way."""
-    portfolio = Portfolio(warehouse.spark, Staged.from_raw(raw), as_of)
-    return _build(warehouse, portfolio, {**raw, **portfolio.staged.create_views()}, _rejects(raw))
+    Staged.from_raw(raw).create_views()
+    with scratch_scope(warehouse.spark):
+        staged, rejects = stage_once(raw)
+        inputs = {**raw_relations(raw, rejects), **staged.relations()}
+        return _build(warehouse, Portfolio(warehouse.spark, staged, as_of), inputs, rejects)
 
 
 def build_screened(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> Build:
     """Set aside every row that would fail a staging or mart check, and publish marts built from the rest."""
-    kept, set_aside = screen(Staged.from_raw(raw), as_of)
-    quarantine = {**_rejects(raw), **set_aside}
-    return _build(warehouse, Portfolio(warehouse.spark, kept, as_of), kept.relations(), quarantine)
+    with scratch_scope(warehouse.spark):
+        staged, rejects = stage_once(raw)
+        kept, set_aside = screen(staged, as_of)
+        return _build(warehouse, Portfolio(warehouse.spark, kept, as_of), kept.relations(), rejects | set_aside)
 
 
 def build_gated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -56,6 +62,13 @@ def build_gated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date)
     Each mart that is built replaces its own table; a skipped one keeps its last version. Returns the
     ``status`` of every relation with the number of its ``failed_checks`` and of their ``failures``.
     """
+    with scratch_scope(warehouse.spark):
+        outcomes = _build_in_order(warehouse, raw, as_of)
+    schema = "relation string, status string, failed_checks long, failures long"
+    return small_frame(warehouse.spark, [(name, *outcome) for name, outcome in outcomes.items()], schema)
+
+
+def _build_in_order(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> dict[str, tuple]:
     portfolio = Portfolio(warehouse.spark, Staged.from_raw(raw), as_of)
     relations = {**raw, **portfolio.staged.relations()}
     outcomes: dict[str, tuple] = {}
@@ -74,9 +87,7 @@ def build_gated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date)
             checked = ("failed" if failures else "passed", len(failures), sum(failures))
             outcomes[name] = checked if name in cleared else ("skipped", None, None)
         order.done(*level)
-
-    schema = "relation string, status string, failed_checks long, failures long"
-    return small_frame(warehouse.spark, [(name, *outcome) for name, outcome in outcomes.items()], schema)
+    return outcomes
 
 
 def replace_marts(warehouse: Warehouse, portfolio: Portfolio, names: Sequence[str] = MARTS) -> Relations:
@@ -93,18 +104,16 @@ def replace_marts(warehouse: Warehouse, portfolio: Portfolio, names: Sequence[st
     return run_for_each(warehouse.spark, replace, names)
 
 
-def _rejects(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    return {name: rejected_rows(name, raw[name]) for name in RAW_TABLES}
-
-
 def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quarantine: Relations) -> Build:
     """Store and check the marts while the inputs are checked and the quarantine is written; then seal."""
     spark, build = warehouse.spark, warehouse.new_build()
 
+    def store(name: str) -> DataFrame:
+        return (build.store_by_month if name in MONTHLY_MARTS else build.store)(name, portfolio.mart(name))
+
     def store_and_check_marts() -> list[CheckResult]:
         portfolio.prepare()
-        marts = run_for_each(spark, lambda name: build.store(name, portfolio.mart(name)), MARTS)
-        return run_checks(marts, portfolio.as_of)
+        return run_checks(run_for_each(spark, store, MARTS), portfolio.as_of)
 
     mart_results, input_results, *_ = run_together(
         spark,

@@ -173,7 +173,7 @@ class Portfolio:
         return facts.price_facts(self.daily_prices())
 
     def fact_fx_rates(self) -> DataFrame:
-        self.compute("rates", "first_day")
+        self.compute("rates", "trade_days")
         currencies = self._from_first_day(self.dim_assets().select("currency_code").distinct())
         return facts.rate_facts(self.rates.join(facts.day_grid(currencies, self.as_of)))
 

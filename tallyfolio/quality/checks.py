@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id
 from tallyfolio.functions.frames import union_all
+from tallyfolio.operators.lookup import Lookup
 from tallyfolio.settings import UNIT_TOLERANCE
+from tallyfolio.storage.scratch import materialize
 
 
 def is_negative(column: str) -> Column:
@@ -45,21 +47,50 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.groupBy(*columns).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
 
 
-def orphan_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null keys that the parent's column of the same name lacks, with the number of ``orphan_rows``.
+def count_repeated_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
+    """For each key, how many of its non-null values occur more than once.
+
+    Only 64-bit hashes are shuffled. The values themselves are compared just where hashes coincide.
+    """
+
+    def hashed(place: int) -> Column:
+        return F.when(keys[place].isNotNull(), F.xxhash64(F.lit(place), keys[place])).alias("hash")
+
+    places = range(len(keys))
+    hashes = rows.select(F.explode(F.array(*map(hashed, places))).alias("hash")).dropna()
+    shared = materialize(hashes.groupBy("hash").count().where("count > 1"))
+    if shared.isEmpty():
+        return [0] * len(keys)
+    values = union_all(rows.select(hashed(place), keys[place].alias(f"key_{place}")) for place in places)
+    suspects = Lookup(shared, ["hash"]).join(values, "left_semi", key_counts=shared)
+    return list(repeated_combinations(suspects, suspects.columns).agg(*(F.count(f"key_{n}") for n in places)).first())
+
+
+def counted_keys(rows: DataFrame, parents: Mapping[str, DataFrame], measures: Mapping[str, Column]) -> DataFrame:
+    """Each ``value`` of each key column with its ``key_rows``, the given measures, and whether it ``is_orphan``.
 
     ``parents`` maps each key column to its dimension. All keys are counted in one pass over the rows, and
     only their distinct values meet the dimensions.
     """
-    columns = list(parents)
-    counted = rows.groupingSets([[column] for column in columns], *columns).agg(F.count("*").alias("orphan_rows"))
-    as_text = counted.select("orphan_rows", *(F.col(column).cast("string") for column in columns))
-    keys = as_text.unpivot("orphan_rows", columns, "column_name", "value").dropna(subset="value")
+    columns, measures = list(parents), {"key_rows": F.count("*"), **measures}
+    grouped = rows.withColumns({f"key_{column}": F.col(column) for column in columns}).groupingSets(
+        [[f"key_{column}"] for column in columns], *(f"key_{column}" for column in columns)
+    )
+    counted = grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
+    as_text = counted.select(*measures, *(F.col(f"key_{column}").cast("string").alias(column) for column in columns))
     known = union_all(
-        parent.select(F.lit(column).alias("column_name"), F.col(column).cast("string").alias("value"))
+        parent.selectExpr(f"'{column}' AS column_name", f"string({column}) AS value", "true AS is_known")
         for column, parent in parents.items()
     )
-    return keys.join(known.distinct(), ["column_name", "value"], "left_anti")
+    keys = as_text.unpivot(list(measures), columns, "column_name", "value")
+    keys = keys.join(known.distinct(), ["column_name", "value"], "left")
+    return keys.withColumn("is_orphan", F.expr("value IS NOT NULL AND is_known IS NULL")).drop("is_known")
+
+
+def orphan_keys(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-null keys that the parent's column of the same name lacks, with the number of ``orphan_rows``."""
+    orphans = counted_keys(rows, parents, {}).where("is_orphan")
+    return orphans.selectExpr("column_name", "value", "key_rows AS orphan_rows")
 
 
 def oversold_tickers(trades: DataFrame) -> DataFrame:

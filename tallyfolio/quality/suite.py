@@ -87,10 +87,17 @@ class CheckResult(NamedTuple):
     failures: int
 
 
+def raw_relations(raw: Relations, rejects: Relations) -> Relations:
+    """The raw tables for ``run_checks``. Staging rejects every row with a null, so where a table is checked for
+    nothing else, its few rejects can stand in for it.
+    """
+    return {name: rejects[name] if RULES[name] == Rules(RULES[name].required) else raw[name] for name in raw}
+
+
 def run_checks(relations: Relations, as_of: date, names: Iterable[str] | None = None) -> list[CheckResult]:
     """Run every check declared on the named relations, by default on all that are given.
 
-    All row-by-row checks of a relation share one scan, as do its foreign keys, and the scans run side by side.
+    A relation's row checks and foreign keys share one scan, its unique keys another, and all scans run side by side.
     """
     spark = next(iter(relations.values())).sparkSession
     names = relations if names is None else names
@@ -132,7 +139,9 @@ def duplicate_report(relations: Relations) -> DataFrame:
 def orphan_report(relations: Relations) -> DataFrame:
     """Every foreign key value that its dimension lacks."""
     return union_all(
-        _labelled(_orphans(name, relations), relation=name) for name in relations if RULES[name].foreign_keys
+        _labelled(checks.orphan_keys(relations[name], _parents(name, relations)), relation=name)
+        for name in relations
+        if RULES[name].foreign_keys
     )
 
 
@@ -152,13 +161,15 @@ def _scans(name: str, relations: Relations, as_of: date) -> list[Callable[[], li
         **{("not_negative", column): checks.is_negative(column) for column in rules.not_negative},
         **{("not_future", column): checks.is_future(column, as_of) for column in rules.not_future},
     }
-    violations = {("unique", column): partial(checks.repeated_values, rows, column) for column in rules.unique}
+    keys = {("unique", column): F.col(column) for column in rules.unique}
     if rules.unique_together:
-        violations["unique_combination", "*"] = partial(checks.repeated_combinations, rows, rules.unique_together)
+        keys["unique_combination", "*"] = F.struct(*rules.unique_together)
 
-    scans = [partial(_count_rows_and_oversold if rules.not_oversold else _count_rows, name, rows, conditions)]
-    scans += [partial(_count_violations, name, check, find) for check, find in violations.items()]
-    return scans + [partial(_count_orphans, name, relations)] if rules.foreign_keys else scans
+    if rules.foreign_keys:
+        row_scan = partial(_count_rows_and_orphans, name, relations, conditions)
+    else:
+        row_scan = partial(_count_rows_and_oversold if rules.not_oversold else _count_rows, name, rows, conditions)
+    return [row_scan, partial(_count_repeats, name, rows, keys)] if keys else [row_scan]
 
 
 def _count_rows(name: str, rows: DataFrame, conditions: Mapping[tuple[str, str], Column]) -> list[CheckResult]:
@@ -172,29 +183,42 @@ def _count_rows_and_oversold(
     name: str, trades: DataFrame, conditions: Mapping[tuple[str, str], Column]
 ) -> list[CheckResult]:
     """Netting the tickers has to read every trade anyway, so the row checks ride along."""
-    found = {f"found_{place}": condition for place, condition in enumerate(conditions.values())}
+    found = _counted(conditions)
     tickers = trades.groupBy("ticker").agg(
-        F.sum("amount").alias("net_amount"), *(F.count_if(condition).alias(label) for label, condition in found.items())
+        F.sum("amount").alias("net_amount"), *(count.alias(label) for label, count in found.items())
     )
     counts = tickers.agg(*map(F.sum, found), F.count_if(checks.is_oversold("net_amount"))).first()
     declared = [*conditions, ("not_oversold", "amount")]
     return [CheckResult(name, *check, count or 0) for check, count in zip(declared, counts)]
 
 
-def _count_violations(name: str, check: tuple[str, str], find: Callable[[], DataFrame]) -> list[CheckResult]:
-    return [CheckResult(name, *check, find().count())]
+def _count_rows_and_orphans(
+    name: str, relations: Relations, conditions: Mapping[tuple[str, str], Column]
+) -> list[CheckResult]:
+    """Counting the foreign keys has to read every row anyway, so the row checks ride along with the first key."""
+    found, columns = _counted(conditions), list(RULES[name].foreign_keys)
+    keys = checks.counted_keys(relations[name], _parents(name, relations), found)
+
+    def summed(count: str, column: str, condition: Column | bool = True) -> Column:
+        return F.sum(F.when((F.col("column_name") == column) & condition, F.col(count)))
+
+    orphans = (summed("key_rows", column, F.col("is_orphan")) for column in columns)
+    counts = keys.agg(*(summed(label, columns[0]) for label in found), *orphans).first()
+    declared = [*conditions, *(("relationships", column) for column in columns)]
+    return [CheckResult(name, *check, count or 0) for check, count in zip(declared, counts)]
+
+
+def _count_repeats(name: str, rows: DataFrame, keys: Mapping[tuple[str, str], Column]) -> list[CheckResult]:
+    counts = checks.count_repeated_keys(rows, list(keys.values()))
+    return [CheckResult(name, *check, count) for check, count in zip(keys, counts)]
 
 
-def _count_orphans(name: str, relations: Relations) -> list[CheckResult]:
-    columns = list(RULES[name].foreign_keys)
-    sums = (F.sum(F.when(F.col("column_name") == column, F.col("orphan_rows"))) for column in columns)
-    counts = _orphans(name, relations).agg(*sums).first()
-    return [CheckResult(name, "relationships", column, count or 0) for column, count in zip(columns, counts)]
+def _counted(conditions: Mapping[tuple[str, str], Column]) -> dict[str, Column]:
+    return {f"found_{place}": F.count_if(condition) for place, condition in enumerate(conditions.values())}
 
 
-def _orphans(name: str, relations: Relations) -> DataFrame:
-    parents = {column: relations[parent] for column, parent in RULES[name].foreign_keys.items()}
-    return checks.orphan_keys(relations[name], parents)
+def _parents(name: str, relations: Relations) -> Relations:
+    return {column: relations[parent] for column, parent in RULES[name].foreign_keys.items()}
 
 
 def _negatives(rows: DataFrame, column: str) -> DataFrame:

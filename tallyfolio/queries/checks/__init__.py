@@ -8,21 +8,24 @@ from pyspark.sql import functions as F
 from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.functions.dates import date_id
 from tallyfolio.functions.frames import small_frame
-from tallyfolio.operators.staging import Staged
+from tallyfolio.operators.staging import Staged, stage_once
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality import checks, suite
 from tallyfolio.queries.common import AS_OF, open_warehouse, read_staged
 from tallyfolio.sources.readers import read_tables
 from tallyfolio.sources.schemas import RAW_TABLES
-from tallyfolio.storage.scratch import materialize
+from tallyfolio.storage.scratch import materialize, scratch_scope
 
 
 def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF) -> DataFrame:
     """Run all 81 checks over the raw, staging and mart layers; store and return the failures of each."""
-    inputs, portfolio = _inputs_and_portfolio(spark, data_dir, as_of)
-    input_results, mart_results = run_together(
-        spark, lambda: suite.run_checks(inputs, as_of), lambda: suite.run_checks(_marts(portfolio), as_of)
-    )
+    raw = read_tables(spark, data_dir, RAW_TABLES)
+    with scratch_scope(spark):
+        staged, rejects = stage_once(raw)
+        inputs, portfolio = {**suite.raw_relations(raw, rejects), **staged.relations()}, Portfolio(spark, staged, as_of)
+        input_results, mart_results = run_together(
+            spark, lambda: suite.run_checks(inputs, as_of), lambda: suite.run_checks(_marts(portfolio), as_of)
+        )
     report = open_warehouse(spark, output_dir).table("quality_report")
     report.replace(suite.report_frame(spark, input_results + mart_results))
     return report.read()
@@ -91,13 +94,6 @@ def check_future_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
     return trades.select(date_id("date").alias("date_id"), "ticker", "trade_price", "amount")
 
 
-def _inputs_and_portfolio(spark: SparkSession, data_dir: str, as_of: date) -> tuple[suite.Relations, Portfolio]:
-    """The raw and staging relations, and the portfolio that is built on them."""
-    raw = read_tables(spark, data_dir, RAW_TABLES)
-    staged = Staged.from_raw(raw)
-    return {**raw, **staged.relations()}, Portfolio(spark, staged, as_of)
-
-
 def _marts(portfolio: Portfolio) -> suite.Relations:
     """The six marts. Only the asset dimension is worth storing: many checks read it, and it is small."""
     marts = run_for_each(portfolio.spark, portfolio.prepare().mart, MARTS)
@@ -105,5 +101,6 @@ def _marts(portfolio: Portfolio) -> suite.Relations:
 
 
 def _all_layers(spark: SparkSession, data_dir: str, as_of: date) -> suite.Relations:
-    inputs, portfolio = _inputs_and_portfolio(spark, data_dir, as_of)
-    return {**inputs, **_marts(portfolio)}
+    raw = read_tables(spark, data_dir, RAW_TABLES)
+    staged = Staged.from_raw(raw)
+    return {**raw, **staged.relations(), **_marts(Portfolio(spark, staged, as_of))}

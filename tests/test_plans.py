@@ -1,13 +1,16 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallyfolio.analytics import performance
 from tallyfolio.operators import valuation
 from tallyfolio.plans.portfolio import MARTS, Portfolio
+from tallyfolio.queries import checks, jobs
 from tallyfolio.queries.common import AS_OF
+from tallyfolio.storage.scratch import shared_root
 from tests.support import plan_of
 
 
@@ -46,3 +49,38 @@ def test_the_ledger_is_parsed_once_and_summed_before_it_is_shuffled(portfolio):
 
 def test_daily_leaders_are_cut_down_before_they_are_shuffled(portfolio):
     assert re.search("WindowGroupLimit .*Partial", plan_of(performance.concentration(portfolio.daily_valuation())))
+
+
+def executed_plans(spark, since: int = -1) -> dict[int, str]:
+    """The final plan of each statement that the session has run after the given one."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    store = spark._jsparkSession.sharedState().statusStore()
+    latest = store.executionsList(max(store.executionsCount() - 200, 0), 200)
+    runs = map(latest.apply, range(latest.size()))
+    return {run.executionId(): run.physicalPlanDescription() for run in runs if run.executionId() > since}
+
+
+@pytest.mark.parametrize(
+    ("job", "ledger_scans", "price_scans"),
+    [(checks.quality_report, 1, 1), (jobs.build_marts_run, 1, 1), (jobs.nightly_run, 3, 2)],
+)
+def test_jobs_parse_history_once_and_leave_no_scratch(spark, sample_dir, warehouse, job, ledger_scans, price_scans):
+    last, scratch = max(executed_plans(spark), default=-1), shared_root(spark).children()
+    job(spark, sample_dir("sf0.001"), warehouse.root.path)
+    plans = executed_plans(spark, since=last).values()
+    scans = [r"ReadSchema: struct<trade_date:[^\n]*", r"ReadSchema: struct<dates:string,tickers:"]
+    raw_scans = [rf"Location: [^\n]*(?<!rows)\]\n(?:Pushed[^\n]*\n)?{scan}" for scan in scans]
+    assert [sum(bool(re.search(scan, plan)) for plan in plans) for scan in raw_scans] == [ledger_scans, price_scans]
+    assert shared_root(spark).children() == scratch
+
+
+def test_one_day_of_a_stored_mart_is_read_from_its_month_alone(spark, portfolio, warehouse):
+    build, day, last = warehouse.new_build(), date(2025, 3, 7), max(executed_plans(spark))
+    stored = build.store_by_month("daily_snapshot", portfolio.daily_snapshot())
+    (write,) = executed_plans(spark, since=last).values()
+    assert shuffles(write.split("== Initial Plan ==")[0]) == 1
+
+    one_day = build.read_days("daily_snapshot", day, day)
+    assert re.search(r"PartitionFilters: \[[^\]]*month_id[^\]]*202503", plan_of(one_day))
+    assert one_day.columns == stored.columns == portfolio.daily_snapshot().columns
+    assert one_day.count() == portfolio.assets.table.count()
