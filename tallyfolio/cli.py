@@ -1,20 +1,21 @@
-"""The command line: ``python -m tallyfolio COMMAND``. It exits with 1 when a build is not published."""
+"""The command line: ``python -m tallyfolio COMMAND``. It exits with 1 when a job stops or does not publish."""
 
 import argparse
 import inspect
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyfolio.operators.staging import Staged
 from tallyfolio.plans import build, load, nightly
 from tallyfolio.plans.dashboard import refresh_dashboard
 from tallyfolio.plans.portfolio import MARTS
+from tallyfolio.plans.sheets import RunningSheets
 from tallyfolio.queries.catalog import GROUPS, all_queries, group_queries
 from tallyfolio.session import build_session
-from tallyfolio.sources.inbox import read_sheet_folder
 from tallyfolio.sources.readers import read_tables, stream_table
 from tallyfolio.sources.schemas import LANDED_TABLES, RAW_TABLES, RAW_TRADES, RESPONSE_TABLES, TRADE_INBOX
 from tallyfolio.sources.sheet_sql import query_sheet, with_sheet_headings
@@ -31,14 +32,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except load.LoadStopped as stopped:
+        log.error("%s", stopped)
+        _warehouse(options).quarantine(load.FAILED_FETCHES).read_batch(stopped.load).show(_SHOWN_ROWS, truncate=False)
+        return 1
 
 
 def _parser() -> argparse.ArgumentParser:
     flags = {
         "--input": {"required": True, "help": "folder of input tables, each as NAME.parquet"},
         "--warehouse": {"required": True, "help": "folder of the stored tables"},
-        "--sheets": {"help": "folder of CSV trade sheets, to use in place of the trade_inbox table"},
+        "--sheets": {"help": "folder of CSV trade sheets, to load and clear in place of the trade_inbox table"},
+        "--guard": {"action": "store_true", "help": "stop before storing market data if a fetch has failed"},
         "--as-of": {"type": date.fromisoformat, "default": datetime.now(UTC).date(), "help": "default: today"},
         "--screen": {"action": "store_true", "help": "set aside rows that would fail a check, and publish the rest"},
         "--save": {"help": "store the result in this new folder as Parquet, in place of showing it"},
@@ -55,9 +62,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     add("import", _import, "--input", "--warehouse")
-    add("load", _load, "--input", "--warehouse", "--sheets")
+    add("load", _load, "--input", "--warehouse", "--sheets", "--guard")
     add("build", _build, "--warehouse", "--as-of", "--screen")
-    add("nightly", _nightly, "--input", "--warehouse", "--sheets", "--as-of", "--screen")
+    add("nightly", _nightly, "--input", "--warehouse", "--sheets", "--guard", "--as-of", "--screen")
     add("dashboard", _dashboard, "--warehouse")
     add("sql", _sql, "--warehouse", "--save").add_argument("statement")
     add("stream", _stream, "--input", "--warehouse", "--as-of", "--every").add_argument("name", choices=STREAM_JOBS)
@@ -75,7 +82,8 @@ def _import(options: argparse.Namespace) -> None:
 def _load(options: argparse.Namespace) -> None:
     """Load landed trades and market data into the raw tables."""
     warehouse = _warehouse(options)
-    load.run_load(warehouse, _landed(warehouse.spark, options))
+    with _landed(warehouse, options) as landed:
+        load.run_load(warehouse, landed, guarded=options.guard)
 
 
 def _build(options: argparse.Namespace) -> int:
@@ -87,8 +95,9 @@ def _build(options: argparse.Namespace) -> int:
 def _nightly(options: argparse.Namespace) -> int:
     """Load, then build. Safe to run again after a failure."""
     warehouse = _warehouse(options)
-    landed = _landed(warehouse.spark, options)
-    return _verdict(nightly.run_nightly(warehouse, landed, options.as_of, builder=_builder(options)))
+    with _landed(warehouse, options) as landed:
+        night = nightly.run_nightly(warehouse, landed, options.as_of, builder=_builder(options), guarded=options.guard)
+    return _verdict(night)
 
 
 def _dashboard(options: argparse.Namespace) -> int:
@@ -147,10 +156,16 @@ def _builder(options: argparse.Namespace) -> nightly.Builder:
     return build.build_screened if options.screen else build.build_marts
 
 
-def _landed(spark: SparkSession, options: argparse.Namespace) -> Mapping[str, DataFrame]:
+@contextmanager
+def _landed(warehouse: Warehouse, options: argparse.Namespace) -> Iterator[Mapping[str, DataFrame]]:
+    """The input of a load. Sheets are cleared if the block ends well, and else remember how far they were read."""
     if not options.sheets:
-        return read_tables(spark, options.input, LANDED_TABLES)
-    return {TRADE_INBOX: read_sheet_folder(spark, options.sheets), **read_tables(spark, options.input, RESPONSE_TABLES)}
+        yield read_tables(warehouse.spark, options.input, LANDED_TABLES)
+        return
+    sheets = RunningSheets(warehouse, options.sheets)
+    sheets.read()
+    yield {TRADE_INBOX: sheets.deliveries(), **read_tables(warehouse.spark, options.input, RESPONSE_TABLES)}
+    sheets.clear()
 
 
 def _verdict(finished: Build) -> int:

@@ -1,14 +1,20 @@
 """Which market data the ledger calls for, and the raw rows that landed responses supply for it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.timeseries import on_days_of
 from tallyfolio.settings import BASE_CURRENCY, UNIT_TOLERANCE
+from tallyfolio.sources.responses import Responses
+from tallyfolio.sources.schemas import FX_RESPONSES, METADATA_RESPONSES, PRICE_RESPONSES
 from tallyfolio.storage.scratch import materialize
 
+_LIST_KEYS = ["list_name", "code"]
+
 
 def net_positions(trades: DataFrame) -> DataFrame:
     """The net ``amount`` of each ticker in each currency, over trades of any date."""
@@ -59,14 +65,36 @@ def wanted_metadata(fetched: DataFrame, positions: DataFrame) -> DataFrame:
     return filled.select("tickers", "asset_name", "exchange_code", "response_id")
 
 
-def unanswered_codes(lists: DataFrame, metadata: DataFrame, prices: DataFrame, rates: DataFrame) -> DataFrame:
-    """The entries of ``fetch_lists`` for which the given raw rows of their kind have nothing."""
-    answers = {"metadata": (metadata, "tickers"), "prices": (prices, "tickers"), "rates": (rates, "currency_code")}
-    answered = union_all(
-        rows.select(F.lit(name).alias("list_name"), F.upper(code).alias("code"))
-        for name, (rows, code) in answers.items()
-    )
-    return lists.join(answered.distinct(), ["list_name", "code"], "left_anti")
+def unanswered_codes(positions: DataFrame, responses: Mapping[str, Responses]) -> DataFrame:
+    """The entries of ``fetch_lists`` for which the responses supply nothing, each with the ``reason``.
+
+    That is ``not_found`` if a sound response came that has nothing for the code, ``rejected`` if all that came
+    are unusable, and else ``no_response``. A response for rates counts for every currency.
+    """
+    metadata, prices, rates = (responses[name] for name in (METADATA_RESPONSES, PRICE_RESPONSES, FX_RESPONSES))
+
+    def listed(name: str, rows: DataFrame, code: str, *others: Column) -> DataFrame:
+        return rows.select(F.lit(name).alias("list_name"), F.upper(code).alias("code"), *others)
+
+    answered = [
+        listed("metadata", wanted_metadata(metadata.raw_rows(), positions), "tickers"),
+        listed("prices", prices.raw_rows(), "tickers"),
+        listed("rates", rates.raw_rows(), "currency_code"),
+    ]
+    sound = F.isnull("reason").alias("sound")
+    tried = listed("metadata", metadata.parsed, "ticker", sound).union(listed("prices", prices.parsed, "ticker", sound))
+    tried = tried.groupBy(*_LIST_KEYS).agg(F.max("sound").alias("sound"))
+    any_sound = F.when(F.col("list_name") == "rates", rates.parsed.agg(F.max(sound)).scalar()).otherwise(F.col("sound"))
+    reason = F.when(any_sound, "not_found").when(~any_sound, "rejected").otherwise("no_response")
+    unanswered = fetch_lists(positions).join(union_all(answered).distinct(), _LIST_KEYS, "left_anti")
+    return unanswered.join(tried, _LIST_KEYS, "left").select(*_LIST_KEYS, reason.alias("reason"))
+
+
+def failed_fetches(unanswered: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The ``unanswered_codes`` that point to an outage: rejected ones, and staged descriptions that would be lost."""
+    silent = unanswered.where("reason = 'no_response' AND list_name = 'metadata'")
+    lost = silent.join(metadata.selectExpr("ticker AS code").distinct(), "code", "left_semi")
+    return unanswered.where("reason = 'rejected'").unionByName(lost)
 
 
 def missing_closes(quotes: DataFrame, prices: DataFrame) -> DataFrame:

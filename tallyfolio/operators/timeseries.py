@@ -18,13 +18,13 @@ def to_date_so_far(key: str = "ticker") -> WindowSpec:
     return by_date(key).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def days_in_force(key: str, through: date | None) -> Column:
+def days_in_force(key: str, through: date) -> Column:
     """The number of days until a key's next row, for ``repeat_daily``. It is 0 for all but a day's last row.
 
-    The key's last row lasts through the given day, which no row may lie after, or else for its own day.
+    The key's last row lasts through the given day, which no row may lie after.
     Select it together with any running values, so that they all see a day's rows in the same order.
     """
-    end = F.date_add(F.lit(through) if through else F.col("date"), 1)
+    end = F.date_add(F.lit(through), 1)
     return F.datediff(F.coalesce(F.lead("date").over(by_date(key)), end), "date").alias("days_in_force")
 
 
@@ -35,7 +35,7 @@ def repeat_daily(timeline: DataFrame) -> DataFrame:
     return repeated.selectExpr("date_add(date, _day) AS date", *others)
 
 
-def carry_forward(observations: DataFrame, key: str, through: date | None = None) -> DataFrame:
+def carry_forward(observations: DataFrame, key: str, through: date) -> DataFrame:
     """Repeat each row on every day until its key's next one. The input has one row per key and ``date``."""
     return repeat_daily(observations.select("*", days_in_force(key, through)))
 
@@ -43,8 +43,8 @@ def carry_forward(observations: DataFrame, key: str, through: date | None = None
 def on_days_of(history: DataFrame, rows: DataFrame) -> DataFrame:
     """Narrow a long history before it is joined on ``date`` to rows that touch few days.
 
-    The days become a literal filter, which reaches the Parquet scan. If there are too many of them for
-    that to pay, the history is returned whole.
+    The days become a literal filter, which reaches the Parquet scan if the dates are stored as such and not parsed
+    from text. If there are too many of them for that to pay, the history is returned whole.
     """
     days = rows.select("date").distinct().take(_MAX_LISTED_DAYS + 1)
     if len(days) > _MAX_LISTED_DAYS:

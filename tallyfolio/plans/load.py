@@ -3,10 +3,12 @@
 A load starts by writing down which files and responses it takes. Every later step works from that claim
 and writes under the load's number, which a table accepts only once. So a load that stops halfway is
 finished by the next run with the same input, even if more has landed since.
+
+A guarded load judges the fetches once its trades are stored. If any has failed, it stops there and gives up its
+claim on the responses, so that the next load takes them together with whatever has been fetched again.
 """
 
-import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +18,9 @@ from tallyfolio.concurrency import run_for_each, run_together
 from tallyfolio.functions.frames import union_all
 from tallyfolio.operators import fetching
 from tallyfolio.operators.lookup import Lookup
-from tallyfolio.operators.staging import clean_trades
-from tallyfolio.sources import inbox
-from tallyfolio.sources.responses import Responses
+from tallyfolio.operators.staging import clean_metadata, clean_trades
+from tallyfolio.plans.sheets import SheetTables, StepListener, log_step
+from tallyfolio.sources.responses import Responses, parse_all
 from tallyfolio.sources.schemas import (
     FX_RESPONSES,
     LANDED_TABLES,
@@ -33,12 +35,9 @@ from tallyfolio.sources.schemas import (
     TRADE_INBOX,
 )
 from tallyfolio.storage.scratch import materialize, scratch_scope
-from tallyfolio.storage.tables import Table
 from tallyfolio.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
-
-StepListener = Callable[[str], None]
+FAILED_FETCHES = "failed_fetches"
 
 _HISTORY = 0
 _CLAIMS = StructType().add("source", StringType()).add("id", LongType())
@@ -46,9 +45,12 @@ _RECEIPTS = StructType().add("source", StringType()).add("count", LongType())
 _CODE_COLUMNS = {RAW_TRADES: "ticker", RAW_PRICES: "tickers", RAW_RATES: "currency_code", RAW_METADATA: "tickers"}
 
 
-def log_step(step: str) -> None:
-    """The step listener that is used unless another is given."""
-    log.info("%s stored", step)
+class LoadStopped(Exception):
+    """A guarded load stored its trades but no market data. The quarantine ``FAILED_FETCHES`` says why."""
+
+    def __init__(self, load: int, failures: int):
+        super().__init__(f"load {load} stopped before the market data, because {failures} fetches failed")
+        self.load, self.failures = load, failures
 
 
 def import_history(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
@@ -56,18 +58,23 @@ def import_history(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> None:
     run_for_each(warehouse.spark, lambda name: warehouse.raw(name).append(raw[name], _HISTORY), RAW_TABLES)
 
 
-def run_load(warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: StepListener = log_step) -> list[int]:
+def run_load(
+    warehouse: Warehouse, landed: Mapping[str, DataFrame], on_step: StepListener = log_step, guarded: bool = False
+) -> list[int]:
     """Finish any load that was interrupted, and then load whatever else has landed.
 
     Returns the numbers of the loads done. ``on_step`` is told when ``trades``, ``prices`` and ``rates`` have
-    been stored. Input may be cleared away once its load has finished.
+    been stored. Input may be cleared away once its load has finished. A ``guarded`` load raises ``LoadStopped``
+    if a fetch has failed, and its responses have to stay until a later load has taken them.
     """
     done = []
     for find_load in (_interrupted_load, _claim_pending):
         if (load := find_load(warehouse, landed)) is not None:
             with scratch_scope(warehouse.spark):
-                _carry_out(warehouse, landed, load, on_step)
+                _carry_out(warehouse, landed, load, on_step, guarded)
             done.append(load)
+    if done and (failures := _failures(warehouse, done[-1])):
+        raise LoadStopped(done[-1], failures)
     return done
 
 
@@ -85,17 +92,6 @@ def load_summary(warehouse: Warehouse, loads: Sequence[int]) -> DataFrame:
     )
 
 
-def store_sheets(files: DataFrame, batch: int, ledger: Table, quarantine: Table, archive: Table) -> None:
-    """Append the trades in inbox files to a ledger, quarantine the other lines, and only then archive the files."""
-    lines = inbox.parse_sheets(files)
-    run_together(
-        files.sparkSession,
-        lambda: ledger.append(inbox.accepted_trades(lines), batch),
-        lambda: quarantine.append(inbox.rejected_lines(lines), batch),
-    )
-    archive.append(files.dropDuplicates(["file_id"]), batch)
-
-
 def _landed_ids(landed: Mapping[str, DataFrame]) -> DataFrame:
     ids = (landed[name].selectExpr(f"'{name}' AS source", f"{_id_column(name)} AS id") for name in LANDED_TABLES)
     return union_all(ids).distinct()
@@ -113,34 +109,57 @@ def _interrupted_load(warehouse: Warehouse, landed: Mapping[str, DataFrame]) ->
 
 
 def _claim_pending(warehouse: Warehouse, landed: Mapping[str, DataFrame]) -> int | None:
-    """Start a load of the input that no earlier one took. After the first load, there has to be some."""
+    """Start a load of the input that no earlier one took. There has to be some, unless none has finished."""
     claims = warehouse.load_log("claims", _CLAIMS)
     last = max(claims.batches(), default=_HISTORY)
-    pending = _landed_ids(landed).join(claims.read(), _CLAIMS.names, "left_anti")
-    if last != _HISTORY and pending.isEmpty():
+    released = warehouse.load_log("released", _CLAIMS)
+    taken = claims.read().exceptAll(released.read()) if released.batches() else claims.read()
+    pending = _landed_ids(landed).join(taken, _CLAIMS.names, "left_anti")
+    if last not in (_HISTORY, *released.batches()) and pending.isEmpty():
         return None
     claims.append(pending, last + 1)
     return last + 1
 
 
-def _carry_out(warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int, on_step: StepListener) -> None:
+def _failures(warehouse: Warehouse, load: int) -> int:
+    """The number of failed fetches that a load found; 0 if it did not look."""
+    failed = warehouse.quarantine(FAILED_FETCHES)
+    return failed.read_batch(load).count() if load in failed.batches() else 0
+
+
+def _carry_out(
+    warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int, on_step: StepListener, guarded: bool
+) -> None:
     spark, claims = warehouse.spark, warehouse.load_log("claims", _CLAIMS).read_batch(load)
 
     def claimed(name: str) -> DataFrame:
         ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
         return Lookup(ids, ids.columns).join(landed[name], "left_semi")
 
-    ledger, files = warehouse.raw(RAW_TRADES), claimed(TRADE_INBOX)
-    store_sheets(files, load, ledger, warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
-    on_step("trades")
-
-    # What to keep of the market data depends on the ledger, new trades included.
-    positions, responses = run_together(
+    sheets = SheetTables(warehouse.raw(RAW_TRADES), warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
+    _, responses = run_together(
         spark,
-        lambda: materialize(fetching.net_positions(clean_trades(ledger.read()))),
-        lambda: run_for_each(spark, lambda name: Responses.parse(name, claimed(name)).materialized(), RESPONSE_TABLES),
+        lambda: sheets.store(claimed(TRADE_INBOX), load, on_step),
+        lambda: parse_all(run_for_each(spark, claimed, RESPONSE_TABLES)),
     )
+    # What to keep of the market data depends on the ledger, new trades included.
+    positions = materialize(fetching.net_positions(clean_trades(sheets.ledger.read())))
+
+    # A retry keeps the stored judgement, and one that finds market data already written has to go through with it.
+    if guarded and not any(load in warehouse.raw(name).batches() for name in (RAW_METADATA, RAW_PRICES)):
+        unanswered = fetching.unanswered_codes(positions, parse_all(landed))
+        described = clean_metadata(warehouse.raw(RAW_METADATA).read())
+        warehouse.quarantine(FAILED_FETCHES).append(fetching.failed_fetches(materialize(unanswered), described), load)
+    if _failures(warehouse, load):
+        warehouse.load_log("released", _CLAIMS).append(claims.where(F.col("source") != TRADE_INBOX), load)
+    else:
+        _store_market_data(warehouse, responses, positions, load, on_step)
+    warehouse.load_log("receipts", _RECEIPTS).append(claims.groupBy("source").count(), load)
 
+
+def _store_market_data(
+    warehouse: Warehouse, responses: Mapping[str, Responses], positions: DataFrame, load: int, on_step: StepListener
+) -> None:
     def replace_metadata() -> None:
         descriptions = warehouse.archive("descriptions")
         descriptions.append(responses[METADATA_RESPONSES].raw_rows(), load)
@@ -152,13 +171,11 @@ def _carry_out(warehouse: Warehouse, landed: Mapping[str, DataFrame], load: int,
     def quarantine_responses() -> None:
         warehouse.quarantine("responses").append(union_all(table.rejects() for table in responses.values()), load)
 
-    run_together(spark, replace_metadata, append_prices, quarantine_responses)
+    run_together(warehouse.spark, replace_metadata, append_prices, quarantine_responses)
     on_step("prices")
     warehouse.raw(RAW_RATES).append(fetching.wanted_rates(responses[FX_RESPONSES].raw_rows(), positions), load)
     on_step("rates")
 
-    warehouse.load_log("receipts", _RECEIPTS).append(claims.groupBy("source").count(), load)
-
 
 def _id_column(name: str) -> str:
     return "file_id" if name == TRADE_INBOX else "response_id"

@@ -10,8 +10,9 @@ from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.staging import Staged
 from tallyfolio.plans.build import build_marts
-from tallyfolio.plans.load import StepListener, log_step, run_load
+from tallyfolio.plans.load import run_load
 from tallyfolio.plans.portfolio import MARTS
+from tallyfolio.plans.sheets import StepListener, log_step
 from tallyfolio.sources.schemas import RAW_TABLES
 from tallyfolio.storage.warehouse import Build, Warehouse
 
@@ -24,12 +25,14 @@ def run_nightly(
     as_of: date,
     on_step: StepListener = log_step,
     builder: Builder = build_marts,
+    guarded: bool = False,
 ) -> Build:
     """Load what has landed and then rebuild the marts from the whole history.
 
     If the latest build was made in the same way from the same raw rows for the same day, it is returned as it is.
+    No build is started after a ``guarded`` load has stopped.
     """
-    run_load(warehouse, landed, on_step)
+    run_load(warehouse, landed, on_step, guarded)
     batches = (str(len(warehouse.raw(name).batches())) for name in RAW_TABLES)
     basis = "-".join([builder.__name__, f"{as_of:%Y%m%d}", *batches])
     latest = warehouse.latest_build()

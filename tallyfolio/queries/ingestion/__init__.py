@@ -12,7 +12,7 @@ from tallyfolio.operators.staging import clean_fetched_prices
 from tallyfolio.queries.common import open_warehouse, read_staged
 from tallyfolio.sources import inbox, sheet_sql
 from tallyfolio.sources.readers import read_table, read_tables
-from tallyfolio.sources.responses import Responses, fetched_metadata, fetched_price_history
+from tallyfolio.sources.responses import Responses, fetched_metadata, fetched_price_history, parse_all
 from tallyfolio.sources.schemas import (
     FX_RESPONSES,
     METADATA_RESPONSES,
@@ -77,12 +77,9 @@ def payload_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The codes to fetch that no usable response covers. A load drops such a ticker's description, and its value."""
+    """The codes to fetch that no usable response covers, and why. A load drops such a ticker's description."""
     positions, landed = materialize(_positions(spark, data_dir)), read_tables(spark, data_dir, RESPONSE_TABLES)
-    fetched = {table: Responses.parse(table, rows).raw_rows() for table, rows in landed.items()}
-    metadata = fetching.wanted_metadata(fetched[METADATA_RESPONSES], positions)
-    lists = fetching.fetch_lists(positions)
-    return fetching.unanswered_codes(lists, metadata, fetched[PRICE_RESPONSES], fetched[FX_RESPONSES])
+    return fetching.unanswered_codes(positions, parse_all(landed))
 
 
 def backfill_prices(spark: SparkSession, data_dir: str) -> DataFrame:

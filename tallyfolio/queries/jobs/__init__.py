@@ -7,16 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyfolio.concurrency import run_together
 from tallyfolio.operators import fetching
-from tallyfolio.operators.staging import clean_fetched_prices
+from tallyfolio.operators.staging import Staged, clean_fetched_prices
 from tallyfolio.plans import build, load, nightly
 from tallyfolio.plans.dashboard import refresh_dashboard
 from tallyfolio.plans.incremental import IncrementalSnapshot
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.price_book import PriceBook
+from tallyfolio.plans.restatement import audit_restatement
 from tallyfolio.queries.common import AS_OF, AS_OF_AFTER_LOAD, open_warehouse, read_staged
 from tallyfolio.sources.readers import read_table, read_tables
 from tallyfolio.sources.responses import fetched_prices
 from tallyfolio.sources.schemas import LANDED_TABLES, PRICE_RESPONSES, RAW_TABLES, TRADE_INBOX
+from tallyfolio.storage.scratch import scratch_scope
 from tallyfolio.storage.warehouse import Build, Warehouse
 
 log = logging.getLogger(__name__)
@@ -92,6 +94,18 @@ def nightly_run_restart(
     return nightly.row_counts(Warehouse(spark, root), attempt())
 
 
+def restatement_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Load the pending input, and show how far and why that rewrites each day's value through ``as_of``."""
+    warehouse = _warehouse_with_history(spark, data_dir, output_dir)
+    load.run_load(warehouse, read_tables(spark, data_dir, LANDED_TABLES))
+    with scratch_scope(spark):
+        old = Portfolio.read(spark, data_dir, as_of)
+        new = Portfolio(spark, Staged.from_raw(warehouse.read_raw()), as_of)
+        return audit_restatement(warehouse, *run_together(spark, old.daily_valuation, new.daily_valuation))
+
+
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:

@@ -1,8 +1,8 @@
 """What the streaming jobs have in common.
 
 Late rows must always count, so none of them sets a watermark. State that grows with the number of keys
-lives in Spark's state store. State that would grow with every row ever seen lives in Parquet tables, of
-which a batch reads only the days it touches.
+lives in Spark's state store. State that would grow with every row ever seen lives in journals, which
+stay at a few folders, and of which a batch reads only the ids or the days it touches.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -70,7 +70,7 @@ def merge_updates(table: KeyedTable, updates: DataFrame, batch: int) -> None:
 
 def upsert_job(aggregate: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> StreamJob:
     """A job that keeps a table equal to a streaming aggregate, writing only the groups that changed."""
-    table = warehouse.keyed_table(name, keys, aggregate.schema)
+    table = warehouse.held().keyed_table(name, keys, aggregate.schema)
     writer = for_each_batch(aggregate, warehouse, name, lambda rows, batch: merge_updates(table, rows, batch), "update")
     return StreamJob(writer, table.read)
 
@@ -85,12 +85,18 @@ def rows_from(interleaved: DataFrame, name: str) -> DataFrame:
     return interleaved.where(F.col("source") == name).select(SCHEMAS[name].names)
 
 
-def first_deliveries(warehouse: Warehouse, name: str, files: DataFrame, batch: int) -> DataFrame:
-    """The inbox files of a batch that a job has not been handed before. They are noted as seen."""
-    seen = warehouse.table(f"{name}_seen_files", StructType().add("file_id", LongType()))
-    pending, _ = run_together(
-        warehouse.spark,
-        lambda: pending_files(files, seen.read(before=batch)),
-        lambda: seen.append(files.select("file_id"), batch),
-    )
-    return pending
+class SeenFiles:
+    """The ids of the inbox files that a job has been handed."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        self._ids = warehouse.journal(f"{name}_seen_files", StructType().add("file_id", LongType()))
+
+    def first_deliveries(self, files: DataFrame, batch: int) -> DataFrame:
+        """The files of a batch that no earlier one had. They are noted as seen."""
+        seen = self._ids.read(before=batch)
+        pending, _ = run_together(
+            files.sparkSession,
+            lambda: pending_files(files, seen),
+            lambda: self._ids.append(files.select("file_id"), batch),
+        )
+        return pending

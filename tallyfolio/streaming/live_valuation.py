@@ -14,7 +14,7 @@ from tallyfolio.sources.inbox import accepted_trades, parse_sheets
 from tallyfolio.sources.responses import fetched_prices, fetched_rates
 from tallyfolio.sources.schemas import FX_RESPONSES, PRICE_RESPONSES, TRADE_INBOX
 from tallyfolio.storage.warehouse import Warehouse
-from tallyfolio.streaming.jobs import STARTING_STATE, StreamJob, first_deliveries, for_each_batch, interleave, rows_from
+from tallyfolio.streaming.jobs import STARTING_STATE, SeenFiles, StreamJob, for_each_batch, interleave, rows_from
 from tallyfolio.streaming.market_data import QUOTE_TYPE, newest_quote, rate_totals
 
 INPUTS = (TRADE_INBOX, PRICE_RESPONSES, FX_RESPONSES)
@@ -25,7 +25,7 @@ def keep_valuation(
     streams: Mapping[str, DataFrame], closing: DataFrame, raw_rates: DataFrame, as_of: date, warehouse: Warehouse
 ) -> StreamJob:
     """Carry the ``closing`` valuation of ``as_of`` forward with the three ``INPUTS``; other tickers are ignored."""
-    book = _LiveBook(warehouse, as_of)
+    book = _LiveBook(warehouse.held(), as_of)
     book.start(closing, raw_rates)
     arrivals = interleave({name: streams[name] for name in INPUTS})
     return StreamJob(for_each_batch(arrivals, warehouse, _NAME, book.advance), book.read)
@@ -34,13 +34,14 @@ def keep_valuation(
 class _LiveBook:
     """The job's state: a row per ticker with its units, newest quote and value, and a row per currency.
 
-    One new rate changes the value of every holding in its currency, so each batch stores both tables whole.
+    A batch stores only the holdings whose units, quote or rate it changed.
     """
 
     def __init__(self, warehouse: Warehouse, as_of: date):
         self._warehouse = warehouse
         self._as_of = as_of
-        self._holdings = warehouse.table(_NAME)
+        self._holdings = warehouse.keyed_table(_NAME, ["ticker"])
+        self._seen = SeenFiles(warehouse, _NAME)
         self._rates = warehouse.table(f"{_NAME}_rates")
 
     def read(self) -> DataFrame:
@@ -49,12 +50,13 @@ class _LiveBook:
     def start(self, closing: DataFrame, raw_rates: DataFrame) -> None:
         self._rates.replace(_latest_day(rate_totals(clean_rates(raw_rates))), STARTING_STATE)
         opening = closing.withColumnsRenamed({"cumulative_amount": "net_amount", "asset_price": "price"})
-        self._store(opening.withColumn("quote", F.lit(None).cast(QUOTE_TYPE)), STARTING_STATE)
+        opening = opening.withColumn("quote", F.lit(None).cast(QUOTE_TYPE))
+        self._holdings.merge(self._valued(opening, STARTING_STATE), STARTING_STATE)
 
     def advance(self, rows: DataFrame, batch: int) -> None:
         traded, quoted, _ = run_together(
             self._warehouse.spark,
-            lambda: _traded_units(first_deliveries(self._warehouse, _NAME, rows_from(rows, TRADE_INBOX), batch)),
+            lambda: _traded_units(self._seen.first_deliveries(rows_from(rows, TRADE_INBOX), batch)),
             lambda: _newest_quotes(rows_from(rows, PRICE_RESPONSES), self._as_of),
             lambda: self._add_rates(rows_from(rows, FX_RESPONSES), batch),
         )
@@ -64,19 +66,21 @@ class _LiveBook:
             "quote": quote,
             "price": F.coalesce(quote["price"], "price"),
         }
-        before = self._holdings.read(before=batch)
-        self._store(before.join(traded, "ticker", "left").join(quoted, "ticker", "left").withColumns(changes), batch)
+        state = F.struct("net_amount", "quote", "currency_rate")
+        before = self._holdings.read(before=batch).withColumn("before", state)
+        after = before.join(traded, "ticker", "left").join(quoted, "ticker", "left").withColumns(changes)
+        self._holdings.merge(self._valued(after, batch, "before").where(~state.eqNullSafe(F.col("before"))), batch)
 
     def _add_rates(self, responses: DataFrame, batch: int) -> None:
         both = self._rates.read(before=batch).unionByName(rate_totals(clean_rates(fetched_rates(responses))))
         sums = (F.sum(name).alias(name) for name in ("quotes", "rate_sum"))
         self._rates.replace(_latest_day(both.groupBy("currency_code", "date").agg(*sums)), batch)
 
-    def _store(self, positions: DataFrame, batch: int) -> None:
+    def _valued(self, positions: DataFrame, batch: int, *extra: str) -> DataFrame:
         units = settle_units(F.col("net_amount"))
         rate = F.when(F.col("currency_code") == BASE_CURRENCY, 1.0).otherwise(F.expr("rate_sum / quotes"))
         # With a row per currency, the stored rates are small enough for Spark to broadcast of its own accord.
-        valued = positions.join(self._rates.read_batch(batch), "currency_code", "left").select(
+        return positions.join(self._rates.read_batch(batch), "currency_code", "left").select(
             "ticker",
             "currency_code",
             "net_amount",
@@ -85,8 +89,8 @@ class _LiveBook:
             units.alias("units"),
             rate.alias("currency_rate"),
             value_in_base(units, F.col("price"), rate).alias("value_base"),
+            *extra,
         )
-        self._holdings.replace(valued, batch)
 
 
 def _traded_units(files: DataFrame) -> DataFrame:

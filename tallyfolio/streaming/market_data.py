@@ -40,9 +40,9 @@ def keep_latest_prices(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
 def pass_new_prices(responses: DataFrame, known_prices: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append each price that is neither among the staged ``known_prices`` nor was passed on before."""
     known_prices = known_prices.select(_PRICE_COLUMNS)
-    history = warehouse.table("new_prices_history", known_prices.schema)
+    history = warehouse.held().table("new_prices_history", known_prices.schema)
     history.append(known_prices.sortWithinPartitions("date"), STARTING_STATE)
-    passed = warehouse.table("new_prices", known_prices.schema)
+    passed = warehouse.held().journal("new_prices", known_prices.schema)
 
     def pass_on(rows: DataFrame, batch: int) -> None:
         offered = materialize(rows.distinct())
@@ -61,7 +61,7 @@ def keep_daily_rates(responses: DataFrame, raw_rates: DataFrame, warehouse: Ware
 
     history = warehouse.table("daily_rates_history")
     history.append(rate_totals(clean_rates(raw_rates)), STARTING_STATE)
-    table = warehouse.keyed_table("daily_rates", _RATE_KEYS)
+    table = warehouse.held().keyed_table("daily_rates", _RATE_KEYS)
     table.merge(means(history.read()), STARTING_STATE)
     loaded = history.read().toDF(*_RATE_KEYS, "loaded_quotes", "loaded_sum")
 

@@ -10,9 +10,9 @@ from tallyfolio.operators.timeseries import on_days_of
 from tallyfolio.sources.inbox import accepted_trades, parse_sheets
 from tallyfolio.sources.responses import fetched_prices
 from tallyfolio.sources.schemas import PRICE_RESPONSES, TRADE_INBOX
-from tallyfolio.storage.tables import Table
+from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
-from tallyfolio.streaming.jobs import StreamJob, first_deliveries, for_each_batch, interleave, rows_from
+from tallyfolio.streaming.jobs import SeenFiles, StreamJob, for_each_batch, interleave, rows_from
 
 _NAME = "trade_quote_matches"
 _KEYS = ["ticker", "date"]
@@ -23,18 +23,25 @@ def match_trades_to_quotes(inbox: DataFrame, responses: DataFrame, warehouse: Wa
 
     A stream-stream join would keep both sides in its state store for ever. They are logged in tables instead.
     """
-    trade_log = warehouse.table(f"{_NAME}_trades", _trades(inbox).schema)
-    quote_log = warehouse.table(f"{_NAME}_quotes", _quotes(responses).schema)
-    matches = warehouse.table(_NAME, _timely(trade_log.read().join(quote_log.read(), _KEYS)).schema)
+    held = warehouse.held()
+    trade_log = held.journal(f"{_NAME}_trades", _trades(inbox).schema)
+    quote_log = held.journal(f"{_NAME}_quotes", _quotes(responses).schema)
+    matches = held.table(_NAME, _timely(trade_log.read().join(quote_log.read(), _KEYS)).schema)
+    seen = SeenFiles(held, _NAME)
 
     def match(rows: DataFrame, batch: int) -> None:
-        files, quotes = rows_from(rows, TRADE_INBOX), rows_from(rows, PRICE_RESPONSES)
+        trades, quotes = run_together(
+            warehouse.spark,
+            lambda: materialize(_trades(seen.first_deliveries(rows_from(rows, TRADE_INBOX), batch))),
+            lambda: materialize(_quotes(rows_from(rows, PRICE_RESPONSES))),
+        )
+        pairs = _new_pairs(trades, quotes, trade_log.read(before=batch), quote_log.read(before=batch))
         run_together(
             warehouse.spark,
-            lambda: trade_log.append(_trades(first_deliveries(warehouse, _NAME, files, batch)), batch),
-            lambda: quote_log.append(_quotes(quotes), batch),
+            lambda: trade_log.append(trades, batch),
+            lambda: quote_log.append(quotes, batch),
+            lambda: matches.append(_timely(pairs), batch),
         )
-        matches.append(_timely(_pairs_completed_by(batch, trade_log, quote_log)), batch)
 
     both = interleave({TRADE_INBOX: inbox, PRICE_RESPONSES: responses})
     return StreamJob(for_each_batch(both, warehouse, _NAME, match), matches.read)
@@ -48,13 +55,12 @@ def _quotes(responses: DataFrame) -> DataFrame:
     return clean_fetched_prices(fetched_prices(responses))
 
 
-def _pairs_completed_by(batch: int, trade_log: Table, quote_log: Table) -> DataFrame:
+def _new_pairs(new_trades: DataFrame, new_quotes: DataFrame, trade_log: DataFrame, quote_log: DataFrame) -> DataFrame:
     """The batch's trades with all quotes so far, and its quotes with the earlier trades, in a single join."""
-    new_trades, new_quotes = trade_log.read_batch(batch), quote_log.read_batch(batch)
     all_quotes, old_trades = run_together(
         new_trades.sparkSession,
-        lambda: on_days_of(quote_log.read(), new_trades),
-        lambda: on_days_of(trade_log.read(before=batch), new_quotes),
+        lambda: on_days_of(quote_log.union(new_quotes), new_trades),
+        lambda: on_days_of(trade_log, new_quotes),
     )
 
     def stacked(for_new_trades: DataFrame, for_old_trades: DataFrame) -> DataFrame:

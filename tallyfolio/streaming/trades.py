@@ -4,29 +4,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyfolio.concurrency import run_together
 from tallyfolio.functions.numbers import settle_units
-from tallyfolio.operators.lookup import Lookup
+from tallyfolio.operators.as_of import AsOfLookup
 from tallyfolio.operators.staging import clean_trades
-from tallyfolio.operators.timeseries import carry_forward
-from tallyfolio.plans.load import store_sheets
+from tallyfolio.plans.sheets import SheetTables
 from tallyfolio.settings import BASE_CURRENCY
-from tallyfolio.sources.inbox import pending_files
-from tallyfolio.sources.schemas import SCHEMAS, SHEET_TRADES, TRADE_INBOX
+from tallyfolio.sources.schemas import SHEET_TRADES
 from tallyfolio.storage.warehouse import Warehouse
-from tallyfolio.streaming.jobs import StreamJob, for_each_batch, upsert_job
+from tallyfolio.streaming.jobs import SeenFiles, StreamJob, for_each_batch, upsert_job
 
 
 def ingest_trades(inbox: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append the trades of each inbox file to a ledger once, archive the file and quarantine its bad lines."""
-    name = "ledger"
-    ledger, archive = warehouse.table(name, SHEET_TRADES), warehouse.archive(name, SCHEMAS[TRADE_INBOX])
+    name, held = "ledger", warehouse.held()
+    tables = SheetTables(held.table(name, SHEET_TRADES), held.quarantine(name), held.archive(name))
+    seen = SeenFiles(held, name)
 
     def ingest(files: DataFrame, batch: int) -> None:
-        new_files = pending_files(files, archive.read(before=batch))
-        store_sheets(new_files, batch, ledger, warehouse.quarantine(name), archive)
+        tables.store(seen.first_deliveries(files, batch), batch)
 
-    return StreamJob(for_each_batch(inbox, warehouse, name, ingest), ledger.read)
+    return StreamJob(for_each_batch(inbox, warehouse, name, ingest), tables.ledger.read)
 
 
 def keep_positions(ledger: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -43,32 +40,20 @@ def keep_positions(ledger: DataFrame, warehouse: Warehouse) -> StreamJob:
 def convert_trades(
     ledger: DataFrame, rates: DataFrame, warehouse: Warehouse, base_currency: str = BASE_CURRENCY
 ) -> StreamJob:
-    """Append each trade with the last of the staged ``rates`` on or before its date, and its cost at that rate.
-
-    No calendar limits a trade's date here. So rates are filled only up to each currency's last quote, and a
-    later trade looks that day up in place of its own.
-    """
-    quoted = rates.selectExpr("currency_code", "date", "date AS rate_date", "rate AS currency_rate")
-    filled = carry_forward(quoted, "currency_code").withColumnRenamed("date", "lookup_date")
-    last_quotes = rates.groupBy("currency_code").agg(F.max("date").alias("last_quoted"))
-    daily_rates, horizons = run_together(
-        warehouse.spark,
-        lambda: Lookup(filled, ["currency_code", "lookup_date"]),
-        lambda: Lookup(last_quotes, ["currency_code"]),
-    )
+    """Append each trade with the last of the staged ``rates`` on or before its date, and its cost at that rate."""
+    quotes = AsOfLookup(rates.select("currency_code", "date", "rate"), "currency_code")
     in_base = F.col("currency_code") == base_currency
-    rate = F.when(in_base, 1.0).otherwise(F.col("currency_rate"))
+    rate = F.when(in_base, 1.0).otherwise(F.col("quote.rate"))
     conversion = [
-        F.when(in_base, F.col("date")).otherwise(F.col("rate_date")).alias("rate_date"),
+        F.when(in_base, F.col("date")).otherwise(F.col("quote.date")).alias("rate_date"),
         rate.alias("currency_rate"),
         F.try_divide(F.col("trade_price") * F.col("amount"), rate).alias("cost_base"),
     ]
     trades = clean_trades(ledger)
     added_fields = StructType.fromDDL("rate_date date, currency_rate double, cost_base double")
-    converted = warehouse.table("converted_trades", StructType([*trades.schema, *added_fields]))
+    converted = warehouse.held().table("converted_trades", StructType([*trades.schema, *added_fields]))
 
     def convert(rows: DataFrame, batch: int) -> None:
-        dated = horizons.join(rows).withColumn("lookup_date", F.least("date", "last_quoted"))
-        converted.append(daily_rates.join(dated).select(*trades.columns, *conversion), batch)
+        converted.append(quotes.join(rows, "quote").select(*trades.columns, *conversion), batch)
 
     return StreamJob(for_each_batch(trades, warehouse, "converted_trades", convert), converted.read)

@@ -15,7 +15,10 @@ def test_a_night_from_csv_sheets_to_reports(spark, tables, warehouse, tmp_path,
     night = ["nightly", *source, *target, "--sheets", str(sheets), "--as-of", "2026-05-06"]
 
     assert main(["import", *source, *target]) == 0
+    assert main([*night, "--guard"]) == 1
+    assert "no_response" in capsys.readouterr().out
     assert main(night) == 1
+    assert (sheets / "may.csv").read_text() == sheet("")
     assert "not_oversold" in capsys.readouterr().out
     assert main(["dashboard", *target]) == 1
 

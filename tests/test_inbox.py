@@ -8,7 +8,6 @@ from datetime import datetime
 import pytest
 
 from tallyfolio.queries.ingestion import read_trade_inbox, scan_raw_sql
-from tallyfolio.sources import inbox
 from tallyfolio.sources.schemas import SHEET_HEADINGS
 from tests.samples import HEADER, SMALL_PORTFOLIO, sheet
 from tests.support import rows_of
@@ -88,14 +87,6 @@ def test_long_fields_and_long_files_are_read_whole(read_sheets):
     assert accepted[0][3] == name
 
 
-def test_sheets_can_come_from_a_folder_of_csv_files(spark, tmp_path):
-    (tmp_path / "again").mkdir()
-    for name in ("monday.csv", "tuesday.csv", "again/monday.csv", "notes.txt"):
-        (tmp_path / name).write_text("\ufeff" + sheet("2026-01-05,AAA,10,USD,1"), encoding="utf-8")
-    files = inbox.read_sheet_folder(spark, str(tmp_path))
-    assert rows_of(inbox.accepted_trades(inbox.parse_sheets(files)), "ticker", "amount") == [("AAA", 1.0)] * 2
-
-
 def test_any_sql_can_name_the_sheet_headings(spark, tables):
     statement = "SELECT `Date YYYY-MM-DD` FROM ledger_sheet WHERE `Amount + for buy - for sell` > 5"
     assert rows_of(scan_raw_sql(spark, tables(**SMALL_PORTFOLIO), statement=statement)) == [("2026.05.01.",)]

@@ -19,6 +19,7 @@ from tests.samples import (
     SMALL_LANDING,
     SMALL_PORTFOLIO,
     awkward_tables,
+    fx_payload,
     metadata_payload,
     price_payload,
     sheet,
@@ -99,6 +100,31 @@ def test_descriptions_outlast_the_clearing_of_the_landing_folder(spark, tables,
     assert [row[0] for row in raw_rows(warehouse)["raw_asset_metadatas"]] == ["AAA", "BBB", "EEE"]
 
 
+def test_a_guarded_night_stops_while_fetches_fail_and_then_finishes(spark, tables, warehouse, landed):
+    def attempt(**responses):
+        arrived = read_tables(spark, tables(**SMALL_LANDING | responses), LANDED_TABLES)
+        return nightly.run_nightly(warehouse, arrived, NEXT_DAY, guarded=True)
+
+    with crashing_after_write("loads/released"), pytest.raises(Crash):
+        attempt(metadata_responses=[])
+    with pytest.raises(load.LoadStopped) as stopped:
+        attempt(metadata_responses=[])
+    assert rows_of(warehouse.quarantine(load.FAILED_FETCHES).read_batch(stopped.value.load)) == [
+        *(("metadata", ticker, "no_response") for ticker in ("AAA", "BBB", "CCC")),
+        ("prices", "AAA", "rejected"),
+    ]
+    untouched = {name: sorted(rows) for name, rows in SMALL_PORTFOLIO.items()}
+    assert raw_rows(warehouse) == untouched | {"raw_transactions": loaded_by_hand()["raw_transactions"]}
+    assert warehouse.latest_build() is None
+
+    delisted = [(3, NIGHT, "BBB", metadata_payload(None)), (4, NIGHT, "CCC", metadata_payload(""))]
+    finished = attempt(
+        metadata_responses=SMALL_LANDING["metadata_responses"] + delisted,
+        price_responses=[*SMALL_LANDING["price_responses"], (5, NIGHT, "AAA", "[]")],
+    )
+    assert finished.is_published and raw_rows(warehouse) == loaded_by_hand()
+
+
 def test_a_half_written_build_is_never_seen_and_a_finished_night_is_not_done_again(warehouse, landed):
     with crashing_after_write("fact_fx_rates"), pytest.raises(Crash):
         nightly.run_nightly(warehouse, landed, NEXT_DAY)
@@ -199,6 +225,31 @@ def test_a_revised_price_replaces_the_old_one_and_merging_again_alters_nothing(s
         ]
 
 
+def test_a_late_older_response_does_not_undo_a_newer_one(spark, tables, warehouse):
+    for response_id, fetched_at, close in [(1, NIGHT, 12), (2, EVENING, 11)]:
+        response = (response_id, fetched_at, "AAA", price_payload("2026-05-05", close))
+        book = jobs.price_upsert(spark, tables(**SMALL_PORTFOLIO, price_responses=[response]), warehouse.root.path)
+        assert rows_of(book.where("action <> 'unchanged'")) == [(SMALL_AS_OF, "AAA", 12, 125, "updated")]
+
+
+def test_a_restatement_is_split_into_its_causes(spark, tables, warehouse):
+    folder = tables(
+        **SMALL_PORTFOLIO,
+        trade_inbox=[(1, NIGHT, sheet("2026-05-05,AAA,125,USD,2"))],
+        price_responses=[(1, NIGHT, "AAA", price_payload("2026-05-05", 130))],
+        metadata_responses=[(n, NIGHT, name, metadata_payload(name)) for n, name in enumerate(["AAA", "CCC", "DDD"])],
+        fx_responses=[(1, NIGHT, fx_payload("2026-05-05", USD=2))],
+    )
+    report = rows_of(jobs.restatement_audit(spark, folder, warehouse.root.path, SMALL_AS_OF))
+    # 6 units at 125 and a rate of 1.6 become 8 at 130 and a rate of 2. BBB, worth 110, loses its description.
+    assert report[-2:] == [
+        (20260504, 1, 1, 628.75, -110, 0, 0, 0, 518.75),
+        (20260505, 1, 1, 578.75, -110, 156.25, 25, -130, 520),
+    ]
+    changes = warehouse.table("restated_holdings").read().groupBy("ticker", "change").count()
+    assert rows_of(changes) == [("AAA", "restated", 1), ("BBB", "dropped", 5), ("DDD", "added", 5)]
+
+
 def test_an_updated_snapshot_always_equals_a_full_rebuild(spark, tables, warehouse):
     rows = small_portfolio(raw_asset_metadatas=[("EEE", "Epsilon AG", "XA")])
     snapshot = IncrementalSnapshot(warehouse, read_tables(spark, tables(**rows), RAW_TABLES))

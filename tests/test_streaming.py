@@ -2,18 +2,21 @@
 
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyfolio.queries.common import AS_OF
 from tallyfolio.sources.readers import read_tables, stream_table, table_path
 from tallyfolio.sources.schemas import RAW_TABLES
+from tallyfolio.storage.folders import Folder
 from tallyfolio.storage.warehouse import Warehouse
 from tallyfolio.streaming.catalog import STREAM_JOBS, Inputs
 from tallyfolio.streaming.jobs import StreamJob
 from tallyfolio.streaming.trades import ingest_trades
-from tests.samples import awkward_tables, sheet
+from tests.samples import SMALL_AS_OF, SMALL_PORTFOLIO, awkward_tables, sheet
 from tests.support import assert_same_rows, crashing_after_write, rows_of, sql_result, write_table
 
 # Each job, and the SQL that states what it holds in the end.
@@ -74,3 +77,21 @@ def test_a_running_job_takes_late_files_once_and_archives_them(spark, warehouse,
     assert rows_of(job.result(), "file_id", "line_no") == [(1, 2), (1, 3), (2, 2)]
     assert rows_of(warehouse.archive("ledger").read()) == [first, late]
     assert rows_of(warehouse.quarantine("ledger").read()) == [(1, 4, "torn line", "bad_fields")]
+
+
+def test_a_long_running_valuation_neither_lists_nor_writes_more_as_it_ages(spark, tables, warehouse, tmp_path):
+    follows, create = STREAM_JOBS["live_valuation"]
+    for table in follows[1:]:
+        land(tmp_path, table, "nothing", [])
+    for file_id in range(10):
+        land(tmp_path, "trade_inbox", str(file_id), [(file_id, datetime(2026, 5, 6), sheet("2026-05-06,BBB,50,EUR,1"))])
+    streams = {table: stream_table(spark, str(tmp_path), table, max_files=1) for table in follows}
+    job = create(Inputs(streams, read_tables(spark, tables(**SMALL_PORTFOLIO), RAW_TABLES), SMALL_AS_OF, warehouse))
+    with mock.patch.object(Folder, "marked_children", autospec=True, side_effect=Folder.marked_children) as listings:
+        job.catch_up()
+
+    stored = Path(warehouse.root.path) / "tables"
+    assert listings.call_count == 1
+    assert [pq.read_table(batch).num_rows for batch in sorted(stored.glob("live_valuation/*"))] == [3] + [1] * 10
+    assert [len(list(stored.glob(f"live_valuation_{name}/*"))) for name in ("rates", "seen_files")] == [2, 3]
+    assert rows_of(job.result(), "ticker", "value_base") == [("AAA", 468.75), ("BBB", 660), ("CCC", 0)]
