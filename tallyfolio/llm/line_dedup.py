@@ -1,66 +1,54 @@
 """Removing lines that repeat an earlier one, exactly or nearly, by an exact set-similarity join.
 
-A line is the set of its lower-cased words. With all words in one order, rarest first, two similar lines must share a
-word among their first few, so only those are joined (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-Detection", 2008). Length, positional and bitmap filters discard most of the pairs that meet, and never a similar
-one. The rest are verified on their words. Only built-in Spark functions are used.
-
-A line needs just one earlier match. Where very many lines share a word, they are first compared with a small part
-of that crowd, then with ever larger ones, and drop out once matched. So a family of near copies costs in proportion
-to its size, yet a line is kept only after it has met every candidate.
+A line is the set of its lower-cased words. Lines are joined on their rarest words, the filters of
+``line_signatures`` discard most of the pairs that meet, and the rest are verified on their whole sets. Only built-in
+Spark functions are used.
+
+A line needs just one earlier match. So it is first tried against its earliest candidate, then against ever larger
+parts of the lines it shares a word with, and drops out once matched. A family of near copies therefore costs in
+proportion to its size, yet a line is kept only after it has met every candidate.
 """
 
 from collections.abc import Callable
-from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.frames import with_computed
-from tallyfolio.llm.corpus import DIGEST, digest
+from tallyfolio.llm.corpus import DIGEST
+from tallyfolio.llm.line_signatures import BITMAPS, LINE, Jaccard, line_signatures, word_set
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
-_LINE = ["doc_id", "line_no"]
-_BITMAPS = ["bits_a", "bits_b"]
-# Guards the rounding of products such as 0.8 * 15, always in the direction that keeps a candidate.
-_SLACK = 1e-9
-_RARITY_SHIFT = 56
-_GROWTH = 16
+_FIRST_RANKS = 16
+_GROWTH = 256
 
 
-def dedup_lines(
-    documents: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20, crowd: int = 1000
-) -> DataFrame:
+def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20, crowd: int = 1000) -> DataFrame:
     """Remove each line whose Jaccard similarity with any earlier line, kept or not, is at least ``threshold``.
 
-    Gives ``doc_id``, the remaining ``text``, ``n_lines`` before and ``n_removed``, and the whole input row as
-    ``document``. Lines end at a line feed and are ordered by ``doc_id`` and position. Words are parted by spaces,
-    tabs and carriage returns. Blank lines stay, and a null text stays null with no lines. Rows that share a
-    ``doc_id`` are taken to be copies of one document, and are all edited alike.
+    Gives ``doc_id``, the remaining ``text``, ``n_removed`` and the whole input row as ``document``. Lines end at a
+    line feed and are ordered by ``doc_id`` and position. Blank lines stay, and a null text stays null. Rows that
+    share a ``doc_id`` are taken to be copies of one document, and are all edited alike.
 
-    ``rarity_slots`` is the size of the hashed table of word counts, and ``crowd`` the number of lines from which a
-    word's lines are compared in stages. Both affect only the speed.
+    Words are counted in ``2**rarity_bits`` slots, and ``crowd`` is the number of lines from which a word counts as
+    hot. Both affect only the speed.
     """
-    if not 0 < threshold <= 1:
-        raise ValueError("the threshold must be above 0 and at most 1")
-    removed = later_matches(documents, threshold, rarity_slots, crowd)
+    removed = _later_matches(documents, Jaccard(threshold), rarity_bits, crowd)
     removed = Lookup(removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gone")), ["doc_id"])
     rows = removed.join(documents.select("doc_id", F.struct("*").alias("document")))
     text, gone = F.col("document.text"), F.col("gone")
-    lines = F.split(text, "\n")
     return rows.select(
         "doc_id",
-        F.when(gone.isNull(), text).otherwise(_bound(lines, lambda all_lines: _without(all_lines, gone))).alias("text"),
-        F.coalesce(F.array_size(lines), F.lit(0)).alias("n_lines"),
+        F.when(gone.isNull(), text).otherwise(_with_lines(text, lambda lines: _without(lines, gone))).alias("text"),
         F.coalesce(F.array_size(gone), F.lit(0)).alias("n_removed"),
         "document",
     )
 
 
-def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, rarity_slots: int = 1 << 20) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20) -> DataFrame:
     """The documents after ``dedup_lines``, with any ``n_chars`` brought up to date. Those it leaves blank go."""
-    edited = dedup_lines(documents, threshold, rarity_slots)
+    edited = dedup_lines(documents, threshold, rarity_bits)
     edited = with_computed(edited, edited=F.col("text")).where("n_removed = 0 OR edited RLIKE r'\\S'")
     changes = {"text": F.col("edited")}
     if "n_chars" in documents.columns:
@@ -69,148 +57,79 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, rarity_slo
     return edited.select(*(changes.get(name, F.col("document")[name]).alias(name) for name in documents.columns))
 
 
-def later_matches(documents: DataFrame, threshold: float, rarity_slots: int, crowd: int) -> DataFrame:
-    """The ``doc_id`` and ``line_no`` of each line that matches an earlier one. A line may be listed repeatedly."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    signatures = materialize(_signatures(lines, _rarity_table(lines, rarity_slots), threshold))
+def _later_matches(documents: DataFrame, jaccard: Jaccard, rarity_bits: int, crowd: int) -> DataFrame:
+    """The ``LINE`` of each line that matches an earlier one. A line may be listed repeatedly."""
+    signatures = materialize(line_signatures(documents, jaccard, rarity_bits))
 
     # Lines with equal sets are settled by their digest, and only the first of them goes on.
-    firsts = signatures.groupBy(*DIGEST).agg(F.min(F.struct(*_LINE)).alias("first"), F.count("*").alias("count"))
+    firsts = signatures.groupBy(*DIGEST).agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("count"))
     repeated = Lookup(firsts.where("count > 1"), DIGEST)
     marked = repeated.join(signatures, columns=["first"], key_counts=repeated.table)
-    is_copy = F.coalesce(F.struct(*_LINE) > F.col("first"), F.lit(False))
-
-    contested = _contested_entries(marked.where(~is_copy), threshold, crowd)
-    return marked.where(is_copy).select(*_LINE).union(_verified(documents, contested, threshold))
-
-
-def _words(line: Column) -> Column:
-    """The lower-cased words, with an empty string wherever two separators meet."""
-    spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
-    return F.split(F.lower(spaced), " ")
-
-
-def _rarity_table(lines: DataFrame, slots: int) -> bytes:
-    """The logarithm of the number of words that hash to each slot, one byte each, counted over all lines.
-
-    Any order of the words gives the same matches, so counts may share a slot. That keeps the table at a fixed size,
-    and so lets every line be put in order where it lies, without shuffling its words.
-    """
-    hashed = lines.select(F.explode(_words(F.col("line"))).alias("word")).select(_slot(F.xxhash64("word"), slots))
-    counts = hashed.toDF("slot").groupBy("slot").count()
-    page_size = min(slots, 1 << 12)
-    every_slot = lines.sparkSession.range(slots).select(F.col("id").cast("int").alias("slot"))
-    levels = every_slot.join(counts, "slot", "left").select(
-        "slot", F.least(F.ceil(3 * F.log2(F.coalesce("count", F.lit(1)))), F.lit(127)).alias("level")
-    )
-    in_order = F.sort_array(F.collect_list(F.col("slot").cast("long") * 256 + F.col("level")))
-    pages = levels.groupBy(F.floor(F.col("slot") / page_size).alias("page"))
-    pages = pages.agg(F.array_join(F.transform(in_order, lambda entry: F.char(entry)), "").alias("levels"))
-    return "".join(page["levels"] for page in sorted(pages.collect())).encode()
-
-
-def _slot(word_hash: Column, slots: int) -> Column:
-    return F.pmod(word_hash, F.lit(slots)).cast("int")
-
-
-def _signatures(lines: DataFrame, rarity: bytes, threshold: float) -> DataFrame:
-    """What the join needs of each line: its digest, ``size``, ``prefix`` of rarest words and parity bitmaps."""
-
-    def sort_key(word_hash: Column) -> Column:
-        level = F.ascii(F.substring(F.lit(rarity), _slot(word_hash, len(rarity)) + 1, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _RARITY_SHIFT) + F.shiftrightunsigned(word_hash, 64 - _RARITY_SHIFT)
-
-    def bitmap(half: int) -> Column:
-        return F.expr(f"aggregate(tokens, 0L, (bits, t) -> bits ^ shiftleft((t & 1L) ^ {half}L, int(t & 126L) >> 1))")
-
-    hashes = F.array_distinct(F.transform(_words(F.col("line")), lambda word: F.xxhash64(word)))
-    tokens = F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), sort_key))
-    size = F.array_size("tokens")
-    prefix = F.slice("tokens", 1, (size - F.ceil(size * threshold - _SLACK) + 1).cast("int"))
-    return (
-        with_computed(lines, tokens=tokens)
-        .where(size > 0)
-        .select(
-            *_LINE,
-            *digest("tokens"),
-            size.alias("size"),
-            F.transform(prefix, lambda token: F.hash(token)).alias("prefix"),
-            *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
-        )
-    )
+    is_copy = F.coalesce(F.struct(*LINE) > F.col("first"), F.lit(False))
 
+    contested = _contested_entries(marked.where(~is_copy), jaccard, crowd)
+    return marked.where(is_copy).select(*LINE).union(_verified(documents, contested, jaccard))
 
-def _may_match(threshold: float) -> Column:
-    """The filters on two lines ``a`` and ``b`` that meet at a word."""
-    a_size, b_size = F.col("a.size"), F.col("b.size")
-    overlap = (a_size + b_size) * (threshold / (1 + threshold)) - _SLACK
-    length_filter = F.least(a_size, b_size) >= F.greatest(a_size, b_size) * threshold - _SLACK
-    # If this is the first word that they share, only those from here on can overlap.
-    positional_filter = F.least(a_size - F.col("a.position"), b_size - F.col("b.position")) >= overlap
-    # Each bit in which the bitmaps differ takes a word that only one of the lines has.
-    unshared = sum(F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAPS)
-    return length_filter & positional_filter & (unshared <= a_size + b_size - 2 * overlap)
 
-
-def _place(side: str) -> Column:
-    return F.struct(*(F.col(f"{side}.{name}") for name in _LINE))
-
-
-def _contested_entries(signatures: DataFrame, threshold: float, crowd: int) -> DataFrame:
+def _contested_entries(signatures: DataFrame, jaccard: Jaccard, crowd: int) -> DataFrame:
     """A row for each line and prefix ``token`` at which it may match another line.
 
-    The words of a crowd pass unchecked, which leaves no large group in this join. Crowds are told from a sample of
-    the lines, since a wrong guess changes only where the work is done.
+    Hot words pass unchecked, which leaves no large group in this join. They are told from a sample of the lines,
+    since a wrong guess changes only where the work is done.
     """
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.select(*_LINE, "size", *_BITMAPS, F.posexplode("prefix").alias("position", "token"))
+        return rows.select(*LINE, "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
 
     stride = max(crowd // 16, 1)
-    sampled = entries(signatures.where(F.xxhash64(*_LINE) % stride == 0)).groupBy("token").count()
-    crowds = Lookup(sampled.where(F.col("count") * stride >= crowd), ["token"])
-    counts = crowds.table.withColumn("count", F.col("count") * stride)
-    crowded, others = (crowds.join(entries(signatures), how, [], counts) for how in ("left_semi", "left_anti"))
+    sampled = entries(signatures.where(F.xxhash64(*LINE) % stride == 0))
+    estimates = sampled.groupBy("token").agg((F.count("*") * stride).alias("count"))
+    hot = Lookup(estimates.where(F.col("count") >= crowd), ["token"])
+    crowded, others = (hot.join(entries(signatures), how, [], hot.table) for how in ("left_semi", "left_anti"))
+    # With the columns in their original order, Spark sees that both sides can read one shuffle.
+    others = others.select(sampled.columns)
     is_other_line = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
-    meets = (F.col("a.token") == F.col("b.token")) & _may_match(threshold) & is_other_line
+    meets = (F.col("a.token") == F.col("b.token")) & jaccard.may_match("a", "b") & is_other_line
     return materialize(others.alias("a").join(others.alias("b"), meets, "left_semi").unionByName(crowded))
 
 
-def _verified(documents: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lines of the entries that have an earlier match."""
-    sizes = entries.groupBy("token").agg(F.count("*").alias("count"), F.min(F.struct(*_LINE)).alias("first"))
-    crowds = Lookup(sizes.where(F.col("count") > _GROWTH), ["token"])
+    entries = entries.withColumn("place", F.struct(*LINE))
+    sizes = entries.groupBy("token").agg(F.count("*").alias("count"), F.min("doc_id").alias("first"))
+    crowds = Lookup(sizes.where(F.col("count") > _FIRST_RANKS), ["token"])
     largest = crowds.table.agg(F.max("count")).first()[0] or 1
-    # Each entry draws a rank within its word's lines. The earliest, which most others are likely to copy, is first.
-    rank = F.when(F.struct(*_LINE) != F.col("first"), F.pmod(F.xxhash64(*_LINE), F.col("count"))).otherwise(0)
+    # Each entry draws a rank among its word's lines. The earliest, which the others are likely to copy, is first.
+    rank = F.when(F.col("doc_id") != F.col("first"), F.pmod(F.xxhash64(*LINE), F.col("count"))).otherwise(0)
     ranked = crowds.join(entries, key_counts=crowds.table).withColumn("rank", rank)
-
     sets = _word_sets(documents, entries)
-    matched = entries.select(*_LINE).limit(0)
-    for stage in range(max(ceil(log(largest, _GROWTH)), 1)):
-        is_due = F.col("rank").between(_GROWTH**stage if stage else 0, _GROWTH ** (stage + 1))
-        meets = (F.col("a.token") == F.col("b.token")) & _may_match(threshold) & (_place("b") < _place("a"))
-        pairs = entries.join(matched, _LINE, "left_anti").alias("a").join(ranked.where(is_due).alias("b"), meets)
-        pairs = pairs.select(_place("a").alias("later"), _place("b").alias("place")).distinct()
-        pairs = pairs.join(sets.withColumnRenamed("words", "earlier"), "place").select("later", "earlier")
-        shared = F.array_size(F.array_intersect("words", "earlier"))
-        is_similar = shared >= (F.array_size("words") + F.array_size("earlier")) * threshold / (1 + threshold) - _SLACK
-        found = sets.join(pairs, (F.col("place") == F.col("later")) & is_similar, "left_semi")
-        matched = matched.union(materialize(found.select("place.*")))
-    return matched
 
+    def candidates(unmatched: DataFrame, first_rank: int, end_rank: int) -> DataFrame:
+        due = ranked.where(F.col("rank").between(first_rank, end_rank - 1))
+        meets = F.expr("a.token = b.token") & jaccard.may_match("a", "b") & F.expr("b.place < a.place")
+        return unmatched.alias("a").join(due.alias("b"), meets).selectExpr("a.place AS later", "b.place AS earlier")
 
-def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ``words`` at each ``place`` that the entries name."""
-    wanted = Lookup(entries.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), ["doc_id"])
+    def matches(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.join(sets.toDF("earlier", "earlier_words"), "earlier").join(sets.toDF("later", "words"), "later")
+        similar = pairs.where(jaccard.matches(F.col("words"), F.col("earlier_words")))
+        return materialize(similar.selectExpr("later AS place").distinct())
+
+    matched = matches(candidates(entries, 0, _FIRST_RANKS).groupBy("later").agg(F.min("earlier").alias("earlier")))
+    first_rank, end_rank = 0, _FIRST_RANKS * _GROWTH
+    while first_rank < largest:
+        unmatched = entries.join(matched, "place", "left_anti")
+        matched = matched.union(matches(candidates(unmatched, first_rank, end_rank).distinct()))
+        first_rank, end_rank = end_rank, end_rank * _GROWTH
+    return matched.select("place.*")
 
-    def pick(lines: Column) -> Column:
-        return F.transform("wanted", lambda number: F.struct(number.alias("line_no"), F.get(lines, number).alias("line")))
 
-    texts = wanted.join(documents.select("doc_id", "text"), "inner")
-    lines = texts.select("doc_id", F.inline(_bound(F.split("text", "\n"), pick)))
-    words = F.array_remove(F.array_distinct(_words(F.col("line"))), "")
-    return materialize(lines.select(F.struct(*_LINE).alias("place"), words.alias("words")))
+def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``words`` at each ``place`` that the entries name."""
+    wanted = Lookup(entries.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_no")), ["doc_id"])
+    picked = _with_lines(F.col("text"), lambda lines: F.transform("line_no", lambda number: F.get(lines, number)))
+    texts = wanted.join(documents.select("doc_id", "text"), "inner").withColumn("line", picked)
+    lines = texts.select("doc_id", F.inline(F.arrays_zip("line_no", "line")))
+    return materialize(lines.select(F.struct(*LINE).alias("place"), word_set(F.col("line")).alias("words")))
 
 
 def _without(lines: Column, gone: Column) -> Column:
@@ -221,6 +140,6 @@ def _without(lines: Column, gone: Column) -> Column:
     return F.array_join(F.flatten(runs), "\n")
 
 
-def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if it is named inside a loop over an array."""
-    return F.transform(F.array(value), use)[0]
+def _with_lines(text: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a text's lines, with the text split only once even if they are named inside a loop."""
+    return F.transform(F.array(F.split(text, "\n")), use)[0]

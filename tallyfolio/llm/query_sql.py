@@ -42,7 +42,7 @@ WITH lines AS (
 )
 SELECT doc_id,
        if(text IS NULL, NULL, coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT removed), '')) AS text,
-       count(line)::INT AS n_lines, (count(*) FILTER (removed))::INT AS n_removed
+       (count(*) FILTER (removed))::INT AS n_removed
 FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id, documents.text
 """

@@ -7,7 +7,9 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from tallyfolio.llm import line_dedup
 from tallyfolio.llm.line_dedup import dedup_lines, drop_repeated_lines
+from tallyfolio.llm.line_signatures import Jaccard, line_signatures
 from tallyfolio.llm.queries import deduplicated_lines
 from tallyfolio.llm.query_sql import DEDUPLICATED_LINES_SQL
 from tests.llm.support import ODD_TEXTS, documents, duckdb_result, prose
@@ -23,7 +25,7 @@ def by_comparison(texts: list[str | None], threshold: str) -> list[tuple]:
             if not (words and any(len(words & other) >= least * len(words | other) for other in earlier)):
                 kept.append(line)
             earlier.append(words)
-        result.append((doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)))
+        result.append((doc_id, text and "\n".join(kept), len(lines) - len(kept)))
     return result
 
 
@@ -42,10 +44,11 @@ def edited_lines(seed: int) -> list[str]:
     return ["\n".join(line() for _ in range(dice.randint(1, 8))) for _ in range(100)]
 
 
-@pytest.mark.parametrize(("threshold", "crowd", "slots"), [("0.8", 1000, 512), ("0.8", 8, 1), ("0.6", 40, 64)])
-def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, crowd, slots):
+@pytest.mark.parametrize(("threshold", "crowd", "bits"), [("0.8", 1000, 12), ("0.8", 8, 8), ("0.6", 40, 10)])
+def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, crowd, bits, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_GROWTH", 3)
     texts = [*ODD_TEXTS, *edited_lines(crowd)]
-    result = dedup_lines(documents(spark, texts), float(threshold), slots, crowd)
+    result = dedup_lines(documents(spark, texts), float(threshold), bits, crowd)
     assert rows_of(result.drop("document")) == by_comparison(texts, threshold)
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
@@ -54,9 +57,9 @@ def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, withou
     long = prose(1, 20_000)
     texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, "", long, f"x\n{long} y"]
     given = documents(spark, texts, repeated=[0]).withColumn("n_chars", F.lit(-1).cast("long"))
-    kept = drop_repeated_lines(given, rarity_slots=64)
+    kept = drop_repeated_lines(given, rarity_bits=8)
     assert kept.dtypes == given.dtypes
-    # Four of five words is just enough, and the last line of document 1 matches only lines that go or come late.
+    # Four of five words is just enough to match, and four of six is not.
     assert rows_of(kept, "doc_id", "text", "n_chars", "gone") == [
         *[(0, texts[0], -1, "gone")] * 2,
         (1, "b c d e f\n", 10, "gone"),
@@ -67,8 +70,13 @@ def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, withou
     ]
 
 
+def test_the_word_counts_are_looked_up_in_place_and_not_copied_into_each_line(spark):
+    plan = plan_of(line_signatures(documents(spark, ["a"]), Jaccard(0.8), rarity_bits=8))
+    assert "lambdafunction((Subquery" in plan and " AS masks" not in plan
+
+
 def test_an_empty_table_is_fine_but_a_threshold_of_zero_is_not(spark):
-    assert dedup_lines(documents(spark, []), rarity_slots=8).isEmpty()
+    assert dedup_lines(documents(spark, []), rarity_bits=8).isEmpty()
     with pytest.raises(ValueError):
         dedup_lines(documents(spark, []), threshold=0)
 
