@@ -10,6 +10,6 @@ FROM (
     EXCEPT SELECT 'rates', upper(currency_code) FROM extract_fx_rates
 )
 LEFT JOIN judged_responses
-    ON table_name = CASE list_name WHEN 'metadata' THEN 'metadata' WHEN 'prices' THEN 'price' ELSE 'fx' END || '_responses'
+    ON table_name = CASE list_name WHEN 'prices' THEN 'price' WHEN 'rates' THEN 'fx' ELSE list_name END || '_responses'
     AND if(list_name = 'rates', '', code) = ifnull(upper(ticker), '')
 GROUP BY list_name, code

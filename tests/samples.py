@@ -94,7 +94,7 @@ def price_rows(returns: Mapping[str, np.ndarray], last_day: str = "2025-12-31")
 
 
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
-    """The raw and the landed tables, with one ticker that has a third of the rows and as many kinds of dirt as they allow."""
+    """Raw and landed tables, with one ticker that has a third of the rows and as many kinds of dirt as they allow."""
     dice = random.Random(seed)
     currencies = {
         "HOT": "USD", "AAA": "EUR", "AAB": "GBP", "ÉCU": "CHF", "𝔸X": "USD", "ＡX": "USD", "": "JPY",

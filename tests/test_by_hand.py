@@ -39,7 +39,7 @@ def about(*rows: tuple) -> list:
 
 @pytest.fixture
 def lots(tables):
-    """A buys 20 units for 150 EUR and 10 for 300. B sells before it buys, and more. C is sold to exactly its first lot."""
+    """A buys 20 units for 150 EUR and 10 for 300. B sells before it buys, and more. C sells exactly one lot."""
     return tables(
         raw_transactions=trades("A", "USD", (1, 10, 10), (1, 20, 10), (2, 30, 10), (2, 40, -5), (3, 50, -19))
         + trades("B", "EUR", (1, 10, -4), (2, 6, 3))

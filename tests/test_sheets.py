@@ -15,14 +15,15 @@ from tests.support import Crash, crashing_after_write, rows_of
 def sheet_path(tmp_path) -> Path:
     path = tmp_path / "sheets" / "desk one" / "trades 100%.csv"
     path.parent.mkdir(parents=True)
-    path.write_text(f"﻿{HEADER}\n", encoding="utf-8")
+    path.write_text(f"\ufeff{HEADER}\n", encoding="utf-8")
     path.with_name("notes.txt").write_text(f"{HEADER}\n2026-01-05,NOTE,10,USD,1")
     return path
 
 
 @pytest.fixture
 def stored(warehouse) -> SheetTables:
-    return SheetTables(warehouse.table("ledger", SHEET_TRADES), warehouse.quarantine("lines"), warehouse.archive("files"))
+    ledger = warehouse.table("ledger", SHEET_TRADES)
+    return SheetTables(ledger, warehouse.quarantine("lines"), warehouse.archive("files"))
 
 
 @pytest.fixture
@@ -47,7 +48,7 @@ def test_each_trade_is_stored_once_though_the_sheet_grows_after_a_crash(sheets,
     for tickers in ("AB", "AB", ""):
         type_trades(sheet_path, *tickers)
         sheets.drain(stored)
-        assert sheet_path.read_text(encoding="utf-8") == f"﻿{HEADER}\n"
+        assert sheet_path.read_text(encoding="utf-8") == f"\ufeff{HEADER}\n"
     assert [tickers_of(stored.ledger.read_batch(load)) for load in (1, 2, 3, 4)] == ["AÉ", "AB", "AB", ""]
     assert tickers_of(inbox.parse_sheets(stored.archive.read())) == "AAABBÉ"
     assert len(list(sheet_path.parents[1].glob("_archive/*/*.csv"))) == 2
