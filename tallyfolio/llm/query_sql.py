@@ -54,7 +54,7 @@ WITH RECURSIVE usable AS (
 ), links AS (
     SELECT one.vec_id, other.vec_id AS partner
     FROM usable one JOIN usable other ON one.vec_id <> other.vec_id
-    WHERE CASE WHEN len(one.vector) = len(other.vector) THEN list_cosine_similarity(one.vector, other.vector) >= 0.95 END
+    WHERE if(len(one.vector) = len(other.vector), list_cosine_similarity(one.vector, other.vector), 0) >= 0.95
 ), reachable(vec_id, reached) AS (
     SELECT vec_id, vec_id FROM embeddings
     UNION SELECT reachable.vec_id, partner FROM reachable JOIN links ON links.vec_id = reached

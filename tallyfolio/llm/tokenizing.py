@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyfolio.llm.batches import WordMemo, cut_bytes, offsets_of, slice_bounds, text_bytes
+from tallyfolio.llm.batches import WordMemo, cut_bytes, slice_bounds, text_bytes
 
 _BYTES = np.arange(256)
 # Which UTF-8 bytes cannot start a white-space character. The four exceptions start the non-ASCII spaces.

@@ -53,7 +53,7 @@ def leaky_texts() -> dict[str, int | None]:
         " ".join(random.Random(0).sample(first, len(first))): None,
         "what is the time, too short": None,
     }
-    texts = {f"{prose(10 + n, 40 * n)} {copy} {prose(40 + n, 50)}": item for n, (copy, item) in enumerate(copies.items())}
+    texts = {f"{prose(10 + n, 40 * n)} {copy} {prose(40 + n, 50)}": copies[copy] for n, copy in enumerate(copies)}
     return texts | {f"{prose(9, 5000)} {ITEMS[1]}": 1, f"{ITEMS[1]} {prose(8, 200)} {ITEMS[1]}": 1}
 
 
@@ -91,7 +91,7 @@ def test_the_sample_corpus_leaks_exactly_where_a_search_finds_an_item(spark, sam
 
     def spaced(table: str) -> dict[int, str]:
         rows = pq.read_table(table_path(folder, table))
-        return {key: f" {' '.join(words_of(text))} " for key, text in zip(rows[0].to_pylist(), rows["text"].to_pylist())}
+        return {key.as_py(): f" {' '.join(words_of(text.as_py()))} " for key, text in zip(rows[0], rows["text"])}
 
     texts, items = spaced("documents"), spaced("benchmark")
     expected = sorted((doc_id, item_id) for doc_id in texts for item_id in items if items[item_id] in texts[doc_id])

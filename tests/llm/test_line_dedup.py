@@ -55,7 +55,8 @@ def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, c
 
 def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, without_broadcasts):
     long = prose(1, 20_000)
-    texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, "", long, f"x\n{long} y"]
+    texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, ""]
+    texts += [long, f"x\n{long} y"]
     given = documents(spark, texts, repeated=[0]).withColumn("n_chars", F.lit(-1).cast("long"))
     kept = drop_repeated_lines(given, rarity_bits=8)
     assert kept.dtypes == given.dtypes

@@ -15,7 +15,7 @@ from tallyfolio.sources.readers import table_path
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import plan_of, rows_of
 
-ONE, TWO, RANT = (", ".join(prose(seed + part, 12) for part in range(parts)) for seed, parts in ((0, 4), (9, 3), (20, 30)))
+ONE, TWO, RANT = (", ".join(prose(seed, 12) for seed in seeds) for seeds in (range(4), range(9, 12), range(20, 50)))
 LINKS = "".join(f'<li><a href="/{n}">{prose(n, 12)}, and more</a>' for n in range(30))
 
 PAGES = {

@@ -85,7 +85,8 @@ def test_an_empty_table_gives_no_sequences(spark):
 
 def test_the_sample_corpus_is_packed_whole_without_gaps(spark, sample_dir, ids_of):
     folder = sample_dir("sf0.001")
-    expected = {row["doc_id"]: ids_of(row["text"]) for row in pq.read_table(table_path(folder, "documents")).to_pylist()}
+    rows = pq.read_table(table_path(folder, "documents")).to_pylist()
+    expected = {row["doc_id"]: ids_of(row["text"]) for row in rows}
     pieces, filled, reached = packed_pieces(spark, folder).collect(), defaultdict(int), defaultdict(int)
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id]

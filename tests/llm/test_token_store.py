@@ -1,7 +1,6 @@
 """Tokenising, the Elias-Fano code and the token store, by exact round trips."""
 
 import zlib
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from tallyfolio.sources.readers import table_path
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import rows_of, session_settings
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'0²", "  ", "s", "Word", "é", "e\u0301", "Σ", "İ", "語", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0\u2003\u3000.,!'0²", "  "]
+FRAGMENTS += ["s", "Word", "é", "e\u0301", "Σ", "İ", "語", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join))
 
 

@@ -59,7 +59,8 @@ def test_margins_equal_the_sum_over_landmarks_and_separate_the_examples():
     kernel, words, signs = SubsequenceKernel(), pa.array(WORDS), np.array([-1, -1, 1, 1, -1, -1, -1, 1])
     machine = KernelMachine.fit(kernel, words, signs, np.full(len(signs), 10.0), words[:5])
     margins = Margins(machine)(words)
-    np.testing.assert_allclose(margins, kernel.matrix(words, words[:5]) @ machine.coefficients + machine.bias, atol=1e-5)
+    by_landmarks = kernel.matrix(words, words[:5]) @ machine.coefficients + machine.bias
+    np.testing.assert_allclose(margins, by_landmarks, atol=1e-5)
     assert (np.sign(margins) == signs).all()
 
 
