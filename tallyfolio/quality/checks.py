@@ -72,17 +72,17 @@ def counted_keys(rows: DataFrame, parents: Mapping[str, DataFrame], measures: Ma
     ``parents`` maps each key column to its dimension. All keys are counted in one pass over the rows, and
     only their distinct values meet the dimensions.
     """
-    columns, measures = list(parents), {"key_rows": F.count("*"), **measures}
-    grouped = rows.withColumns({f"key_{column}": F.col(column) for column in columns}).groupingSets(
-        [[f"key_{column}"] for column in columns], *(f"key_{column}" for column in columns)
-    )
-    counted = grouped.agg(*(measure.alias(name) for name, measure in measures.items()))
-    as_text = counted.select(*measures, *(F.col(f"key_{column}").cast("string").alias(column) for column in columns))
+    # Grouping by copies leaves the measures a view of the real columns in every grouping set.
+    copies = {f"key_{column}": F.col(column) for column in parents}
+    name = F.coalesce(*(F.when(F.grouping(key) == 0, column) for key, column in zip(copies, parents)))
+    measures = {"column_name": name, "key_rows": F.count("*"), **measures}
+    grouped = rows.withColumns(copies).groupingSets([[key] for key in copies], *copies)
+    counted = grouped.agg(*(measure.alias(label) for label, measure in measures.items()))
+    keys = counted.select(*measures, F.coalesce(*(F.col(key).cast("string") for key in copies)).alias("value"))
     known = union_all(
         parent.selectExpr(f"'{column}' AS column_name", f"string({column}) AS value", "true AS is_known")
         for column, parent in parents.items()
     )
-    keys = as_text.unpivot(list(measures), columns, "column_name", "value")
     keys = keys.join(known.distinct(), ["column_name", "value"], "left")
     return keys.withColumn("is_orphan", F.expr("value IS NOT NULL AND is_known IS NULL")).drop("is_known")
 

@@ -61,6 +61,7 @@ def test_every_check_can_fail(spoiled_relations):
     results = suite.run_checks(spoiled_relations, SMALL_AS_OF)
     assert len(results) == 81
     assert [result for result in results if not result.failures] == []
+    assert {result.failures for result in results if result.check_name in ("relationships", "not_future")} == {1}
     assert {row[1:] for row in rows_of(suite.orphan_report(spoiled_relations))} == {
         (column, BAD_VALUES[column], 1) for column in ("date_id", "ticker_id", "currency_code")
     }
