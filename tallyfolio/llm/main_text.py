@@ -91,8 +91,8 @@ class _TreeScores:
         return element.tag not in _PARAGRAPHS | _CELLS and self.link_density(element) >= _MENU_LINK_DENSITY
 
     def score(self, element: Element) -> float:
-        is_content = element.tag in _CONTENT_TAGS or element.names & _CONTENT_NAMES
-        return self._points[element] * (1 - self.link_density(element)) * (_CONTENT_FACTOR if is_content else 1)
+        factor = _CONTENT_FACTOR if _is_content(element) else 1
+        return factor * self._points[element] * (1 - self.link_density(element))
 
     def best_with_siblings(self) -> set[Element]:
         best = max((element for element in self._elements if element in self._points), key=self.score, default=None)
@@ -119,30 +119,43 @@ class _TreeScores:
             return False
         if best.tag in _CONTENT_TAGS:
             return sibling.tag == "h1" or (sibling.tag == best.tag and self.score(sibling) >= bar)
-        return sibling.tag in _RUNNING_TEXT or self.score(sibling) >= bar
+        return sibling.tag in _RUNNING_TEXT or _is_header(sibling) or self.score(sibling) >= bar
 
 
 def _furniture(elements: list[Element]) -> set[Element]:
     """Menus, adverts, comments and the like. A wrapper around the page's content is none, whatever it is called."""
     marked = {element for element in elements if element.tag in _FURNITURE_TAGS or element.names & _FURNITURE_NAMES}
     furniture = _with_descendants(elements, marked)
-    contents = [element for element in elements if element.tag in _CONTENT_TAGS]
+    beyond_doubt = _with_descendants(elements, set(filter(_is_never_a_wrapper, marked)))
+    contents = [element for element in elements if _is_content(element) and element not in beyond_doubt]
     if not contents or not furniture.issuperset(contents):
         return furniture
-    wrappers, element = set(), contents[0]
-    while element:
-        wrappers.add(element)
-        element = _container(element)
-    if any(wrapper.tag in _FURNITURE_TAGS - {"form"} or wrapper.names & _COMMENT_NAMES for wrapper in wrappers):
-        return furniture
-    return _with_descendants(elements, marked - wrappers)
+    wrapper = min(contents, key=lambda element: element.tag not in _CONTENT_TAGS)
+    while wrapper:
+        marked.discard(wrapper)
+        wrapper = _container(wrapper)
+    return _with_descendants(elements, marked)
+
+
+def _is_content(element: Element) -> bool:
+    is_named_so = element.names & _CONTENT_NAMES and not element.names & _FURNITURE_NAMES
+    return element.tag in _CONTENT_TAGS or bool(is_named_so)
+
+
+def _is_never_a_wrapper(element: Element) -> bool:
+    return (element.tag in _FURNITURE_TAGS and element.tag != "form") or bool(element.names & _COMMENT_NAMES)
+
+
+def _is_header(element: Element) -> bool:
+    return element.tag == "header" or "header" in element.names
 
 
 def _is_headline(element: Element, furniture: set[Element]) -> bool:
     """Whether this is the heading in an article's own header, which unlike the rest of that belongs to the text."""
     header = _container(element)
-    article = header and header.tag == "header" and _container(header)
-    return bool(article) and element.tag in _HEADINGS and article.tag == "article" and article not in furniture
+    if element.tag not in _HEADINGS or not _is_header(header):
+        return False
+    return _is_content(_container(header)) and _container(header) not in furniture
 
 
 def _with_descendants(elements: list[Element], roots: set[Element]) -> set[Element]:

@@ -44,6 +44,12 @@ PAGES = {
         f'<form><div class="has-sidebar"><article><p>{ONE}</article><div class="sidebar">{RANT}</div></div></form>',
         ONE,
     ),
+    "class names in place of tags": (
+        f"""<div class="layout sidebar-left"><div class="post"><div class="entry-header"><h1>Title</h1>By me</div>
+        <div class="entry-content"><p>{ONE}<p>{TWO}</div><ol class="comment-list"><li><div class="content">{RANT}</ol>
+        </div><div id="sidebar"><p>{RANT}</div></div>""",
+        f"Title {ONE} {TWO}",
+    ),
     "references, white space and inline markup": (
         "<p> a&nbsp;&amp;\n\tb<br>c<b>d<i>e</b>f</i> &#233;&lt;p&gt;<!-- <p>no</p> --><span hidden>no</span>",
         "a & b cdef é<p>",
