@@ -59,7 +59,7 @@ def drop_repeated_lines(documents: DataFrame, threshold: float = 0.8, rarity_bit
 
 def _later_matches(documents: DataFrame, jaccard: Jaccard, rarity_bits: int, crowd: int) -> DataFrame:
     """The ``LINE`` of each line that matches an earlier one. A line may be listed repeatedly."""
-    signatures = materialize(line_signatures(documents, jaccard, rarity_bits))
+    signatures = materialize(line_signatures(documents, jaccard, rarity_bits)).where("size > 0")
 
     # Lines with equal sets are settled by their digest, and only the first of them goes on.
     firsts = signatures.groupBy(*DIGEST).agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("count"))
@@ -85,9 +85,11 @@ def _contested_entries(signatures: DataFrame, jaccard: Jaccard, crowd: int) -> D
     sampled = entries(signatures.where(F.xxhash64(*LINE) % stride == 0))
     estimates = sampled.groupBy("token").agg((F.count("*") * stride).alias("count"))
     hot = Lookup(estimates.where(F.col("count") >= crowd), ["token"])
-    crowded, others = (hot.join(entries(signatures), how, [], hot.table) for how in ("left_semi", "left_anti"))
-    # With the columns in their original order, Spark sees that both sides can read one shuffle.
-    others = others.select(sampled.columns)
+    reach = jaccard.reach(F.col("size"), F.col("position"))
+    crowded, others = (
+        hot.join(entries(signatures), how, key_counts=hot.table).withColumn("reach", reach).drop("position")
+        for how in ("left_semi", "left_anti")
+    )
     is_other_line = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
     meets = (F.col("a.token") == F.col("b.token")) & jaccard.may_match("a", "b") & is_other_line
     return materialize(others.alias("a").join(others.alias("b"), meets, "left_semi").unionByName(crowded))

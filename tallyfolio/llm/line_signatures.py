@@ -8,18 +8,19 @@ Spark interprets the body of an array function step by step for every element, s
 """
 
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.frames import with_computed
 from tallyfolio.llm.corpus import digest
 
 LINE = ["doc_id", "line_no"]
 BITMAPS = ["bits_a", "bits_b"]
 # Guards the rounding of products such as 0.8 * 15, always in the direction that keeps a pair.
-_SLACK = 1e-9
+_SLACK = 1e-7
 _LEVEL_SHIFT = 56
+_HEAD_FACTOR = 1.8
 
 
 def word_set(line: Column) -> Column:
@@ -42,49 +43,57 @@ class Jaccard:
     def matches(self, one: Column, other: Column) -> Column:
         return F.array_size(F.array_intersect(one, other)) >= self._overlap(F.array_size(one), F.array_size(other))
 
+    def prefix_size(self, size: Column) -> Column:
+        """The prefix filter: a match shares one of this many first words."""
+        return (size - F.ceil(size * self.threshold - _SLACK) + 1).cast("int")
+
+    def reach(self, size: Column, position: Column) -> Column:
+        """The largest line that can match, if the first shared word is at this position and only the rest can overlap.
+
+        At position 0 this is the length filter, and further on the positional filter.
+        """
+        return F.floor((size - position) * (1 + 1 / self.threshold) + _SLACK) - size
+
+    def head_size(self, size: Column) -> Column:
+        share = ceil(_HEAD_FACTOR * (1 - self.threshold) * 64)
+        return F.least(size, F.shiftright(size * F.lit(share).cast("long"), 6) + 4)
+
     def may_match(self, one: str, other: str) -> Column:
-        """The filters on two aliased signatures that meet at a ``position`` of their prefixes. They lose no match."""
+        """The filters on two aliased signatures that meet at a word, each with its ``reach``. They lose no match."""
         sizes = [F.col(f"{side}.size") for side in (one, other)]
-        overlap = self._overlap(*sizes)
-        length_filter = F.least(*sizes) >= overlap
-        # If this is the first word that they share, only those from here on can overlap.
-        positional_filter = F.least(*(F.expr(f"{side}.size - {side}.position") for side in (one, other))) >= overlap
 
         def shared_at_most(side: str, against: str) -> Column:
-            unmatched = (F.expr(f"bit_count({side}.{name} & ~{against}.{name})") for name in BITMAPS)
-            return self.head_size(F.col(f"{side}.size")) - sum(unmatched)
+            unmatched = [f"bit_count({side}.{name} & ~{against}.{name})" for name in BITMAPS]
+            return self.head_size(F.col(f"{side}.size")) - F.expr(" + ".join(unmatched))
 
         in_heads = F.least(shared_at_most(one, other), shared_at_most(other, one))
         beyond_heads = F.greatest(*(size - self.head_size(size) for size in sizes))
-        return length_filter & positional_filter & (in_heads + beyond_heads >= overlap)
-
-    def prefix_size(self, size: Column) -> Column:
-        return (size - F.ceil(size * self.threshold - _SLACK) + 1).cast("int")
-
-    def head_size(self, size: Column) -> Column:
-        return F.least(size, (size * (1.6 * (1 - self.threshold))).cast("int") + 4)
+        within_reach = F.expr(f"(({one}.reach - {other}.size) | ({other}.reach - {one}.size)) >= 0")
+        return within_reach & (in_heads + beyond_heads >= self._overlap(*sizes))
 
     def _overlap(self, one_size: Column, other_size: Column) -> Column:
         return (one_size + other_size) * (self.threshold / (1 + self.threshold)) - _SLACK
 
 
 def line_signatures(documents: DataFrame, jaccard: Jaccard, rarity_bits: int) -> DataFrame:
-    """For each line with words: ``LINE``, the digest of its set, its ``size``, its ``prefix`` and ``BITMAPS``."""
+    """For each line: ``LINE``, the digest of its set of words, their ``size``, its ``prefix`` and ``BITMAPS``."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = with_computed(lines, words=word_set(F.col("line"))).where("size(words) > 0")
     lines = lines.withColumn("masks", _rarity_masks(documents, rarity_bits))
-    keys = F.transform("words", lambda word: F.col("masks")[_slot(word, rarity_bits)].bitwiseXOR(word))
-    lines = with_computed(lines.select(*LINE, F.sort_array(keys).alias("sorted")), tokens=F.col("sorted"))
+
+    def sort_key(word: Column) -> Column:
+        # No mask is null. Spark sorts far faster once it knows that.
+        return F.coalesce(F.col("masks")[_slot(word, rarity_bits)].bitwiseXOR(word), F.lit(0).cast("long"))
+
+    lines = lines.select(*LINE, F.sort_array(F.transform(word_set(F.col("line")), sort_key)).alias("tokens"))
 
     size = F.array_size("tokens")
-    head = F.transform(F.slice("tokens", 1, jaccard.head_size(size)), lambda token: F.hash(token))
-    lines = with_computed(lines.select(*LINE, *digest("tokens"), size.alias("size"), head.alias("h")), head=F.col("h"))
+    head = F.transform(F.slice("tokens", 1, jaccard.head_size(size).cast("int")), lambda token: F.hash(token))
+    lines = lines.select(*LINE, *digest("tokens"), size.alias("size"), head.alias("head"))
     bitmaps = {
         name: F.expr(f"aggregate(head, 0L, (bits, token) -> if(token {half} 0, bits | shiftleft(1L, token), bits))")
         for name, half in zip(BITMAPS, ("<", ">="))
     }
-    prefix = F.slice("head", 1, jaccard.prefix_size(F.col("size")))
-    return lines.withColumns({"prefix": prefix, **bitmaps}).drop("h", "head")
+    return lines.withColumns({"prefix": F.slice("head", 1, jaccard.prefix_size(F.col("size"))), **bitmaps}).drop("head")
 
 
 def _rarity_masks(documents: DataFrame, bits: int) -> Column:

@@ -73,7 +73,7 @@ def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, withou
 
 def test_the_word_counts_are_looked_up_in_place_and_not_copied_into_each_line(spark):
     plan = plan_of(line_signatures(documents(spark, ["a"]), Jaccard(0.8), rarity_bits=8))
-    assert "lambdafunction((Subquery" in plan and " AS masks" not in plan
+    assert "lambdafunction(coalesce((Subquery" in plan and " AS masks" not in plan
 
 
 def test_an_empty_table_is_fine_but_a_threshold_of_zero_is_not(spark):
