@@ -35,14 +35,16 @@ _ALIGNMENT = ("doc_id", "item_id", "item_words", "score", "end_word")
 class Sensitivity:
     """What counts as a seed and as a leak.
 
-    A run of ``seed_words`` words is a seed if its chance from the word frequencies is at most ``max_seed_chance``,
-    or if it is among the ``rarest_share`` of its item. An alignment is a leak if it reaches ``min_similarity`` of
-    the item's score against itself, or else the score of ``enough_words`` verbatim words. It must also reach that
-    of ``least_words``, or of the whole item if that is shorter.
+    A run of ``seed_words`` words is a seed if its chance from the word frequencies is at most ``max_seed_chance``
+    and the benchmark uses it at most ``max_seed_uses`` times. The ``rarest_share`` of each item's runs are seeds in
+    any case. An alignment is a leak if it reaches ``min_similarity`` of the item's score against itself, or else the
+    score of ``enough_words`` verbatim words. It must also reach that of ``least_words``, or of the whole item if
+    that is shorter.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
+    max_seed_uses: int = 20
     rarest_share: float = 0.25
     min_similarity: float = 0.5
     least_words: int = 7
@@ -117,6 +119,9 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
 
     frequency = F.greatest("count", F.lit(0.5)) / total
     grams = counts.join(grams).groupBy(*keys).agg(F.product(frequency).alias("chance"))
+    # Wording that many items share, such as an instruction, points to none of them in particular.
+    is_shared = F.count("*").over(Window.partitionBy("seed")) > sensitivity.max_seed_uses
+    grams = grams.withColumn("chance", F.when(is_shared, 1.0).otherwise(F.col("chance")))
     rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("chance"))
     is_rare = (F.col("chance") <= sensitivity.max_seed_chance) | (F.col("rank") <= sensitivity.rarest_share)
     rare = grams.withColumn("rank", rank).where(is_rare)

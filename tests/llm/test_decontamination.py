@@ -81,6 +81,13 @@ def test_an_edited_copy_is_found_though_most_of_the_corpus_repeats_it(spark, wit
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(len(ODD_TEXTS) + 1)]
 
 
+def test_an_instruction_that_many_items_share_is_no_leak_but_a_much_repeated_item_is(spark):
+    instruction, repeated = prose(6, 20), prose(7, 20)
+    items = [*(f"{instruction} {prose(100 + n, 15)}" for n in range(30)), *[repeated] * 30]
+    leaks = find_leaks(documents(spark, [instruction, items[4], repeated]), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id") == [(1, 4), *((2, item_id) for item_id in range(30, 60))]
+
+
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), (ITEMS, [])], ids=["no documents", "no items"])
 def test_empty_tables_have_no_leaks(spark, texts, items):
     assert find_leaks(documents(spark, texts), benchmark(spark, items)).isEmpty()
