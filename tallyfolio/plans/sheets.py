@@ -5,7 +5,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyfolio.concurrency import run_together
@@ -69,8 +69,10 @@ class RunningSheets:
         """Take a new reading, and return its number. They count from 1."""
         number = self.last_reading() + 1
         moved = [(int(name.removesuffix(".csv")),) for name in self._archive(number - 1).children()]
-        cleared = self._readings.read().join(small_frame(self._spark, moved, "file_id long"), "file_id").select("path")
-        waiting = self._readings.read().join(cleared, "path", "left_anti")
+        cleared = self._readings.read().join(small_frame(self._spark, moved, "file_id long"), "file_id")
+        for sheet in cleared.select("path", "header").toLocalIterator():
+            self._start_afresh(sheet)
+        waiting = self._readings.read().join(cleared.select("path"), "path", "left_anti")
         self._readings.replace(waiting.unionByName(self._new_lines(waiting, number)), number)
         return number
 
@@ -98,16 +100,25 @@ class RunningSheets:
         """Clear the sheets, once all ``deliveries`` are stored. One that has grown since waits for the next reading."""
         archive = self._archive(self.last_reading())
         for sheet in _furthest(self._readings.read()).toLocalIterator():
-            parent, name = unquote(sheet.path).rsplit("/", 1)
-            folder, kept = Folder(self._spark, parent), f"{sheet.file_id}.csv"
+            (folder, name), kept = self._locate(sheet), f"{sheet.file_id}.csv"
             if folder.file_size(name) != sheet.size or (archive / kept).exists():
                 continue
             (folder / name).move_to(archive.create() / kept)
             if archive.file_size(kept) == sheet.size:
-                folder.create_editable(name, sheet.header)
+                self._start_afresh(sheet)
             else:
                 (archive / kept).move_to(folder / name)
 
+    def _start_afresh(self, sheet: Row) -> None:
+        """Put the header where a sheet was, unless that has been done."""
+        folder, name = self._locate(sheet)
+        if folder.file_size(name) is None:
+            folder.create_editable(name, sheet.header)
+
+    def _locate(self, sheet: Row) -> tuple[Folder, str]:
+        parent, name = unquote(sheet.path).rsplit("/", 1)
+        return Folder(self._spark, parent), name
+
     def _new_lines(self, waiting: DataFrame, number: int) -> DataFrame:
         files = self._spark.read.load(self._folder.path, "binaryFile", pathGlobFilter="*.csv", recursiveFileLookup=True)
         files = files.selectExpr("_metadata.file_path AS path", "modificationTime", "content AS bytes")

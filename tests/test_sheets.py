@@ -1,12 +1,14 @@
 """Sheets that stay in use give each typed trade to the ledger once. All trades are made up."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
 from tallyfolio.plans.sheets import RunningSheets, SheetTables
 from tallyfolio.sources import inbox
 from tallyfolio.sources.schemas import SHEET_TRADES
+from tallyfolio.storage.folders import Folder
 from tests.samples import HEADER
 from tests.support import Crash, crashing_after_write, rows_of
 
@@ -54,6 +56,14 @@ def test_each_trade_is_stored_once_though_the_sheet_grows_after_a_crash(sheets,
     assert len(list(sheet_path.parents[1].glob("_archive/*/*.csv"))) == 2
 
 
+def test_a_sheet_that_was_moved_but_not_replaced_comes_back(sheets, stored, sheet_path):
+    type_trades(sheet_path, "A")
+    with mock.patch.object(Folder, "create_editable", side_effect=Crash), pytest.raises(Crash):
+        sheets.drain(stored)
+    sheets.drain(stored)
+    assert tickers_of(stored.ledger.read()) == "A" and sheet_path.read_text(encoding="utf-8-sig") == f"{HEADER}\n"
+
+
 def test_a_sheet_typed_into_during_a_load_is_left_for_the_next(sheets, stored, sheet_path):
     type_trades(sheet_path, "A")
     sheets.drain(stored, on_step=lambda _: type_trades(sheet_path, "B"))
