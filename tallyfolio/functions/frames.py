@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import cache, reduce
+from threading import Lock
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,15 @@ from pyspark.sql.types import StructType
 
 
 class LazyFrames(Mapping[str, DataFrame]):
-    """Frames by name, each defined when it is first asked for. Defining one lists files and analyses a plan."""
+    """Frames by name, each defined once, when a thread first asks for it. That may list files or even run a job."""
 
     def __init__(self, definitions: Mapping[str, Callable[[], DataFrame]]):
         self._definitions = {name: cache(define) for name, define in definitions.items()}
+        self._locks = {name: Lock() for name in definitions}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._definitions[name]()
+        with self._locks[name]:
+            return self._definitions[name]()
 
     def __contains__(self, name: object) -> bool:
         return name in self._definitions

@@ -7,11 +7,11 @@ accepted rows, passing any columns beyond the raw ones through. Both work on str
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.concurrency import run_for_each
 from tallyfolio.functions.dates import parse_day, parse_leading_day, parse_typed_day
 from tallyfolio.functions.frames import LazyFrames, with_computed
 from tallyfolio.functions.keys import file_row, row_id
@@ -145,10 +145,10 @@ class Staged:
         return relations
 
 
-def stage_once(raw: Mapping[str, DataFrame]) -> tuple[Staged, dict[str, DataFrame]]:
+def stage_once(raw: Mapping[str, DataFrame]) -> tuple[Staged, Mapping[str, DataFrame]]:
     """The staged tables and the ``rejected_rows`` of each raw one, for a job that reads them many times.
 
-    The ledger and the price log are parsed once, into typed rows in scratch space that feed everything else.
+    The ledger and the price log are parsed once, on first use, into typed rows in scratch space that feed all else.
     """
     large = {
         RAW_TRADES: (raw[RAW_TRADES].withColumn("origin", file_row()), [*_TRADE_COLUMNS, "origin"]),
@@ -160,12 +160,24 @@ def stage_once(raw: Mapping[str, DataFrame]) -> tuple[Staged, dict[str, DataFram
         rejected = f"if(reason IS NULL, NULL, struct({', '.join(SCHEMAS[table].names)}, reason)) AS rejected"
         return materialize(_JUDGES[table](rows).selectExpr(*columns, "reason IS NULL AS accepted", rejected))
 
-    parsed, direct = run_for_each(raw[RAW_TRADES].sparkSession, parse, large), Staged.from_raw(raw)
-    trades, prices = (parsed[table].where("accepted").drop("accepted", "rejected") for table in large)
-    frames = {"trades": trades.drop("origin"), "identified_trades": _identified(trades), "prices": prices}
-    rejects = {table: rejected_rows(table, raw[table]) for table in (RAW_RATES, RAW_METADATA)}
-    rejects |= {table: rows.where("NOT accepted").select("rejected.*") for table, rows in parsed.items()}
-    return Staged(frames | {"rates": direct.rates, "metadata": direct.metadata}), rejects
+    parsed, direct = LazyFrames({table: partial(parse, table) for table in large}), Staged.from_raw(raw)
+
+    def accepted(table: str) -> DataFrame:
+        return parsed[table].where("accepted").drop("accepted", "rejected")
+
+    def rejects(table: str) -> DataFrame:
+        if table in large:
+            return parsed[table].where("NOT accepted").select("rejected.*")
+        return rejected_rows(table, raw[table])
+
+    definitions = {
+        "trades": lambda: accepted(RAW_TRADES).drop("origin"),
+        "identified_trades": lambda: _identified(accepted(RAW_TRADES)),
+        "prices": lambda: accepted(RAW_PRICES),
+        "rates": lambda: direct.rates,
+        "metadata": lambda: direct.metadata,
+    }
+    return Staged(LazyFrames(definitions)), LazyFrames({table: partial(rejects, table) for table in _JUDGES})
 
 
 def _identified(trades: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The transform-and-test jobs. They build the same six marts and differ in how they treat bad data."""
 
 import logging
+from collections import ChainMap
 from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
@@ -44,7 +45,7 @@ def build_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date)
     Staged.from_raw(raw).create_views()
     with scratch_scope(warehouse.spark):
         staged, rejects = stage_once(raw)
-        inputs = {**raw_relations(raw, rejects), **staged.relations()}
+        inputs = ChainMap(raw_relations(raw, rejects), staged.relations())
         return _build(warehouse, Portfolio(warehouse.spark, staged, as_of), inputs, rejects)
 
 
@@ -53,7 +54,7 @@ def build_screened(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: da
     with scratch_scope(warehouse.spark):
         staged, rejects = stage_once(raw)
         kept, set_aside = screen(staged, as_of)
-        return _build(warehouse, Portfolio(warehouse.spark, kept, as_of), kept.relations(), rejects | set_aside)
+        return _build(warehouse, Portfolio(warehouse.spark, kept, as_of), kept.relations(), {**rejects, **set_aside})
 
 
 def build_gated(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date) -> DataFrame:
@@ -115,11 +116,11 @@ def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quaran
         portfolio.prepare()
         return run_checks(run_for_each(spark, store, MARTS), portfolio.as_of)
 
-    mart_results, input_results, *_ = run_together(
+    mart_results, input_results, _ = run_together(
         spark,
         store_and_check_marts,
         partial(run_checks, inputs, portfolio.as_of),
-        *(partial(build.store, f"quarantine/{name}", rows) for name, rows in quarantine.items()),
+        partial(run_for_each, spark, lambda name: build.store(f"quarantine/{name}", quarantine[name]), quarantine),
     )
     results = input_results + mart_results
     build.store(QUALITY_REPORT, report_frame(spark, results))

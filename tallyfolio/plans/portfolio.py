@@ -48,6 +48,11 @@ class Portfolio:
         """The ledger reduced to one row per ticker, currency and date."""
         return materialize(valuation.trade_days(self.staged.trades))
 
+    @cached_property
+    def first_trades(self) -> DataFrame:
+        """The first date of each ticker and currency, which is all that the dimensions need of the ledger."""
+        return materialize(self.staged.trades.groupBy("ticker", "currency_code").agg(F.min("date").alias("date")))
+
     @cached_property
     def closes(self) -> DataFrame:
         """The price log reduced to one price per ticker and date."""
@@ -159,7 +164,7 @@ class Portfolio:
         return getattr(self, name)()
 
     def dim_assets(self) -> DataFrame:
-        return dimensions.asset_dimension(dimensions.traded_pairs(self._trades()), self.staged.metadata)
+        return dimensions.asset_dimension(dimensions.traded_pairs(self._traded()), self.staged.metadata)
 
     def dim_date(self) -> DataFrame:
         last_day = self.spark.range(1, numPartitions=1).select(F.lit(self.as_of).alias("last_day"))
@@ -173,7 +178,7 @@ class Portfolio:
         return facts.price_facts(self.daily_prices())
 
     def fact_fx_rates(self) -> DataFrame:
-        self.compute("rates", "trade_days")
+        self.compute("rates", "first_day" if self._has("trade_days") else "first_trades")
         currencies = self._from_first_day(self.dim_assets().select("currency_code").distinct())
         return facts.rate_facts(self.rates.join(facts.day_grid(currencies, self.as_of)))
 
@@ -187,6 +192,9 @@ class Portfolio:
         """``trade_days`` if that has been computed, else the single trades: one pass does not pay for it."""
         return self.trade_days if self._has("trade_days") else self.staged.trades
 
+    def _traded(self) -> DataFrame:
+        return self.first_trades if self._has("first_trades") else self._trades()
+
     def _trade_counts(self) -> DataFrame | None:
         """Counts of each ticker's trades, if they can be had without reading the ledger again."""
         return self.trade_days.selectExpr("ticker", "trades AS count") if self._has("trade_days") else None
@@ -196,7 +204,7 @@ class Portfolio:
         return self.closes if self._has("closes") else self.staged.prices
 
     def _dated_inputs(self) -> list[DataFrame]:
-        return [self._trades(), self._prices(), self.staged.rates]
+        return [self._traded(), self._prices(), self.staged.rates]
 
     def _from_first_day(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("first_day", F.lit(self.first_day).cast("date")).where("first_day IS NOT NULL")

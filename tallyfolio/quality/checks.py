@@ -10,7 +10,6 @@ from tallyfolio.functions.dates import date_id
 from tallyfolio.functions.frames import union_all
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.settings import UNIT_TOLERANCE
-from tallyfolio.storage.scratch import materialize
 
 
 def is_negative(column: str) -> Column:
@@ -48,22 +47,19 @@ def repeated_combinations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def count_repeated_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
-    """For each key, how many of its non-null values occur more than once.
-
-    Only 64-bit hashes are shuffled. The values themselves are compared just where hashes coincide.
-    """
-
-    def hashed(place: int) -> Column:
-        return F.when(keys[place].isNotNull(), F.xxhash64(F.lit(place), keys[place])).alias("hash")
-
-    places = range(len(keys))
-    hashes = rows.select(F.explode(F.array(*map(hashed, places))).alias("hash")).dropna()
-    shared = materialize(hashes.groupBy("hash").count().where("count > 1"))
-    if shared.isEmpty():
-        return [0] * len(keys)
-    values = union_all(rows.select(hashed(place), keys[place].alias(f"key_{place}")) for place in places)
-    suspects = Lookup(shared, ["hash"]).join(values, "left_semi", key_counts=shared)
-    return list(repeated_combinations(suspects, suspects.columns).agg(*(F.count(f"key_{n}") for n in places)).first())
+    """For each key, how many of its non-null values occur more than once."""
+    values = union_all(rows.select(key.alias(f"key_{place}")) for place, key in enumerate(keys))
+    return list(repeated_combinations(values, values.columns).agg(*map(F.count, values.columns)).first())
+
+
+def count_repeated_ids(rows: DataFrame, row_id: Column) -> int:
+    """``count_repeated_keys`` for a large table. Only 64-bit hashes are shuffled, and ids only where those coincide."""
+    hashed = rows.where(row_id.isNotNull()).select(row_id.alias("id"), F.xxhash64(row_id).alias("hash"))
+    shared = hashed.groupBy("hash").count().where("count > 1")
+    if not shared.count():
+        return 0
+    suspects = Lookup(shared, ["hash"])
+    return count_repeated_keys(suspects.join(hashed, "left_semi", key_counts=suspects.table), [F.col("id")])[0]
 
 
 def counted_keys(rows: DataFrame, parents: Mapping[str, DataFrame], measures: Mapping[str, Column]) -> DataFrame:

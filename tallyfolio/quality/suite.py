@@ -3,6 +3,7 @@
 Everything here takes ``relations``, a mapping from relation name to DataFrame.
 """
 
+from collections import ChainMap
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -91,7 +92,7 @@ def raw_relations(raw: Relations, rejects: Relations) -> Relations:
     """The raw tables for ``run_checks``. Staging rejects every row with a null, so where a table is checked for
     nothing else, its few rejects can stand in for it.
     """
-    return {name: rejects[name] if RULES[name] == Rules(RULES[name].required) else raw[name] for name in raw}
+    return ChainMap({name: raw[name] for name in raw if RULES[name] != Rules(RULES[name].required)}, rejects)
 
 
 def run_checks(relations: Relations, as_of: date, names: Iterable[str] | None = None) -> list[CheckResult]:
@@ -99,10 +100,13 @@ def run_checks(relations: Relations, as_of: date, names: Iterable[str] | None =
 
     A relation's row checks and foreign keys share one scan, its unique keys another, and all scans run side by side.
     """
-    spark = next(iter(relations.values())).sparkSession
-    names = relations if names is None else names
-    scans = [scan for name in names for scan in _scans(name, relations, as_of)]
-    return [result for results in run_together(spark, *scans) for result in results]
+    spark = SparkSession.active()
+
+    def check(name: str) -> list[list[CheckResult]]:
+        return run_together(spark, *_scans(name, relations, as_of))
+
+    checked = run_for_each(spark, check, relations if names is None else names)
+    return [result for scans in checked.values() for results in scans for result in results]
 
 
 def all_passed(results: Iterable[CheckResult]) -> bool:
@@ -209,7 +213,11 @@ def _count_rows_and_orphans(
 
 
 def _count_repeats(name: str, rows: DataFrame, keys: Mapping[tuple[str, str], Column]) -> list[CheckResult]:
-    counts = checks.count_repeated_keys(rows, list(keys.values()))
+    is_fact_table = bool(RULES[name].foreign_keys)
+    if is_fact_table:
+        counts = [checks.count_repeated_ids(rows, key) for key in keys.values()]
+    else:
+        counts = checks.count_repeated_keys(rows, list(keys.values()))
     return [CheckResult(name, *check, count) for check, count in zip(keys, counts)]
 
 

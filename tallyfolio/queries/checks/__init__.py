@@ -1,5 +1,6 @@
 """The declared data checks, one kind at a time and as a whole."""
 
+from collections import ChainMap
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ def quality_report(spark: SparkSession, data_dir: str, output_dir: str | None =
     raw = read_tables(spark, data_dir, RAW_TABLES)
     with scratch_scope(spark):
         staged, rejects = stage_once(raw)
-        inputs, portfolio = {**suite.raw_relations(raw, rejects), **staged.relations()}, Portfolio(spark, staged, as_of)
+        inputs = ChainMap(suite.raw_relations(raw, rejects), staged.relations())
+        portfolio = Portfolio(spark, staged, as_of)
         input_results, mart_results = run_together(
             spark, lambda: suite.run_checks(inputs, as_of), lambda: suite.run_checks(_marts(portfolio), as_of)
         )

@@ -14,6 +14,8 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": "512k",
     # A build compiles several hundred stages, most of which the next build needs again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a writer open for each month, the daily marts need no sort on their way to disk.
+    "spark.sql.maxConcurrentOutputFileWriters": "36",
     # Recording the Python call site of every column costs more than planning the query does.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
