@@ -36,7 +36,7 @@ def test_fingerprints_follow_their_definition(text):
 def test_anchors_bring_every_close_pair_together_exactly_once(spark, check_bits, distance):
     dice = random.Random(2)
     centres = [0, 2**64 - 1, dice.getrandbits(64)]
-    bits = [0, 1, 30, 31, 32, 61, 62, 63, *dice.sample(range(64), 6)]
+    bits = sorted({0, 1, 30, 31, 32, 61, 62, 63, *dice.sample(range(64), 6)})
     nearby = {dice.choice(centres) ^ sum(1 << bit for bit in dice.sample(bits, dice.randrange(4))) for _ in range(300)}
     values = dict(enumerate(nearby))
     rows = [((value + 2**63) % 2**64 - 2**63, node) for node, value in values.items()]
