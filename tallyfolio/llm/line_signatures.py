@@ -69,7 +69,15 @@ class Jaccard:
         in_heads = F.least(shared_at_most(one, other), shared_at_most(other, one))
         beyond_heads = F.greatest(*(size - self.head_size(size) for size in sizes))
         within_reach = F.expr(f"(({one}.reach - {other}.size) | ({other}.reach - {one}.size)) >= 0")
-        return within_reach & (in_heads + beyond_heads >= self._overlap(*sizes))
+        return self._roughly_alike(one, other) & within_reach & (in_heads + beyond_heads >= self._overlap(*sizes))
+
+    def _roughly_alike(self, one: str, other: str) -> Column:
+        """Whatever its size, a match lacks at most a prefix's worth of the head.
+
+        The other filters imply this one, but it settles most pairs in a few bit operations.
+        """
+        unmatched = " | ".join(f"({one}.{name} & ~{other}.{name})" for name in BITMAPS)
+        return F.expr(f"bit_count({unmatched})") <= F.col(f"{one}.size") * (1 - self.threshold) + (1 + _SLACK)
 
     def _overlap(self, one_size: Column, other_size: Column) -> Column:
         return (one_size + other_size) * (self.threshold / (1 + self.threshold)) - _SLACK

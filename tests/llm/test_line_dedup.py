@@ -53,6 +53,16 @@ def test_exactly_the_lines_with_an_earlier_match_are_removed(spark, threshold, c
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan_of(result))
 
 
+def test_no_filter_loses_a_match_that_lacks_as_many_of_the_rarest_words_as_it_may(spark):
+    texts = []
+    for size in range(5, 130):
+        words = [f"w{size}x{place}" for place in range(size)]
+        pair = [" ".join(words), " ".join(words[size // 5 :])]
+        texts.append("\n".join(pair if size % 2 else reversed(pair)))
+    result = dedup_lines(documents(spark, texts), rarity_bits=16)
+    assert rows_of(result, "doc_id", "text") == [(doc_id, text.split("\n")[0]) for doc_id, text in enumerate(texts)]
+
+
 def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, without_broadcasts):
     long = prose(1, 20_000)
     texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, ""]
