@@ -15,7 +15,8 @@ from tallyfolio.llm.token_store import read_token_store, write_token_store
 from tallyfolio.llm.tokenizing import tokenizer_file
 from tallyfolio.llm.toxicity import REJECT_SCORE, toxicity_score, train_toxicity
 from tallyfolio.llm.toxicity_model import ToxicityModel
-from tallyfolio.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tallyfolio.llm.url_filter import judge_urls
+from tallyfolio.llm.url_rules import ALLOW, BLOCK, Rule
 from tallyfolio.storage.scratch import scratch_folder
 
 URL_RULES = (

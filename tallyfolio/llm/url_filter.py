@@ -6,20 +6,16 @@ blocked, and passes no block on. Only built-in Spark functions are used.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyfolio.functions.frames import with_computed
+from tallyfolio.llm.url_rules import ALLOW, BLOCK, Rule, RuleList, Rules, RuleTable, lower_host
 from tallyfolio.operators.components import connected_components
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _URL = r"(?s)://([^/?#]*+)([^?#]*+)([^#]*+)"
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # The tags by which a page names another address for itself, and where the address stands in each.
 _POINTERS = (
     (r"""(?i)<link\s[^<>]*?\brel\s*=\s*["']?canonical\b[^<>]*""", r"""(?i)\shref\s*=\s*["']?\s*([^\s"'>]+)"""),
@@ -29,21 +25,14 @@ _MIRROR_LABEL = r"^(?:www|m|amp)\.(?=[^./]+\.)"
 _TRACKING_PARAMETER = r"(?<=[?&])(?:utm_\w+|fbclid|gclid)=[^&]*&?"
 
 
-class Rule(NamedTuple):
-    """Applies to a host and all its subdomains, where the path starts with ``path``."""
-
-    verdict: str
-    host: str
-    path: str = "/"
-
-
 def judge_urls(
-    pages: DataFrame, rules: Sequence[Rule], redirects: DataFrame | None = None, implied_links: bool = True
+    pages: DataFrame, rules: Sequence[Rule] | DataFrame, redirects: DataFrame | None = None, implied_links: bool = True
 ) -> DataFrame:
     """Give each row's ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_alias``.
 
     The longest rule that fits decides, and of an allow and a block that are otherwise equal, the allow. Without a
-    rule, a page is blocked if it has a blocked alias (the least is named) and is otherwise allowed.
+    rule, a page is blocked if it has a blocked alias (the least is named) and is otherwise allowed. Give ``rules`` as
+    a frame with the columns ``verdict``, ``host`` and ``path`` if there are more than a few hundred.
 
     Aliases come from the canonical links and refresh tags in ``html``, and from ``redirects``, which has the columns
     ``source`` and ``target``. With ``implied_links``, an address is also linked to itself without a ``www.``, ``m.``
@@ -52,15 +41,14 @@ def judge_urls(
     A null url, or one without ``://``, has an empty host and path and no aliases, and is allowed. Null html names
     no alias, and a repeated row is repeated in the result.
     """
-    if any(rule.verdict not in (ALLOW, BLOCK) or not rule.host for rule in rules):
-        raise ValueError(f"every rule needs a host and a verdict of {ALLOW} or {BLOCK}")
+    rules = RuleTable(rules) if isinstance(rules, DataFrame) else RuleList(rules)
     targets = [F.regexp_extract(F.regexp_extract("html", tag, 0), address, 1) for tag, address in _POINTERS]
     located = materialize(pages.select("page_id", *_parts(F.col("url")), F.array(*targets).alias("targets")))
     located = located.withColumn("address", F.concat("host", "path", "query"))
 
     blocked = _blocked_aliases(_links(located.where("host <> ''"), redirects, implied_links), rules)
     judged = Lookup(blocked, ["address"], broadcast=False).join(located.drop("targets"))
-    judged = with_computed(judged, ruling=_ruling(F.col("host"), F.col("path"), rules))
+    judged = rules.apply(judged, F.col("host"), F.col("path"))
     inherited = F.when(F.col("ruling").isNull(), F.col("blocked_alias"))
     verdict = F.coalesce("ruling.verdict", F.when(inherited.isNull(), ALLOW).otherwise(BLOCK))
     return judged.select(
@@ -70,20 +58,7 @@ def judge_urls(
 
 def _parts(url: Column) -> list[Column]:
     host, path, query = (F.regexp_extract(F.coalesce(url, F.lit("")), _URL, group) for group in (1, 2, 3))
-    return [F.translate(host, _UPPER, _LOWER).alias("host"), path.alias("path"), query.alias("query")]
-
-
-def _ruling(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
-    """The ``rule`` and ``verdict`` that decide, or null."""
-    by_precedence = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict, rule.host, rule.path))
-    decisions = [
-        F.when(
-            F.concat(F.lit("."), host).endswith(f".{rule.host.lower()}") & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in by_precedence
-    ]
-    return F.coalesce(*decisions, F.lit(None).cast("struct<rule: string, verdict: string>"))
+    return [lower_host(host).alias("host"), path.alias("path"), query.alias("query")]
 
 
 def _links(located: DataFrame, redirects: DataFrame | None, implied_links: bool) -> DataFrame:
@@ -120,17 +95,18 @@ def _climbed(folder: Column, target: Column) -> Column:
     return F.concat(kept, F.lit("/"), F.substr(target, F.length(steps) + 1))
 
 
-def _blocked_aliases(links: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def _blocked_aliases(links: DataFrame, rules: Rules) -> DataFrame:
     """Each ``address`` in a group that holds a blocked one, with the least such ``blocked_alias``."""
 
-    def has_verdict(name: str, verdict: str) -> Column:
-        host, path = (F.regexp_extract(name, "^([^/?]*)([^?]*)", group) for group in (1, 2))
-        return _ruling(host, path, rules)["verdict"].eqNullSafe(verdict)
+    def ruled(rows: DataFrame, address: str) -> DataFrame:
+        return rules.apply(rows, *(F.regexp_extract(address, "^([^/?]*)([^?]*)", group) for group in (1, 2)))
 
-    links = materialize(links.distinct()).where(~has_verdict("address", ALLOW) & ~has_verdict("alias", ALLOW))
+    links, verdict = materialize(links.distinct()), F.col("ruling.verdict")
+    for end in ("address", "alias"):
+        links = ruled(links, end).where(~verdict.eqNullSafe(ALLOW)).drop("ruling")
     members = connected_components(links, broadcast=False)
-    members = members.union(members.select("component", "component").distinct())
-    blocked_node = F.when(has_verdict("node", BLOCK), F.col("node"))
+    members = ruled(members.union(members.select("component", "component").distinct()), "node")
+    blocked_node = F.when(verdict == BLOCK, F.col("node"))
     groups = members.groupBy("component").agg(F.min(blocked_node).alias("blocked_alias"), F.count("*").alias("count"))
     blocked = Lookup(groups.where("blocked_alias IS NOT NULL"), ["component"], broadcast=False)
     reached = blocked.join(members, "inner", ["blocked_alias"], key_counts=blocked.table)

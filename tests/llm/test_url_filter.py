@@ -1,13 +1,17 @@
 """URL rules and their spread through aliases. All addresses are made up."""
 
+import random
 import re
+from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallyfolio.functions.frames import small_frame
 from tallyfolio.llm.queries import URL_RULES, url_verdicts
 from tallyfolio.llm.query_sql import URL_VERDICTS_SQL
-from tallyfolio.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls
+from tallyfolio.llm.url_filter import judge_urls
+from tallyfolio.llm.url_rules import ALLOW, BLOCK, Rule, RuleList, RuleTable
 from tests.llm.support import duckdb_result, with_clashing_columns
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -16,6 +20,10 @@ def pages(spark, rows):
     return with_clashing_columns(small_frame(spark, rows, "page_id long, url string, html string"))
 
 
+def rule_table(spark, rules):
+    return small_frame(spark, rules, "verdict string, host string, path string")
+
+
 def canonical(target: str) -> str:
     return f'<head><link href="/style.css" rel="stylesheet"><LINK href="{target}" REL=canonical></head>'
 
@@ -70,6 +78,40 @@ def test_blocks_reach_all_aliases_but_stop_at_an_explicit_allow(spark, without_b
     ]
 
 
+def test_a_table_of_rules_decides_as_the_same_list_does(spark, without_broadcasts):
+    hosts = ["test", "a.test", "b.a.test", "ba.test", "c.b.a.test", "É.test"]
+    paths = ["", "/", "/x", "/x/", "/x/é", "/xy/z"]
+    rules = random.Random(0).choices([Rule(*fields) for fields in product((ALLOW, BLOCK), hosts, paths[1:])], k=30)
+    rules += [Rule(BLOCK, "TIE.test", ""), Rule(ALLOW, "tie.test", "")]
+    places = list(product([*hosts, "", "other", "tie.test", "x." * 5000 + "a.test"], [*paths, "/x" * 5000]))
+    rows = small_frame(spark, places + places[:3], "host string, path string")
+    from_table, from_list = (
+        rows_of(book.apply(rows, F.col("host"), F.col("path")).select("host", "path", "ruling.*"))
+        for book in (RuleTable(rule_table(spark, rules)), RuleList(rules))
+    )
+    assert from_table == from_list
+    assert {row[-1] for row in from_table} == {ALLOW, BLOCK, None}
+
+
+def test_blocks_from_a_long_table_reach_aliases_too(spark):
+    rules = [Rule(BLOCK, "forum.test", f"/user/{n}/") for n in range(0, 100_000, 2)] + [Rule(ALLOW, "good.test")]
+    rows = [
+        (0, "http://forum.test/user/42/posts", None),
+        (1, "http://forum.test/user/43/posts", None),
+        (2, "http://copy.test/", canonical("//forum.test/user/8/")),
+        (3, "http://good.test/", canonical("//forum.test/user/8/")),
+    ]
+    judged = judge_urls(pages(spark, rows), rule_table(spark, rules), implied_links=False)
+    assert rows_of(judged, "page_id", "rule", "verdict") == [
+        (0, "forum.test/user/42/", BLOCK),
+        (1, None, ALLOW),
+        (2, None, BLOCK),
+        (3, "good.test/", ALLOW),
+    ]
+    with pytest.raises(ValueError):
+        RuleTable(rule_table(spark, [(BLOCK, None, "/")]))
+
+
 def test_an_empty_table_and_an_empty_list_of_rules_are_fine_but_a_wrong_rule_is_not(spark):
     assert judge_urls(pages(spark, []), []).isEmpty()
     with pytest.raises(ValueError):
