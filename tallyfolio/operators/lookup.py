@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,16 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], broadcast: bool = True):
         self.keys = list(keys)
         if broadcast:
-            self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)))
-            self.size_bytes = measured["size"] or 0
+            self.table, measured = materialize_measured(table, size=F.sum(_row_bytes(table)), count=F.count("*"))
+            self.size_bytes, self.row_count = measured["size"] or 0, measured["count"]
         else:
             self.table, self.size_bytes = materialize(table), math.inf
 
+    @cached_property
+    def row_count(self) -> int:
+        """Known already if the table has been measured."""
+        return self.table.count()
+
     def join(
         self,
         rows: DataFrame,

@@ -10,7 +10,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 
 from tallyfolio.concurrency import run_for_each, run_together
-from tallyfolio.functions.frames import small_frame
+from tallyfolio.functions.frames import LazyFrames, small_frame
 from tallyfolio.operators.staging import Staged, stage_once
 from tallyfolio.plans.portfolio import MARTS, Portfolio
 from tallyfolio.quality.screening import screen
@@ -106,15 +106,20 @@ def replace_marts(warehouse: Warehouse, portfolio: Portfolio, names: Sequence[st
 
 
 def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quarantine: Relations) -> Build:
-    """Store and check the marts while the inputs are checked and the quarantine is written; then seal."""
+    """Store and check the marts while the inputs are checked and the quarantine is written; then seal.
+
+    A mart's checks wait only for that mart and its dimensions.
+    """
     spark, build = warehouse.spark, warehouse.new_build()
 
     def store(name: str) -> DataFrame:
-        return (build.store_by_month if name in MONTHLY_MARTS else build.store)(name, portfolio.mart(name))
+        if name in MONTHLY_MARTS:
+            return build.store_by_month(name, portfolio.mart(name), portfolio.assets.row_count)
+        return build.store(name, portfolio.mart(name))
 
     def store_and_check_marts() -> list[CheckResult]:
         portfolio.prepare()
-        return run_checks(run_for_each(spark, store, MARTS), portfolio.as_of)
+        return run_checks(LazyFrames({name: partial(store, name) for name in MARTS}), portfolio.as_of)
 
     mart_results, input_results, _ = run_together(
         spark,

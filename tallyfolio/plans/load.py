@@ -136,14 +136,15 @@ def _carry_out(
         ids = claims.where(F.col("source") == name).select(F.col("id").alias(_id_column(name)))
         return Lookup(ids, ids.columns).join(landed[name], "left_semi")
 
+    def store_and_net_trades() -> DataFrame:
+        """What to keep of the market data depends on the ledger, new trades included."""
+        sheets.store(claimed(TRADE_INBOX), load, on_step)
+        return materialize(fetching.net_positions(clean_trades(sheets.ledger.read())))
+
     sheets = SheetTables(warehouse.raw(RAW_TRADES), warehouse.quarantine(TRADE_INBOX), warehouse.archive(TRADE_INBOX))
-    _, responses = run_together(
-        spark,
-        lambda: sheets.store(claimed(TRADE_INBOX), load, on_step),
-        lambda: parse_all(run_for_each(spark, claimed, RESPONSE_TABLES)),
+    positions, responses = run_together(
+        spark, store_and_net_trades, lambda: parse_all(run_for_each(spark, claimed, RESPONSE_TABLES))
     )
-    # What to keep of the market data depends on the ledger, new trades included.
-    positions = materialize(fetching.net_positions(clean_trades(sheets.ledger.read())))
 
     # A retry keeps the stored judgement, and one that finds market data already written has to go through with it.
     if guarded and not any(load in warehouse.raw(name).batches() for name in (RAW_METADATA, RAW_PRICES)):

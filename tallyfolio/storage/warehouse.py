@@ -29,6 +29,8 @@ from tallyfolio.storage.tables import Journal, KeyedTable, Table
 _PUBLISHED = "_PUBLISHED"
 _FAILED = "_FAILED"
 _MONTH = "month_id"
+_ROWS_PER_FILE = 250_000
+_LEAST_WRITERS = 3
 
 
 @dataclass(frozen=True)
@@ -40,10 +42,13 @@ class Build:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         return (self.folder / name).store(rows)
 
-    def store_by_month(self, name: str, rows: DataFrame) -> DataFrame:
-        """Store rows in a folder for each month of their ``date_id``. Each task writes its own, with no shuffle."""
-        folder = self.folder / name
-        folder.write(rows.withColumn(_MONTH, F.expr("int(date_id div 100)")), partition_by=_MONTH)
+    def store_by_month(self, name: str, rows: DataFrame, rows_a_day: int) -> DataFrame:
+        """Store rows in a folder for each month of their ``date_id``, with no shuffle.
+
+        Every task writes a file to every month, so partitions are combined until those files are of a useful size.
+        """
+        folder, tasks = self.folder / name, max(31 * rows_a_day // _ROWS_PER_FILE + 1, _LEAST_WRITERS)
+        folder.write(rows.withColumn(_MONTH, F.expr("int(date_id div 100)")).coalesce(tasks), partition_by=_MONTH)
         if not any(child.startswith(_MONTH) for child in folder.children()):
             # Without rows no file is written, and nothing would record the columns.
             (folder / f"{_MONTH}=0").write(empty_frame(folder.spark, rows.schema))

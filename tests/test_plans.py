@@ -76,7 +76,7 @@ def test_jobs_parse_history_once_and_leave_no_scratch(spark, sample_dir, warehou
 
 def test_one_day_of_a_stored_mart_is_read_from_its_month_alone(spark, portfolio, warehouse):
     build, day, last = warehouse.new_build(), date(2025, 3, 7), max(executed_plans(spark))
-    stored = build.store_by_month("daily_snapshot", portfolio.daily_snapshot())
+    stored = build.store_by_month("daily_snapshot", portfolio.daily_snapshot(), portfolio.assets.row_count)
     (write,) = executed_plans(spark, since=last).values()
     assert shuffles(write.split("== Initial Plan ==")[0]) == 1
 
@@ -84,3 +84,10 @@ def test_one_day_of_a_stored_mart_is_read_from_its_month_alone(spark, portfolio,
     assert re.search(r"PartitionFilters: \[[^\]]*month_id[^\]]*202503", plan_of(one_day))
     assert one_day.columns == stored.columns == portfolio.daily_snapshot().columns
     assert one_day.count() == portfolio.assets.table.count()
+
+
+@pytest.mark.parametrize(("rows_a_day", "files_a_month"), [(10, 3), (40_000, 5), (1_000_000, 8)])
+def test_a_month_gets_more_files_only_as_its_rows_grow(spark, warehouse, rows_a_day, files_a_month):
+    two_months = spark.range(0, 40, numPartitions=8).selectExpr("20250101 + id % 2 * 100 AS date_id")
+    stored = warehouse.new_build().store_by_month("days", two_months, rows_a_day)
+    assert (len(stored.inputFiles()), stored.count()) == (2 * files_a_month, 40)
