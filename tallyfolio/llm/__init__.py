@@ -1,7 +1,8 @@
 """Preparing text corpora for language-model training: filtering, deduplication, tokenising and packing.
 
-Operators take frames with an integer id that is never null (``doc_id``, ``page_id`` or ``vec_id``). Those that
-report on rows read only the columns they name, and those that filter rows pass all others through untouched,
-so extra columns never clash. An empty table gives an empty result. Nothing else in the library depends on this
-package.
+Operators take frames with an integer id (``doc_id``, ``page_id`` or ``vec_id``). A row whose id is null is judged,
+stored and packed like any other. But it has no place in the order that decides which copy stays, so the
+deduplicators leave it alone. Operators that report on rows read only the columns they name, and those that filter
+rows pass all others through untouched, so extra columns never clash. An empty table gives an empty result. Nothing
+else in the library depends on this package.
 """

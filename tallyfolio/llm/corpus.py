@@ -16,10 +16,15 @@ def texts_of(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return rows.select(F.col(id_column).cast("long").alias(id_column), F.coalesce("text", F.lit("")).alias("text"))
 
 
-def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is not in ``rejected``. Their texts are shuffled only if that list is large."""
-    wrapped = documents.select("doc_id", F.struct("*").alias("document"))
-    return Lookup(rejected.select("doc_id").distinct(), ["doc_id"]).join(wrapped, "left_anti").select("document.*")
+def document_key() -> Column:
+    """What a document is known by in joins, as ``doc_key``: its id, or a hash of its text if it has none."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text")).alias("doc_key")
+
+
+def without_documents(documents: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose key is not in the one column of ``keys``. Texts are shuffled only if that list is large."""
+    wrapped = documents.select(document_key(), F.struct("*").alias("document"))
+    return Lookup(keys.toDF("doc_key").distinct(), ["doc_key"]).join(wrapped, "left_anti").select("document.*")
 
 
 def digest(value: Column | str) -> list[Column]:

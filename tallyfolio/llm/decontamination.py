@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.llm.batches import Words, text_slices
-from tallyfolio.llm.corpus import texts_of, without_documents
+from tallyfolio.llm.corpus import document_key, texts_of, without_documents
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
@@ -28,7 +28,8 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _SIEVE_BITS = 1 << 26
 _MIXER = np.int64(0x2545F4914F6CDD1D)
 _ALL_WORDS = 0
-_ALIGNMENT = ("doc_id", "item_id", "item_words", "score", "end_word")
+_DOCUMENT = ("doc_key", "doc_id")
+_ALIGNMENT = ("item_id", "item_words", "score", "end_word")
 
 
 @dataclass(frozen=True)
@@ -57,22 +58,34 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     ``score`` is that of their best local alignment, ``similarity`` its share of a verbatim copy's, and ``end_word``
     the number of the document's words up to its end (the earliest, in a tie). Case and punctuation are ignored.
     Null and empty texts, items without an id and items shorter than a seed match nothing. Repeated rows count once.
+    Documents without an id are searched too, and reported with a null ``doc_id``.
     """
-    texts = texts_of(documents)
+    return _leaks(documents, benchmark, sensitivity).drop("doc_key")
+
+
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
+) -> DataFrame:
+    """The documents in which ``find_leaks`` finds nothing."""
+    return without_documents(documents, _leaks(documents, benchmark, sensitivity).select("doc_key"))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity) -> DataFrame:
+    texts = texts_of(documents).select(document_key(), "*")
     items = texts_of(benchmark, "item_id").where("item_id IS NOT NULL").distinct()
     items = materialize(items.mapInArrow(_item_words, "item_id long, words array<long>"))
     seeds = Lookup(_rare_seeds(texts, items, sensitivity), ["seed"])
 
     find = partial(_seed_hits, sieve=_sieve(seeds.table.select("seed")), width=sensitivity.seed_words)
-    hits = seeds.join(texts.mapInArrow(find, _longs("doc_id", "position", "seed")), "inner")
+    hits = seeds.join(texts.mapInArrow(find, _longs("doc_key", "position", "seed")), "inner")
     # The hits of one copy agree on roughly where the item would start, and so give one passage.
     band = F.floor((F.col("position") - F.col("item_position")) / F.col("item_words")).alias("band")
-    passages = hits.select("doc_id", "position", F.inline("uses")).select("doc_id", "item_id", band).distinct()
+    passages = hits.select("doc_key", "position", F.inline("uses")).select("doc_key", "item_id", band).distinct()
     passages = Lookup(items, ["item_id"]).join(materialize(passages), "inner")
-    passages = passages.groupBy("doc_id").agg(F.collect_list(F.struct("item_id", "band", "words")).alias("passages"))
+    passages = passages.groupBy("doc_key").agg(F.collect_list(F.struct("item_id", "band", "words")).alias("passages"))
 
-    suspects = Lookup(passages, ["doc_id"]).join(texts, "inner")
-    aligned = suspects.mapInArrow(_align_passages, _longs(*_ALIGNMENT))
+    suspects = Lookup(passages, ["doc_key"]).join(texts, "inner")
+    aligned = suspects.mapInArrow(_align_passages, _longs(*_DOCUMENT, *_ALIGNMENT))
     size = F.col("item_words")
     needed = F.greatest(
         F.least(size * sensitivity.min_similarity, F.lit(sensitivity.enough_words)),
@@ -80,7 +93,7 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     )
     return (
         aligned.where(F.col("score") >= MATCH * needed)
-        .groupBy("doc_id", "item_id")
+        .groupBy(*_DOCUMENT, "item_id")
         .agg(
             F.max("score").alias("score"),
             F.max(F.col("score") / (MATCH * size)).alias("similarity"),
@@ -89,13 +102,6 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     )
 
 
-def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity = Sensitivity()
-) -> DataFrame:
-    """The documents in which ``find_leaks`` finds nothing."""
-    return without_documents(documents, find_leaks(documents, benchmark, sensitivity))
-
-
 def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     """The score of the best local alignment, and the first place in the passage at which such a one ends."""
     ramp = -GAP * np.arange(len(passage) + 1)
@@ -201,7 +207,7 @@ def _seed_hits(batches: Iterable[pa.RecordBatch], sieve: Broadcast, width: int)
         hashes, indexes, offsets = _word_hashes(batch["text"])
         grams = _gram_hashes(hashes[indexes], width)
         rows, positions, starts = _locate(np.flatnonzero(_passes(sieve, grams)), offsets, width)
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(rows), "position": positions, "seed": grams[starts]})
+        yield pa.record_batch({"doc_key": batch["doc_key"].take(rows), "position": positions, "seed": grams[starts]})
 
 
 def _locate(starts: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -214,12 +220,12 @@ def _locate(starts: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.nda
 def _align_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         found = []
-        documents = zip(batch["doc_id"].to_pylist(), _word_sequences(batch["text"]), batch["passages"])
-        for doc_id, words, passages in documents:
+        for row, (words, passages) in enumerate(zip(_word_sequences(batch["text"]), batch["passages"])):
             for passage in passages:
                 item, band = passage["words"].values.to_numpy(), passage["band"].as_py()
                 # The copy starts within its band. An item's length on either side leaves room for insertions.
                 first = max(band - 1, 0) * len(item)
                 score, end = smith_waterman(item, words[first : (band + 3) * len(item)])
-                found.append((doc_id, passage["item_id"].as_py(), len(item), score, first + end))
-        yield pa.record_batch(list(np.array(found, np.int64).T), names=_ALIGNMENT)
+                found.append((row, passage["item_id"].as_py(), len(item), score, first + end))
+        rows, *alignments = np.array(found, np.int64).T
+        yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | dict(zip(_ALIGNMENT, alignments)))

@@ -54,11 +54,13 @@ def embedding_groups(
 
     Cosines are computed in double precision, and no pair below ``min_cosine`` is linked. An ``embedding`` that is
     null, empty or zero, or has a null or non-finite component, links with nothing, and neither do vectors of
-    different lengths. Equal vectors always link with each other, as do repeated rows.
+    different lengths. Equal vectors always link with each other, as do repeated rows. A row without an id links with
+    nothing, and its ``component_id`` is null.
     """
     vectors = embeddings.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
     is_finite = F.forall("embedding", lambda value: F.coalesce(F.abs(value) < float("inf"), F.lit(False)))
-    is_usable = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
+    has_direction = F.coalesce(is_finite & F.exists("embedding", lambda value: value != 0), F.lit(False))
+    is_usable = F.isnotnull("vec_id") & has_direction
     usable = vectors.where(is_usable).select("*", *digest("embedding"))
 
     # Equal vectors are one node from here on, however many there are.

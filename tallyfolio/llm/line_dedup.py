@@ -29,12 +29,13 @@ def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_bits: int =
 
     Gives ``doc_id``, the remaining ``text``, ``n_removed`` and the whole input row as ``document``. Lines end at a
     line feed and are ordered by ``doc_id`` and position. Blank lines stay, and a null text stays null. Rows that
-    share a ``doc_id`` are taken to be copies of one document, and are all edited alike.
+    share a ``doc_id`` are taken to be copies of one document, and are all edited alike. A row without an id is
+    neither earlier nor later than another, so it loses no line and costs no other row one.
 
     Words are counted in ``2**rarity_bits`` slots, and ``crowd`` is the number of lines from which a word counts as
     hot. Both affect only the speed.
     """
-    removed = _later_matches(documents, Jaccard(threshold), rarity_bits, crowd)
+    removed = _later_matches(documents.where("doc_id IS NOT NULL"), Jaccard(threshold), rarity_bits, crowd)
     removed = Lookup(removed.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("gone")), ["doc_id"])
     rows = removed.join(documents.select("doc_id", F.struct("*").alias("document")))
     text, gone = F.col("document.text"), F.col("gone")

@@ -13,7 +13,7 @@ from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, count, groupby
+from itertools import accumulate, chain, count, groupby
 from math import ceil
 from operator import attrgetter
 from typing import NamedTuple
@@ -24,7 +24,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyfolio.llm.batches import offsets_of, text_slices
+from tallyfolio.llm.batches import text_slices
 from tallyfolio.llm.corpus import texts_of
 from tallyfolio.llm.tokenizing import TextEncoder, share_tokenizer
 
@@ -123,8 +123,9 @@ def pack_documents(
     and its ``pieces``. A piece has ``length`` ids from position ``start`` of the ``doc_tokens`` of ``doc_id``, and
     lies at ``offset`` in the sequence. Sequence and group ids are unique but not consecutive.
 
-    A null or empty text is ``end_id`` alone, a repeated row is packed again, and ties go by ``doc_id``. Documents
-    share sequences only within a partition, so repartition first to mix sources that are stored apart.
+    A null or empty text is ``end_id`` alone, a repeated row is packed again, and ties go by ``doc_id``. A null id
+    stays null in its pieces. Documents share sequences only within a partition, so repartition first to mix sources
+    that are stored apart.
     """
     # The sort makes a retried task pack as the lost one did, in whatever order its rows arrive.
     ordered = texts_of(documents).sortWithinPartitions("doc_id", "text")
@@ -147,9 +148,11 @@ def _pack_partition(
 class _Pool:
     """The tokenised documents that are packed together."""
 
-    def __init__(self, parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        doc_ids, lengths, self._ids = map(np.concatenate, zip(*parts))
-        self._doc_ids, self.lengths, self._starts = doc_ids.tolist(), lengths.tolist(), offsets_of(lengths).tolist()
+    def __init__(self, parts: list[tuple[list[int | None], np.ndarray, np.ndarray]]):
+        doc_ids, lengths, ids = zip(*parts)
+        self._doc_ids, self._ids = list(chain.from_iterable(doc_ids)), np.concatenate(ids)
+        self.lengths = np.concatenate(lengths).tolist()
+        self._starts = list(accumulate(self.lengths, initial=0))
 
     def row(self, sequence: PackedSequence) -> dict:
         pieces, ids = [], []
@@ -165,7 +168,7 @@ def _pools(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int,
     parts, tokens = [], 0
     for batch in text_slices(batches):
         ids, offsets = encoder.encode(batch["text"], end_id)
-        parts.append((batch["doc_id"].to_numpy().copy(), np.diff(offsets), ids))
+        parts.append((batch["doc_id"].to_pylist(), np.diff(offsets), ids))
         tokens += len(ids)
         if tokens >= pool_tokens:
             pool, parts, tokens = _Pool(parts), [], 0

@@ -26,7 +26,7 @@ URL_RULES = (
     Rule(ALLOW, "com", "/fr/"),
     Rule(BLOCK, "com", "/de/"),
 )
-_HELD_OUT = "crc32(cast(doc_id AS string)) % 3 = 1"
+_HELD_OUT = "crc32(cast(doc_id AS string)) % 3 <=> 1"
 
 
 def trained_toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
@@ -91,7 +91,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's number of near duplicates, the least id of its group, and whether it is the one to keep."""
     groups = embedding_groups(read_corpus_table(spark, data_dir, "embeddings"), min_cosine=0.95)
-    return groups.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return groups.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

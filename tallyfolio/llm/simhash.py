@@ -78,6 +78,7 @@ def simhash_groups(
     That is the least ``doc_id`` reachable through fingerprints at most ``max_distance`` bits apart. Texts are
     split at ASCII white space, with A-Z lower-cased. One with too few words is a single shingle. A null or blank
     one has fingerprint 0 and is linked like any other. A tied bit is 0, and a repeated row is repeated in the result.
+    A row without an id links with nothing, and its ``component_id`` is null.
     """
     fingerprint_rows = partial(_fingerprint_rows, shingle_words=shingle_words)
     texts = texts_of(documents).withColumn("text", F.col("text").cast("binary"))
@@ -85,17 +86,18 @@ def simhash_groups(
     # Copies are one row from here on, however many there are.
     classes = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.count("*").alias("count"))
     classes = materialize(classes)
-    groups = linked_groups(close_pairs(classes, max_distance, anchors))
+    groups = linked_groups(close_pairs(classes.where("node IS NOT NULL"), max_distance, anchors))
     labels = classes.join(groups, "node", "left").where("count > 1 OR component IS NOT NULL")
     labels = labels.select("fingerprint", F.coalesce("component", "node").alias("component"))
     labelled = Lookup(labels, ["fingerprint"], broadcast=False).join(marked, key_counts=classes)
-    return labelled.select("doc_id", "fingerprint", F.coalesce("component", "doc_id").alias("component_id"))
+    component_id = F.when(F.isnotnull("doc_id"), F.coalesce("component", "doc_id"))
+    return labelled.select("doc_id", "fingerprint", component_id.alias("component_id"))
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the rows with the least ``doc_id`` of each of the ``simhash_groups``."""
+    """Keep the rows with the least ``doc_id`` of each of the ``simhash_groups``, and those without an id."""
     groups = simhash_groups(documents, shingle_words, max_distance)
-    return without_documents(documents, groups.where("doc_id <> component_id"))
+    return without_documents(documents, groups.where("doc_id <> component_id").select("doc_id"))
 
 
 def close_pairs(classes: DataFrame, max_distance: int, anchors: HammingAnchors = HammingAnchors()) -> DataFrame:

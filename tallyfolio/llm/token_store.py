@@ -7,7 +7,8 @@ is only the container, so a store can be written wherever Spark can write and a
 
 - ``ids``: the ids end to end, as little-endian unsigned integers of ``id_bytes`` bytes (2 if they fit, else 4)
 - ``boundaries``: where each document starts in ``ids`` and where the last one ends, Elias-Fano coded
-- ``doc_ids``: the document ids less ``first_doc_id``, coded likewise, up to ``last_doc_id``
+- ``doc_ids``: the document ids less ``first_doc_id``, coded likewise, up to ``last_doc_id``. All three are null
+  in the blocks of documents without an id, which come last
 - ``part``, ``part_offset``: the range of documents it belongs to, and the ids before it in that range
 
 ``parts/`` has the number of ids before each range. It is written last, so it marks the store as complete.
@@ -51,18 +52,18 @@ _WRITE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "4",
 }
-_ALL_DOCUMENTS = (-(2**63), 2**63 - 1)
 
 
 def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Tokenise each whole text, close it with ``end_id``, and store all ids at ``path``, which must be new.
 
     A null or empty text is stored as ``end_id`` alone. Rows that share a ``doc_id`` are all stored, in the order
-    of their texts.
+    of their texts. Rows without one follow all others, in the order of a hash of their texts.
     """
     spark = documents.sparkSession
     store = Folder(spark, path)
-    ordered = texts_of(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = [F.asc_nulls_last("doc_id"), F.when(F.isnull("doc_id"), F.xxhash64("text"))]
+    ordered = texts_of(documents).repartitionByRange(*order).sortWithinPartitions(*order, "text")
     encode = partial(_encode_blocks, tokenizer=share_tokenizer(spark, tokenizer_path), end_id=end_id)
     blocks = ordered.mapInArrow(encode, from_arrow_schema(_BLOCK))
     blocks.write.options(**_WRITE_OPTIONS).parquet((store / "blocks").path)
@@ -73,48 +74,68 @@ def write_token_store(documents: DataFrame, path: str, tokenizer_path: str, end_
     (store / "parts").write(sizes.select("part", before.alias("part_start")))
 
 
-def read_token_store(spark: SparkSession, path: str, doc_ids: tuple[int, int] = _ALL_DOCUMENTS) -> DataFrame:
+def read_token_store(spark: SparkSession, path: str, doc_ids: tuple[int, int] | None = None) -> DataFrame:
     """Give ``doc_id``, ``start`` in the whole array, ``n_tokens`` and ``ids`` (little-endian 32-bit) per document.
 
-    ``doc_ids`` is an inclusive range. Only the blocks that overlap it are read.
+    ``doc_ids`` is an inclusive range. If it is given, only the blocks that overlap it are read.
     """
     store = Folder(spark, path)
     blocks = (store / "blocks").read(from_arrow_schema(_BLOCK))
-    blocks = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
+    if doc_ids:
+        blocks = blocks.where((F.col("last_doc_id") >= doc_ids[0]) & (F.col("first_doc_id") <= doc_ids[1]))
     placed = Lookup((store / "parts").read("part int, part_start long"), ["part"]).join(blocks, "inner")
-    decode = partial(_decode_blocks, lowest=doc_ids[0], highest=doc_ids[1])
+    decode = partial(_decode_blocks, wanted=doc_ids)
     return placed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def _encode_blocks(batches: Iterable[pa.RecordBatch], tokenizer: Broadcast, end_id: int) -> Iterator[pa.RecordBatch]:
     encoder, written = TextEncoder(tokenizer.value), 0
-    for batch in text_slices(batches):
+    for batch in text_slices(_parted_at_null_ids(batches)):
         ids, offsets = encoder.encode(batch["text"], end_id)
         ids = ids.astype("<u2") if ids.max() < 1 << 16 else ids
-        doc_ids = batch["doc_id"].to_numpy()
         block = {
             "part": TaskContext.get().partitionId(),
             "part_offset": written,
-            "first_doc_id": doc_ids[0],
-            "last_doc_id": doc_ids[-1],
             "n_tokens": len(ids),
             "id_bytes": ids.itemsize,
-            "doc_ids": elias_fano.encode((doc_ids - doc_ids[0]).view(np.uint64)),
             "boundaries": elias_fano.encode(offsets),
             "ids": ids.tobytes(),
         }
-        yield pa.RecordBatch.from_pylist([block], _BLOCK)
+        yield pa.RecordBatch.from_pylist([block | _coded_doc_ids(batch["doc_id"])], _BLOCK)
         written += len(ids)
 
 
-def _decode_blocks(batches: Iterable[pa.RecordBatch], lowest: int, highest: int) -> Iterator[pa.RecordBatch]:
+def _parted_at_null_ids(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        named = len(batch) - batch["doc_id"].null_count
+        yield from filter(len, (batch[:named], batch[named:]))
+
+
+def _coded_doc_ids(doc_ids: pa.Array) -> dict:
+    if doc_ids.null_count:
+        return {}
+    values = doc_ids.to_numpy()
+    coded = elias_fano.encode((values - values[0]).view(np.uint64))
+    return {"first_doc_id": values[0], "last_doc_id": values[-1], "doc_ids": coded}
+
+
+def _decoded_doc_ids(block: dict, documents: int) -> pa.Array:
+    if block["doc_ids"] is None:
+        return pa.nulls(documents, pa.int64())
+    steps = elias_fano.EliasFano(block["doc_ids"]).select(np.arange(documents))
+    return pa.array(steps.view(np.int64) + block["first_doc_id"])
+
+
+def _decode_blocks(batches: Iterable[pa.RecordBatch], wanted: tuple[int, int] | None) -> Iterator[pa.RecordBatch]:
     for block in (row.as_py() for batch in batches for row in batch.to_struct_array()):
-        coded_ids = elias_fano.EliasFano(block["doc_ids"])
-        doc_ids = coded_ids.select(np.arange(len(coded_ids))).view(np.int64) + block["first_doc_id"]
-        first, end = np.searchsorted(doc_ids, lowest), np.searchsorted(doc_ids, highest, side="right")
+        boundaries = elias_fano.EliasFano(block["boundaries"])
+        first, end = 0, len(boundaries) - 1
+        doc_ids = _decoded_doc_ids(block, end)
+        if wanted:
+            first, end = np.searchsorted(doc_ids, wanted[0]), np.searchsorted(doc_ids, wanted[1], side="right")
         if first >= end:
             continue
-        offsets = elias_fano.EliasFano(block["boundaries"]).select(np.arange(first, end + 1)).view(np.int64)
+        offsets = boundaries.select(np.arange(first, end + 1)).view(np.int64)
         ids = np.frombuffer(block["ids"], f"<u{block['id_bytes']}")[offsets[0] : offsets[-1]].astype("<u4")
         yield pa.record_batch(
             {

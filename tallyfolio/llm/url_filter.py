@@ -39,7 +39,7 @@ def judge_urls(
     or ``amp.`` label, tracking parameters and a closing slash. Schemes and fragments never tell addresses apart.
 
     A null url, or one without ``://``, has an empty host and path and no aliases, and is allowed. Null html names
-    no alias, and a repeated row is repeated in the result.
+    no alias, a null ``page_id`` is passed through, and a repeated row is repeated in the result.
     """
     rules = RuleTable(rules) if isinstance(rules, DataFrame) else RuleList(rules)
     targets = [F.regexp_extract(F.regexp_extract("html", tag, 0), address, 1) for tag, address in _POINTERS]
