@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the input tables, and works on all that
 the stage before it kept. Results are stored in the cluster's shared folder between stages, so a lost executor costs
-only the tasks it was running.
+only the tasks it was running. A document without an id passes both deduplication stages unchanged, and is otherwise
+treated like any other.
 """
 
 from pyspark.sql import DataFrame, SparkSession

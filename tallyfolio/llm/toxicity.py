@@ -16,7 +16,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     """Learn from the texts whose ``doc_id`` has a ``toxic`` of 0 or 1 in ``labels``; other labels are ignored.
 
     The texts may be single sentences or whole documents. Repeated rows count once, and a text with both labels is
-    toxic. Without examples of both labels, the model finds nothing toxic.
+    toxic. A row without an id has no label, but can be scored. Without examples of both labels, the model finds
+    nothing toxic.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
     known = known.join(documents.select("doc_id"), "doc_id", "left_semi").distinct()

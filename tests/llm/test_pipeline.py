@@ -36,6 +36,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_rest(spark, corpus):
     # The same words in other lines: no line repeats, but all shingles do.
     rewrapped = "\n".join(prose(7, 60).rsplit(" ", 30)[:1] + [" ".join(prose(7, 60).split()[30:])])
     texts |= toxic | {60: texts[5], 61: rewrapped, 62: f"{prose(62, 90)} {item}", 63: None, 64: ""}
+    texts[None] = texts[6]
     folder = corpus(
         documents=[(doc_id, text, text and len(text) or 0, "extra") for doc_id, text in texts.items()],
         labels=[(doc_id, int(doc_id in toxic)) for doc_id in range(55)],
