@@ -28,24 +28,25 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 _SIEVE_BITS = 1 << 26
 _MIXER = np.int64(0x2545F4914F6CDD1D)
 _ALL_WORDS = 0
+_LIST_LENGTH = 256
 _DOCUMENT = ("doc_key", "doc_id")
-_ALIGNMENT = ("item_id", "item_words", "score", "end_word")
+_ALIGNMENT = ("item_id", "item_words", "score", "end_word", "seed_uses")
 
 
 @dataclass(frozen=True)
 class Sensitivity:
     """What counts as a seed and as a leak.
 
-    A run of ``seed_words`` words is a seed if its chance from the word frequencies is at most ``max_seed_chance``
-    and the benchmark uses it at most ``max_seed_uses`` times. The ``rarest_share`` of each item's runs are seeds in
-    any case. An alignment is a leak if it reaches ``min_similarity`` of the item's score against itself, or else the
-    score of ``enough_words`` verbatim words. It must also reach that of ``least_words``, or of the whole item if
-    that is shorter.
+    A run of ``seed_words`` words is a seed if its chance from the word frequencies is at most ``max_seed_chance``,
+    however many items hold it. The ``rarest_share`` of each item's runs are seeds in any case, and so are as many of
+    its own runs, which are those that the benchmark uses at most ``max_own_uses`` times. An alignment is a leak if
+    it reaches ``min_similarity`` of the item's score against itself, or else the score of ``enough_words`` verbatim
+    words. It must also reach that of ``least_words``, or of the whole item if that is shorter.
     """
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
-    max_seed_uses: int = 20
+    max_own_uses: int = 20
     rarest_share: float = 0.25
     min_similarity: float = 0.5
     least_words: int = 7
@@ -59,6 +60,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitiv
     the number of the document's words up to its end (the earliest, in a tie). Case and punctuation are ignored.
     Null and empty texts, items without an id and items shorter than a seed match nothing. Repeated rows count once.
     Documents without an id are searched too, and reported with a null ``doc_id``.
+
+    ``shared_only`` marks a partial or edited copy that was found only through wording that many items share. That
+    may be a mere instruction, but also a reading passage or a problem with many variants, so it is still a leak.
     """
     return _leaks(documents, benchmark, sensitivity).drop("doc_key")
 
@@ -80,9 +84,10 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
     hits = seeds.join(texts.mapInArrow(find, _longs("doc_key", "position", "seed")), "inner")
     # The hits of one copy agree on roughly where the item would start, and so give one passage.
     band = F.floor((F.col("position") - F.col("item_position")) / F.col("item_words")).alias("band")
-    passages = hits.select("doc_key", "position", F.inline("uses")).select("doc_key", "item_id", band).distinct()
+    uses = hits.select("doc_key", "position", F.inline("uses"))
+    passages = uses.groupBy("doc_key", "item_id", band).agg(F.min("seed_uses").alias("seed_uses"))
     passages = Lookup(items, ["item_id"]).join(materialize(passages), "inner")
-    passages = passages.groupBy("doc_key").agg(F.collect_list(F.struct("item_id", "band", "words")).alias("passages"))
+    passages = _short_lists(passages, "doc_key", ["item_id", "band", "words", "seed_uses"], "passages")
 
     suspects = Lookup(passages, ["doc_key"]).join(texts, "inner")
     aligned = suspects.mapInArrow(_align_passages, _longs(*_DOCUMENT, *_ALIGNMENT))
@@ -91,13 +96,15 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, sensitivity: Sensitivity)
         F.least(size * sensitivity.min_similarity, F.lit(sensitivity.enough_words)),
         F.least(size, F.lit(sensitivity.least_words)),
     )
+    similarity = F.max(F.col("score") / (MATCH * size))
     return (
         aligned.where(F.col("score") >= MATCH * needed)
         .groupBy(*_DOCUMENT, "item_id")
         .agg(
             F.max("score").alias("score"),
-            F.max(F.col("score") / (MATCH * size)).alias("similarity"),
+            similarity.alias("similarity"),
             F.min(F.struct(-F.col("score"), "end_word"))["end_word"].alias("end_word"),
+            ((F.min("seed_uses") > sensitivity.max_own_uses) & (similarity < 1)).alias("shared_only"),
         )
     )
 
@@ -115,7 +122,7 @@ def smith_waterman(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
 
 
 def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) -> DataFrame:
-    """Each ``seed`` with its ``uses`` in the items."""
+    """Each ``seed`` with its ``uses`` in the items, over several rows if they are many."""
     keys, width = ["item_id", "item_words", "item_position", "seed"], sensitivity.seed_words
     grams = materialize(items.mapInArrow(partial(_item_grams, width=width), _longs(*keys, "word")))
     count = partial(_word_counts, sieve=_sieve(grams.select(F.explode(F.array("word", "seed")))), width=width)
@@ -125,13 +132,21 @@ def _rare_seeds(texts: DataFrame, items: DataFrame, sensitivity: Sensitivity) ->
 
     frequency = F.greatest("count", F.lit(0.5)) / total
     grams = counts.join(grams).groupBy(*keys).agg(F.product(frequency).alias("chance"))
-    # Wording that many items share, such as an instruction, points to none of them in particular.
-    is_shared = F.count("*").over(Window.partitionBy("seed")) > sensitivity.max_seed_uses
-    grams = grams.withColumn("chance", F.when(is_shared, 1.0).otherwise(F.col("chance")))
-    rank = F.percent_rank().over(Window.partitionBy("item_id").orderBy("chance"))
+    grams = grams.withColumn("seed_uses", F.count("*").over(Window.partitionBy("seed")))
+    # Ranked by chance alone, a rare passage that many items share would leave their questions without seeds.
+    own_first = F.when(F.col("seed_uses") <= sensitivity.max_own_uses, F.col("chance")).asc_nulls_last()
+    by_item = Window.partitionBy("item_id")
+    rank = F.least(*(F.percent_rank().over(by_item.orderBy(order)) for order in ("chance", own_first)))
     is_rare = (F.col("chance") <= sensitivity.max_seed_chance) | (F.col("rank") <= sensitivity.rarest_share)
     rare = grams.withColumn("rank", rank).where(is_rare)
-    return rare.groupBy("seed").agg(F.collect_list(F.struct(*keys[:-1])).alias("uses"))
+    return _short_lists(rare, "seed", [*keys[:-1], "seed_uses"], "uses")
+
+
+def _short_lists(rows: DataFrame, key: str, fields: list[str], name: str) -> DataFrame:
+    """The ``fields`` of all rows of each ``key``, spread over as many lists as it takes to keep each one small."""
+    place = F.row_number().over(Window.partitionBy(key).orderBy("item_id")) - 1
+    parts = rows.withColumn("part", F.floor(place / _LIST_LENGTH)).groupBy(key, "part")
+    return parts.agg(F.collect_list(F.struct(*fields)).alias(name)).drop("part")
 
 
 def _longs(*names: str) -> str:
@@ -226,6 +241,7 @@ def _align_passages(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 # The copy starts within its band. An item's length on either side leaves room for insertions.
                 first = max(band - 1, 0) * len(item)
                 score, end = smith_waterman(item, words[first : (band + 3) * len(item)])
-                found.append((row, passage["item_id"].as_py(), len(item), score, first + end))
+                item_id, seed_uses = passage["item_id"].as_py(), passage["seed_uses"].as_py()
+                found.append((row, item_id, len(item), score, first + end, seed_uses))
         rows, *alignments = np.array(found, np.int64).T
         yield pa.record_batch({name: batch[name].take(rows) for name in _DOCUMENT} | dict(zip(_ALIGNMENT, alignments)))

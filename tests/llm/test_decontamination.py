@@ -81,11 +81,36 @@ def test_an_edited_copy_is_found_though_most_of_the_corpus_repeats_it(spark, wit
     assert rows_of(kept, "doc_id") == [(doc_id,) for doc_id in range(len(ODD_TEXTS) + 1)]
 
 
-def test_an_instruction_that_many_items_share_is_no_leak_but_a_much_repeated_item_is(spark):
+def test_an_instruction_that_many_items_share_is_flagged_but_a_much_repeated_item_is_not(spark):
     instruction, repeated = prose(6, 20), prose(7, 20)
     items = [*(f"{instruction} {prose(100 + n, 15)}" for n in range(30)), *[repeated] * 30]
     leaks = find_leaks(documents(spark, [instruction, items[4], repeated]), benchmark(spark, items))
-    assert rows_of(leaks, "doc_id", "item_id") == [(1, 4), *((2, item_id) for item_id in range(30, 60))]
+    rows = rows_of(leaks, "doc_id", "item_id", "shared_only")
+    assert [row[:2] for row in rows if not row[2]] == [(1, 4), *((2, item_id) for item_id in range(30, 60))]
+    assert [row[:2] for row in rows if row[2]] == [(doc, n) for doc in (0, 1) for n in range(30) if (doc, n) != (1, 4)]
+
+
+def test_passages_and_problems_leak_however_many_items_share_them(spark, without_broadcasts):
+    passage, problem = prose(20, 60), prose(21, 40).split()
+
+    def variant(mark: str) -> str:
+        return " ".join(f"{mark}x{place}" if place % 10 == 5 else word for place, word in enumerate(problem))
+
+    items = [*(f"{passage} {prose(100 + n, 25)}" for n in range(300)), *(variant(f"v{n}") for n in range(21))]
+    given_rows, items = documents(spark, [passage, variant("copy"), prose(22, 5000)]), benchmark(spark, items)
+    assert rows_of(find_leaks(given_rows, items), "doc_id", "item_id", "score", "end_word") == [
+        *((0, item_id, 120, 60) for item_id in range(300)),
+        *((1, item_id, 68, 40) for item_id in range(300, 321)),
+    ]
+    assert rows_of(drop_contaminated(given_rows, items), "doc_id") == [(2,)]
+
+
+def test_a_rare_shared_passage_leaves_a_question_of_common_words_its_seeds(spark):
+    words = [f"common{n}" for n in range(15)]
+    questions = [" ".join(words), *(prose(100 + n, 15) for n in range(20))]
+    items = [f"{prose(20, 60)} {question}" for question in questions]
+    leaks = find_leaks(documents(spark, [questions[0], " ".join(words[::-1] * 50)]), benchmark(spark, items))
+    assert rows_of(leaks, "doc_id", "item_id") == [(0, 0)]
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], ITEMS), (ITEMS, [])], ids=["no documents", "no items"])
