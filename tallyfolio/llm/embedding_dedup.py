@@ -6,7 +6,8 @@ vectors together, and each is compared with a window of its predecessors. The ve
 
 Only ids and 128-bit sketches are sorted, and vectors are fetched for the pairs whose sketches are close. A run of
 equal keys that is longer than the window is a crowd. It is compared in full, in tiles that report counts and not
-pairs. So two vectors that share a key in any pass are compared, however many others share it too.
+pairs. So two vectors that share a key in any pass are compared, however many others share it too. Every
+member of a crowd also meets the window of entries on either side of its run.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +18,7 @@ from math import acos, ceil, pi, sqrt
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.llm.corpus import DIGEST, digest
@@ -27,6 +28,7 @@ from tallyfolio.storage.scratch import materialize
 
 _SKETCH = ["sketch_a", "sketch_b"]
 _SKETCH_BITS = 64 * len(_SKETCH)
+_RUN_ORDER = [*_SKETCH, "node"]
 # A window ends where a key changes before its last bits, which bounds what one task has to sort.
 _SEGMENT_BITS = 10
 _PROJECTED = "node long, count long, unit array<double>, keys array<long>, sketch_a long, sketch_b long"
@@ -36,8 +38,8 @@ _PROJECTED = "node long, count long, unit array<double>, keys array<long>, sketc
 class Projections:
     """How to search. With the defaults, 95% of the pairs at cosine 0.95 share a key, and 99.9% of those at 0.98.
 
-    The windows add most of the others. Unrelated vectors form crowds once there are more than ``window * 2**bits``
-    of them, so take more ``bits`` and ``passes`` for billions.
+    The windows add most of the others in a small table, and ever fewer as it grows. Unrelated vectors form crowds
+    once there are more than ``window * 2**bits`` of them, so take more ``bits`` and ``passes`` for billions.
     """
 
     passes: int = 24
@@ -94,9 +96,14 @@ def _links(nodes: DataFrame, min_cosine: float, projections: Projections) -> Dat
     """
     entries = nodes.select("node", *_SKETCH, F.explode("keys").alias("key"))
     crowds = Lookup(entries.groupBy("key").count().where(F.col("count") > projections.window), ["key"])
-    in_windows = _window_links(crowds.join(entries, "left_anti", [], crowds.table), nodes, min_cosine, projections)
+    members = crowds.join(entries, "inner", key_counts=crowds.table)
+    # No window reaches from outside a crowd beyond its ends, so the members between those need no sorting.
+    ends = _run_ends(members, projections.window)
+    others = crowds.join(entries, "left_anti", [], crowds.table)
+    met = _meetings(others.unionByName(ends, allowMissingColumns=True), projections.window)
+    close = met.where(_is_close(min_cosine)).select("node", "key", "near")
+    in_windows = _window_links(close.unionByName(_beside_crowds(met, crowds, nodes, min_cosine)), nodes, min_cosine)
 
-    members = crowds.join(entries.select("node", "key"), "inner", key_counts=crowds.table)
     blocks = F.ceil(F.col("count") / projections.tile)
     block = F.pmod(F.xxhash64("node"), blocks).alias("block")
     tiled = members.select("node", "key", block, F.explode(F.sequence(F.lit(0), blocks - 1)).alias("facing"))
@@ -106,16 +113,47 @@ def _links(nodes: DataFrame, min_cosine: float, projections: Projections) -> Dat
     return in_windows.unionByName(in_crowds)
 
 
-def _window_links(entries: DataFrame, nodes: DataFrame, min_cosine: float, projections: Projections) -> DataFrame:
-    in_order = Window.partitionBy(F.shiftright("key", _SEGMENT_BITS)).orderBy("key", *_SKETCH, "node")
-    before = F.collect_list(F.struct("node", "key", *_SKETCH)).over(in_order.rowsBetween(-projections.window, -1))
-    met = entries.withColumn("before", before).select("node", "key", *_SKETCH, F.explode("before").alias("near"))
+def _run_ends(members: DataFrame, window: int) -> DataFrame:
+    """The first and the last ``window`` members of each crowd, each of them once."""
+
+    def leading(order: Iterable[Column]) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy("key").orderBy(*order))
+        return members.withColumn("place", place).where(F.col("place") <= window)
+
+    last = leading(map(F.desc, _RUN_ORDER)).where(F.col("count") - F.col("place") >= window)
+    return leading(map(F.asc, _RUN_ORDER)).unionByName(last).drop("place")
+
+
+def _meetings(entries: DataFrame, window: int) -> DataFrame:
+    """Each entry with each one ``near`` before it. Pairs within a crowd, which has a ``count``, are left to tiles."""
+    in_order = Window.partitionBy(F.shiftright("key", _SEGMENT_BITS)).orderBy("key", *_RUN_ORDER)
+    before = F.collect_list(F.struct("node", "key", *_SKETCH)).over(in_order.rowsBetween(-window, -1))
+    met = entries.withColumn("before", before).select(*entries.columns, F.explode("before").alias("near"))
+    return met.where(F.isnull("count") | (F.col("key") != F.col("near.key")))
+
+
+def _beside_crowds(met: DataFrame, crowds: Lookup, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """Each member of a crowd with each close entry ``near`` its run, unless the two meet under a shared key."""
+    sides = [
+        F.struct(F.col(f"{one}key").alias("key"), F.col(f"{other}node").alias("node"), F.col(f"{other}key").alias("at"))
+        for one, other in (("", "near."), ("near.", ""))
+    ]
+    beside = crowds.join(met.select(F.inline(F.array(*sides))), "left_semi", [], crowds.table).distinct()
+    neighbour = F.struct(F.struct("node", F.col("at").alias("key"), *_SKETCH).alias("near"), F.col("keys").alias("its"))
+    beside = Lookup(beside.join(nodes, "node").groupBy("key").agg(F.collect_list(neighbour).alias("beside")), ["key"])
+    entries = nodes.select("node", "keys", *_SKETCH, F.explode("keys").alias("key"))
+    pairs = beside.join(entries, "inner", key_counts=crowds.table).select(*entries.columns, F.inline("beside"))
+    return pairs.where(_is_close(min_cosine) & ~F.arrays_overlap("keys", "its")).select("node", "key", "near")
+
+
+def _is_close(min_cosine: float) -> Column:
     distance = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"near.{name}"))) for name in _SKETCH)
-    candidates = (
-        met.where(distance <= _max_sketch_distance(min_cosine))
-        .groupBy(F.least("node", "near.node").alias("low"), F.greatest("node", "near.node").alias("high"))
-        .agg(F.min(F.when(F.col("key") == F.col("near.key"), F.col("key"))).alias("met_under"))
-    )
+    return distance <= _max_sketch_distance(min_cosine)
+
+
+def _window_links(met: DataFrame, nodes: DataFrame, min_cosine: float) -> DataFrame:
+    by_pair = met.groupBy(F.least("node", "near.node").alias("low"), F.greatest("node", "near.node").alias("high"))
+    candidates = by_pair.agg(F.min(F.when(F.col("key") == F.col("near.key"), F.col("key"))).alias("met_under"))
 
     def side(name: str) -> DataFrame:
         return nodes.select(F.col("node").alias(name), F.struct("count", "unit", "keys").alias(f"{name}_node"))

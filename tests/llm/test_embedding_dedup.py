@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyfolio.functions.frames import small_frame
-from tallyfolio.llm.embedding_dedup import Projections, embedding_groups
+from tallyfolio.llm.embedding_dedup import Projections, _project, embedding_groups
 from tallyfolio.llm.queries import embedding_components
 from tallyfolio.llm.query_sql import EMBEDDING_COMPONENTS_SQL
 from tallyfolio.sources.readers import table_path
@@ -44,6 +44,17 @@ def test_every_link_of_a_crowd_is_counted_once(spark, projections):
     assert rows_of(groups) == [(node, linked[node].sum() - 1, least[node]) for node in least]
 
 
+def test_a_whole_crowd_meets_its_neighbours_under_other_keys(spark):
+    random, projections = np.random.default_rng(3), Projections(passes=1, bits=10, window=4)
+    vectors = turned(np.repeat(random.normal(size=(1, 32)), 5000, axis=0), 0.99, random)
+    given = pa.record_batch({"node": range(5000), "count": [1] * 5000, "embedding": vectors.tolist()})
+    keys = next(_project([given], projections))["keys"].flatten().to_numpy()
+    runs = [vectors[keys == key] for key in sorted(np.bincount(keys).argsort()[-3:])]
+    chosen = np.concatenate([runs[0][:1], runs[1][:30], runs[2][:1]])
+    groups = embedding_groups(embeddings(spark, enumerate(chosen.tolist())), projections=projections)
+    assert rows_of(groups) == [(0, 30, 0), *((node, 31, 0) for node in range(1, 31)), (31, 30, 0)]
+
+
 def test_nearly_all_pairs_at_the_threshold_are_found_and_none_below_it(spark):
     random = np.random.default_rng(1)
     above, below = random.normal(size=(2, 400, 64))
