@@ -1,7 +1,7 @@
 """Finding credentials in texts, by their shape and by how badly they compress.
 
-Three patterns find the well-known shapes. Beyond those, any long string that is given as the value of a sensitive
-name is a candidate. It is compressed with Zstandard after the text around it, with a dictionary of common
+Three patterns find the well-known shapes. Beyond those, any string of eight or more characters given as the value of
+a sensitive name is a candidate. It is compressed with Zstandard after the text around it, with a dictionary of common
 identifiers loaded. Names, paths and placeholders add few bytes to that, while a random key adds nearly its length.
 """
 
@@ -27,12 +27,16 @@ _SHAPES = {
 SHAPE_KINDS = tuple(_SHAPES)
 NOVEL = "novel"
 
+# Shorter strings give the compressor too little to tell a random one from an ordinary one.
+_LEAST_CHARS = 8
+_NAME_CHARS = len("signature") + 24
 # Sensitive contexts, with the candidate as the only group: a named value, a URL's password, a private key's body.
 _VALUE = r"[A-Za-z0-9+/_.=~!@#$%^&*-]"
 _CONTEXTS = (
     r"(?i:auth|bearer|basic|cred|key|pass|private|pwd|salt|secret|session|signature|token)[\w-]{0,24}"
-    rf"""(?: is)?["'\]]{{0,2}}[ \t:=(>]{{1,8}}["'`]?({_VALUE}{{15,}}[A-Za-z0-9=])""",
-    r"://[^\s/:@]{1,64}:([^\s/@]{12,})@",
+    rf"""(?: is)?["'\]]{{0,2}}[ \t:=(>]{{1,8}}["'`]?"""
+    rf"({_VALUE}{{{_LEAST_CHARS - 1},}}[A-Za-z0-9=]|{_VALUE}{{{_LEAST_CHARS - 1},}}[~!@#$%^&*+/_])",
+    rf"://[^\s/:@]{{1,64}}:([^\s/@]{{{_LEAST_CHARS},}})@",
     r"PRIVATE KEY-----\s+([A-Za-z0-9+/=][A-Za-z0-9+/=\s]{30,}[A-Za-z0-9+/=])",
 )
 _ANYTHING = "|".join([*(pattern for pattern, _ in _SHAPES.values()), *_CONTEXTS])
@@ -132,8 +136,12 @@ def _spans(text: str, meter: NoveltyMeter, min_novelty: float) -> list[tuple]:
 
 
 def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """Strings in a sensitive context, except plain words, which follow such names in any prose."""
+    """Strings in a sensitive context, except masks and the plain words that follow such names in any prose."""
     for pattern in _CONTEXTS:
-        for match in re.finditer(pattern, text, re.ASCII):
-            if not (match[1].isalpha() and match[1][1:].islower()):
+        search, place = re.compile(pattern, re.ASCII).search, 0
+        while match := search(text, place):
+            word, is_mask = match[1].rstrip("!*/_"), len(set(match[1])) <= 2
+            if not is_mask and not (word.isalpha() and word[1:].islower()):
                 yield match.span(1)
+            # A value may end in the name of the next one, as in "private signing_key = ...".
+            place = max(match.start(1), match.end(1) - _NAME_CHARS)

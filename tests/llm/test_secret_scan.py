@@ -56,6 +56,20 @@ def test_incompressible_strings_are_reported_in_sensitive_contexts_only(spark):
     assert found_texts(spark, texts) == [*([(NOVEL, key)] for key in [*keys, body]), *[[]] * len(harmless)]
 
 
+def test_short_credentials_are_judged_by_their_novelty(spark):
+    # These credentials are made up for the test.
+    secrets = {
+        "pwd = {}": "x7Qp2mZr9LkA",
+        'password = "{}"': "T9$k!vQ2#mXz",
+        "auth: {}": "Zq7#Xk2!",
+        "db://me:{}@host": "K9x2QzW7",
+        "private signing_key = {}": random_key(2, 24),
+    }
+    harmless = ["auth = access_token", "pwd = xxxxxxx0", "the key question", "a key problem.", "a key problem!"]
+    texts = [*(form.format(key) for form, key in secrets.items()), *harmless]
+    assert found_texts(spark, texts) == [*([(NOVEL, key)] for key in secrets.values()), *[[]] * len(harmless)]
+
+
 def test_names_that_the_corpus_uses_prime_the_compressor_but_a_copied_key_does_not(spark):
     name, key = "qzxJwkVbyXqjZvkWpz", random_key(1, 32)
     texts = [f"auth = {name}", f"call {name}()", f"auth = {key}", f"auth = {key}"]
