@@ -16,6 +16,7 @@ from tallyfolio.functions.dates import parse_day, parse_leading_day, parse_typed
 from tallyfolio.functions.frames import LazyFrames, with_computed
 from tallyfolio.functions.keys import file_row, row_id
 from tallyfolio.functions.numbers import is_finite, parse_decimal
+from tallyfolio.functions.partitions import spread
 from tallyfolio.functions.text import clean_code
 from tallyfolio.sources.schemas import RAW_METADATA, RAW_PRICES, RAW_RATES, RAW_TRADES, SCHEMAS
 from tallyfolio.storage.scratch import materialize
@@ -88,7 +89,10 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
 
 
 class Staged:
-    """The cleaned inputs of a build, given as a mapping with an entry for each property."""
+    """The cleaned inputs of a build, given as a mapping with an entry for each property.
+
+    With ``raw_prices`` among them, the price log can be counted without being parsed.
+    """
 
     def __init__(self, frames: Mapping[str, DataFrame]):
         self._frames = frames
@@ -100,6 +104,7 @@ class Staged:
             "trades": lambda: clean_trades(raw[RAW_TRADES]),
             "identified_trades": lambda: _identified(clean_trades(raw[RAW_TRADES].withColumn("origin", file_row()))),
             "prices": lambda: clean_prices(raw[RAW_PRICES]),
+            "raw_prices": lambda: raw[RAW_PRICES],
             "rates": lambda: mean_daily_rates(clean_rates(raw[RAW_RATES])),
             "metadata": lambda: clean_metadata(raw[RAW_METADATA]),
         }
@@ -127,6 +132,10 @@ class Staged:
     def metadata(self) -> DataFrame:
         return self._frames["metadata"]
 
+    def prices_by_ticker(self) -> DataFrame:
+        """``prices`` in tasks of a bounded size, for groupings that keep most of the rows, such as by day."""
+        return spread(self.prices, self._frames.get("raw_prices", self.prices).count(), "ticker")
+
     def relations(self) -> Mapping[str, DataFrame]:
         """The staging layer as users see it, by name."""
         definitions = {

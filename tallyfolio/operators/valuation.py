@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import date_id, in_calendar
 from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import or_zero, settle_units, total
+from tallyfolio.functions.partitions import spread
 from tallyfolio.operators.dimensions import unambiguous_assets
 from tallyfolio.operators.facts import last_closes
 from tallyfolio.operators.lookup import Lookup
@@ -54,12 +55,15 @@ def convert_trade_days(days: DataFrame, rates: Lookup) -> DataFrame:
     return rates.join(days).withColumns({"amount": F.col("units_bought") - F.col("units_sold"), **costs})
 
 
-def value_daily(flows: DataFrame, closes: DataFrame, spans: DataFrame, rates: Lookup, as_of: date) -> DataFrame:
+def value_daily(
+    flows: DataFrame, closes: DataFrame, spans: DataFrame, rates: Lookup, as_of: date, row_count: int = 0
+) -> DataFrame:
     """Value each ticker in ``spans`` on every day from its ``first_day`` through ``as_of``.
 
     ``flows`` and ``closes`` have a row per ticker and day, and ``spans`` gives each ticker's id and
     ``currency_code``. The three are merged into one timeline per ticker by a single shuffle, in place of
     joins against a grid of tickers and days. Days on which nothing happened are generated afterwards.
+    Given the ``row_count`` of the result, the shuffle is sized for that.
     """
     events = union_all(
         [
@@ -69,7 +73,7 @@ def value_daily(flows: DataFrame, closes: DataFrame, spans: DataFrame, rates: Lo
         ]
     )
     so_far = to_date_so_far()
-    timeline = events.select(
+    timeline = spread(events, row_count, "ticker").select(
         "ticker",
         "date",
         F.max("ticker_id").over(so_far).alias("ticker_id"),

@@ -55,8 +55,8 @@ class Portfolio:
 
     @cached_property
     def closes(self) -> DataFrame:
-        """The price log reduced to one price per ticker and date."""
-        return materialize(facts.daily_closes(self.staged.prices))
+        """The price log reduced to one price per ticker and date. Sorted, it is smaller to store and to shuffle."""
+        return materialize(facts.daily_closes(self.staged.prices_by_ticker()).sortWithinPartitions("ticker", "date"))
 
     @cached_property
     def rates(self) -> Lookup:
@@ -76,6 +76,12 @@ class Portfolio:
         bounds = self.calendar_bounds().first()
         return bounds.first_day if bounds else None
 
+    @property
+    def asset_days(self) -> int:
+        """The rows of a daily mart: one for each ticker that can be valued and each calendar day."""
+        self.compute("assets", "first_day")
+        return self.assets.row_count * ((self.as_of - self.first_day).days + 1) if self.first_day else 0
+
     @cached_property
     def has_days(self) -> bool:
         """Whether the calendar has any day. Unlike ``first_day``, this stops at the first row that shows it."""
@@ -128,7 +134,7 @@ class Portfolio:
 
     def quotes(self) -> DataFrame:
         """The daily closes that returns are measured between: positive, within the calendar and not filled."""
-        closes = self.closes if self._has("closes") else facts.daily_closes(self.staged.prices)
+        closes = self.closes if self._has("closes") else facts.daily_closes(self.staged.prices_by_ticker())
         return closes.where(in_calendar(self.as_of) & (F.col("price") > 0))
 
     def daily_prices(self) -> DataFrame:
@@ -136,14 +142,16 @@ class Portfolio:
         self.compute("trade_days", "closes")
         return facts.filled_prices(self.closes, self.asset_spans(), self.as_of)
 
-    def daily_valuation(self, spans: Lookup | None = None) -> DataFrame:
+    def daily_valuation(self, spans: Lookup | None = None, sized_for: int | None = None) -> DataFrame:
         """The snapshot's measures by ``ticker`` and ``date``, with the currency, price and rate behind them.
 
         ``spans`` limits it to some of ``asset_spans``, each of which may have a later ``first_day``.
+        A whole valuation is spread over enough tasks for its own rows, or for as many as it is ``sized_for``.
         """
         flows, closes = valuation.convert_trade_days(self.prepare().trade_days, self.rates), self.closes
         if spans is None:
-            return valuation.value_daily(flows, closes, self.asset_spans(), self.rates, self.as_of)
+            row_count = sized_for or self.asset_days
+            return valuation.value_daily(flows, closes, self.asset_spans(), self.rates, self.as_of, row_count)
         flows, closes = valuation.fold_earlier_days(flows, closes, spans, self.as_of)
         return valuation.value_daily(flows, closes, spans.table, self.rates, self.as_of)
 

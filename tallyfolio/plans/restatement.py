@@ -7,12 +7,20 @@ from tallyfolio.concurrency import run_together
 from tallyfolio.functions.dates import date_id
 from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import total, value_in_base
+from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.storage.scratch import materialize
 from tallyfolio.storage.warehouse import Warehouse
 
 _AMOUNTS = ("value_before", "coverage_effect", "trade_effect", "price_effect", "rate_effect", "value_after")
 
 
+def aligned_valuations(old: Portfolio, new: Portfolio) -> tuple[DataFrame, DataFrame]:
+    """Both daily valuations, partitioned alike and with room for each other, so that they pair up without a shuffle."""
+    run_together(old.spark, old.prepare, new.prepare)
+    row_count = old.asset_days + new.asset_days
+    return old.daily_valuation(sized_for=row_count), new.daily_valuation(sized_for=row_count)
+
+
 def audit_restatement(warehouse: Warehouse, old: DataFrame, new: DataFrame) -> DataFrame:
     """Compare two daily valuations of the same days. Store the changed ticker-days, and store and return their totals.
 

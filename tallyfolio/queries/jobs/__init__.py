@@ -13,7 +13,7 @@ from tallyfolio.plans.dashboard import refresh_dashboard
 from tallyfolio.plans.incremental import IncrementalSnapshot
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.price_book import PriceBook
-from tallyfolio.plans.restatement import audit_restatement
+from tallyfolio.plans.restatement import aligned_valuations, audit_restatement
 from tallyfolio.queries.common import AS_OF, AS_OF_AFTER_LOAD, open_warehouse, read_staged
 from tallyfolio.sources.readers import read_table, read_tables
 from tallyfolio.sources.responses import fetched_prices
@@ -103,7 +103,7 @@ def restatement_audit(
     with scratch_scope(spark):
         old = Portfolio.read(spark, data_dir, as_of)
         new = Portfolio(spark, Staged.from_raw(warehouse.read_raw()), as_of)
-        return audit_restatement(warehouse, *run_together(spark, old.daily_valuation, new.daily_valuation))
+        return audit_restatement(warehouse, *aligned_valuations(old, new))
 
 
 def dashboard_refresh(
