@@ -14,8 +14,9 @@ _DEFAULT_ROWS_PER_TASK = 1_000_000
 
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
-    """How many tasks it takes to sort or group so many rows in memory."""
-    return ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))))
+    """How many tasks it takes to sort or group so many rows in memory. If one will not do, every core gets some."""
+    tasks = ceil(row_count / int(spark.conf.get(ROWS_PER_TASK, str(_DEFAULT_ROWS_PER_TASK))))
+    return max(tasks, spark.sparkContext.defaultParallelism) if tasks > 1 else 1
 
 
 def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
@@ -24,6 +25,5 @@ def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
     A later window or grouping over these keys needs no shuffle of its own. Nothing is summed before this one, so it
     suits keys that have few rows each.
     """
-    spark = rows.sparkSession
-    tasks = tasks_for(spark, row_count)
-    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *keys) if tasks > 1 else rows
+    tasks = tasks_for(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks > 1 else rows

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import date_id, each_day, in_calendar
 from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.keys import daily_row_id
+from tallyfolio.functions.partitions import spread
 from tallyfolio.operators.timeseries import carry_forward, days_in_force, repeat_daily, to_date_so_far
 from tallyfolio.settings import BASE_CURRENCY, CALENDAR_START
 
@@ -31,14 +32,15 @@ def with_last_close(days: DataFrame, closes: DataFrame, as_of: date) -> DataFram
     return merged.withColumn("asset_price", last_close).where("price IS NULL").drop("price")
 
 
-def filled_prices(closes: DataFrame, spans: DataFrame, as_of: date) -> DataFrame:
+def filled_prices(closes: DataFrame, spans: DataFrame, as_of: date, row_count: int = 0) -> DataFrame:
     """The last known ``asset_price`` of each ticker in ``spans`` on each day from its ``first_day``.
 
     A price is never carried backward, so it is null on the days before the first close.
+    Given the ``row_count`` of the result, the shuffle is sized for that.
     """
     openings = spans.selectExpr("ticker", "first_day AS date", "ticker_id")
     so_far = to_date_so_far()
-    timeline = union_all([closes.where(in_calendar(as_of)), openings]).select(
+    timeline = spread(union_all([closes.where(in_calendar(as_of)), openings]), row_count, "ticker").select(
         "ticker",
         "date",
         F.max("ticker_id").over(so_far).alias("ticker_id"),

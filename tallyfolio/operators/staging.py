@@ -167,7 +167,8 @@ def stage_once(raw: Mapping[str, DataFrame]) -> tuple[Staged, Mapping[str, DataF
     def parse(table: str) -> DataFrame:
         rows, columns = large[table]
         rejected = f"if(reason IS NULL, NULL, struct({', '.join(SCHEMAS[table].names)}, reason)) AS rejected"
-        return materialize(_JUDGES[table](rows).selectExpr(*columns, "reason IS NULL AS accepted", rejected))
+        judged = _JUDGES[table](rows).selectExpr(*columns, "reason IS NULL AS accepted", rejected)
+        return materialize(judged, compact=True)
 
     parsed, direct = LazyFrames({table: partial(parse, table) for table in large}), Staged.from_raw(raw)
 

@@ -114,7 +114,7 @@ def _build(warehouse: Warehouse, portfolio: Portfolio, inputs: Relations, quaran
 
     def store(name: str) -> DataFrame:
         if name in MONTHLY_MARTS:
-            return build.store_by_month(name, portfolio.mart(name), portfolio.assets.row_count)
+            return build.store_by_month(name, portfolio.mart(name), portfolio.assets.row_count, portfolio.asset_days)
         return build.store(name, portfolio.mart(name))
 
     def store_and_check_marts() -> list[CheckResult]:

@@ -46,7 +46,7 @@ class Portfolio:
     @cached_property
     def trade_days(self) -> DataFrame:
         """The ledger reduced to one row per ticker, currency and date."""
-        return materialize(valuation.trade_days(self.staged.trades))
+        return materialize(valuation.trade_days(self.staged.trades), compact=True)
 
     @cached_property
     def first_trades(self) -> DataFrame:
@@ -56,7 +56,8 @@ class Portfolio:
     @cached_property
     def closes(self) -> DataFrame:
         """The price log reduced to one price per ticker and date. Sorted, it is smaller to store and to shuffle."""
-        return materialize(facts.daily_closes(self.staged.prices_by_ticker()).sortWithinPartitions("ticker", "date"))
+        closes = facts.daily_closes(self.staged.prices_by_ticker())
+        return materialize(closes.sortWithinPartitions("ticker", "date"), compact=True)
 
     @cached_property
     def rates(self) -> Lookup:
@@ -140,7 +141,7 @@ class Portfolio:
     def daily_prices(self) -> DataFrame:
         """The last known price of each valued ticker on each calendar day."""
         self.compute("trade_days", "closes")
-        return facts.filled_prices(self.closes, self.asset_spans(), self.as_of)
+        return facts.filled_prices(self.closes, self.asset_spans(), self.as_of, self.asset_days)
 
     def daily_valuation(self, spans: Lookup | None = None, sized_for: int | None = None) -> DataFrame:
         """The snapshot's measures by ``ticker`` and ``date``, with the currency, price and rate behind them.

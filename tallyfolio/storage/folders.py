@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+# Version 2 of Parquet stores running numbers and ids as differences from the one before.
+_COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
 
 
 @dataclass(frozen=True)
@@ -24,18 +26,21 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Store rows as Parquet, with ``SUCCESS_MARKER`` written last. The folder must be new."""
+    def write(self, rows: DataFrame, partition_by: str | None = None, compact: bool = False) -> None:
+        """Store rows as Parquet, with ``SUCCESS_MARKER`` written last. The folder must be new.
+
+        ``compact`` spends some CPU time on smaller files, which pays for dates, codes and ids but not for hashes.
+        """
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path, partitionBy=partition_by)
+        writer.options(**(_COMPACT if compact else {})).parquet(self.path, partitionBy=partition_by)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
         """The Parquet rows stored here. Giving the schema saves the job that would infer it."""
         return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(self.path)
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, compact: bool = False) -> DataFrame:
         """Write rows and return them as read back."""
-        self.write(rows)
+        self.write(rows, compact=compact)
         return self.read(rows.schema)
 
     def exists(self) -> bool:

@@ -48,9 +48,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compact: bool = False) -> DataFrame:
     """Compute rows once and cut their lineage. Later plans see their true size and can prune columns."""
-    return (scratch_folder(rows.sparkSession) / "rows").store(rows)
+    return (scratch_folder(rows.sparkSession) / "rows").store(rows, compact)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

@@ -57,7 +57,7 @@ class _BatchFolders:
         target = self.folder / f"{batch:08d}-{mode}-{uuid4().hex[:8]}"
         # If the write fails there is no telling how far it got, so the listing is dropped until it has succeeded.
         listing, self._listing, remove = self._listing, None, target.claim()
-        target.write(rows)
+        target.write(rows, compact=True)
         if self._held:
             self._listing = {**listing, batch: _Batch(batch, mode == "replace", target)}
             self._removers[batch] = remove

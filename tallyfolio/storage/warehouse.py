@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from tallyfolio.functions.dates import date_id, month_id
 from tallyfolio.functions.frames import empty_frame
+from tallyfolio.functions.partitions import tasks_for
 from tallyfolio.sources.schemas import RAW_TABLES, SCHEMAS
 from tallyfolio.storage.folders import Folder
 from tallyfolio.storage.tables import Journal, KeyedTable, Table
@@ -40,15 +41,18 @@ class Build:
     folder: Folder
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        return (self.folder / name).store(rows)
+        return (self.folder / name).store(rows, compact=True)
 
-    def store_by_month(self, name: str, rows: DataFrame, rows_a_day: int) -> DataFrame:
+    def store_by_month(self, name: str, rows: DataFrame, rows_a_day: int, row_count: int = 0) -> DataFrame:
         """Store rows in a folder for each month of their ``date_id``, with no shuffle.
 
         Every task writes a file to every month, so partitions are combined until those files are of a useful size.
+        A task also sorts its rows by month, so given their ``row_count``, enough tasks remain to do that in memory.
         """
         folder, tasks = self.folder / name, max(31 * rows_a_day // _ROWS_PER_FILE + 1, _LEAST_WRITERS)
-        folder.write(rows.withColumn(_MONTH, F.expr("int(date_id div 100)")).coalesce(tasks), partition_by=_MONTH)
+        tasks = max(tasks, tasks_for(folder.spark, row_count))
+        monthly = rows.withColumn(_MONTH, F.expr("int(date_id div 100)"))
+        folder.write(monthly.coalesce(tasks), partition_by=_MONTH, compact=True)
         if not any(child.startswith(_MONTH) for child in folder.children()):
             # Without rows no file is written, and nothing would record the columns.
             (folder / f"{_MONTH}=0").write(empty_frame(folder.spark, rows.schema))

@@ -1,7 +1,9 @@
 """Larger inputs get more tasks, not larger ones, and move no more data than they must."""
 
 import re
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
+from tallyfolio.queries import jobs
 from tallyfolio.queries.common import AS_OF
 from tests.support import assert_same_rows, plan_of, session_settings, sql_result
 
@@ -49,3 +52,15 @@ def test_two_valuations_are_paired_in_small_tasks_without_shuffling_their_days(s
 def test_a_valuation_in_small_tasks_has_the_same_rows(folder, portfolio):
     assert largest_share(portfolio.daily_snapshot()) < 0.5
     assert_same_rows(portfolio.daily_snapshot(), sql_result(folder, "daily_snapshot"))
+
+
+def assert_written_compactly_by_small_tasks(build) -> None:
+    for mart in ("daily_snapshot", "fact_asset_prices"):
+        files = [pq.read_metadata(path) for path in Path(build.folder.path, mart, "month_id=202503").glob("part-*")]
+        assert len(files) > 3
+        assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_the_nightly_job_gives_no_writer_more_days_than_it_can_sort(spark, folder, warehouse):
+    assert_same_rows(jobs.nightly_run(spark, folder, warehouse.root.path), sql_result(folder, "nightly_run"))
+    assert_written_compactly_by_small_tasks(warehouse.latest_build())
