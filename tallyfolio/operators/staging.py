@@ -140,7 +140,7 @@ class Staged:
         """The staging layer as users see it, by name."""
         definitions = {
             "stage_trades": lambda: self.trades,
-            "stage_prices": lambda: self.prices.distinct(),
+            "stage_prices": lambda: self.prices_by_ticker().distinct(),
             "stage_fx_rates": lambda: self.rates,
             "stage_metadata": lambda: self.metadata,
         }

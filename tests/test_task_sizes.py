@@ -64,3 +64,16 @@ def assert_written_compactly_by_small_tasks(build) -> None:
 def test_the_nightly_job_gives_no_writer_more_days_than_it_can_sort(spark, folder, warehouse):
     assert_same_rows(jobs.nightly_run(spark, folder, warehouse.root.path), sql_result(folder, "nightly_run"))
     assert_written_compactly_by_small_tasks(warehouse.latest_build())
+
+
+def assert_grouped_only_after_a_sized_shuffle(rows: DataFrame, row_count: int) -> None:
+    plan = plan_of(rows)
+    (shuffle,) = re.finditer(r"Exchange hashpartitioning\(.*, (\d+)\), ", plan)
+    assert "Aggregate" not in plan[shuffle.end() :]
+    assert int(shuffle[1]) >= row_count / TASK_ROWS
+
+
+def test_repeated_prices_are_dropped_without_holding_a_whole_split(portfolio):
+    staged = portfolio.staged
+    assert_grouped_only_after_a_sized_shuffle(staged.relations()["stage_prices"], staged.prices.count())
+    assert_same_rows(staged.relations()["stage_prices"], staged.prices.distinct())
