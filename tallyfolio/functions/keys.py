@@ -30,3 +30,20 @@ def file_row() -> Column:
 def row_id(origin: Column) -> Column:
     """A ``file_row`` as text."""
     return F.concat_ws(":", F.hex(origin["file"]), origin["row"].cast("string"))
+
+
+def id_parts(text: Column) -> Column:
+    """A ``daily_row_id`` or a ``row_id`` as its running ``number`` and the ``stem`` that it shares with its neighbours.
+
+    Any other text is all stem.
+    """
+
+    def parts(stem: Column, number: Column) -> Column:
+        return F.struct(stem.alias("stem"), number.cast("long").alias("number"))
+
+    first, rest = F.substring_index(text, ":", 1), F.substr(text, F.instr(text, ":") + 1)
+    return (
+        F.when(text.rlike(r"^[0-9]{8}:"), parts(rest, first))
+        .when(text.rlike(r"^[^:]*+:[0-9]{1,18}\z"), parts(first, rest))
+        .otherwise(parts(text, F.lit(0)))
+    )

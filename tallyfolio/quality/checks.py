@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id
-from tallyfolio.functions.frames import union_all
+from tallyfolio.functions.frames import union_all, with_computed
+from tallyfolio.functions.keys import id_parts
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.settings import UNIT_TOLERANCE
 
@@ -53,13 +54,25 @@ def count_repeated_keys(rows: DataFrame, keys: Sequence[Column]) -> list[int]:
 
 
 def count_repeated_ids(rows: DataFrame, row_id: Column) -> int:
-    """``count_repeated_keys`` for a large table. Only 64-bit hashes are shuffled, and ids only where those coincide."""
-    hashed = rows.where(row_id.isNotNull()).select(row_id.alias("id"), F.xxhash64(row_id).alias("hash"))
-    shared = hashed.groupBy("hash").count().where("count > 1")
-    if not shared.count():
-        return 0
-    suspects = Lookup(shared, ["hash"])
-    return count_repeated_keys(suspects.join(hashed, "left_semi", key_counts=suspects.table), [F.col("id")])[0]
+    """``count_repeated_keys`` for the id of a large table."""
+    return count_repeated_keys(suspect_ids(rows, row_id), [F.col("id")])[0]
+
+
+def suspect_ids(rows: DataFrame, row_id: Column) -> DataFrame:
+    """The ``id`` of each row that may share it with another. No row of a repeated id is missing.
+
+    Every id sets one bit in a block of 64 neighbours, and only the blocks are grouped and shuffled. Equal ids set the
+    same bit, so a block with as many bits as rows has no repeat. The form of the ids affects only the cost.
+    """
+    ids = rows.select(row_id.alias("id")).dropna()
+    placed = with_computed(ids, parts=id_parts(F.col("id").cast("string"))).selectExpr(
+        "id", "xxhash64(parts.stem, parts.number div 64) AS block", "shiftleft(1L, int(parts.number % 64)) AS bit"
+    )
+    blocks = placed.groupBy("block").agg(F.count("*").alias("count"), F.bit_or("bit").alias("bits"))
+    suspects = Lookup(blocks.where("count > bit_count(bits)").drop("bits"), ["block"])
+    if not suspects.row_count:
+        return ids.limit(0)
+    return suspects.join(placed, "left_semi", key_counts=suspects.table).select("id")
 
 
 def counted_keys(rows: DataFrame, parents: Mapping[str, DataFrame], measures: Mapping[str, Column]) -> DataFrame:

@@ -1,7 +1,10 @@
 """Larger inputs get more tasks, not larger ones, and move no more data than they must."""
 
 import re
+from collections.abc import Callable
 from pathlib import Path
+from typing import Any
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
+from tallyfolio.quality import checks
 from tallyfolio.queries import jobs
 from tallyfolio.queries.common import AS_OF
 from tests.support import assert_same_rows, plan_of, session_settings, sql_result
@@ -77,3 +81,31 @@ def test_repeated_prices_are_dropped_without_holding_a_whole_split(portfolio):
     staged = portfolio.staged
     assert_grouped_only_after_a_sized_shuffle(staged.relations()["stage_prices"], staged.prices.count())
     assert_same_rows(staged.relations()["stage_prices"], staged.prices.distinct())
+
+
+def with_largest_shuffle(spark, action: Callable[[], Any]) -> tuple[Any, int]:
+    """The result of an action, and the most rows that any of its stages shuffled."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, max(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("form", ["'9F3A:' || id", "(20250101 + id % 31) || ':' || (id div 31)"])
+def test_unique_ids_are_checked_without_shuffling_each(spark, form):
+    rows = spark.range(20_000).union(spark.range(500, 503))
+    repeats, shuffled = with_largest_shuffle(spark, lambda: checks.count_repeated_ids(rows, F.expr(form)))
+    assert repeats == 3 and shuffled < 2_000
+
+
+def test_ids_of_any_form_are_compared_exactly(spark):
+    once = ["A:7", "A:07", "A:71", "00000007:A", "a:7", "A:-7", "A:7:", "A:7\n"]
+    twice = ["A:63", "20250101:A:B", "", ":", "plain", "A:" + "9" * 30]
+    rows = spark.createDataFrame([(text,) for text in [*once, *twice, *twice, None, None]], "id string")
+    assert checks.count_repeated_ids(rows, F.col("id")) == len(twice)
