@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
-from tallyfolio.quality import checks
+from tallyfolio.quality import checks, suite
 from tallyfolio.queries import jobs
 from tallyfolio.queries.common import AS_OF
+from tallyfolio.storage.scratch import materialize
 from tests.support import assert_same_rows, plan_of, session_settings, sql_result
 
 TASK_ROWS = 700
@@ -109,3 +110,10 @@ def test_ids_of_any_form_are_compared_exactly(spark):
     twice = ["A:63", "20250101:A:B", "", ":", "plain", "A:" + "9" * 30]
     rows = spark.createDataFrame([(text,) for text in [*once, *twice, *twice, None, None]], "id string")
     assert checks.count_repeated_ids(rows, F.col("id")) == len(twice)
+
+
+def test_the_checks_of_a_daily_mart_keep_no_group_for_each_of_its_rows(spark, portfolio):
+    names = ("fact_asset_prices", "dim_assets", "dim_date")
+    marts = {name: materialize(portfolio.mart(name).coalesce(1)) for name in names}
+    results, shuffled = with_largest_shuffle(spark, lambda: suite.run_checks(marts, AS_OF, names[:1]))
+    assert suite.all_passed(results) and shuffled < portfolio.asset_days / 5
