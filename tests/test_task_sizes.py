@@ -117,3 +117,9 @@ def test_the_checks_of_a_daily_mart_keep_no_group_for_each_of_its_rows(spark, po
     marts = {name: materialize(portfolio.mart(name).coalesce(1)) for name in names}
     results, shuffled = with_largest_shuffle(spark, lambda: suite.run_checks(marts, AS_OF, names[:1]))
     assert suite.all_passed(results) and shuffled < portfolio.asset_days / 5
+
+
+def test_a_screened_build_gives_no_writer_more_days_than_it_can_sort(spark, folder, warehouse):
+    snapshot = jobs.quarantine_and_publish(spark, folder, warehouse.root.path)
+    assert_same_rows(snapshot, sql_result(folder, "quarantine_and_publish"))
+    assert_written_compactly_by_small_tasks(warehouse.published_build())
