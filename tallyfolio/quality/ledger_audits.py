@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import date_id, in_calendar
 from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import is_finite, total
+from tallyfolio.functions.partitions import spread
 from tallyfolio.operators.facts import with_last_close
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.spelling import suggest_codes
@@ -50,9 +51,17 @@ def undescribed_tickers(trades: DataFrame, metadata: DataFrame) -> DataFrame:
     return suggest_codes(materialize(traded.join(known, "ticker", "left_anti")), known, "ticker")
 
 
-def repeated_trades(trades: DataFrame) -> DataFrame:
-    """Identical trades, with their ``copies`` and the cost booked in error if only one of them is real."""
-    repeats = repeated_combinations(trades, ["date", "ticker", "trade_price", "currency_code", "amount"])
+def repeated_trades(trades: DataFrame, row_count: int | None = None) -> DataFrame:
+    """Identical trades, with their ``copies`` and the cost booked in error if only one of them is real.
+
+    Most trades are unique, so they are grouped only once they lie in tasks of a bounded size. A rough ``row_count``
+    spares the pass that counts them.
+    """
+    columns = ["date", "ticker", "trade_price", "currency_code", "amount"]
+    # Adding 0 turns -0.0 into 0.0, which the grouping takes for the same number.
+    hashed = trades.withColumn("hash", F.expr("hash(date, ticker, trade_price + 0D, currency_code, amount + 0D)"))
+    dealt = spread(hashed, trades.count() if row_count is None else row_count, "hash")
+    repeats = repeated_combinations(dealt, ["hash", *columns]).drop("hash")
     return repeats.withColumnRenamed("occurrences", "copies").selectExpr(
         "*", "(copies - 1) * trade_price * amount AS excess_cost"
     )

@@ -32,7 +32,8 @@ def trades_without_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identical trades, to be looked into: a sheet loaded twice looks just like a repeated order."""
-    return ledger_audits.repeated_trades(read_staged(spark, data_dir).trades)
+    row_count = read_table(spark, data_dir, RAW_TRADES).count()
+    return ledger_audits.repeated_trades(read_staged(spark, data_dir).trades, row_count)
 
 
 def off_market_trades(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -15,10 +15,10 @@ from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
 from tallyfolio.quality import checks, suite
-from tallyfolio.queries import jobs
+from tallyfolio.queries import audits, jobs
 from tallyfolio.queries.common import AS_OF
 from tallyfolio.storage.scratch import materialize
-from tests.support import assert_same_rows, plan_of, session_settings, sql_result
+from tests.support import assert_same_rows, plan_of, rows_of, session_settings, sql_result
 
 TASK_ROWS = 700
 
@@ -123,3 +123,14 @@ def test_a_screened_build_gives_no_writer_more_days_than_it_can_sort(spark, fold
     snapshot = jobs.quarantine_and_publish(spark, folder, warehouse.root.path)
     assert_same_rows(snapshot, sql_result(folder, "quarantine_and_publish"))
     assert_written_compactly_by_small_tasks(warehouse.published_build())
+
+
+def test_identical_trades_are_found_without_holding_a_whole_split(spark, folder, portfolio):
+    repeats = audits.repeated_trades(spark, folder)
+    assert_grouped_only_after_a_sized_shuffle(repeats, portfolio.staged.trades.count())
+    assert_same_rows(repeats, sql_result(folder, "repeated_trades"))
+
+
+def test_trades_that_differ_in_the_sign_of_a_zero_meet_in_one_task(spark, tables):
+    trades = [("2025-01-02", "AAA", price, "EUR", 1.0) for price in (0.0, -0.0)] * TASK_ROWS
+    assert rows_of(audits.repeated_trades(spark, tables(raw_transactions=trades)), "copies") == [(len(trades),)]
