@@ -30,8 +30,11 @@ def replay(
 
     def deal_out(name: str) -> None:
         delivery = F.pmod(F.xxhash64("_metadata.row_index"), F.lit(deliveries))
-        rows = read_table(spark, data_dir, name).withColumn("delivery", delivery)
-        rows.write.partitionBy("delivery").parquet((waiting / name).path)
+        rows = read_table(spark, data_dir, name)
+        # A pass for each delivery holds no rows, where one partitioned write would sort every split in memory.
+        for number in range(deliveries):
+            if not (due := rows.where(delivery == number)).isEmpty():
+                (waiting / name / str(number)).write(due)
 
     job, _ = run_together(
         spark,
@@ -40,7 +43,7 @@ def replay(
     )
     for number in range(deliveries):
         for name in tables:
-            files = waiting / name / f"delivery={number}"
+            files = waiting / name / str(number)
             if files.exists():
                 files.move_to(folders[name] / str(number))
         job.catch_up()

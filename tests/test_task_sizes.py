@@ -15,10 +15,11 @@ from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
 from tallyfolio.quality import checks, suite
-from tallyfolio.queries import audits, jobs
+from tallyfolio.queries import audits, jobs, streams
 from tallyfolio.queries.common import AS_OF
 from tallyfolio.storage.scratch import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings, sql_result
+from tests.test_plans import executed_plans
 
 TASK_ROWS = 700
 
@@ -134,3 +135,12 @@ def test_identical_trades_are_found_without_holding_a_whole_split(spark, folder,
 def test_trades_that_differ_in_the_sign_of_a_zero_meet_in_one_task(spark, tables):
     trades = [("2025-01-02", "AAA", price, "EUR", 1.0) for price in (0.0, -0.0)] * TASK_ROWS
     assert rows_of(audits.repeated_trades(spark, tables(raw_transactions=trades)), "copies") == [(len(trades),)]
+
+
+@pytest.mark.parametrize("query", [streams.stream_positions])
+def test_a_ledger_is_replayed_without_being_sorted(spark, folder, query):
+    last = max(executed_plans(spark), default=-1)
+    result = query(spark, folder)
+    deliveries = [plan for plan in executed_plans(spark, since=last).values() if "/waiting/" in plan]
+    assert deliveries and not any(re.search(r"\bSort\b|Exchange", plan) for plan in deliveries)
+    assert_same_rows(result, sql_result(folder, query.__name__))
