@@ -137,7 +137,7 @@ def test_trades_that_differ_in_the_sign_of_a_zero_meet_in_one_task(spark, tables
     assert rows_of(audits.repeated_trades(spark, tables(raw_transactions=trades)), "copies") == [(len(trades),)]
 
 
-@pytest.mark.parametrize("query", [streams.stream_positions])
+@pytest.mark.parametrize("query", [streams.stream_positions, streams.stream_trades_at_fx])
 def test_a_ledger_is_replayed_without_being_sorted(spark, folder, query):
     last = max(executed_plans(spark), default=-1)
     result = query(spark, folder)
