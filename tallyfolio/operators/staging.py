@@ -132,15 +132,15 @@ class Staged:
     def metadata(self) -> DataFrame:
         return self._frames["metadata"]
 
-    def prices_by_ticker(self) -> DataFrame:
-        """``prices`` in tasks of a bounded size, for groupings that keep most of the rows, such as by day."""
-        return spread(self.prices, self._frames.get("raw_prices", self.prices).count(), "ticker")
+    def spread_prices(self) -> DataFrame:
+        """``prices`` in tasks of a bounded size, for grouping by ticker and date. A busy ticker's days are parted."""
+        return spread(self.prices, self._frames.get("raw_prices", self.prices).count(), "ticker", "date")
 
     def relations(self) -> Mapping[str, DataFrame]:
         """The staging layer as users see it, by name."""
         definitions = {
             "stage_trades": lambda: self.trades,
-            "stage_prices": lambda: self.prices_by_ticker().distinct(),
+            "stage_prices": lambda: self.spread_prices().distinct(),
             "stage_fx_rates": lambda: self.rates,
             "stage_metadata": lambda: self.metadata,
         }

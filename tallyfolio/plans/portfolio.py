@@ -56,7 +56,7 @@ class Portfolio:
     @cached_property
     def closes(self) -> DataFrame:
         """The price log reduced to one price per ticker and date. Sorted, it is smaller to store and to shuffle."""
-        closes = facts.daily_closes(self.staged.prices_by_ticker())
+        closes = facts.daily_closes(self.staged.spread_prices())
         return materialize(closes.sortWithinPartitions("ticker", "date"), compact=True)
 
     @cached_property
@@ -135,7 +135,7 @@ class Portfolio:
 
     def quotes(self) -> DataFrame:
         """The daily closes that returns are measured between: positive, within the calendar and not filled."""
-        closes = self.closes if self._has("closes") else facts.daily_closes(self.staged.prices_by_ticker())
+        closes = self.closes if self._has("closes") else facts.daily_closes(self.staged.spread_prices())
         return closes.where(in_calendar(self.as_of) & (F.col("price") > 0))
 
     def daily_prices(self) -> DataFrame:

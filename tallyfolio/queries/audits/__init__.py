@@ -56,7 +56,7 @@ def position_spells(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 def price_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a ticker has several different prices."""
-    return price_audits.price_conflicts(read_staged(spark, data_dir).prices)
+    return price_audits.price_conflicts(read_staged(spark, data_dir).spread_prices())
 
 
 def stale_holdings(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

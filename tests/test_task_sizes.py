@@ -144,3 +144,9 @@ def test_a_ledger_is_replayed_without_being_sorted(spark, folder, query):
     deliveries = [plan for plan in executed_plans(spark, since=last).values() if "/waiting/" in plan]
     assert deliveries and not any(re.search(r"\bSort\b|Exchange", plan) for plan in deliveries)
     assert_same_rows(result, sql_result(folder, query.__name__))
+
+
+def test_conflicting_prices_are_found_without_holding_a_whole_split(spark, folder, portfolio):
+    conflicts = audits.price_conflicts(spark, folder)
+    assert_grouped_only_after_a_sized_shuffle(conflicts, portfolio.staged.prices.count())
+    assert_same_rows(conflicts, sql_result(folder, "price_conflicts"))
