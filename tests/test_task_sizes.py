@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.analytics.performance import explain_daily_gain
 from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
@@ -150,3 +151,10 @@ def test_conflicting_prices_are_found_without_holding_a_whole_split(spark, folde
     conflicts = audits.price_conflicts(spark, folder)
     assert_grouped_only_after_a_sized_shuffle(conflicts, portfolio.staged.prices.count())
     assert_same_rows(conflicts, sql_result(folder, "price_conflicts"))
+
+
+def test_gains_are_explained_in_tasks_sized_for_the_daily_rows(folder, portfolio):
+    gains = explain_daily_gain(portfolio.daily_valuation())
+    (tasks,) = re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(gains))
+    assert int(tasks) >= portfolio.asset_days / TASK_ROWS
+    assert_same_rows(gains, sql_result(folder, "daily_gain_explain"))
