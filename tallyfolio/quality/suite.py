@@ -35,6 +35,10 @@ class Rules:
     not_future: Sequence[str] = ()
     not_oversold: bool = False
 
+    @property
+    def is_fact_table(self) -> bool:
+        return bool(self.foreign_keys)
+
 
 RULES = {
     RAW_TRADES: Rules(SCHEMAS[RAW_TRADES].names),
@@ -134,7 +138,7 @@ def null_counts(relations: Relations) -> list[tuple[str, str, int, int]]:
 def duplicate_report(relations: Relations) -> DataFrame:
     """Every value that is repeated in a column declared unique."""
     return union_all(
-        _labelled(checks.repeated_values(rows, column, _LABELS.get(column)), relation=name, column_name=column)
+        _labelled(_repeated_values(name, rows, column), relation=name, column_name=column)
         for name, rows in relations.items()
         for column in RULES[name].unique
     )
@@ -213,14 +217,19 @@ def _count_rows_and_orphans(
 
 
 def _count_repeats(name: str, rows: DataFrame, keys: Mapping[tuple[str, str], Column]) -> list[CheckResult]:
-    is_fact_table = bool(RULES[name].foreign_keys)
-    if is_fact_table:
+    if RULES[name].is_fact_table:
         counts = [checks.count_repeated_ids(rows, key) for key in keys.values()]
     else:
         counts = checks.count_repeated_keys(rows, list(keys.values()))
     return [CheckResult(name, *check, count) for check, count in zip(keys, counts)]
 
 
+def _repeated_values(name: str, rows: DataFrame, column: str) -> DataFrame:
+    if RULES[name].is_fact_table:
+        return checks.repeated_values(checks.suspect_ids(rows, F.col(column)), "id")
+    return checks.repeated_values(rows, column, _LABELS.get(column))
+
+
 def _counted(conditions: Mapping[tuple[str, str], Column]) -> dict[str, Column]:
     return {f"found_{place}": F.count_if(condition) for place, condition in enumerate(conditions.values())}
 

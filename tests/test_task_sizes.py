@@ -158,3 +158,11 @@ def test_gains_are_explained_in_tasks_sized_for_the_daily_rows(folder, portfolio
     (tasks,) = re.findall(r"Exchange hashpartitioning\(ticker#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(gains))
     assert int(tasks) >= portfolio.asset_days / TASK_ROWS
     assert_same_rows(gains, sql_result(folder, "daily_gain_explain"))
+
+
+def test_repeated_ids_are_listed_without_shuffling_the_unique_ones(spark):
+    numbers = spark.range(20_000).union(spark.range(63, 65)).union(spark.range(64, 65))
+    facts = {"fact_transactions": numbers.selectExpr("'9F3A:' || id AS transaction_id")}
+    listed, shuffled = with_largest_shuffle(spark, lambda: rows_of(suite.duplicate_report(facts)))
+    assert [row[2:] for row in listed] == [("9F3A:63", 2), ("9F3A:64", 3)]
+    assert shuffled < 2_000
