@@ -4,9 +4,10 @@ A line is the set of its lower-cased words. Lines are joined on their rarest wor
 ``line_signatures`` discard most of the pairs that meet, and the rest are verified on their whole sets. Only built-in
 Spark functions are used.
 
-A line needs just one earlier match. So it is first tried against its earliest candidate, then against ever larger
-parts of the lines it shares a word with, and drops out once matched. A family of near copies therefore costs in
-proportion to its size, yet a line is kept only after it has met every candidate.
+A line needs just one earlier match. So it is first tried against the nearest of a few candidates, then against ever
+larger parts of the lines it shares a word with, and drops out once matched. A sketch of all its words tells which is
+nearest, and rules out relatives that are just too far off. Most lines in a family of near copies are therefore
+verified just once, yet a line is kept only after it has met every candidate.
 """
 
 from collections.abc import Callable
@@ -16,7 +17,15 @@ from pyspark.sql import functions as F
 
 from tallyfolio.functions.frames import with_computed
 from tallyfolio.llm.corpus import DIGEST
-from tallyfolio.llm.line_signatures import BITMAPS, LINE, Jaccard, line_signatures, word_set
+from tallyfolio.llm.line_signatures import (
+    BITMAPS,
+    LINE,
+    Jaccard,
+    least_differences,
+    line_signatures,
+    parity_sketches,
+    word_set,
+)
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.storage.scratch import materialize
 
@@ -80,7 +89,9 @@ def _contested_entries(signatures: DataFrame, jaccard: Jaccard, crowd: int) -> D
     """
 
     def entries(rows: DataFrame) -> DataFrame:
-        return rows.select(*LINE, "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
+        # None of these is null. Once Spark knows that, it no longer asks for every pair.
+        known = rows.fillna(0, ["line_no", "size", *BITMAPS])
+        return known.select(*LINE, "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
 
     stride = max(crowd // 16, 1)
     sampled = entries(signatures.where(F.xxhash64(*LINE) % stride == 0))
@@ -104,24 +115,34 @@ def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> Dat
     largest = crowds.table.agg(F.max("count")).first()[0] or 1
     # Each entry draws a rank among its word's lines. The earliest, which the others are likely to copy, is first.
     rank = F.when(F.col("doc_id") != F.col("first"), F.pmod(F.xxhash64(*LINE), F.col("count"))).otherwise(0)
-    ranked = crowds.join(entries, key_counts=crowds.table).withColumn("rank", rank)
     sets = _word_sets(documents, entries)
+    ranked = crowds.join(entries, key_counts=crowds.table).withColumn("rank", rank).drop("count", "first")
+    ranked = materialize(ranked.join(parity_sketches(sets), LINE).drop(*LINE))
+    distance = least_differences("a", "b")
 
     def candidates(unmatched: DataFrame, first_rank: int, end_rank: int) -> DataFrame:
         due = ranked.where(F.col("rank").between(first_rank, end_rank - 1))
-        meets = F.expr("a.token = b.token") & jaccard.may_match("a", "b") & F.expr("b.place < a.place")
-        return unmatched.alias("a").join(due.alias("b"), meets).selectExpr("a.place AS later", "b.place AS earlier")
+        meets = F.expr("a.token = b.token") & jaccard.may_match("a", "b")
+        is_near = distance <= jaccard.most_differences("a", "b")
+        pairs = unmatched.alias("a").join(due.alias("b"), meets & is_near & F.expr("b.place < a.place"))
+        return pairs.withColumn("distance", distance).selectExpr("a.place AS later", "b.place AS earlier", "distance")
 
     def matches(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(sets.toDF("earlier", "earlier_words"), "earlier").join(sets.toDF("later", "words"), "later")
         similar = pairs.where(jaccard.matches(F.col("words"), F.col("earlier_words")))
         return materialize(similar.selectExpr("later AS place").distinct())
 
-    matched = matches(candidates(entries, 0, _FIRST_RANKS).groupBy("later").agg(F.min("earlier").alias("earlier")))
+    def nearest(pairs: DataFrame) -> DataFrame:
+        return pairs.groupBy("later").agg(F.min(F.struct("distance", "earlier"))["earlier"].alias("earlier"))
+
+    matched = matches(nearest(candidates(ranked, 0, _FIRST_RANKS)))
     first_rank, end_rank = 0, _FIRST_RANKS * _GROWTH
     while first_rank < largest:
-        unmatched = entries.join(matched, "place", "left_anti")
-        matched = matched.union(matches(candidates(unmatched, first_rank, end_rank).distinct()))
+        unmatched = ranked.join(matched, "place", "left_anti")
+        pairs = materialize(candidates(unmatched, first_rank, end_rank).distinct())
+        if not pairs.isEmpty():
+            found = matches(nearest(pairs))
+            matched = matched.union(found).union(matches(pairs.join(found.toDF("later"), "later", "left_anti")))
         first_rank, end_rank = end_rank, end_rank * _GROWTH
     return matched.select("place.*")
 

@@ -13,10 +13,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyfolio.functions.keys import file_row
 from tallyfolio.llm.corpus import digest
 
 LINE = ["doc_id", "line_no"]
 BITMAPS = ["bits_a", "bits_b"]
+_PARITIES = [f"parity_{part}" for part in range(8)]
 # Guards the rounding of products such as 0.8 * 15, always in the direction that keeps a pair.
 _SLACK = 1e-7
 _LEVEL_SHIFT = 56
@@ -26,6 +28,8 @@ _HEAD_FACTOR = 1.8
 def word_set(line: Column) -> Column:
     """The hashes of the distinct lower-cased words, which are parted by spaces, tabs and carriage returns."""
     spaced = F.replace(F.replace(line, F.lit("\t"), F.lit(" ")), F.lit("\r"), F.lit(" "))
+    # Few lines hold either character, and looking for it is cheaper than replacing it nowhere.
+    spaced = F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)
     hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
@@ -71,6 +75,11 @@ class Jaccard:
         within_reach = F.expr(f"(({one}.reach - {other}.size) | ({other}.reach - {one}.size)) >= 0")
         return self._roughly_alike(one, other) & within_reach & (in_heads + beyond_heads >= self._overlap(*sizes))
 
+    def most_differences(self, one: str, other: str) -> Column:
+        """How many words of two aliased lines may be in only one of them, if they are to match."""
+        sizes = [F.col(f"{side}.size") for side in (one, other)]
+        return sizes[0] + sizes[1] - 2 * self._overlap(*sizes)
+
     def _roughly_alike(self, one: str, other: str) -> Column:
         """Whatever its size, a match lacks at most a prefix's worth of the head.
 
@@ -104,6 +113,23 @@ def line_signatures(documents: DataFrame, jaccard: Jaccard, rarity_bits: int) ->
     return lines.withColumns({"prefix": F.slice("head", 1, jaccard.prefix_size(F.col("size"))), **bitmaps}).drop("head")
 
 
+def parity_sketches(sets: DataFrame) -> DataFrame:
+    """For the ``words`` at each ``place`` of a stored table: ``LINE``, and 512 bits of which each word flips one."""
+    words = sets.select("place.*", file_row().alias("row"), "words").select(*LINE, "row.*", "words")
+    words = words.withColumn("word", F.explode("words"))
+    parities = (
+        F.expr(f"bit_xor(if(shiftright(word, 6) & 7 = {part}, shiftleft(1L, int(word & 63)), 0L))").alias(name)
+        for part, name in enumerate(_PARITIES)
+    )
+    # Each stored row is a group of its own, or the copies of a line would cancel out.
+    return words.groupBy(*LINE, "file", "row").agg(*parities).drop("file", "row").distinct()
+
+
+def least_differences(one: str, other: str) -> Column:
+    """At least so many words are in only one of two aliased ``parity_sketches``, since shared words cancel out."""
+    return F.expr(" + ".join(f"bit_count({one}.{name} ^ {other}.{name})" for name in _PARITIES))
+
+
 def _rarity_masks(documents: DataFrame, bits: int) -> Column:
     """For each slot of hashes, the mask that turns their first byte into the logarithm of the slot's word count.
 
@@ -112,10 +138,12 @@ def _rarity_masks(documents: DataFrame, bits: int) -> Column:
     """
     if not 8 <= bits <= 24:
         raise ValueError("rarity_bits must lie between 8 and 24")
-    words = documents.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    words = words.select(F.explode(F.split("line", " ")).alias("word"))
-    slots = words.select(_slot(F.xxhash64("word"), bits)).union(documents.sparkSession.range(1 << bits))
-    counts = slots.toDF("slot").groupBy("slot").count()
+    words = documents.select(F.explode(F.split("text", "\n")).alias("line"))
+    words = words.select(F.explode(F.split(F.lower("line"), " ")).alias("word"))
+    # The unused slots are added to the counts and not to the words, which are then split and counted in one loop.
+    used = words.groupBy(_slot(F.xxhash64("word"), bits).alias("slot")).count()
+    every_slot = documents.sparkSession.range(1 << bits).withColumn("count", F.lit(1))
+    counts = used.union(every_slot).groupBy("slot").agg(F.sum("count").alias("count"))
     entries = counts.agg(F.expr("sort_array(collect_list(slot * 256 + least(ceil(3 * log2(count)), 127))) AS entries"))
     mask = f"shiftleft(entry ^ shiftright(entry, {bits}), {_LEVEL_SHIFT})"
     return entries.selectExpr(f"transform(entries, entry -> {mask})").scalar()

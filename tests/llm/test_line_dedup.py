@@ -63,6 +63,26 @@ def test_no_filter_loses_a_match_that_lacks_as_many_of_the_rarest_words_as_it_ma
     assert rows_of(result, "doc_id", "text") == [(doc_id, text.split("\n")[0]) for doc_id, text in enumerate(texts)]
 
 
+def test_relatives_of_an_untypical_first_line_are_not_verified_in_pairs(spark, monkeypatch):
+    dice, words = random.Random(3), [f"w{place}" for place in range(60)]
+
+    def variant(number: int, edits: int) -> str:
+        return " ".join(dice.sample(words, 60 - edits) + [f"own{number}x{edit}" for edit in range(edits)])
+
+    texts = [variant(0, 6), *(variant(number, 2 + number % 4) for number in range(1, 400))]
+    given, pairs = documents(spark, texts), []
+    join = type(given).join
+
+    def counting_join(rows, other, on=None, how=None):
+        if isinstance(on, str) and on == "earlier":
+            pairs.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(given), "join", counting_join)
+    assert rows_of(dedup_lines(given, rarity_bits=16).drop("document")) == by_comparison(texts, "0.8")
+    assert 0 < sum(pairs) < 2 * len(texts)
+
+
 def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, without_broadcasts):
     long = prose(1, 20_000)
     texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, ""]
