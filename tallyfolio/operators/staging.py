@@ -91,7 +91,7 @@ def clean_metadata(raw: DataFrame) -> DataFrame:
 class Staged:
     """The cleaned inputs of a build, given as a mapping with an entry for each property.
 
-    With ``raw_prices`` among them, the price log can be counted without being parsed.
+    With ``raw_trades`` and ``raw_prices`` among them, the ledger and the price log can be counted without being parsed.
     """
 
     def __init__(self, frames: Mapping[str, DataFrame]):
@@ -103,6 +103,7 @@ class Staged:
         definitions = {
             "trades": lambda: clean_trades(raw[RAW_TRADES]),
             "identified_trades": lambda: _identified(clean_trades(raw[RAW_TRADES].withColumn("origin", file_row()))),
+            "raw_trades": lambda: raw[RAW_TRADES],
             "prices": lambda: clean_prices(raw[RAW_PRICES]),
             "raw_prices": lambda: raw[RAW_PRICES],
             "rates": lambda: mean_daily_rates(clean_rates(raw[RAW_RATES])),
@@ -132,6 +133,10 @@ class Staged:
     def metadata(self) -> DataFrame:
         return self._frames["metadata"]
 
+    def spread_trades(self) -> DataFrame:
+        """``trades`` in tasks of a bounded size, for grouping by ticker and date. A busy ticker's days are parted."""
+        return spread(self.trades, self._frames.get("raw_trades", self.trades).count(), "ticker", "date")
+
     def spread_prices(self) -> DataFrame:
         """``prices`` in tasks of a bounded size, for grouping by ticker and date. A busy ticker's days are parted."""
         return spread(self.prices, self._frames.get("raw_prices", self.prices).count(), "ticker", "date")

@@ -32,7 +32,8 @@ FLOW_COLUMNS = ("amount", "cost", "cost_base")
 def trade_days(trades: DataFrame) -> DataFrame:
     """The trades of each ticker, currency and date, summed by side. Sales are given as positive numbers.
 
-    The sums are taken before the shuffle, and afterwards a busy ticker has no more rows than any other.
+    Afterwards a busy ticker has no more rows than any other. Trades that are dealt out by ticker and date are summed
+    where they lie. Others are summed before the shuffle, which holds a group for every ticker and day of a split.
     """
     bought, sold = F.greatest("amount", F.lit(0.0)), F.greatest(-F.col("amount"), F.lit(0.0))
     return trades.groupBy("ticker", "currency_code", "date").agg(

@@ -46,7 +46,7 @@ class Portfolio:
     @cached_property
     def trade_days(self) -> DataFrame:
         """The ledger reduced to one row per ticker, currency and date."""
-        return materialize(valuation.trade_days(self.staged.trades), compact=True)
+        return materialize(valuation.trade_days(self.staged.spread_trades()), compact=True)
 
     @cached_property
     def first_trades(self) -> DataFrame:

@@ -16,7 +16,8 @@ from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
 from tallyfolio.quality import checks, suite
-from tallyfolio.queries import audits, jobs, streams
+from tallyfolio.queries import audits, jobs, reports, streams
+from tallyfolio.queries.checks import quality_report
 from tallyfolio.queries.common import AS_OF
 from tallyfolio.storage.scratch import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, session_settings, sql_result
@@ -166,3 +167,14 @@ def test_repeated_ids_are_listed_without_shuffling_the_unique_ones(spark):
     listed, shuffled = with_largest_shuffle(spark, lambda: rows_of(suite.duplicate_report(facts)))
     assert [row[2:] for row in listed] == [("9F3A:63", 2), ("9F3A:64", 3)]
     assert shuffled < 2_000
+
+
+@pytest.mark.parametrize("query", [quality_report, reports.daily_gain_explain])
+def test_the_ledger_is_summed_by_day_without_holding_a_whole_split(spark, folder, portfolio, query):
+    last = max(executed_plans(spark), default=-1)
+    result = query(spark, folder)
+    (plan,) = (plan for plan in executed_plans(spark, since=last).values() if "AS units_bought" in plan)
+    (tasks,) = set(re.findall(r"hashpartitioning\(ticker#\d+, date#\d+, (\d+)\), REPARTITION_BY_NUM", plan))
+    assert "ENSURE_REQUIREMENTS" not in plan
+    assert int(tasks) >= portfolio.staged.trades.count() / TASK_ROWS
+    assert_same_rows(result, sql_result(folder, query.__name__))
