@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyfolio.functions.dates import date_id, each_day, in_calendar
@@ -13,9 +13,43 @@ from tallyfolio.operators.timeseries import carry_forward, days_in_force, repeat
 from tallyfolio.settings import BASE_CURRENCY, CALENDAR_START
 
 
-def daily_closes(prices: DataFrame) -> DataFrame:
-    """One price per ticker and date. Raw rows carry no load time, so of several the highest counts."""
-    return prices.groupBy("ticker", "date").agg(F.max("price").alias("price"))
+def daily_closes(prices: DataFrame, *periods: Column) -> DataFrame:
+    """One price per ticker and date. Raw rows carry no load time, so of several the highest counts.
+
+    ``periods`` are further columns that follow from the date.
+    """
+    return prices.groupBy("ticker", "date", *periods).agg(F.max("price").alias("price"))
+
+
+def packed_closes(prices: DataFrame, row_count: int = 0) -> DataFrame:
+    """``daily_closes`` as a row per ticker and month, in which ``closes`` maps each date to its price.
+
+    That is much less to shuffle than a row for each close, and no row holds more than 31 of them.
+    Given the ``row_count`` of the prices, the shuffle is sized for that.
+    """
+    month = F.trunc("date", "month")
+    closes = daily_closes(spread(prices, row_count, "ticker", month), month.alias("month"))
+    by_date = F.map_from_entries(F.sort_array(F.collect_list(F.struct("date", "price"))))
+    return closes.groupBy("ticker", "month").agg(by_date.alias("closes")).drop("month")
+
+
+def unpacked_closes(packed: DataFrame) -> DataFrame:
+    """The ``daily_closes`` that ``packed_closes`` hold."""
+    return packed.select("ticker", F.explode("closes").alias("date", "price"))
+
+
+def merge_closes(events: DataFrame, closes: DataFrame, as_of: date, row_count: int = 0) -> DataFrame:
+    """Dated events and the closes within the calendar as one frame, dealt out by ticker for ``row_count`` rows.
+
+    ``closes`` are daily or packed ones. The latter are unpacked only once they have been dealt out.
+    """
+    if "closes" not in closes.columns:
+        closes = closes.where(in_calendar(as_of)).select("ticker", "date", "price")
+        return spread(union_all([events, closes]), row_count, "ticker")
+    dealt = spread(union_all([events, closes]), row_count, "ticker")
+    merged = dealt.select(*events.columns, F.explode_outer("closes").alias("close_date", "price"))
+    wanted = merged.where(F.isnull("close_date") | in_calendar(as_of, "close_date"))
+    return wanted.withColumn("date", F.coalesce("date", "close_date")).drop("close_date")
 
 
 def last_closes(prices: DataFrame, as_of: date) -> DataFrame:
@@ -40,7 +74,7 @@ def filled_prices(closes: DataFrame, spans: DataFrame, as_of: date, row_count: i
     """
     openings = spans.selectExpr("ticker", "first_day AS date", "ticker_id")
     so_far = to_date_so_far()
-    timeline = spread(union_all([closes.where(in_calendar(as_of)), openings]), row_count, "ticker").select(
+    timeline = merge_closes(openings, closes, as_of, row_count).select(
         "ticker",
         "date",
         F.max("ticker_id").over(so_far).alias("ticker_id"),

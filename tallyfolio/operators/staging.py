@@ -133,13 +133,17 @@ class Staged:
     def metadata(self) -> DataFrame:
         return self._frames["metadata"]
 
+    def price_count(self) -> int:
+        """About how many ``prices`` there are, for sizing a shuffle."""
+        return self._frames.get("raw_prices", self.prices).count()
+
     def spread_trades(self) -> DataFrame:
         """``trades`` in tasks of a bounded size, for grouping by ticker and date. A busy ticker's days are parted."""
         return spread(self.trades, self._frames.get("raw_trades", self.trades).count(), "ticker", "date")
 
     def spread_prices(self) -> DataFrame:
         """``prices`` in tasks of a bounded size, for grouping by ticker and date. A busy ticker's days are parted."""
-        return spread(self.prices, self._frames.get("raw_prices", self.prices).count(), "ticker", "date")
+        return spread(self.prices, self.price_count(), "ticker", "date")
 
     def relations(self) -> Mapping[str, DataFrame]:
         """The staging layer as users see it, by name."""

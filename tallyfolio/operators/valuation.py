@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from tallyfolio.functions.dates import date_id, in_calendar
 from tallyfolio.functions.frames import union_all
 from tallyfolio.functions.numbers import or_zero, settle_units, total
-from tallyfolio.functions.partitions import spread
 from tallyfolio.operators.dimensions import unambiguous_assets
-from tallyfolio.operators.facts import last_closes
+from tallyfolio.operators.facts import last_closes, merge_closes
 from tallyfolio.operators.lookup import Lookup
 from tallyfolio.operators.timeseries import days_in_force, repeat_daily, to_date_so_far
 
@@ -64,17 +63,16 @@ def value_daily(
     ``flows`` and ``closes`` have a row per ticker and day, and ``spans`` gives each ticker's id and
     ``currency_code``. The three are merged into one timeline per ticker by a single shuffle, in place of
     joins against a grid of tickers and days. Days on which nothing happened are generated afterwards.
-    Given the ``row_count`` of the result, the shuffle is sized for that.
+    Given the ``row_count`` of the result, the shuffle is sized for that. It is smaller with ``packed_closes``.
     """
     events = union_all(
         [
             flows.where(in_calendar(as_of)).select("ticker", "date", *FLOW_COLUMNS),
-            closes.where(in_calendar(as_of)).select("ticker", "date", "price"),
             spans.selectExpr("ticker", "first_day AS date", "ticker_id", "currency_code"),
         ]
     )
     so_far = to_date_so_far()
-    timeline = spread(events, row_count, "ticker").select(
+    timeline = merge_closes(events, closes, as_of, row_count).select(
         "ticker",
         "date",
         F.max("ticker_id").over(so_far).alias("ticker_id"),

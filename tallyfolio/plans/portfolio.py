@@ -53,11 +53,15 @@ class Portfolio:
         """The first date of each ticker and currency, which is all that the dimensions need of the ledger."""
         return materialize(self.staged.trades.groupBy("ticker", "currency_code").agg(F.min("date").alias("date")))
 
+    @cached_property
+    def packed_closes(self) -> DataFrame:
+        """``closes`` as they are stored and shuffled, with a row per ticker and month."""
+        return materialize(facts.packed_closes(self.staged.prices, self.staged.price_count()), compact=True)
+
     @cached_property
     def closes(self) -> DataFrame:
-        """The price log reduced to one price per ticker and date. Sorted, it is smaller to store and to shuffle."""
-        closes = facts.daily_closes(self.staged.spread_prices())
-        return materialize(closes.sortWithinPartitions("ticker", "date"), compact=True)
+        """The price log reduced to one price per ticker and date."""
+        return facts.unpacked_closes(self.packed_closes)
 
     @cached_property
     def rates(self) -> Lookup:
@@ -141,7 +145,7 @@ class Portfolio:
     def daily_prices(self) -> DataFrame:
         """The last known price of each valued ticker on each calendar day."""
         self.compute("trade_days", "closes")
-        return facts.filled_prices(self.closes, self.asset_spans(), self.as_of, self.asset_days)
+        return facts.filled_prices(self._closes_to_shuffle(), self.asset_spans(), self.as_of, self.asset_days)
 
     def daily_valuation(self, spans: Lookup | None = None, sized_for: int | None = None) -> DataFrame:
         """The snapshot's measures by ``ticker`` and ``date``, with the currency, price and rate behind them.
@@ -149,11 +153,11 @@ class Portfolio:
         ``spans`` limits it to some of ``asset_spans``, each of which may have a later ``first_day``.
         A whole valuation is spread over enough tasks for its own rows, or for as many as it is ``sized_for``.
         """
-        flows, closes = valuation.convert_trade_days(self.prepare().trade_days, self.rates), self.closes
+        flows = valuation.convert_trade_days(self.prepare().trade_days, self.rates)
         if spans is None:
-            row_count = sized_for or self.asset_days
+            closes, row_count = self._closes_to_shuffle(), sized_for or self.asset_days
             return valuation.value_daily(flows, closes, self.asset_spans(), self.rates, self.as_of, row_count)
-        flows, closes = valuation.fold_earlier_days(flows, closes, spans, self.as_of)
+        flows, closes = valuation.fold_earlier_days(flows, self.closes, spans, self.as_of)
         return valuation.value_daily(flows, closes, spans.table, self.rates, self.as_of)
 
     def closing_valuation(self) -> DataFrame:
@@ -212,6 +216,10 @@ class Portfolio:
         """``closes`` if that has been computed, else the single prices."""
         return self.closes if self._has("closes") else self.staged.prices
 
+    def _closes_to_shuffle(self) -> DataFrame:
+        """``packed_closes``, unless the closes were taken from an earlier run."""
+        return self.packed_closes if self._has("packed_closes") else self.closes
+
     def _dated_inputs(self) -> list[DataFrame]:
         return [self._traded(), self._prices(), self.staged.rates]
 

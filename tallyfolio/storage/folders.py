@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
@@ -26,12 +26,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def write(self, rows: DataFrame, partition_by: str | None = None, compact: bool = False) -> None:
+    def write(
+        self, rows: DataFrame, partition_by: str | None = None, compact: bool = False, plain: Sequence[str] = ()
+    ) -> None:
         """Store rows as Parquet, with ``SUCCESS_MARKER`` written last. The folder must be new.
 
         ``compact`` spends some CPU time on smaller files, which pays for dates, codes and ids but not for hashes.
+        The ``plain`` columns get no dictionary, which only adds to values that seldom recur except in runs.
         """
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = writer.options(**{f"parquet.enable.dictionary#{name}": "false" for name in plain})
         writer.options(**(_COMPACT if compact else {})).parquet(self.path, partitionBy=partition_by)
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:

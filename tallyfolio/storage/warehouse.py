@@ -52,7 +52,8 @@ class Build:
         folder, tasks = self.folder / name, max(31 * rows_a_day // _ROWS_PER_FILE + 1, _LEAST_WRITERS)
         tasks = max(tasks, tasks_for(folder.spark, row_count))
         monthly = rows.withColumn(_MONTH, F.expr("int(date_id div 100)"))
-        folder.write(monthly.coalesce(tasks), partition_by=_MONTH, compact=True)
+        measures = [name for name, kind in rows.dtypes if kind == "double"]
+        folder.write(monthly.coalesce(tasks), partition_by=_MONTH, compact=True, plain=measures)
         if not any(child.startswith(_MONTH) for child in folder.children()):
             # Without rows no file is written, and nothing would record the columns.
             (folder / f"{_MONTH}=0").write(empty_frame(folder.spark, rows.schema))

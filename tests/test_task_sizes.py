@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.analytics.performance import explain_daily_gain
 from tallyfolio.functions.partitions import ROWS_PER_TASK
+from tallyfolio.operators.facts import daily_closes, packed_closes, unpacked_closes
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
 from tallyfolio.quality import checks, suite
@@ -178,3 +179,29 @@ def test_the_ledger_is_summed_by_day_without_holding_a_whole_split(spark, folder
     assert "ENSURE_REQUIREMENTS" not in plan
     assert int(tasks) >= portfolio.staged.trades.count() / TASK_ROWS
     assert_same_rows(result, sql_result(folder, query.__name__))
+
+
+@pytest.mark.parametrize("mart", ["fact_asset_prices", "daily_snapshot"])
+def test_closes_reach_the_daily_marts_in_a_row_per_month(spark, folder, portfolio, mart):
+    rows = portfolio.mart(mart)
+    stored, shuffled = with_largest_shuffle(spark, lambda: materialize(rows))
+    months = portfolio.closes.select("ticker", F.trunc("date", "month")).distinct().count()
+    flows = portfolio.trade_days.count() if mart == "daily_snapshot" else 0
+    assert shuffled <= months + flows + portfolio.assets.row_count
+    assert_same_rows(stored, sql_result(folder, mart))
+
+
+def test_closes_are_packed_in_one_sized_shuffle_and_come_back_whole(portfolio):
+    prices = portfolio.staged.prices
+    packed = packed_closes(prices, prices.count())
+    assert_grouped_only_after_a_sized_shuffle(packed, prices.count())
+    assert_same_rows(unpacked_closes(packed), daily_closes(prices))
+
+
+def test_the_measures_of_a_daily_mart_are_stored_without_a_dictionary(portfolio, warehouse):
+    build = warehouse.new_build()
+    build.store_by_month("daily_snapshot", portfolio.daily_snapshot(), portfolio.assets.row_count)
+    files = [pq.read_metadata(path) for path in Path(build.folder.path).glob("daily_snapshot/*/part-*")]
+    columns = [file.row_group(0).column(place) for file in files for place in range(file.num_columns)]
+    with_dictionary = {column.physical_type for column in columns if column.has_dictionary_page}
+    assert with_dictionary == {"INT64", "BYTE_ARRAY"}
