@@ -72,16 +72,23 @@ def monthly_statements(valuation: DataFrame, as_of: date) -> DataFrame:
 
 
 def explain_daily_gain(valuation: DataFrame) -> DataFrame:
-    """Per day and currency: the change in gain, and what price and rate moves did to the units held overnight."""
+    """Per day and currency: the change in gain, and what price and rate moves did to the units held overnight.
+
+    An ``overnight_valuation`` brings each row's previous day along. Any other has to be sorted to find it.
+    """
+    if "day_before" not in valuation.columns:
+        day = F.struct("cumulative_amount", "asset_price", "currency_rate", "market_value_base", "cumulative_cost_base")
+        valuation = valuation.withColumn("day_before", F.lag(day).over(by_date()))
+    gain_before = F.col("day_before.market_value_base") - F.col("day_before.cumulative_cost_base")
     overnight = valuation.select(
         "date",
         "currency_code",
         F.col("asset_price").alias("price"),
         F.col("currency_rate").alias("rate"),
-        F.lag("cumulative_amount").over(by_date()).alias("units"),
-        F.lag("asset_price").over(by_date()).alias("price_before"),
-        F.lag("currency_rate").over(by_date()).alias("rate_before"),
-        (total_gain() - F.lag(total_gain()).over(by_date())).alias("gain_change"),
+        F.col("day_before.cumulative_amount").alias("units"),
+        F.col("day_before.asset_price").alias("price_before"),
+        F.col("day_before.currency_rate").alias("rate_before"),
+        (total_gain() - gain_before).alias("gain_change"),
     )
     known = F.expr("price_before IS NOT NULL AND rate <> 0 AND rate_before <> 0")
     days = overnight.dropna(subset="units").groupBy("date", "currency_code").agg(

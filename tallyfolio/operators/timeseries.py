@@ -1,5 +1,6 @@
 """Daily series: sparse observations made dense without ever shuffling the dense rows."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -35,6 +36,18 @@ def repeat_daily(timeline: DataFrame) -> DataFrame:
     return repeated.selectExpr("date_add(date, _day) AS date", *others)
 
 
+def repeat_with_day_before(timeline: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """``repeat_daily``, with the previous day's ``columns`` in a struct ``day_before`` that is null on a key's first.
+
+    Only the timeline's own rows look back, so the daily rows are never sorted.
+    """
+    state = F.struct(*columns)
+    in_force = timeline.where("days_in_force > 0")
+    days = repeat_daily(in_force.withColumns({"_since": F.col("date"), "_replaced": F.lag(state).over(by_date(key))}))
+    day_before = F.when(F.col("date") > F.col("_since"), state).otherwise(F.col("_replaced"))
+    return days.withColumn("day_before", day_before).drop("_since", "_replaced")
+
+
 def carry_forward(observations: DataFrame, key: str, through: date) -> DataFrame:
     """Repeat each row on every day until its key's next one. The input has one row per key and ``date``."""
     return repeat_daily(observations.select("*", days_in_force(key, through)))

@@ -15,7 +15,7 @@ from tallyfolio.functions.numbers import or_zero, settle_units, total
 from tallyfolio.operators.dimensions import unambiguous_assets
 from tallyfolio.operators.facts import last_closes, merge_closes
 from tallyfolio.operators.lookup import Lookup
-from tallyfolio.operators.timeseries import days_in_force, repeat_daily, to_date_so_far
+from tallyfolio.operators.timeseries import days_in_force, repeat_daily, repeat_with_day_before, to_date_so_far
 
 MEASURES = (
     "cumulative_amount",
@@ -26,6 +26,7 @@ MEASURES = (
     "market_value_on_cost_currency",
 )
 FLOW_COLUMNS = ("amount", "cost", "cost_base")
+_POSITION = ("asset_price", *FLOW_COLUMNS)
 
 
 def trade_days(trades: DataFrame) -> DataFrame:
@@ -65,24 +66,22 @@ def value_daily(
     joins against a grid of tickers and days. Days on which nothing happened are generated afterwards.
     Given the ``row_count`` of the result, the shuffle is sized for that. It is smaller with ``packed_closes``.
     """
-    events = union_all(
-        [
-            flows.where(in_calendar(as_of)).select("ticker", "date", *FLOW_COLUMNS),
-            spans.selectExpr("ticker", "first_day AS date", "ticker_id", "currency_code"),
-        ]
-    )
-    so_far = to_date_so_far()
-    timeline = merge_closes(events, closes, as_of, row_count).select(
-        "ticker",
-        "date",
-        F.max("ticker_id").over(so_far).alias("ticker_id"),
-        F.last("currency_code", ignorenulls=True).over(so_far).alias("currency_code"),
-        F.last("price", ignorenulls=True).over(so_far).alias("asset_price"),
-        *(F.sum(flow).over(so_far).alias(flow) for flow in FLOW_COLUMNS),
-        days_in_force("ticker", as_of),
-    )
-    # The currency is known from a ticker's first day on, and never for a ticker that has no span.
-    return _with_measures(rates.join(repeat_daily(timeline.where("currency_code IS NOT NULL"))))
+    return _with_measures(rates.join(repeat_daily(_timeline(flows, closes, spans, as_of, row_count))))
+
+
+def value_overnight(
+    flows: DataFrame, closes: DataFrame, spans: DataFrame, rates: Lookup, as_of: date, row_count: int = 0
+) -> DataFrame:
+    """``value_daily`` with the previous day's measures, price and rate in a struct ``day_before``.
+
+    That is null on a ticker's first day. Both days are valued from the timeline, so no daily rows are sorted.
+    """
+    days = repeat_with_day_before(_timeline(flows, closes, spans, as_of, row_count), "ticker", _POSITION)
+    asset, today = ("ticker", "ticker_id", "currency_code"), F.struct("date", *_POSITION).alias("today")
+    earlier = days.select(*asset, today, "day_before", F.date_sub("date", 1).alias("date"), "day_before.*")
+    valued = F.when(F.isnotnull("day_before"), F.struct("asset_price", "currency_rate", *MEASURES))
+    current = _with_measures(rates.join(earlier)).select(*asset, "today.*", valued.alias("day_before"))
+    return _with_measures(rates.join(current))
 
 
 def fold_earlier_days(flows: DataFrame, closes: DataFrame, spans: Lookup, as_of: date) -> tuple[DataFrame, DataFrame]:
@@ -114,6 +113,28 @@ def snapshot_rows(valuation: DataFrame, *extra: str) -> DataFrame:
     return valuation.select(date_id("date").alias("date_id"), "ticker_id", "ticker", *MEASURES, *extra)
 
 
+def _timeline(flows: DataFrame, closes: DataFrame, spans: DataFrame, as_of: date, row_count: int) -> DataFrame:
+    """Each ticker's summed flows and last price after each of its events, with their ``days_in_force``."""
+    events = union_all(
+        [
+            flows.where(in_calendar(as_of)).select("ticker", "date", *FLOW_COLUMNS),
+            spans.selectExpr("ticker", "first_day AS date", "ticker_id", "currency_code"),
+        ]
+    )
+    so_far = to_date_so_far()
+    timeline = merge_closes(events, closes, as_of, row_count).select(
+        "ticker",
+        "date",
+        F.max("ticker_id").over(so_far).alias("ticker_id"),
+        F.last("currency_code", ignorenulls=True).over(so_far).alias("currency_code"),
+        F.last("price", ignorenulls=True).over(so_far).alias("asset_price"),
+        *(F.sum(flow).over(so_far).alias(flow) for flow in FLOW_COLUMNS),
+        days_in_force("ticker", as_of),
+    )
+    # The currency is known from a ticker's first day on, and never for a ticker that has no span.
+    return timeline.where("currency_code IS NOT NULL")
+
+
 def _costs(net: Column) -> dict[str, Column]:
     return {"cost": net, "cost_base": F.try_divide(net, "currency_rate")}
 

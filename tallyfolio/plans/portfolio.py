@@ -160,6 +160,11 @@ class Portfolio:
         flows, closes = valuation.fold_earlier_days(flows, self.closes, spans, self.as_of)
         return valuation.value_daily(flows, closes, spans.table, self.rates, self.as_of)
 
+    def overnight_valuation(self) -> DataFrame:
+        """The whole ``daily_valuation``, with each row's previous day in a struct ``day_before``."""
+        flows, closes = valuation.convert_trade_days(self.prepare().trade_days, self.rates), self._closes_to_shuffle()
+        return valuation.value_overnight(flows, closes, self.asset_spans(), self.rates, self.as_of, self.asset_days)
+
     def closing_valuation(self) -> DataFrame:
         """The rows of ``daily_valuation`` for ``as_of``, with each asset's description."""
         self.compute("rates", "has_days")

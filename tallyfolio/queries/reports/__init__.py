@@ -56,7 +56,7 @@ def monthly_gain_attribution(spark: SparkSession, data_dir: str, as_of: date = A
 
 def daily_gain_explain(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each day's gain per currency, explained by price and rate moves on the units held overnight."""
-    return performance.explain_daily_gain(Portfolio.read(spark, data_dir, as_of).daily_valuation())
+    return performance.explain_daily_gain(Portfolio.read(spark, data_dir, as_of).overnight_valuation())
 
 
 def concentration_over_time(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:

@@ -1,6 +1,7 @@
 """Larger inputs get more tasks, not larger ones, and move no more data than they must."""
 
 import re
+from collections import Counter
 from collections.abc import Callable
 from pathlib import Path
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyfolio.analytics.performance import explain_daily_gain
 from tallyfolio.functions.partitions import ROWS_PER_TASK
 from tallyfolio.operators.facts import daily_closes, packed_closes, unpacked_closes
+from tallyfolio.operators.timeseries import by_date
 from tallyfolio.plans.portfolio import Portfolio
 from tallyfolio.plans.restatement import aligned_valuations, restatement_effects
 from tallyfolio.quality import checks, suite
@@ -205,3 +207,17 @@ def test_the_measures_of_a_daily_mart_are_stored_without_a_dictionary(portfolio,
     columns = [file.row_group(0).column(place) for file in files for place in range(file.num_columns)]
     with_dictionary = {column.physical_type for column in columns if column.has_dictionary_page}
     assert with_dictionary == {"INT64", "BYTE_ARRAY"}
+
+
+def test_gains_are_explained_without_sorting_the_daily_rows(spark, folder):
+    gains = reports.daily_gain_explain(spark, folder)
+    on_daily_rows, _ = plan_of(gains).split("Generate explode(sequence")
+    assert not re.search(r"\b(Sort|Window)\b", on_daily_rows)
+    assert_same_rows(gains, sql_result(folder, "daily_gain_explain"))
+
+
+def test_an_overnight_valuation_pairs_each_day_with_the_one_before(portfolio):
+    overnight = portfolio.overnight_valuation()
+    day = F.struct(*overnight.select("day_before.*").columns)
+    expected = portfolio.daily_valuation().withColumn("day_before", F.lag(day).over(by_date()))
+    assert Counter(overnight.collect()) == Counter(expected.select(overnight.columns).collect())
