@@ -71,40 +71,57 @@ def _later_matches(documents: DataFrame, jaccard: Jaccard, rarity_bits: int, cro
     """The ``LINE`` of each line that matches an earlier one. A line may be listed repeatedly."""
     signatures = materialize(line_signatures(documents, jaccard, rarity_bits)).where("size > 0")
 
-    # Lines with equal sets are settled by their digest, and only the first of them goes on.
-    firsts = signatures.groupBy(*DIGEST).agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("count"))
-    repeated = Lookup(firsts.where("count > 1"), DIGEST)
-    marked = repeated.join(signatures, columns=["first"], key_counts=repeated.table)
-    is_copy = F.coalesce(F.struct(*LINE) > F.col("first"), F.lit(False))
+    # Lines with equal sets are settled by their digest, and only the first of them goes on. A bit marks each other one.
+    block, bit = F.shiftright("line_no", 6).alias("block"), F.expr("shiftleft(1L, line_no & 63)")
+    marks = _exact_copies(signatures).groupBy("doc_id", block).agg(F.bit_or(bit).alias("copies"))
+    copies = Lookup(marks, ["doc_id", "block"])
+    originals = copies.join(signatures.select("*", block)).where(F.zeroifnull("copies").bitwiseAND(bit) == 0)
 
-    contested = _contested_entries(marked.where(~is_copy), jaccard, crowd)
-    return marked.where(is_copy).select(*LINE).union(_verified(documents, contested, jaccard))
+    contested = _contested_entries(originals, _hot_words(signatures, crowd), jaccard)
+    marked = copies.table.withColumn("line_no", F.expr("explode(sequence(block * 64, block * 64 + 63))"))
+    copied = marked.where(F.col("copies").bitwiseAND(bit) != 0).select(*LINE)
+    return copied.union(_verified(documents, contested, jaccard))
 
 
-def _contested_entries(signatures: DataFrame, jaccard: Jaccard, crowd: int) -> DataFrame:
-    """A row for each line and prefix ``token`` at which it may match another line.
+def _exact_copies(signatures: DataFrame) -> DataFrame:
+    """The ``LINE`` of each line with the same words as an earlier one. The digests never pass through one process."""
+    firsts = signatures.groupBy(*DIGEST).agg(F.min(F.struct(*LINE)).alias("first"), F.count("*").alias("count"))
+    repeated = Lookup(firsts.where("count > 1"), DIGEST, broadcast=False)
+    marked = repeated.join(signatures.select(*DIGEST, *LINE), "inner", ["first"], key_counts=repeated.table)
+    return marked.where(F.struct(*LINE) > F.col("first")).select(*LINE)
 
-    Hot words pass unchecked, which leaves no large group in this join. They are told from a sample of the lines,
-    since a wrong guess changes only where the work is done.
-    """
 
-    def entries(rows: DataFrame) -> DataFrame:
-        # None of these is null. Once Spark knows that, it no longer asks for every pair.
-        known = rows.fillna(0, ["line_no", "size", *BITMAPS])
-        return known.select(*LINE, "size", *BITMAPS, F.posexplode("prefix").alias("position", "token"))
+def _hot_words(signatures: DataFrame, crowd: int) -> Lookup:
+    """Each ``word`` in the prefix of about ``crowd`` or more distinct lines, with that ``count``.
 
+    They are told from a sample of the lines, since a wrong guess changes only where the work is done.
+    """
     stride = max(crowd // 16, 1)
-    sampled = entries(signatures.where(F.xxhash64(*LINE) % stride == 0))
-    estimates = sampled.groupBy("token").agg((F.count("*") * stride).alias("count"))
-    hot = Lookup(estimates.where(F.col("count") >= crowd), ["token"])
+    sampled = signatures.where(F.col(DIGEST[0]) % stride == 0).select(DIGEST[0], F.explode("prefix").alias("word"))
+    estimates = sampled.groupBy("word").agg((F.count_distinct(DIGEST[0]) * stride).alias("count"))
+    return Lookup(estimates.where(F.col("count") >= crowd), ["word"])
+
+
+def _contested_entries(signatures: DataFrame, hot_words: Lookup, jaccard: Jaccard) -> DataFrame:
+    """A row for each line and prefix ``token`` at which it may match another line, from one pass over the lines.
+
+    The lines of a hot word are spread over many odd keys and pass unchecked, which leaves no large group in this
+    join. Those of any other word meet at one even key.
+    """
+    # None of these is null. Once Spark knows that, it no longer asks for every pair.
+    known = signatures.fillna(0, ["line_no", "size", *BITMAPS])
+    entries = known.select(*LINE, "size", *BITMAPS, F.posexplode("prefix").alias("position", "word"))
+    salt = "if(count IS NULL, 0, hash(doc_id, line_no) & 65535 | 1)"
+    key = F.expr(f"shiftleft(coalesce(word, 0) & 4294967295, 16) | {salt}")
     reach = jaccard.reach(F.col("size"), F.col("position"))
-    crowded, others = (
-        hot.join(entries(signatures), how, key_counts=hot.table).withColumn("reach", reach).drop("position")
-        for how in ("left_semi", "left_anti")
-    )
+    entries = hot_words.join(entries, key_counts=hot_words.table)
+    entries = entries.select(*LINE, "size", *BITMAPS, key.alias("key"), reach.alias("reach"))
+
+    is_hot = F.expr("a.key & 1 = 1")
     is_other_line = (F.col("a.doc_id") != F.col("b.doc_id")) | (F.col("a.line_no") != F.col("b.line_no"))
-    meets = (F.col("a.token") == F.col("b.token")) & jaccard.may_match("a", "b") & is_other_line
-    return materialize(others.alias("a").join(others.alias("b"), meets, "left_semi").unionByName(crowded))
+    meets = F.expr("a.key = b.key") & (is_hot | jaccard.may_match("a", "b") & is_other_line)
+    contested = entries.alias("a").join(entries.alias("b"), meets, "left_semi")
+    return materialize(contested.withColumn("token", F.shiftright("key", 16)).drop("key"))
 
 
 def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> DataFrame:

@@ -27,8 +27,10 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, training: Training =
     )
     sample = texts_of(documents).join(F.broadcast(clean.union(toxic)), "doc_id")
     sample = sample.groupBy("doc_id").agg(F.max("text").alias("text"), F.max("toxic").alias("toxic"))
-    rows = sample.toArrow().sort_by("doc_id")
-    return fit_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1, training)
+    model = _fit_to(sample, training)
+    # Arrow would keep the memory that the fit has freed for as long as the application runs.
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -44,3 +46,8 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
 def drop_toxic(documents: DataFrame, model: ToxicityModel, reject_score: float = REJECT_SCORE) -> DataFrame:
     """The rows that score below ``reject_score``."""
     return documents.where(toxicity_score("text", model) < reject_score)
+
+
+def _fit_to(sample: DataFrame, training: Training) -> ToxicityModel:
+    rows = sample.toArrow().sort_by("doc_id")
+    return fit_model(rows["text"].combine_chunks(), rows["toxic"].to_numpy() == 1, training)

@@ -12,6 +12,7 @@ from tallyfolio.llm.line_dedup import dedup_lines, drop_repeated_lines
 from tallyfolio.llm.line_signatures import Jaccard, line_signatures
 from tallyfolio.llm.queries import deduplicated_lines
 from tallyfolio.llm.query_sql import DEDUPLICATED_LINES_SQL
+from tallyfolio.storage.folders import Folder
 from tests.llm.support import ODD_TEXTS, documents, duckdb_result, prose
 from tests.support import assert_same_rows, plan_of, rows_of
 
@@ -83,6 +84,24 @@ def test_relatives_of_an_untypical_first_line_are_not_verified_in_pairs(spark, m
     assert 0 < sum(pairs) < 2 * len(texts)
 
 
+def test_exact_copies_are_looked_up_once_and_their_digests_are_never_broadcast(spark, monkeypatch):
+    texts, plans, write = [*edited_lines(1), *[prose(2, 12)] * 30], [], Folder.write
+
+    def recording_write(folder, rows, **options):
+        plans.append(plan_of(rows))
+        write(folder, rows, **options)
+
+    monkeypatch.setattr(Folder, "write", recording_write)
+    result = dedup_lines(documents(spark, texts), rarity_bits=8, crowd=8)
+    assert rows_of(result.drop("document")) == by_comparison(texts, "0.8")
+    assert re.findall(r"(\w+Join) \[digest_high", "".join(plans)) == ["SortMergeJoin"]
+
+
+def test_exact_copies_are_found_at_any_position_of_a_long_document(spark):
+    texts = ["\n".join("again" if at in (5, 63, 64, 127, 128, 199) else f"line{at}" for at in range(200))]
+    assert rows_of(dedup_lines(documents(spark, texts), rarity_bits=8).drop("document")) == by_comparison(texts, "0.8")
+
+
 def test_documents_are_edited_in_place_and_dropped_only_if_emptied(spark, without_broadcasts):
     long = prose(1, 20_000)
     texts = ["a b c d\n\nkept", "A  b\tc d e\r\nb c d e f\n\na b c d e f", "kept\n \nkept", None, ""]

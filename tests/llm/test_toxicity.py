@@ -3,6 +3,7 @@
 import zlib
 from collections import Counter
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -100,3 +101,13 @@ def test_held_out_sample_documents_are_judged_accurately(spark, sample_dir):
     held_out = scores[scores.held_out].merge(read_corpus_table(spark, folder, "labels").toPandas())
     rejected = held_out.groupby("toxic").predicted.mean()
     assert rejected[0] <= 0.02 and rejected[1] >= 0.8
+
+
+def test_training_hands_its_memory_back_once_the_sample_is_freed(spark, monkeypatch):
+    texts, held = [f"{prose(n, 2000)} {INSULTS[0] * (n % 2)}" for n in range(40)], []
+    given, known = documents(spark, texts), labels(spark, ((n, n % 2) for n in range(40)))
+    pool = SimpleNamespace(release_unused=lambda: held.append(pa.total_allocated_bytes()))
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    before = pa.total_allocated_bytes()
+    train_toxicity(given, known, SMALL)
+    assert len(held) == 1 and held[0] - before < sum(map(len, texts)) / 10
