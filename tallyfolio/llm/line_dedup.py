@@ -7,7 +7,8 @@ Spark functions are used.
 A line needs just one earlier match. So it is first tried against the nearest of a few candidates, then against ever
 larger parts of the lines it shares a word with, and drops out once matched. A sketch of all its words tells which is
 nearest, and rules out relatives that are just too far off. Most lines in a family of near copies are therefore
-verified just once, yet a line is kept only after it has met every candidate.
+verified just once, yet a line is kept only after it has met every candidate. Only crowded words need sketches and
+parts: the pairs at all other words are few, and are listed once.
 """
 
 from collections.abc import Callable
@@ -31,6 +32,7 @@ from tallyfolio.storage.scratch import materialize
 
 _FIRST_RANKS = 16
 _GROWTH = 256
+_UNSKETCHED = 2**31 - 1
 
 
 def dedup_lines(documents: DataFrame, threshold: float = 0.8, rarity_bits: int = 20, crowd: int = 1000) -> DataFrame:
@@ -126,23 +128,36 @@ def _contested_entries(signatures: DataFrame, hot_words: Lookup, jaccard: Jaccar
 
 def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The lines of the entries that have an earlier match."""
-    entries = entries.withColumn("place", F.struct(*LINE))
     sizes = entries.groupBy("token").agg(F.count("*").alias("count"), F.min("doc_id").alias("first"))
     crowds = Lookup(sizes.where(F.col("count") > _FIRST_RANKS), ["token"])
     largest = crowds.table.agg(F.max("count")).first()[0] or 1
     # Each entry draws a rank among its word's lines. The earliest, which the others are likely to copy, is first.
     rank = F.when(F.col("doc_id") != F.col("first"), F.pmod(F.xxhash64(*LINE), F.col("count"))).otherwise(0)
+    entries = crowds.join(entries, key_counts=crowds.table).withColumn("crowded", F.col("count").isNotNull())
+    entries = materialize(entries.withColumn("rank", rank).drop("count", "first"))
     sets = _word_sets(documents, entries)
-    ranked = crowds.join(entries, key_counts=crowds.table).withColumn("rank", rank).drop("count", "first")
-    ranked = materialize(ranked.join(parity_sketches(sets), LINE).drop(*LINE))
+    placed = entries.withColumn("place", F.struct(*LINE))
+    ranked = placed.where("crowded").join(parity_sketches(sets.where("crowded")), LINE)
+    ranked, sets = materialize(ranked.drop(*LINE, "crowded")), sets.drop("crowded")
+    meets = F.expr("a.token = b.token") & jaccard.may_match("a", "b")
     distance = least_differences("a", "b")
 
-    def candidates(unmatched: DataFrame, first_rank: int, end_rank: int) -> DataFrame:
+    # The few lines at any other word are simply paired. Having no sketch, they count as farther off than any that has.
+    few = entries.where("NOT crowded")
+    later, earlier = (F.struct(*(f"{side}.{name}" for name in LINE)) for side in "ab")
+    listed = few.alias("a").join(few.alias("b"), meets & (earlier < later))
+    listed = materialize(listed.select(later.alias("later"), earlier.alias("earlier")).distinct())
+    listed = listed.withColumn("distance", F.lit(_UNSKETCHED))
+
+    def candidates(first_rank: int, end_rank: int, matched: DataFrame | None = None) -> DataFrame:
+        def unmatched(rows: DataFrame, place: str) -> DataFrame:
+            return rows if matched is None else rows.join(matched.toDF(place), place, "left_anti")
+
         due = ranked.where(F.col("rank").between(first_rank, end_rank - 1))
-        meets = F.expr("a.token = b.token") & jaccard.may_match("a", "b")
-        is_near = distance <= jaccard.most_differences("a", "b")
-        pairs = unmatched.alias("a").join(due.alias("b"), meets & is_near & F.expr("b.place < a.place"))
-        return pairs.withColumn("distance", distance).selectExpr("a.place AS later", "b.place AS earlier", "distance")
+        is_near = (distance <= jaccard.most_differences("a", "b")) & F.expr("b.place < a.place")
+        pairs = unmatched(ranked, "place").alias("a").join(due.alias("b"), meets & is_near)
+        pairs = pairs.withColumn("distance", distance).selectExpr("a.place AS later", "b.place AS earlier", "distance")
+        return pairs if first_rank else pairs.unionByName(unmatched(listed, "later"))
 
     def matches(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(sets.toDF("earlier", "earlier_words"), "earlier").join(sets.toDF("later", "words"), "later")
@@ -152,11 +167,10 @@ def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> Dat
     def nearest(pairs: DataFrame) -> DataFrame:
         return pairs.groupBy("later").agg(F.min(F.struct("distance", "earlier"))["earlier"].alias("earlier"))
 
-    matched = matches(nearest(candidates(ranked, 0, _FIRST_RANKS)))
+    matched = matches(nearest(candidates(0, _FIRST_RANKS)))
     first_rank, end_rank = 0, _FIRST_RANKS * _GROWTH
     while first_rank < largest:
-        unmatched = ranked.join(matched, "place", "left_anti")
-        pairs = materialize(candidates(unmatched, first_rank, end_rank).distinct())
+        pairs = materialize(candidates(first_rank, end_rank, matched).distinct())
         if not pairs.isEmpty():
             found = matches(nearest(pairs))
             matched = matched.union(found).union(matches(pairs.join(found.toDF("later"), "later", "left_anti")))
@@ -165,12 +179,16 @@ def _verified(documents: DataFrame, entries: DataFrame, jaccard: Jaccard) -> Dat
 
 
 def _word_sets(documents: DataFrame, entries: DataFrame) -> DataFrame:
-    """The ``words`` at each ``place`` that the entries name."""
-    wanted = Lookup(entries.groupBy("doc_id").agg(F.collect_set("line_no").alias("line_no")), ["doc_id"])
-    picked = _with_lines(F.col("text"), lambda lines: F.transform("line_no", lambda number: F.get(lines, number)))
-    texts = wanted.join(documents.select("doc_id", "text"), "inner").withColumn("line", picked)
-    lines = texts.select("doc_id", F.inline(F.arrays_zip("line_no", "line")))
-    return materialize(lines.select(F.struct(*LINE).alias("place"), word_set(F.col("line")).alias("words")))
+    """The ``words`` at each ``place`` that the entries name, and whether any of its entries is ``crowded``."""
+    named = entries.groupBy(*LINE).agg(F.bool_or("crowded").alias("crowded"))
+    wanted = Lookup(named.groupBy("doc_id").agg(F.expr("collect_list(struct(line_no, crowded)) AS due")), ["doc_id"])
+
+    def picked(lines: Column) -> Column:
+        return F.transform("due", lambda due: due.withField("line", F.get(lines, due["line_no"])))
+
+    texts = wanted.join(documents.select("doc_id", "text"), "inner")
+    lines = texts.select("doc_id", F.inline(_with_lines(F.col("text"), picked)))
+    return materialize(lines.select(F.struct(*LINE).alias("place"), word_set(F.col("line")).alias("words"), "crowded"))
 
 
 def _without(lines: Column, gone: Column) -> Column:

@@ -31,7 +31,7 @@ def word_set(line: Column) -> Column:
     # Few lines hold either character, and looking for it is cheaper than replacing it nowhere.
     spaced = F.when(line.contains("\t") | line.contains("\r"), spaced).otherwise(line)
     hashes = F.transform(F.split(F.lower(spaced), " "), lambda word: F.xxhash64(word))
-    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 @dataclass(frozen=True)

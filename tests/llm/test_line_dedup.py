@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyfolio.llm import line_dedup
 from tallyfolio.llm.line_dedup import dedup_lines, drop_repeated_lines
-from tallyfolio.llm.line_signatures import Jaccard, line_signatures
+from tallyfolio.llm.line_signatures import Jaccard, line_signatures, parity_sketches
 from tallyfolio.llm.queries import deduplicated_lines
 from tallyfolio.llm.query_sql import DEDUPLICATED_LINES_SQL
 from tallyfolio.storage.folders import Folder
@@ -84,6 +84,21 @@ def test_relatives_of_an_untypical_first_line_are_not_verified_in_pairs(spark, m
     assert 0 < sum(pairs) < 2 * len(texts)
 
 
+def test_only_lines_at_a_crowded_word_are_sketched(spark, monkeypatch):
+    def family(name: str, members: int) -> list[str]:
+        return [" ".join([*(f"{name}x{at}" for at in range(30)), f"{name}own{member}"]) for member in range(members)]
+
+    texts, sketched = [*(line for number in range(50) for line in family(f"f{number}", 3)), *family("large", 40)], []
+
+    def counting_sketches(sets):
+        sketched.append(sets.count())
+        return parity_sketches(sets)
+
+    monkeypatch.setattr(line_dedup, "parity_sketches", counting_sketches)
+    assert rows_of(dedup_lines(documents(spark, texts), rarity_bits=16).drop("document")) == by_comparison(texts, "0.8")
+    assert sketched == [40]
+
+
 def test_exact_copies_are_looked_up_once_and_their_digests_are_never_broadcast(spark, monkeypatch):
     texts, plans, write = [*edited_lines(1), *[prose(2, 12)] * 30], [], Folder.write
 
